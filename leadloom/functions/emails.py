@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leadloom.functions.sql import literals
 from leadloom.functions.text import find_all
 
 # What counts as an address, for searching and for validation alike.
@@ -11,7 +12,8 @@ ADDRESS = _LOCAL_CHARACTER + r"+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}"
 
 # A match can only begin where a run of local characters begins or the previous match ended. Saying so
 # keeps the search linear on long unbroken text such as inlined images.
-_ADDRESS_SEARCH = rf"(?:\G|(?<!{_LOCAL_CHARACTER})){ADDRESS}"
+ADDRESS_SEARCH = rf"(?:\G|(?<!{_LOCAL_CHARACTER})){ADDRESS}"
+WHOLE_ADDRESS = rf"\A{ADDRESS}\n?\z"
 
 # Mailbox names by how likely an application sent there is to be read.
 ROLE_MAILBOXES = ("hr", "careers", "jobs", "recruiting", "talent")
@@ -22,32 +24,22 @@ TIER_NAMES = ("role", "generic", "other", "last_resort")
 
 def is_address(text: Column) -> Column:
     """Whether the whole of ``text`` is one address, allowing a final line feed. False for null."""
-    return F.coalesce(text.rlike(rf"\A{ADDRESS}\n?\z"), F.lit(False))
+    return F.coalesce(text.rlike(WHOLE_ADDRESS), F.lit(False))
 
 
 def first_address(text: Column) -> Column:
     """The leftmost address in ``text`` with its case preserved, or null."""
-    return F.when(text.contains("@"), F.get(all_addresses(text), 0))
+    return F.when(text.contains("@"), F.get(find_all(text, ADDRESS_SEARCH), 0))
 
 
-def all_addresses(text: Column) -> Column:
-    """Every address in ``text``, in order."""
-    return find_all(text, _ADDRESS_SEARCH)
+def tier_sql(address: str) -> str:
+    """SQL that ranks a lower-case address by its whole mailbox name, from 0 (best) to 3; see ``TIER_NAMES``."""
+    mailbox = f"substring_index({address}, '@', 1)"
+    return f"""CASE WHEN {mailbox} IN ({literals(ROLE_MAILBOXES)}) THEN 0
+        WHEN {mailbox} IN ({literals(GENERIC_MAILBOXES)}) THEN 1
+        WHEN {mailbox} IN ({literals(LAST_RESORT_MAILBOXES)}) THEN 3 ELSE 2 END"""
 
 
-def address_tier(address: Column) -> Column:
-    """Rank a lower-case address by its whole mailbox name, from 0 (best) to 3; see ``TIER_NAMES``."""
-    mailbox = F.substring_index(address, "@", 1)
-    return (
-        F.when(mailbox.isin(*ROLE_MAILBOXES), 0)
-        .when(mailbox.isin(*GENERIC_MAILBOXES), 1)
-        .when(mailbox.isin(*LAST_RESORT_MAILBOXES), 3)
-        .otherwise(2)
-    )
-
-
-def best_address(addresses: Column) -> Column:
-    """The ``(tier, email)`` with the best tier, ties going to the first by code point; null if none."""
-    return F.array_min(
-        F.transform(addresses, lambda email: F.struct(address_tier(email).alias("tier"), email.alias("email")))
-    )
+def best_address_sql(addresses: str) -> str:
+    """SQL for the ``(tier, email)`` of an array's best address, ties going to the first by code point."""
+    return f"array_min(transform({addresses}, address -> struct({tier_sql('address')} AS tier, address AS email)))"

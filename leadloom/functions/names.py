@@ -21,28 +21,22 @@ def with_name_score(pairs: DataFrame, key_a: str, key_b: str) -> DataFrame:
     name is written with the shared words first. The score is the best ratio among those two texts and
     the shared words alone, a ratio being 200 times the longest common subsequence over both lengths.
     """
-    words_a, words_b = F.split(key_a, " "), F.split(key_b, " ")
-    with_rest = pairs.withColumns(
-        {
-            "_rest_a": F.array_join(F.array_except(words_a, words_b), " "),
-            "_rest_b": F.array_join(F.array_except(words_b, words_a), " "),
-        }
+    rests = pairs.selectExpr(
+        "*",
+        f"array_join(array_except(split({key_a}, ' '), split({key_b}, ' ')), ' ') AS _rest_a",
+        f"array_join(array_except(split({key_b}, ' '), split({key_a}, ' ')), ' ') AS _rest_b",
     )
-    rest_a, rest_b = F.col("_rest_a"), F.col("_rest_b")
-    length_a, length_b = F.length(key_a), F.length(key_b)
-    shorter = F.least(length_a, length_b)
-    common_start = length_a - F.length(rest_a)
-    shared = F.greatest(common_start - 1, F.lit(0))
-    spelling = 200.0 * (common_start + _common_subsequence_length(rest_a, rest_b)) / (length_a + length_b)
-    score = (
-        F.when(shorter == 0, 0.0)
-        .when((rest_a == "") | (rest_b == ""), 100.0)
-        .otherwise(F.greatest(spelling, 200.0 * shared / (shared + shorter)))
-    )
-    return with_rest.withColumn("score", score).drop("_rest_a", "_rest_b")
+    shorter = f"least(length({key_a}), length({key_b}))"
+    common_start = f"length({key_a}) - length(_rest_a)"
+    shared = f"greatest({common_start} - 1, 0)"
+    score = f"""CASE WHEN {shorter} = 0 THEN 0D WHEN _rest_a = '' OR _rest_b = '' THEN 100D
+        ELSE greatest(200D * ({common_start} + _common) / (length({key_a}) + length({key_b})),
+                      200D * {shared} / ({shared} + {shorter})) END AS score"""
+    compared = rests.withColumn("_common", _common_subsequence_length("_rest_a", "_rest_b"))
+    return compared.selectExpr("* EXCEPT (_rest_a, _rest_b, _common)", score)
 
 
-def _common_subsequence_length(first: Column, second: Column) -> Column:
+def _common_subsequence_length(first: str, second: str) -> Column:
     """Bit-parallel longest common subsequence (Crochemore et al., 2001).
 
     ``levenshtein`` cannot stand in for it, because it charges one edit for a substitution, not two.

@@ -1,7 +1,5 @@
 """Text helpers that treat every Unicode space as white space, which Spark's defaults do not."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,12 +50,3 @@ def word_count(text: Column) -> Column:
 def render(*parts: Column | str) -> Column:
     """Join columns and fixed wording. Values are inserted as they are, never read as a format."""
     return F.concat(*(F.lit(part) if isinstance(part, str) else part for part in parts))
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once.
-
-    Spark shares no work between the branches of a condition or inside a lambda, so a costly value
-    that is named twice there would be computed twice.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -13,6 +13,7 @@ from leadloom.sources.files import Location
 HASHED_FEATURES = 2**15
 HOLD_OUT_EVERY = 5
 MAX_ITERATIONS = 40
+TOLERANCE = 1e-3
 ROWS_PER_TRAINING_TASK = 100_000
 # The score when training lacks a class, so that there is nothing to learn from.
 NO_OPINION = 0.5
@@ -43,10 +44,12 @@ def train(labelled: DataFrame, location: str, penalty: float = 1.0) -> None:
     class_sizes = [row["count"] for row in labelled.groupBy("label").count().collect()]
     if len(class_sizes) < 2:
         return
-    rows = _hashed(labelled).select("features", F.col("label").cast("double"))
-    learner = LogisticRegression(regParam=penalty / sum(class_sizes), standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4)
     tasks = sum(class_sizes) // ROWS_PER_TRAINING_TASK + 1
-    Location(labelled.sparkSession, location).create_once(lambda draft: learner.fit(rows.repartition(tasks)).save(draft.uri))
+    rows = _hashed(labelled).select("features", F.col("label").cast("double")).repartition(tasks)
+    learner = LogisticRegression(
+        regParam=penalty / sum(class_sizes), standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+    )
+    Location(labelled.sparkSession, location).create_once(lambda draft: learner.fit(rows).save(draft.uri))
 
 
 def score(examples: DataFrame, model_location: str) -> DataFrame:
@@ -72,4 +75,5 @@ def quality(scores: DataFrame) -> DataFrame:
 
 
 def _hashed(examples: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True).transform(examples)
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
+    return hashing.transform(examples)

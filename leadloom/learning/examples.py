@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from leadloom import vocabulary as V
 from leadloom.functions.domains import link_domain, root_domain
 from leadloom.functions.drafts import style_faults
-from leadloom.functions.emails import address_tier, is_address
+from leadloom.functions.emails import is_address, tier_sql
 from leadloom.functions.names import name_key, with_name_score
 from leadloom.functions.searches import is_listicle
-from leadloom.functions.text import find_all, folded, let, or_else, or_empty, render
+from leadloom.functions.sql import let, literal, literals
+from leadloom.functions.text import folded, or_else
 from leadloom.learning.classifier import is_held_out
 from leadloom.operators.discovery import RESULT_KEY, with_listed
 from leadloom.operators.drafting import distinct_drafts
 from leadloom.operators.joins import look_up
 from leadloom.runtime import spread
 
+_LETTER_RUN = r"\p{L}+"
 _SIMILARITY_STEPS = (0.3, 0.5, 0.6, 0.7, 0.8, 0.9, 0.99)
 
 
@@ -33,12 +35,13 @@ def result_examples(results: DataFrame, labels: DataFrame, blocklist: DataFrame)
             link_depth=F.regexp_count(href, F.lit("/[^/]")),
             has_address=F.col("body").contains("@"),
         ),
-        _terms("link", href),
-        _terms("title", F.col("title")),
-        _terms("snippet", F.col("body")),
+        _terms("href"),
+        _terms("title"),
+        _terms("body"),
     )
     described = with_listed(distinct.withColumn("domain", link_domain(href)), blocklist)
-    return described.select(*RESULT_KEY, is_held_out("query_seq"), F.col("is_company").alias("label"), tokens.alias("tokens"))
+    label = F.col("is_company").alias("label")
+    return described.select(*RESULT_KEY, is_held_out("query_seq"), label, tokens.alias("tokens"))
 
 
 def pair_examples(pairs: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ def pair_examples(pairs: DataFrame) -> DataFrame:
             f"key_{side}": name_key(name),
             f"letters_{side}": _letters(name),
             f"domain_{side}": domain,
-            f"host_{side}": _letters(F.regexp_replace(f"{source}.domain", r"(?i)\A\s*(https?://)?(www\.)?|\.[^.]*\z", "")),
+            f"host_{side}": _letters(F.col(f"{source}.domain")),
             f"site_{side}": _letters(F.substring_index(domain, ".", 1)),
             f"email_{side}": or_else(folded(F.col(f"{source}.contact_email")), None),
         }
@@ -68,10 +71,10 @@ def pair_examples(pairs: DataFrame) -> DataFrame:
             same_search=F.expr("request.source_query = lead.source_query"),
             one_site_extends_other=F.expr("contains(host_a, site_b) OR contains(host_b, site_a)"),
         ),
-        _steps("name_score", F.col("score") / 100, _SIMILARITY_STEPS),
+        _steps("name_score", "score / 100", _SIMILARITY_STEPS),
         _steps("name_spelling", _likeness("letters_a", "letters_b"), _SIMILARITY_STEPS),
         _steps("site_spelling", _likeness("site_a", "site_b"), _SIMILARITY_STEPS),
-        _steps("shared_words", F.expr("size(array_intersect(split(key_a, ' '), split(key_b, ' ')))"), (1, 2, 3)),
+        _steps("shared_words", "size(array_intersect(split(key_a, ' '), split(key_b, ' ')))", (1, 2, 3)),
     )
     label = F.col("same_company").alias("label")
     return compared.select("request_seq", "lead_id", is_held_out("request_seq"), label, tokens.alias("tokens"))
@@ -81,7 +84,6 @@ def draft_examples(completions: DataFrame, leads: DataFrame) -> DataFrame:
     """Would a draft be approved? Judged by its length, its style and whether it speaks to the company."""
     drafts = look_up(distinct_drafts(completions), leads.selectExpr("id AS lead_id", "company_name"), "lead_id")
     text, company = F.col("text"), or_else(folded(F.col("company_name")), None)
-    company_terms = find_all(company, r"\p{L}+")
     tokens = F.concat(
         _facts(
             model=F.col("model_name"),
@@ -92,8 +94,8 @@ def draft_examples(completions: DataFrame, leads: DataFrame) -> DataFrame:
             opening=F.regexp_extract(F.lower(text), r"\p{L}+", 0),
             **style_faults(F.col("body")),
         ),
-        _steps("words", F.col("word_count"), (20, 50, 80, 110, 130, 150, 171, 250)),
-        _steps("company_words", F.size(F.array_intersect(company_terms, find_all(F.lower(text), r"\p{L}+"))), (1, 2, 3)),
+        _steps("words", "word_count", (20, 50, 80, 110, 130, 150, 171, 250)),
+        _steps("company_words", f"size(array_intersect({_runs('company_name')}, {_runs('text')}))", (1, 2, 3)),
     )
     label = F.col("approved").alias("label")
     return drafts.select("completion_id", "lead_id", is_held_out("lead_id"), label, tokens.alias("tokens"))
@@ -107,12 +109,12 @@ def reply_examples(leads: DataFrame) -> DataFrame:
             category=F.col("category"),
             source=F.col("email_source"),
             mode=F.col("processing_mode"),
-            tier=F.when(is_address(F.col("contact_email")), address_tier(email)),
+            tier=F.when(is_address(F.col("contact_email")), F.expr(tier_sql("lower(contact_email)"))),
             mails_own_domain=F.substring_index(email, "@", -1) == folded(F.col("domain")),
             ending=F.regexp_extract(root_domain(F.col("domain")), r"\..*", 0),
             search_wording=F.substring_index("source_query", " ", 2),
         ),
-        _terms("name", F.col("company_name")),
+        _terms("company_name"),
     )
     label = F.when(status.isin(*V.REPLIES), True).when(status == V.NO_RESPONSE, False).alias("label")
     return spread(leads, "id").select("id", is_held_out("id"), label, tokens.alias("tokens"))
@@ -123,20 +125,24 @@ def _facts(**values: Column) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items()))
 
 
-def _terms(field: str, text: Column) -> Column:
+def _terms(column: str) -> Column:
     """One token per run of letters."""
-    return F.transform(find_all(F.lower(or_empty(text)), r"\p{L}+"), lambda term: render(f"{field}:", term))
+    return F.expr(f"transform({_runs(column)}, term -> concat('{column}:', term))")
 
 
-def _steps(name: str, value: Column, steps: Sequence[float]) -> Column:
+def _steps(name: str, value: str, steps: Sequence[float]) -> Column:
     """One token per step that ``value`` reaches, which lets a linear model bend."""
-    reached = let(value, lambda number: F.size(F.filter(F.lit(list(steps)), lambda step: number >= step)))
-    return F.slice(F.lit([f"{name}>={step}" for step in steps]), 1, reached)
+    reached = f"filter(array({literals(steps)}), step -> number >= step)"
+    return F.expr(let("number", value, f"transform({reached}, step -> concat('{name}>=', string(step)))"))
+
+
+def _runs(column: str) -> str:
+    return f"regexp_extract_all(lower(coalesce({column}, '')), {literal(_LETTER_RUN)}, 0)"
 
 
 def _letters(text: Column) -> Column:
     return or_else(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]", ""), None)
 
 
-def _likeness(a: str, b: str) -> Column:
-    return F.expr(f"1 - levenshtein({a}, {b}) / greatest(length({a}), length({b}))")
+def _likeness(a: str, b: str) -> str:
+    return f"1 - levenshtein({a}, {b}) / greatest(length({a}), length({b}))"

@@ -11,63 +11,66 @@ from pyspark.sql import functions as F
 
 from leadloom import vocabulary as V
 from leadloom.functions import robots
-from leadloom.functions.emails import best_address
+from leadloom.functions.emails import best_address_sql
 from leadloom.functions.html import page_addresses
-from leadloom.functions.text import folded, let, or_empty, render
+from leadloom.functions.sql import literals
+from leadloom.functions.text import folded
 from leadloom.operators.joins import look_up, prefilter
 from leadloom.operators.ordering import number_rows
 from leadloom.operators.validation import first_that_applies
 from leadloom.runtime import spread
+from leadloom.sources.tables import small_table
 
 # The pages most likely to list a contact, in the order in which they are tried.
 CONTACT_PATHS = ("/", "/contact", "/contact-us", "/about", "/about-us", "/team", "/careers")
 ROBOTS_PATH = "/robots.txt"
 
-_PATHS = f"array({', '.join(map(repr, CONTACT_PATHS))})"
+_PATHS = f"array({literals(CONTACT_PATHS)})"
+_IS_ROBOTS_FILE = f"url LIKE 'https://%{ROBOTS_PATH}'"
+# Whatever lies between the scheme and the last slash, since ledger domains are requested as stored.
+_DOMAIN_OF_URL = "regexp_extract(url, '(?s)://(.*)/') AS domain"
 
 
 def current_pages(fetches: DataFrame) -> DataFrame:
     """The latest response to each URL, if its status is 200. A null body is empty text."""
-    body = F.when(F.col("status_code") == 200, or_empty(F.col("body")))
-    return _latest_per_url(fetches, body.alias("body")).where("body IS NOT NULL").select("url", "fetch_id", "fetched_at", "body")
+    pages = _latest_per_url(fetches, "body", F.expr("coalesce(body, '')"))
+    return pages.where("body IS NOT NULL").select("url", "fetch_id", "fetched_at", "body")
 
 
 def addresses_per_page(fetches: DataFrame) -> DataFrame:
     """The ``url`` and sorted ``emails`` of each current HTML page that has any."""
-    pages = spread(fetches.where(~F.col("url").endswith(ROBOTS_PATH)), "fetch_id")
-    emails = F.when(F.col("status_code") == 200, page_addresses(F.col("body")))
-    return _latest_per_url(pages, emails.alias("emails")).where("size(emails) > 0").select("url", "emails")
+    pages = spread(fetches.where(f"NOT endswith(url, '{ROBOTS_PATH}')"), "fetch_id")
+    return _latest_per_url(pages, "emails", page_addresses("body")).where("size(emails) > 0").select("url", "emails")
 
 
 def best_address_per_page(fetches: DataFrame) -> DataFrame:
     """Each page's most promising ``email``, its ``tier``, and how many addresses the page has."""
-    pages = addresses_per_page(fetches).withColumn("best", best_address(F.col("emails")))
-    return pages.select("url", "best.email", "best.tier", F.size("emails").cast("long").alias("email_count"))
+    pages = addresses_per_page(fetches).selectExpr("*", f"{best_address_sql('emails')} AS best")
+    return pages.selectExpr("url", "best.email", "best.tier", "bigint(size(emails)) AS email_count")
 
 
 def site_rules(fetches: DataFrame) -> DataFrame:
     """The numbered rules that each site's current robots.txt sets for the crawler."""
-    files = fetches.where(F.col("url").like(f"https://%{ROBOTS_PATH}"))
-    rules = F.when(F.col("status_code") == 200, robots.applying_rules(F.col("body")))
-    listed = _latest_per_url(spread(files, "fetch_id"), rules.alias("rules")).select(_domain_of_url(), F.posexplode("rules"))
+    files = _latest_per_url(spread(fetches.where(_IS_ROBOTS_FILE), "fetch_id"), "rules", robots.applying_rules("body"))
+    listed = files.selectExpr(_DOMAIN_OF_URL, "posexplode(rules)")
     return listed.selectExpr("domain", "pos + 1 AS rule_no", "col.path", "col.allows")
 
 
 def pending(leads: DataFrame) -> DataFrame:
     """The leads that still need an address."""
-    return leads.where(F.col("status") == V.PENDING)
+    return leads.where(f"status = '{V.PENDING}'")
 
 
 def frontier(leads: DataFrame, fetches: DataFrame) -> DataFrame:
     """Each lead's seven ranked contact URLs, and whether robots.txt ``allowed`` them."""
-    files = fetches.where(F.col("url").like(f"https://%{ROBOTS_PATH}"))
-    permissions = _latest_per_url(spread(files, "fetch_id"), _permissions().alias("permissions"))
-    sites = look_up(leads.select("id", "domain"), permissions.select(_domain_of_url(), "permissions"), "domain")
-    return sites.selectExpr("*", f"posexplode({_PATHS})").select(
-        F.col("id").alias("lead_id"),
-        F.expr("pos + 1 AS path_rank"),
-        render("https://", F.col("domain"), F.col("col")).alias("url"),
-        F.expr("coalesce(permissions[pos], true) AS allowed"),
+    files = spread(fetches.where(_IS_ROBOTS_FILE), "fetch_id")
+    verdicts = _latest_per_url(files, "permissions", robots.permissions("body", CONTACT_PATHS))
+    sites = look_up(leads.select("id", "domain"), verdicts.selectExpr(_DOMAIN_OF_URL, "permissions"), "domain")
+    return sites.selectExpr("*", f"posexplode({_PATHS}) AS (pos, path)").selectExpr(
+        "id AS lead_id",
+        "pos + 1 AS path_rank",
+        "concat('https://', domain, path) AS url",
+        "coalesce(permissions[pos], true) AS allowed",
     )
 
 
@@ -80,27 +83,23 @@ def site_visits(fetches: DataFrame, wanted: DataFrame | None = None, http_fallba
     """
     schemes = ("https", "http") if http_fallback else ("https",)
     paths = (ROBOTS_PATH, *CONTACT_PATHS)
-    responses = fetches.withColumns(
-        {
-            "domain": _domain_of_url(),
-            "scheme": F.substring_index("url", "://", 1),
-            "path": render("/", F.substring_index("url", "/", -1)),
-        }
-    ).where(F.col("url").like("%://%/%") & F.col("scheme").isin(*schemes) & F.col("path").isin(*paths))
+    responses = fetches.selectExpr(
+        "*",
+        _DOMAIN_OF_URL,
+        "substring_index(url, '://', 1) AS scheme",
+        "concat('/', substring_index(url, '/', -1)) AS path",
+    ).where(f"url LIKE '%://%/%' AND scheme IN ({literals(schemes)}) AND path IN ({literals(paths)})")
     if wanted is not None:
         responses = prefilter(responses, wanted, "domain")
 
-    is_page = F.col("path") != ROBOTS_PATH
-    findings = F.struct(
-        "fetched_at",
-        "fetch_id",
-        "scheme",
-        "status_code",
-        F.expr("error <=> 'ssl' AS bad_certificate"),
-        F.when(is_page & (F.col("status_code") == 200), page_addresses(F.col("body"))).alias("emails"),
-        F.when(~is_page, _permissions()).alias("permissions"),
-    )
-    digested = spread(responses, "fetch_id").select("domain", "scheme", "path", findings.alias("response"))
+    is_page, is_robots = (F.expr(f"status_code = 200 AND path {test} '{ROBOTS_PATH}'") for test in ("!=", "="))
+    findings = {
+        "emails": F.when(is_page, page_addresses("body")),
+        "permissions": F.when(is_robots, robots.permissions("body", CONTACT_PATHS)),
+    }
+    outcome = "scheme, status_code, error <=> 'ssl' AS bad_certificate"
+    response = f"struct(fetched_at, fetch_id, {outcome}, emails, permissions) AS response"
+    digested = spread(responses, "fetch_id").withColumns(findings).selectExpr("domain", "scheme", "path", response)
     sites = digested.groupBy("domain").agg(
         *(
             F.expr(f"max(if(scheme = '{scheme}' AND path = '{path}', response, NULL)) AS {scheme}_{slot}")
@@ -111,7 +110,8 @@ def site_visits(fetches: DataFrame, wanted: DataFrame | None = None, http_fallba
     views = {"visits": "https_{0}"}
     if http_fallback:
         views["fallback_visits"] = "if(https_{0}.bad_certificate, http_{0}, https_{0})"
-    return sites.select("domain", *(_visits([view.format(n) for n in range(len(paths))]).alias(name) for name, view in views.items()))
+    columns = (_visits([view.format(slot) for slot in range(len(paths))]).alias(name) for name, view in views.items())
+    return sites.select("domain", *columns)
 
 
 def with_visits(leads: DataFrame, fetches: DataFrame, http_fallback: bool = False) -> DataFrame:
@@ -122,7 +122,7 @@ def with_visits(leads: DataFrame, fetches: DataFrame, http_fallback: bool = Fals
 
 def first_find(visits: str = "visits") -> Column:
     """The ``tier``, ``path_rank``, ``email`` and ``scheme`` of the best address on the first page that has any."""
-    return F.get(_finds(visits), 0)
+    return F.expr(f"get({_finds(visits)}, 0)")
 
 
 def first_addresses(visited: DataFrame, visits: str = "visits") -> DataFrame:
@@ -130,13 +130,13 @@ def first_addresses(visited: DataFrame, visits: str = "visits") -> DataFrame:
 
     The first allowed page with any address wins, even over a better address on a later page.
     """
-    found = visited.select("*", F.inline(F.slice(_finds(visits), 1, 1)))
+    found = visited.selectExpr("*", f"inline(slice({_finds(visits)}, 1, 1))")
     return found.withColumn("url", F.expr(f"concat(scheme, '://', domain, element_at({_PATHS}, path_rank))"))
 
 
 def site_best_addresses(visited: DataFrame) -> DataFrame:
     """The best address on each lead's whole site, beside the one that the first page gives."""
-    found = visited.select("lead_id", F.explode(F.array(_finds("visits"))).alias("finds")).where("size(finds) > 0")
+    found = visited.selectExpr("lead_id", f"{_finds('visits')} AS finds").where("size(finds) > 0")
     return found.selectExpr("lead_id", "array_min(finds) AS best", "finds[0] AS first").selectExpr(
         "lead_id",
         "best.email",
@@ -150,15 +150,15 @@ def site_best_addresses(visited: DataFrame) -> DataFrame:
 def lookup_queue(visited: DataFrame) -> DataFrame:
     """The leads that the crawl leaves unresolved, numbered oldest first, each with the ``reason``."""
 
-    def no_allowed_visit(condition: str) -> Column:
-        return F.expr(f"NOT exists(visits, visit -> visit.allowed AND {condition})")
+    def no_allowed_visit(condition: str) -> str:
+        return f"NOT exists(visits, visit -> visit.allowed AND {condition})"
 
     reason = first_that_applies(
         robots=no_allowed_visit("true"),
-        not_fetched=F.isnull("visits") | no_allowed_visit("visit.responded"),
+        not_fetched=f"visits IS NULL OR {no_allowed_visit('visit.responded')}",
         unreachable=no_allowed_visit("visit.status_code IS NOT NULL"),
         no_page=no_allowed_visit("visit.status_code <=> 200"),
-        no_address=F.lit(True),
+        no_address="true",
     )
     missed = visited.where(first_find().isNull()).select("lead_id", "domain", "date_added", reason.alias("reason"))
     return number_rows(missed, ["date_added", "lead_id"], "position").select("lead_id", "domain", "position", "reason")
@@ -187,16 +187,16 @@ def path_yield(visited: DataFrame) -> DataFrame:
         F.expr("count_if(allowed AND status_code = 200) AS pages"),
         F.count_if("found").alias("found"),
     )
-    paths = visited.sparkSession.range(1).selectExpr(f"posexplode({_PATHS})").selectExpr("pos + 1 AS path_rank", "col AS path")
+    paths = small_table(visited.sparkSession, list(enumerate(CONTACT_PATHS, 1)), "path_rank int, path string")
     return paths.join(counts, "path_rank", "left").fillna(0)
 
 
 def retry_list(visited: DataFrame) -> DataFrame:
     """The allowed URLs that could still change a lead's address, and why each is worth another request."""
     reason = first_that_applies(
-        not_fetched=~F.col("responded"),
-        unreachable=F.isnull("status_code"),
-        server_busy=F.expr("status_code = 429 OR status_code >= 500"),
+        not_fetched="NOT responded",
+        unreachable="status_code IS NULL",
+        server_busy="status_code = 429 OR status_code >= 500",
     )
     urls = tried_paths(visited).where("allowed").select("lead_id", "path_rank", "url", reason.alias("reason"))
     return urls.where("reason IS NOT NULL")
@@ -212,15 +212,14 @@ def stale_contacts(leads: DataFrame, fetches: DataFrame) -> DataFrame:
         }
     )
     stale = judged.where("size(pages) > 0 AND NOT array_contains(flatten(pages.emails), wanted)")
-    return stale.select("lead_id", F.col("contact_email").alias("stored_email"), first_find()["email"].alias("replacement"))
+    return stale.select("lead_id", F.expr("contact_email AS stored_email"), first_find()["email"].alias("replacement"))
 
 
 def with_found_addresses(leads: DataFrame, found: DataFrame) -> DataFrame:
     """The ledger after giving leads the ``email`` found for them, which makes them ready for drafting."""
-    hit = F.isnotnull("email")
-    news = {"contact_email": F.col("email"), "email_source": V.FROM_CRAWLER, "status": V.READY}
-    joined = leads.join(found.select(F.col("lead_id").alias("id"), "email"), "id", "left")
-    return joined.withColumns({name: F.when(hit, new).otherwise(F.col(name)) for name, new in news.items()}).select(*leads.columns)
+    news = {"contact_email": "email", "email_source": f"'{V.FROM_CRAWLER}'", "status": f"'{V.READY}'"}
+    columns = (f"if(email IS NULL, {c}, {news[c]}) AS {c}" if c in news else c for c in leads.columns)
+    return leads.join(found.selectExpr("lead_id AS id", "email"), "id", "left").selectExpr(*columns)
 
 
 def enrich_counters(leads: DataFrame, found: DataFrame) -> DataFrame:
@@ -230,23 +229,11 @@ def enrich_counters(leads: DataFrame, found: DataFrame) -> DataFrame:
     return counts.selectExpr("*", "attempted - found AS missed")
 
 
-def _latest_per_url(fetches: DataFrame, finding: Column) -> DataFrame:
-    responses = fetches.select("url", F.struct("fetched_at", "fetch_id", finding).alias("response"))
-    return responses.groupBy("url").agg(F.max("response").alias("response")).select("url", "response.*")
-
-
-def _domain_of_url() -> Column:
-    """Whatever lies between the scheme and the last slash, since ledger domains are requested as stored."""
-    return F.regexp_extract("url", r"(?s)://(.*)/", 1).alias("domain")
-
-
-def _permissions() -> Column:
-    """For a robots.txt response, whether each contact path is allowed; null unless its status is 200."""
-    verdicts = let(
-        robots.applying_rules(F.col("body")),
-        lambda rules: F.transform(F.expr(_PATHS), lambda path: robots.allows(rules, path)),
-    )
-    return F.when(F.col("status_code") == 200, verdicts)
+def _latest_per_url(fetches: DataFrame, name: str, finding: Column) -> DataFrame:
+    """Each URL's latest response with what is found in it, which is null unless its status is 200."""
+    responses = fetches.withColumn(name, F.when(F.expr("status_code = 200"), finding))
+    latest = responses.groupBy("url").agg(F.expr(f"max(struct(fetched_at, fetch_id, {name})) AS response"))
+    return latest.select("url", "response.*")
 
 
 def _visits(responses: Sequence[str]) -> Column:
@@ -260,10 +247,8 @@ def _visits(responses: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(visits)})")
 
 
-def _finds(visits: str) -> Column:
-    def find(visit: Column) -> Column:
-        best = best_address(visit["emails"])
-        fields = {"tier": best["tier"], "path_rank": visit["path_rank"], "email": best["email"], "scheme": visit["scheme"]}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    return F.transform(F.expr(f"filter({visits}, visit -> visit.allowed AND size(visit.emails) > 0)"), find)
+def _finds(visits: str) -> str:
+    """The best address of each allowed page that has any, in path order."""
+    best = best_address_sql("visit.emails")
+    find = f"struct({best}.tier AS tier, visit.path_rank AS path_rank, {best}.email AS email, visit.scheme AS scheme)"
+    return f"transform(filter({visits}, visit -> visit.allowed AND size(visit.emails) > 0), visit -> {find})"

@@ -1,17 +1,19 @@
 """From raw search results to company candidates."""
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom import vocabulary as V
 from leadloom.functions.domains import COMPOUND_SUFFIXES, link_domain
 from leadloom.functions.emails import first_address
 from leadloom.functions.searches import is_listicle
-from leadloom.functions.text import or_else, or_empty, render, strip
+from leadloom.functions.sql import literal
+from leadloom.functions.text import or_empty, strip
 from leadloom.operators.joins import look_up
-from leadloom.operators.validation import first_that_applies
+from leadloom.operators.ordering import first_rows
 from leadloom.runtime import spread
 
 MAX_RESULTS = 10
@@ -34,47 +36,36 @@ def describe_results(results: DataFrame, suffixes: Sequence[str] = COMPOUND_SUFF
 
     These are derived before repeats are removed, so that snippets are never shuffled.
     """
-    title = F.col("title")
-    described = spread(results, *RESULT_KEY).select(
-        *RESULT_KEY,
-        "source_query",
-        "href",
-        strip(or_empty(title)).alias("title"),
-        link_domain(F.col("href"), suffixes).alias("domain"),
-        is_listicle(title).alias("is_listicle"),
-        first_address(F.concat_ws(" ", title, "body")).alias("snippet_email"),
-    )
-    return described.dropDuplicates(RESULT_KEY)
+    described = spread(results, *RESULT_KEY).withColumns(_descriptions(tuple(suffixes)))
+    return described.drop("body").dropDuplicates(RESULT_KEY)
 
 
 def top_results(results: DataFrame, max_results: int = MAX_RESULTS) -> DataFrame:
-    """The lowest ranks present in each search, of distinct results. Ranks may have gaps.
-
-    Spark applies the limit in every map task first, so a search of any size is safe.
-    """
-    place = F.row_number().over(Window.partitionBy("query_seq").orderBy("result_rank"))
-    return results.withColumn("_place", place).where(F.col("_place") <= max_results).drop("_place")
+    """The lowest ranks present in each search, of distinct results. Ranks may have gaps."""
+    return first_rows(results, "query_seq", "result_rank", max_results)
 
 
 def with_listed(rows: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Add ``listed``: whether the row's ``domain`` is exactly one on the block list."""
     marked = look_up(rows, blocklist.selectExpr("domain", "true AS listed").distinct(), "domain")
-    return marked.select(*rows.columns, F.isnotnull("listed").alias("listed"))
+    return marked.selectExpr(*rows.columns, "listed IS NOT NULL AS listed")
 
 
 def without_directories(rows: DataFrame, blocklist: DataFrame) -> DataFrame:
     """The rows whose ``domain`` is not on the block list."""
-    return look_up(rows, blocklist.select("domain"), "domain", "left_anti").select(*rows.columns)
+    return look_up(rows, blocklist.select("domain"), "domain", "left_anti").selectExpr(*rows.columns)
 
 
 def first_per_domain(results: DataFrame) -> DataFrame:
     """The best-ranked result for each domain within each search."""
-    place = F.row_number().over(Window.partitionBy("query_seq", "domain").orderBy("result_rank"))
-    return results.withColumn("_place", place).where("_place = 1").drop("_place")
+    return first_rows(results, "query_seq, domain", "result_rank")
 
 
 def find_candidates(
-    results: DataFrame, blocklist: DataFrame, max_results: int = MAX_RESULTS, suffixes: Sequence[str] = COMPOUND_SUFFIXES
+    results: DataFrame,
+    blocklist: DataFrame,
+    max_results: int = MAX_RESULTS,
+    suffixes: Sequence[str] = COMPOUND_SUFFIXES,
 ) -> DataFrame:
     """One candidate per search and company domain, from the top results that pass every filter.
 
@@ -82,45 +73,43 @@ def find_candidates(
     """
     top = top_results(describe_results(results, suffixes), max_results)
     kept = without_directories(first_per_domain(top.where("domain IS NOT NULL AND NOT is_listicle")), blocklist)
-    return kept.select(
+    return kept.selectExpr(
         "query_seq",
         "domain",
         "result_rank",
-        or_else(F.col("title"), F.col("domain")).alias("company_name"),
-        F.col("href").alias("raw_url"),
+        "if(title = '', domain, title) AS company_name",
+        "href AS raw_url",
         "snippet_email",
         "source_query",
     )
 
 
 def triage_results(
-    results: DataFrame, blocklist: DataFrame, max_results: int = MAX_RESULTS, suffixes: Sequence[str] = COMPOUND_SUFFIXES
+    results: DataFrame,
+    blocklist: DataFrame,
+    max_results: int = MAX_RESULTS,
+    suffixes: Sequence[str] = COMPOUND_SUFFIXES,
 ) -> DataFrame:
     """Give every result a ``verdict``: 'candidate', or the first rule of ``find_candidates`` that drops it."""
     described = describe_results(results, suffixes)
-    first_usable = F.min(F.when(~F.col("is_listicle"), F.col("result_rank"))).over(Window.partitionBy("query_seq", "domain"))
-    top = with_listed(top_results(described, max_results).withColumn("first_usable", first_usable), blocklist)
-    verdict = first_that_applies(
-        no_domain=F.isnull("domain"),
-        directory=F.col("listed"),
-        listicle=F.col("is_listicle"),
-        repeat_domain=F.expr("result_rank > first_usable"),
-        candidate=F.lit(True),
-    )
-    judged = described.select(*RESULT_KEY, "domain").join(top.select(*RESULT_KEY, verdict.alias("verdict")), RESULT_KEY, "left")
+    first_usable = "min(if(is_listicle, NULL, result_rank)) OVER (PARTITION BY query_seq, domain) AS first_usable"
+    top = with_listed(top_results(described, max_results).selectExpr("*", first_usable), blocklist)
+    verdict = """CASE WHEN domain IS NULL THEN 'no_domain' WHEN listed THEN 'directory' WHEN is_listicle THEN 'listicle'
+        WHEN result_rank > first_usable THEN 'repeat_domain' ELSE 'candidate' END AS verdict"""
+    judged = described.select(*RESULT_KEY, "domain").join(top.selectExpr(*RESULT_KEY, verdict), RESULT_KEY, "left")
     return judged.fillna({"verdict": "over_limit"})
 
 
 def candidates_as_requests(candidates: DataFrame) -> DataFrame:
     """Candidates in the shape of lead requests, keeping the columns that order them."""
-    return candidates.select(
+    return candidates.selectExpr(
         *RESULT_KEY,
         "company_name",
-        F.col("domain").alias("raw_domain"),
-        F.lit(V.OPEN_CATEGORY).alias("category"),
-        F.lit(V.AUTOMATIC).alias("processing_mode"),
-        F.col("snippet_email").alias("contact_email"),
-        F.when(F.isnotnull("snippet_email"), V.FROM_SNIPPET).alias("email_source"),
+        "domain AS raw_domain",
+        f"'{V.OPEN_CATEGORY}' AS category",
+        f"'{V.AUTOMATIC}' AS processing_mode",
+        "snippet_email AS contact_email",
+        f"if(snippet_email IS NULL, NULL, '{V.FROM_SNIPPET}') AS email_source",
         "source_query",
     )
 
@@ -153,19 +142,28 @@ def candidate_lists(searches: DataFrame, candidates: DataFrame) -> DataFrame:
     return searches.join(lists, "query_seq", "left").withColumn("found", F.coalesce("found", F.array()))
 
 
-def tool_digest(found: Column) -> Column:
+def tool_digest(found: str) -> Column:
     """A bullet list of candidates, as the answer to an agent that asked for a search."""
     return _bullets(found, ", email: ", "", "No candidate companies found for this query.")
 
 
-def summary_digest(found: Column) -> Column:
+def summary_digest(found: str) -> Column:
     """A bullet list of candidates, as the material for a written summary."""
     return _bullets(found, ", email found: ", ", no email found", "(none found)")
 
 
-def _bullets(found: Column, before_email: str, without_email: str, nothing: str) -> Column:
-    def bullet(entry: Column) -> Column:
-        contact = F.coalesce(render(before_email, entry["snippet_email"]), F.lit(without_email))
-        return render("- ", entry["company_name"], " (", entry["domain"], ")", contact)
+def _bullets(found: str, before_email: str, without_email: str, nothing: str) -> Column:
+    contact = f"coalesce(concat({literal(before_email)}, entry.snippet_email), {literal(without_email)})"
+    bullets = f"transform({found}, entry -> concat('- ', entry.company_name, ' (', entry.domain, ')', {contact}))"
+    return F.expr(rf"if(size({found}) > 0, array_join({bullets}, '\n'), {literal(nothing)})")
 
-    return F.when(F.size(found) > 0, F.array_join(F.transform(found, bullet), "\n")).otherwise(nothing)
+
+@cache
+def _descriptions(suffixes: tuple[str, ...]) -> dict[str, Column]:
+    title = F.col("title")
+    return {
+        "title": strip(or_empty(title)),
+        "domain": link_domain(F.col("href"), suffixes),
+        "is_listicle": is_listicle(title),
+        "snippet_email": first_address(F.concat_ws(" ", title, "body")),
+    }

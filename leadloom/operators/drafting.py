@@ -1,7 +1,7 @@
 """From ready leads to prompts, and from answers to drafts, Markdown blocks and mail messages."""
 
 import operator
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from leadloom.functions.drafts import FILLER_PHRASES, TARGET_WORDS, is_too_long,
 from leadloom.functions.text import or_else, render, strip, word_count
 from leadloom.functions.times import now, to_the_minute
 from leadloom.operators.generation import SUCCEEDED, Generator
-from leadloom.operators.reports import company_label, with_status
+from leadloom.operators.reports import COMPANY_LABEL, with_status
 from leadloom.runtime import spread
 from leadloom.sources.profile import SenderProfile
 
@@ -32,20 +32,16 @@ STYLE_RULES = (
 
 def draft_prompts(leads: DataFrame, profile: SenderProfile, role: str = ROLE) -> DataFrame:
     """A ``prompt`` for every ready lead, beside the lead's details and the profile's ``revision``."""
+    opening = "Draft a first message to a company, in the sender's voice.\n\nCompany: "
     rules = "\n".join(f"- {rule}" for rule in STYLE_RULES)
     brief = (
         f"\nRole sought: {role}\n\nThe sender's resume:\n{profile.resume_text.strip()}\n\n"
         f"How the sender writes:\n{profile.background_text.strip()}\n\nRules:\n{rules}"
     )
-    return with_status(leads, V.READY).select(
-        F.col("id").alias("lead_id"),
-        "company_name",
-        "domain",
-        "contact_email",
-        F.lit(profile.revision).cast("long").alias("revision"),
-        company_label().alias("addressee"),
-        render("Draft a first message to a company, in the sender's voice.\n\nCompany: ", company_label(), brief).alias("prompt"),
-    )
+    ready = with_status(leads, V.READY).selectExpr("id AS lead_id", "company_name", "domain", "contact_email")
+    revision, addressee = F.lit(profile.revision).cast("long"), F.expr(COMPANY_LABEL)
+    prompt = render(opening, addressee, brief)
+    return ready.withColumns({"revision": revision, "addressee": addressee, "prompt": prompt})
 
 
 def template_drafts(profile: SenderProfile, role: str = ROLE) -> Generator:
@@ -75,12 +71,9 @@ def template_drafts(profile: SenderProfile, role: str = ROLE) -> Generator:
 
 def with_bodies(answers: DataFrame) -> DataFrame:
     """Add the sanitised ``body``, ``drafted_at``, ``word_count`` and ``too_long``; all are null for a failure."""
-    succeeded = F.expr(SUCCEEDED)
-    return (
-        answers.withColumns({"body": sanitize(F.when(succeeded, F.col("text"))), "drafted_at": F.when(succeeded, F.col("answered_at"))})
-        .withColumn("word_count", word_count(F.col("body")))
-        .withColumn("too_long", is_too_long(F.col("word_count")))
-    )
+    for name, column in _draft_columns().items():
+        answers = answers.withColumn(name, column)
+    return answers
 
 
 def as_drafts(answers: DataFrame) -> DataFrame:
@@ -91,7 +84,8 @@ def as_drafts(answers: DataFrame) -> DataFrame:
 def distinct_drafts(completions: DataFrame) -> DataFrame:
     """``as_drafts`` for a log of completions, each once and with its number of style ``faults``."""
     faults = reduce(operator.add, (flag.cast("int") for flag in style_faults(F.col("body")).values()))
-    return as_drafts(spread(completions, "completion_id")).withColumn("faults", faults).dropDuplicates(["completion_id"])
+    drafts = as_drafts(spread(completions, "completion_id"))
+    return drafts.withColumn("faults", faults).dropDuplicates(["completion_id"])
 
 
 def review_attempts(leads: DataFrame, completions: DataFrame) -> DataFrame:
@@ -118,14 +112,15 @@ def model_scorecard(completions: DataFrame) -> DataFrame:
         F.count("approved").alias("judged"),
         F.count_if("approved").alias("approved"),
     )
-    return attempts.join(drafts, "model_name", "left").fillna(0).withColumn("approval_rate", F.try_divide("approved", "judged"))
+    counts = attempts.join(drafts, "model_name", "left").fillna(0)
+    return counts.withColumn("approval_rate", F.try_divide("approved", "judged"))
 
 
 def markdown_blocks(drafts: DataFrame) -> DataFrame:
     """A Markdown ``block`` per draft. Values are inserted without escaping."""
     block = render(
         "## ",
-        company_label(),
+        F.expr(COMPANY_LABEL),
         "\n**To:** ",
         or_else(F.col("contact_email"), "unknown"),
         "\n**Drafted:** ",
@@ -154,13 +149,15 @@ def outbox(drafts: DataFrame, profile: SenderProfile) -> DataFrame:
     """``compose_messages`` with the encoded message in ``raw``, which is null where none can be built."""
     has_file = profile.attachment is not None and profile.attachment_name is not None
     attachment = mime.attachment_part(profile.attachment_name, profile.attachment) if has_file else None
-    raw = mime.encoded_message(F.col("recipient"), F.col("subject"), F.col("full_body"), attachment)
+    raw = mime.encoded_message("recipient", "subject", "full_body", attachment)
     return compose_messages(drafts, profile).withColumn("raw", F.when(F.col("exported"), raw))
 
 
+@cache
 def is_exportable() -> Column:
     """A message needs a recipient, and no line break in a header, where it could smuggle in another header."""
-    return F.coalesce((F.col("contact_email") != "") & ~F.concat("contact_email", _subject()).rlike(r"[\r\n]"), F.lit(False))
+    breaks_header = F.concat("contact_email", _subject()).rlike(r"[\r\n]")
+    return F.expr("coalesce(contact_email, '') != ''") & ~breaks_header
 
 
 def draft_outcomes(answers: DataFrame) -> DataFrame:
@@ -178,12 +175,11 @@ def draft_outcomes(answers: DataFrame) -> DataFrame:
 
 def draft_counters(answers: DataFrame) -> DataFrame:
     """One row: how many leads were ``attempted``, ``drafted`` and ``failed``, and how many messages ``exported``."""
-    succeeded = F.expr(SUCCEEDED)
-    return answers.agg(
-        F.count("*").alias("attempted"),
-        F.count_if(succeeded).alias("drafted"),
-        F.count_if(~succeeded).alias("failed"),
-        F.count_if(succeeded & is_exportable()).alias("exported"),
+    return answers.withColumn("exportable", is_exportable()).selectExpr(
+        "count(*) AS attempted",
+        f"count_if({SUCCEEDED}) AS drafted",
+        f"count_if(NOT ({SUCCEEDED})) AS failed",
+        f"count_if({SUCCEEDED} AND exportable) AS exported",
     )
 
 
@@ -193,5 +189,16 @@ def newly_drafted(leads: DataFrame, drafts: DataFrame) -> DataFrame:
     return waiting.withColumn("status", F.lit(V.DRAFTED))
 
 
+@cache
+def _draft_columns() -> dict[str, Column]:
+    return {
+        "body": sanitize(F.expr(f"if({SUCCEEDED}, text, NULL)")),
+        "drafted_at": F.expr(f"if({SUCCEEDED}, answered_at, NULL)"),
+        "word_count": word_count(F.col("body")),
+        "too_long": is_too_long(F.col("word_count")),
+    }
+
+
+@cache
 def _subject() -> Column:
     return render(SUBJECT_START, strip(F.substring_index("company_name", "(", 1)))

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,9 +57,9 @@ def row_by_row(write: Writer, tasks: int | None = None, pause_seconds: float = 0
 
 def recorded_answers(completions: DataFrame, attempt: int = 1) -> Generator:
     """A generator that replays each lead's recorded ``attempt``, counted from 1. A lead without one fails."""
-    number = F.row_number().over(Window.partitionBy("lead_id").orderBy("completion_id"))
-    numbered = completions.dropDuplicates(["completion_id"]).withColumn("number", number)
-    answers = numbered.where(F.col("number") == attempt).select("lead_id", *ANSWER_COLUMNS)
+    number = "row_number() OVER (PARTITION BY lead_id ORDER BY completion_id) AS number"
+    numbered = completions.dropDuplicates(["completion_id"]).selectExpr("*", number)
+    answers = numbered.where(f"number = {int(attempt)}").select("lead_id", *ANSWER_COLUMNS)
 
     def generate(prompts: DataFrame) -> DataFrame:
         error = F.expr("if(answered_at IS NULL, 'no recorded answer', error)")

@@ -2,10 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom import vocabulary as V
+from leadloom.functions.sql import literals
 from leadloom.functions.text import render
 from leadloom.functions.times import days, instant, seconds_between, week_start
 from leadloom.operators.changes import CHANGE_ORDER, of_known_leads, outcome_changes
@@ -25,18 +26,20 @@ EXPECTED_MOVES = (
     (V.REPLIED, V.INTERVIEW),
 )
 
+_FUNNEL_LINES = f"array({literals([*V.STATUSES, V.TOTAL])})"
+
 
 def status_history(leads: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per lead and period of unchanged status, starting from the ledger's, whose start is unknown."""
     starts = _period_starts(leads, changes).drop("status_before")
-    periods = sliced_window(starts, "lead_id", CHANGE_ORDER, totals={"period_no": F.lit(1)}, following={"valid_to": F.col("ts")})
+    periods = sliced_window(starts, "lead_id", CHANGE_ORDER, totals={"period_no": "1"}, following={"valid_to": "ts"})
     return periods.select("lead_id", "period_no", "status", F.col("ts").alias("valid_from"), "valid_to")
 
 
 def status_transitions(leads: DataFrame, changes: DataFrame) -> DataFrame:
     """Count and time the moves between each two statuses, and mark those of the intended flow."""
     starts = _period_starts(leads, changes).where("status_before IS NOT NULL")
-    moves = sliced_window(starts, "lead_id", CHANGE_ORDER, previous={"since": F.col("ts")})
+    moves = sliced_window(starts, "lead_id", CHANGE_ORDER, previous={"since": "ts"})
     expected = ", ".join(f"('{before}', '{after}')" for before, after in EXPECTED_MOVES)
     return (
         moves.groupBy(F.col("status_before").alias("from_status"), F.col("status").alias("to_status"))
@@ -60,35 +63,33 @@ def weekly_funnel(leads: DataFrame, changes: DataFrame) -> DataFrame:
     )
     opening = leads.select("id", "status", week_start(F.col("date_added")).alias("added_in"))
     # A lead has at most one row per week by now, however many changes it had.
-    by_lead = Window.partitionBy("id").orderBy("changed_in")
-    stays = (
-        opening.unionByName(weekly, allowMissingColumns=True)
-        .withColumns({"added_in": F.first("added_in").over(by_lead), "before": F.lag("status").over(by_lead)})
-        .where("added_in IS NOT NULL")
+    by_lead = "OVER (PARTITION BY id ORDER BY changed_in)"
+    stays = opening.unionByName(weekly, allowMissingColumns=True).selectExpr(
+        "status", "changed_in", f"first(added_in) {by_lead} AS added_in", f"lag(status) {by_lead} AS before"
     )
     moves = materialize(
-        stays.groupBy(F.greatest("added_in", "changed_in").alias("week_start"), "before", "status").agg(
-            F.count("*").alias("leads"), F.min("changed_in").alias("earliest"), F.max("changed_in").alias("latest")
-        )
+        stays.where("added_in IS NOT NULL")
+        .groupBy(F.expr("greatest(added_in, changed_in) AS week_start"), "before", "status")
+        .agg(*map(F.expr, ("count(*) AS leads", "min(changed_in) AS earliest", "max(changed_in) AS latest")))
     )
     steps = (
         moves.selectExpr("week_start", "stack(2, status, leads, before, -leads) AS (name, step)")
-        .where(F.col("name").isin(*V.STATUSES))
+        .where(f"name IN ({literals(V.STATUSES)})")
         .selectExpr("week_start", f"explode(array(name, '{V.TOTAL}')) AS status", "step", "false AS reported")
     )
     calendar = (
         moves.selectExpr("sequence(min(earliest), max(latest), INTERVAL 7 DAYS) AS weeks")
         .selectExpr("explode(weeks) AS week_start")
-        .select("week_start", F.explode(F.lit([*V.STATUSES, V.TOTAL])), F.lit(0), F.lit(True))
+        .selectExpr("week_start", f"explode({_FUNNEL_LINES})", "0", "true")
     )
-    by_status = Window.partitionBy("status").orderBy("week_start")
+    by_status = "OVER (PARTITION BY status ORDER BY week_start)"
     return (
         steps.union(calendar)
         .groupBy("status", "week_start")
         .agg(F.sum("step").alias("step"), F.bool_or("reported").alias("reported"))
-        .withColumn("lead_count", F.sum("step").over(by_status))
+        .selectExpr("*", f"sum(step) {by_status} AS lead_count")
         .where("reported")
-        .select("week_start", "status", "lead_count", (F.col("lead_count") - F.lag("lead_count").over(by_status)).alias("week_change"))
+        .selectExpr("week_start", "status", "lead_count", f"lead_count - lag(lead_count) {by_status} AS week_change")
     )
 
 
@@ -96,7 +97,7 @@ def weekly_sections(funnel: DataFrame) -> DataFrame:
     """One Markdown ``section`` per week of ``weekly_funnel``, in week order."""
     change = F.when(F.isnotnull("week_change"), F.format_string("%+d", "week_change")).otherwise("")
     line = render("| ", F.col("status"), " | ", F.col("lead_count").cast("string"), " | ", change, " |")
-    place = F.array_position(F.lit([*V.STATUSES, V.TOTAL]), F.col("status"))
+    place = F.expr(f"array_position({_FUNNEL_LINES}, status)")
     lines = F.sort_array(F.collect_list(F.struct(place, line.alias("line"))))["line"]
     section = render(
         "## Week of ",
@@ -111,7 +112,7 @@ def weekly_sections(funnel: DataFrame) -> DataFrame:
 def send_outcomes(leads: DataFrame, events: DataFrame, run_time: datetime) -> DataFrame:
     """Each reported send with the lead's next outcome and the wait for it, or else whether a follow-up is due."""
     log = of_known_leads(outcome_changes(events).select("lead_id", "ts", "seq", "status"), leads)
-    paired = sliced_window(log, "lead_id", ["ts", "seq"], following={"next": F.struct("status", "ts")})
+    paired = sliced_window(log, "lead_id", ["ts", "seq"], following={"next": "struct(status, ts)"})
     overdue = F.col("ts") <= instant(run_time) - days(FOLLOW_UP_DAYS)
     return paired.where(F.col("status") == V.SENT).select(
         "seq",
@@ -131,7 +132,7 @@ def with_first_reply(sends: DataFrame, replies: DataFrame, within_days: int = FO
     timeline = sends.selectExpr("*", "sent_at AS ts", "false AS is_reply").unionByName(
         replies.selectExpr("lead_id", "ts", "true AS is_reply").distinct(), allowMissingColumns=True
     )
-    reply_time = F.when(F.col("is_reply"), F.col("ts"))
+    reply_time = "if(is_reply, ts, NULL)"
     paired = sliced_window(timeline, "lead_id", ["ts", "is_reply", "seq"], following={"reply": reply_time})
     in_time = F.when(F.col("reply") <= F.col("sent_at") + days(within_days), F.col("reply"))
     return paired.where("NOT is_reply").select(*sends.columns, in_time.alias("replied_at"))
@@ -142,5 +143,5 @@ def _period_starts(leads: DataFrame, changes: DataFrame) -> DataFrame:
     opening = leads.selectExpr("id AS lead_id", "status")
     log = of_known_leads(changes.select("lead_id", "status", *CHANGE_ORDER), leads)
     steps = log.unionByName(opening, allowMissingColumns=True)
-    compared = sliced_window(steps, "lead_id", CHANGE_ORDER, previous={"status_before": F.col("status")})
+    compared = sliced_window(steps, "lead_id", CHANGE_ORDER, previous={"status_before": "status"})
     return compared.where("status IS DISTINCT FROM status_before")

@@ -20,7 +20,6 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 # The sample is large enough to hold about this many rows of a key that just needs splitting.
 _SAMPLED_PER_SALT = 50
-_LEAST_ROW_BYTES = 8
 
 
 def look_up(
@@ -28,9 +27,9 @@ def look_up(
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` with few rows per key: inner, left, left_semi or left_anti.
 
-    A table under the session's broadcast limit is left for Spark to broadcast.
+    Where either side is under the session's broadcast limit, no key can overload a task and nothing is added.
     """
-    if is_broadcast_size(table) or estimated_bytes(rows) <= rows_per_salt * _LEAST_ROW_BYTES:
+    if is_broadcast_size(rows) or is_broadcast_size(table):
         return rows.join(table, key, how)
     [salts] = _hot_keys([rows], key, rows_per_salt)
     if salts is None:
@@ -62,7 +61,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = MAX_
 
     This spares costly work ahead of an exact join; unwanted rows may remain.
     """
-    if wanted.limit(max_keys + 1).count() > max_keys:
+    if not is_broadcast_size(wanted) and wanted.limit(max_keys + 1).count() > max_keys:
         return rows
     hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("_wanted")))
     return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")

@@ -5,29 +5,27 @@ summary per slice carries what is needed across the cuts.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.functions.sql import long_array
 from leadloom.runtime import materialize
-from leadloom.sources.tables import small_table
-
-_SLICE = "_slice"
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
-    """Add ``name``, counting up from ``first`` without gaps in an ``order`` that has no ties."""
+    """Add ``name``, counting up from ``first`` without gaps in an ``order`` that has no ties.
+
+    The result is also laid out in that order, from partition to partition.
+    """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced = materialize(
-        ranged.withColumns({_SLICE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
-    slices = sorted(sliced.groupBy(_SLICE).agg(F.min("_serial"), F.count("*")).collect())
-    starts = accumulate((size for _, _, size in slices), initial=first)
-    shifts = [(number, start - serial) for (number, serial, _), start in zip(slices, starts)]
-    one_row_per_slice = small_table(rows.sparkSession, shifts, f"{_SLICE} int, _shift long")
-    numbered = sliced.join(F.broadcast(one_row_per_slice), _SLICE)
-    return numbered.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+    tagged = ranged.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial")
+    sliced = materialize(tagged)
+    shifts, start = [], first
+    for number, serial, size in sorted(sliced.groupBy("_slice").agg(F.min("_serial"), F.count("*")).collect()):
+        shifts += [start - serial] * (number + 1 - len(shifts))
+        start += size
+    return sliced.selectExpr("* EXCEPT (_slice, _serial)", f"_serial + get({long_array(shifts)}, _slice) AS {name}")
 
 
 def sliced_window(
@@ -35,46 +33,59 @@ def sliced_window(
     group: str,
     order: Sequence[str],
     *,
-    totals: dict[str, Column] | None = None,
-    previous: dict[str, Column] | None = None,
-    following: dict[str, Column] | None = None,
+    totals: dict[str, str] | None = None,
+    previous: dict[str, str] | None = None,
+    following: dict[str, str] | None = None,
 ) -> DataFrame:
     """Window functions over groups of any size. ``group`` is never null and ``order`` has no ties in it.
 
-    Each mapping names new columns. ``totals`` are running sums up to and including the row. ``previous``
-    and ``following`` are the nearest non-null value strictly before or after the row in its group.
+    Each mapping names new columns and the SQL values that they draw on. ``totals`` are running sums up to
+    and including the row. ``previous`` and ``following`` are the nearest non-null value strictly before or
+    after the row in its group.
     """
-    totals, previous, following = totals or {}, previous or {}, following or {}
-    sliced = materialize(rows.repartitionByRange(group, *order).withColumn(_SLICE, F.spark_partition_id()))
-    within, across = Window.partitionBy(group, _SLICE), Window.partitionBy(group)
-    local, summaries, carried = {}, [], []
-
-    for name, value in totals.items():
-        local[name] = F.sum(value).over(within.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
-        summaries.append(F.sum(value).alias(name))
-        carried.append(F.sum(name).over(_rows_before(across, [F.asc(_SLICE)])).alias(f"_carried_{name}"))
-    for values, direction, outermost in ((previous, F.asc, F.max), (following, F.desc, F.min)):
-        for name, value in values.items():
-            local[name] = F.last(value, ignorenulls=True).over(_rows_before(within, map(direction, order)))
-            placed = F.when(value.isNotNull(), F.struct(*order, value.alias("_value")))
-            summaries.append(outermost(placed)["_value"].alias(name))
-            nearest = F.last(name, ignorenulls=True).over(_rows_before(across, [direction(_SLICE)]))
-            carried.append(nearest.alias(f"_carried_{name}"))
+    # For each new column: its value within a slice, a slice's summary, what is carried in, and the two combined.
+    steps: dict[str, tuple[str, str, str, str]] = {}
+    for name, value in (totals or {}).items():
+        steps[name] = (
+            f"sum({value}) OVER (PARTITION BY {group}, _slice ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)",
+            f"sum({value})",
+            f"sum({name}) {_over_earlier(group, ['_slice'], 'ASC')}",
+            f"{name} + coalesce(_carried_{name}, 0)",
+        )
+    for values, direction, outermost in ((previous, "ASC", "max"), (following, "DESC", "min")):
+        for name, value in (values or {}).items():
+            steps[name] = (
+                f"last({value}) IGNORE NULLS {_over_earlier(f'{group}, _slice', order, direction)}",
+                f"{outermost}(if({value} IS NULL, NULL, struct({', '.join(order)}, {value} AS _value)))._value",
+                f"last({name}) IGNORE NULLS {_over_earlier(group, ['_slice'], direction)}",
+                f"coalesce({name}, _carried_{name})",
+            )
+    local, summary, carried, combined = (
+        [f"{step[part]} AS {prefix}{name}" for name, step in steps.items()]
+        for part, prefix in enumerate(("", "", "_carried_", ""))
+    )
 
+    sliced = materialize(rows.repartitionByRange(group, *order).selectExpr("*", "spark_partition_id() AS _slice"))
     # Only a group that lies on a cut needs anything carried, which leaves at most two rows per slice.
     carries = (
-        sliced.groupBy(group, _SLICE)
-        .agg(*summaries)
-        .select(group, _SLICE, F.count("*").over(across).alias("_slices"), *carried)
-        .where(F.col("_slices") > 1)
-    )
-    joined = sliced.withColumns(local).join(F.broadcast(carries), [group, _SLICE], "left")
-    return joined.select(
-        *rows.columns,
-        *((F.col(name) + F.coalesce(f"_carried_{name}", F.lit(0))).alias(name) for name in totals),
-        *(F.coalesce(name, f"_carried_{name}").alias(name) for name in [*previous, *following]),
+        sliced.groupBy(group, "_slice")
+        .agg(*map(F.expr, summary))
+        .selectExpr(group, "_slice", f"count(*) OVER (PARTITION BY {group}) AS _slices", *carried)
+        .where("_slices > 1")
     )
+    joined = sliced.selectExpr("*", *local).join(F.broadcast(carries), [group, "_slice"], "left")
+    return joined.selectExpr(*rows.columns, *combined)
+
+
+def first_rows(rows: DataFrame, group: str, order: str, count: int = 1) -> DataFrame:
+    """The first ``count`` rows of each ``group`` in ``order``, both given as SQL lists.
+
+    Spark applies such a limit in every map task first, so a large group is never gathered whole.
+    """
+    numbered = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS _place")
+    return numbered.where(f"_place <= {int(count)}").drop("_place")
 
 
-def _rows_before(window, order):
-    return window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def _over_earlier(partition: str, order: Sequence[str], direction: str) -> str:
+    ordering = ", ".join(f"{column} {direction}" for column in order)
+    return f"OVER (PARTITION BY {partition} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

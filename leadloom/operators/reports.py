@@ -5,24 +5,26 @@ from pyspark.sql import functions as F
 
 from leadloom import vocabulary as V
 from leadloom.functions.domains import root_domain
-from leadloom.functions.emails import TIER_NAMES, address_tier, is_address
-from leadloom.functions.text import folded, or_else, render, strip
+from leadloom.functions.emails import TIER_NAMES, is_address, tier_sql
+from leadloom.functions.sql import literals
+from leadloom.functions.text import folded, strip
 from leadloom.functions.times import week_start
 from leadloom.operators.ordering import number_rows, sliced_window
 
 OLDEST_FIRST = ["date_added", "id"]
+COMPANY_LABEL = "concat(company_name, ' (', domain, ')')"
 
 
 def count_in(*statuses: str) -> Column:
     """Counts the rows whose ``status`` is one of these."""
-    return F.expr(f"count_if(status IN ({', '.join(map(repr, statuses))}))")
+    return F.expr(f"count_if(status IN ({literals(statuses)}))")
 
 
 def with_status(leads: DataFrame, status: str) -> DataFrame:
     """The leads in one status. An unknown status is an error rather than an empty result."""
     if status not in V.STATUSES:
         raise ValueError(f"Unknown status {status!r}; choose from {', '.join(V.STATUSES)}.")
-    return leads.where(F.col("status") == status)
+    return leads.where(f"status = '{status}'")
 
 
 def status_queue(leads: DataFrame, status: str) -> DataFrame:
@@ -39,7 +41,7 @@ def with_ids(leads: DataFrame, ids: int | DataFrame) -> DataFrame:
 
 def funnel(leads: DataFrame, weight: str = "1") -> DataFrame:
     """Eight rows: the leads now in each status, zero if none, and their total. Rows may carry a ``weight``."""
-    counts = leads.selectExpr(*(f"coalesce(sum({weight}) FILTER (WHERE status = '{s}'), 0) AS `{s}`" for s in V.STATUSES))
+    counts = leads.selectExpr(*(f"coalesce(sum(if(status = '{s}', {weight}, 0)), 0) AS `{s}`" for s in V.STATUSES))
     totalled = counts.selectExpr("*", f"{' + '.join(f'`{s}`' for s in V.STATUSES)} AS {V.TOTAL}")
     lines = [f"{place}, '{name}', `{name}`" for place, name in enumerate(totalled.columns, 1)]
     return totalled.selectExpr(f"stack({len(lines)}, {', '.join(lines)}) AS (position, status, lead_count)")
@@ -47,26 +49,14 @@ def funnel(leads: DataFrame, weight: str = "1") -> DataFrame:
 
 def listing(leads: DataFrame, status: str | None = None) -> DataFrame:
     """All leads, or those in one status, with a display ``line`` and their places overall and within their status."""
-    line = render(
-        "[",
-        F.col("id").cast("string"),
-        "] ",
-        company_label(),
-        " - ",
-        F.col("status"),
-        " - ",
-        or_else(F.col("contact_email"), "no email"),
-    )
-    lines = (leads if status is None else with_status(leads, status)).select(*OLDEST_FIRST, "status", line.alias("line"))
-    queued = sliced_window(lines, "status", OLDEST_FIRST, totals={"status_position": F.lit(1)})
+    address = "coalesce(nullif(contact_email, ''), 'no email')"
+    line = f"concat('[', string(id), '] ', {COMPANY_LABEL}, ' - ', status, ' - ', {address}) AS line"
+    chosen = leads if status is None else with_status(leads, status)
+    lines = chosen.selectExpr(*OLDEST_FIRST, "status", line)
+    queued = sliced_window(lines, "status", OLDEST_FIRST, totals={"status_position": "1"})
     return number_rows(queued, OLDEST_FIRST, "position").select("id", "status", "position", "status_position", "line")
 
 
-def company_label() -> Column:
-    """``company_name (domain)``, with both as stored."""
-    return render(F.col("company_name"), " (", F.col("domain"), ")")
-
-
 def audit(leads: DataFrame) -> DataFrame:
     """One row per lead and broken rule that the table itself does not enforce."""
     email, status = F.col("contact_email"), F.col("status")
@@ -108,10 +98,12 @@ def cohort_funnel(leads: DataFrame) -> DataFrame:
 
 def reply_rates(leads: DataFrame) -> DataFrame:
     """Reply rates of contacted leads by address source and kind, with subtotals marked 'all'."""
-    email = F.col("contact_email")
-    kind = F.when(is_address(email), F.get(F.lit(list(TIER_NAMES)), address_tier(F.lower(email)))).otherwise("invalid")
-    contacted = leads.where(F.col("status").isin(*V.OUTCOMES)).select(source_label(), kind.alias("address_kind"), "status")
-    cube = contacted.cube("source_label", "address_kind").agg(F.count("*").alias("contacted"), count_in(*V.REPLIES).alias("replied"))
+    tier_name = F.expr(f"array({literals(TIER_NAMES)})[{tier_sql('lower(contact_email)')}]")
+    kind = F.when(is_address(F.col("contact_email")), tier_name).otherwise("invalid").alias("address_kind")
+    contacted = leads.where(F.col("status").isin(*V.OUTCOMES)).select(source_label(), kind, "status")
+    cube = contacted.cube("source_label", "address_kind").agg(
+        F.count("*").alias("contacted"), count_in(*V.REPLIES).alias("replied")
+    )
     return cube.fillna("all").where("contacted > 0").withColumn("reply_rate", F.try_divide("replied", "contacted"))
 
 

@@ -20,14 +20,15 @@ def search_saturation(results: DataFrame, candidates: DataFrame, leads: DataFram
     """For each run of each search string, how many of its domains neither the ledger nor an earlier search had."""
     run = ["source_query", "query_seq"]
     found = stage(candidates.select(*run, "domain"))
-    debuts = found.groupBy("domain").agg(F.min_by("source_query", "query_seq").alias("source_query"), F.min("query_seq").alias("query_seq"))
+    first_run = F.expr("min_by(source_query, query_seq) AS source_query"), F.expr("min(query_seq) AS query_seq")
+    debuts = found.groupBy("domain").agg(*first_run).join(leads.select("domain"), "domain", "left_anti")
     marks = (
         results.selectExpr(*run, "0 AS candidate", "0 AS debut")
         .union(found.selectExpr(*run, "1", "0"))
-        .union(debuts.join(leads, "domain", "left_anti").select(debuts["source_query"], "query_seq", F.lit(0), F.lit(1)))
+        .union(debuts.selectExpr(*run, "0", "1"))
     )
     runs = marks.groupBy(*run).agg(F.sum("candidate").alias("candidate_count"), F.sum("debut").alias("new_domains"))
-    counted = sliced_window(runs, "source_query", ["query_seq"], totals={"run_no": F.lit(1), "new_so_far": F.col("new_domains")})
+    counted = sliced_window(runs, "source_query", ["query_seq"], totals={"run_no": "1", "new_so_far": "new_domains"})
     return counted.select(*run, "run_no", "candidate_count", "new_domains", "new_so_far")
 
 
@@ -57,7 +58,8 @@ def query_cover(candidates: DataFrame, budget: int = COVER_BUDGET, shortlist: in
             picks.append((len(picks) + 1, query, gain, covered))
         reached = uncovered.where(F.col("source_query").isin(*chosen)).select("domain")
         uncovered = look_up(uncovered, reached, "domain", "left_anti")
-    return small_table(candidates.sparkSession, picks, "pick_no int, source_query string, new_domains long, covered_domains long")
+    schema = "pick_no int, source_query string, new_domains long, covered_domains long"
+    return small_table(candidates.sparkSession, picks, schema)
 
 
 def _certain_picks(uncovered: DataFrame, wanted: int, shortlist: int) -> dict[str, int]:
@@ -72,12 +74,14 @@ def _certain_picks(uncovered: DataFrame, wanted: int, shortlist: int) -> dict[st
         return {}
     to_beat = min([(-row["count"], row.source_query) for row in standings[shortlist:]], default=(0, ""))
     placed = uncovered.withColumn("place", F.array_position(F.lit(leaders), F.col("source_query"))).where("place > 0")
-    combinations = placed.groupBy("domain").agg(F.expr("bit_or(shiftleft(1L, place - 1)) AS members")).groupBy("members").count().collect()
+    reached_by = placed.groupBy("domain").agg(F.expr("bit_or(shiftleft(1L, place - 1)) AS members"))
+    combinations = reached_by.groupBy("members").count().collect()
 
     picks: dict[str, int] = {}
+    places = range(len(leaders))
     while len(picks) < wanted:
-        gains = [sum(count for members, count in combinations if members >> place & 1) for place in range(len(leaders))]
-        best = min(range(len(leaders)), key=lambda place: (-gains[place], leaders[place]))
+        gains = [sum(count for members, count in combinations if members >> place & 1) for place in places]
+        best = min(places, key=lambda place: (-gains[place], leaders[place]))
         if (-gains[best], leaders[best]) >= to_beat:
             break
         picks[leaders[best]] = gains[best]

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom import vocabulary as V
@@ -11,6 +11,7 @@ from leadloom.functions.text import folded
 from leadloom.functions.times import week_start
 from leadloom.operators.discovery import RESULT_KEY, with_listed
 from leadloom.operators.joins import look_up, tiled_join
+from leadloom.operators.ordering import first_rows
 from leadloom.operators.reports import source_label
 from leadloom.runtime import spread, stage
 
@@ -29,7 +30,7 @@ _OVERLAP_ALLOWANCE = 0.8
 
 def reach_sketches(searches: DataFrame, candidates: DataFrame) -> DataFrame:
     """Per ``city`` and week, the exact ``candidate_count`` and a mergeable ``sketch`` of the domains."""
-    places = searches.select("query_seq", folded(F.col("city")).alias("city"), week_start(F.col("searched_at")).alias("week_start"))
+    places = searches.withColumns({"city": folded(F.col("city")), "week_start": week_start(F.col("searched_at"))})
     return candidates.join(places, "query_seq").groupBy("city", "week_start").agg(
         F.count("*").alias("candidate_count"), F.hll_sketch_agg("domain", HLL_PRECISION).alias("sketch")
     )
@@ -57,9 +58,10 @@ def heavy_domains(results: DataFrame, blocklist: DataFrame, share: float = 0.002
     """
     domains = spread(results, *RESULT_KEY).select(link_domain(F.col("href")).alias("domain"))
     sketch = f"approx_top_k(domain, {math.ceil(2 / share)}, {math.ceil(40 / share)})"
-    leaders = domains.selectExpr(f"{sketch} AS leaders", "count(domain) AS total").selectExpr("inline(leaders)", "total")
-    heavy = leaders.where(F.col("count") >= 0.75 * share * F.col("total"))
-    return with_listed(heavy.selectExpr("item AS domain", "count AS estimated_count").where("domain IS NOT NULL"), blocklist)
+    summary = domains.selectExpr(f"{sketch} AS leaders", "count(domain) AS total")
+    leaders = summary.selectExpr("inline(leaders)", "total")
+    heavy = leaders.where(f"item IS NOT NULL AND count >= {0.75 * share} * total")
+    return with_listed(heavy.selectExpr("item AS domain", "count AS estimated_count"), blocklist)
 
 
 def reply_time_quantiles(sends: DataFrame, leads: DataFrame) -> DataFrame:
@@ -90,7 +92,7 @@ def screen_domains(domains: DataFrame, bloom: DataFrame) -> DataFrame:
     return located.selectExpr(*domains.columns, f"coalesce({all_set}, false) AS maybe_known")
 
 
-def _bloom_block(blocks: int):
+def _bloom_block(blocks: int) -> Column:
     return F.pmod(F.xxhash64("domain"), F.lit(blocks)).alias("block")
 
 
@@ -108,14 +110,14 @@ def query_overlap(
     overlap (Xiao et al., 2008), so a domain that every search returns pairs nobody.
     """
     hashed = candidates.select("source_query", F.xxhash64("domain").alias("hash")).distinct()
-    per_query = Window.partitionBy("source_query")
-    lowest = hashed.withColumn("place", F.row_number().over(per_query.orderBy("hash"))).where(F.col("place") <= sample_size)
-    entries = stage(lowest.withColumn("size", F.count("*").over(per_query)).where(F.col("size") >= min_domains))
+    lowest = first_rows(hashed, "source_query", "hash", sample_size)
+    sized = lowest.selectExpr("*", "count(*) OVER (PARTITION BY source_query) AS size")
+    entries = stage(sized.where(f"size >= {min_domains}"))
 
     counted = look_up(entries, entries.groupBy("hash").count(), "hash")
-    remaining = F.row_number().over(per_query.orderBy(F.desc("count"), "hash"))
-    rare = stage(counted.select("hash", "source_query", "size", remaining.alias("rest")).where(f"rest >= {min_overlap} * size"))
-    met = tiled_join(rare.toDF("hash", "query_a", "size_a", "rest_a"), rare.toDF("hash", "query_b", "size_b", "rest_b"), "hash")
+    remaining = "row_number() OVER (PARTITION BY source_query ORDER BY count DESC, hash) AS rest"
+    rare = stage(counted.selectExpr("hash", "source_query", "size", remaining).where(f"rest >= {min_overlap} * size"))
+    met = tiled_join(*(rare.toDF("hash", f"query_{side}", f"size_{side}", f"rest_{side}") for side in "ab"), "hash")
     reachable = f"least(rest_a, rest_b) * (1 + {min_overlap}) >= {min_overlap} * (size_a + size_b)"
     pairs = stage(met.where(f"query_a < query_b AND {reachable}").select("query_a", "query_b").distinct())
 
@@ -125,5 +127,6 @@ def query_overlap(
     for side in "ab":
         pairs = look_up(pairs, samples.toDF(f"query_{side}", f"sample_{side}", f"ceiling_{side}"), f"query_{side}")
     either = "size(filter(array_union(sample_a, sample_b), hash -> hash <= least(ceiling_a, ceiling_b)))"
-    estimates = pairs.selectExpr("query_a", "query_b", f"size(array_intersect(sample_a, sample_b)) / {either} AS estimated_overlap")
+    both = "size(array_intersect(sample_a, sample_b))"
+    estimates = pairs.selectExpr("query_a", "query_b", f"{both} / {either} AS estimated_overlap")
     return estimates.where(F.col("estimated_overlap") >= _OVERLAP_ALLOWANCE * min_overlap)

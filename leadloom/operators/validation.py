@@ -4,14 +4,12 @@ One bad row should not fail a large job, so every check adds a ``reason`` column
 good row. ``accepted`` and ``rejected`` then split the rows, and ``require_none`` is the strict mode.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom import vocabulary as V
-from leadloom.functions.emails import is_address
-from leadloom.functions.text import or_empty
+from leadloom.functions.emails import WHOLE_ADDRESS
+from leadloom.functions.sql import literal, literals
 
 REQUIRED_FIELDS = ("id", "company_name", "domain", "category", "processing_mode", "status", "date_added")
 
@@ -20,24 +18,20 @@ class InvalidRows(ValueError):
     """Rows broke a rule where that must stop the job."""
 
 
-def is_one_of(column: str, values: Sequence[str]) -> Column:
-    """Exact membership that is false, not null, for a null value."""
-    return F.col(column).isNotNull() & F.col(column).isin(*values)
-
-
-def first_that_applies(**conditions: Column) -> Column:
-    """The name of the first condition that holds, or null."""
-    return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))
+def first_that_applies(**conditions: str) -> Column:
+    """The name of the first SQL condition that holds, or null."""
+    cases = " ".join(f"WHEN {condition} THEN {literal(name)}" for name, condition in conditions.items())
+    return F.expr(f"CASE {cases} END")
 
 
 def accepted(judged: DataFrame) -> DataFrame:
     """The rows without a ``reason``."""
-    return judged.where(F.col("reason").isNull()).drop("reason")
+    return judged.where("reason IS NULL").drop("reason")
 
 
 def rejected(judged: DataFrame) -> DataFrame:
     """The rows with a ``reason``."""
-    return judged.where(F.col("reason").isNotNull())
+    return judged.where("reason IS NOT NULL")
 
 
 def require_none(rejects: DataFrame, what: str) -> None:
@@ -50,23 +44,23 @@ def require_none(rejects: DataFrame, what: str) -> None:
 def judge_requests(requests: DataFrame) -> DataFrame:
     """Check the category, mode, address source and required fields of lead requests, in that order."""
     reason = first_that_applies(
-        bad_category=~is_one_of("category", [V.OPEN_CATEGORY]),
-        bad_mode=~is_one_of("processing_mode", V.PROCESSING_MODES),
-        bad_source=~F.col("email_source").isin(*V.EMAIL_SOURCES),
-        missing_field=F.col("company_name").isNull() | F.col("raw_domain").isNull(),
+        bad_category=_null_or_outside("category", (V.OPEN_CATEGORY,)),
+        bad_mode=_null_or_outside("processing_mode", V.PROCESSING_MODES),
+        bad_source=_outside("email_source", V.EMAIL_SOURCES),
+        missing_field="company_name IS NULL OR raw_domain IS NULL",
     )
     return requests.withColumn("reason", reason)
 
 
 def with_first_status(requests: DataFrame) -> DataFrame:
     """Add ``status``: ready with a valid address, else pending. A malformed address loses its source too."""
-    email = F.col("contact_email")
-    keep = is_address(email) | (or_empty(email) == "")
+    valid = f"contact_email RLIKE {literal(WHOLE_ADDRESS)}"
+    malformed = f"contact_email != '' AND NOT {valid}"
     return requests.withColumns(
         {
-            "contact_email": F.when(keep, email),
-            "email_source": F.when(keep, F.col("email_source")),
-            "status": F.when(is_address(email), V.READY).otherwise(V.PENDING),
+            "contact_email": F.expr(f"if({malformed}, NULL, contact_email)"),
+            "email_source": F.expr(f"if({malformed}, NULL, email_source)"),
+            "status": F.expr(f"if({valid}, '{V.READY}', '{V.PENDING}')"),
         }
     )
 
@@ -74,20 +68,21 @@ def with_first_status(requests: DataFrame) -> DataFrame:
 def judge_email_updates(updates: DataFrame) -> DataFrame:
     """Check the address, then the source, of address corrections."""
     reason = first_that_applies(
-        bad_email=~is_address(F.col("email")), bad_source=~is_one_of("source", V.EMAIL_SOURCES)
+        bad_email=f"email IS NULL OR email NOT RLIKE {literal(WHOLE_ADDRESS)}",
+        bad_source=_null_or_outside("source", V.EMAIL_SOURCES),
     )
     return updates.withColumn("reason", reason)
 
 
 def judge_status_events(events: DataFrame) -> DataFrame:
     """Check that each event names one of the seven statuses."""
-    return events.withColumn("reason", first_that_applies(bad_status=~is_one_of("status", V.STATUSES)))
+    return events.withColumn("reason", first_that_applies(bad_status=_null_or_outside("status", V.STATUSES)))
 
 
 def judge_outcomes(events: DataFrame) -> DataFrame:
     """Check that each event names a status that a person may report."""
     reason = first_that_applies(
-        bad_status=~is_one_of("status", V.STATUSES), not_an_outcome=~is_one_of("status", V.OUTCOMES)
+        bad_status=_null_or_outside("status", V.STATUSES), not_an_outcome=_outside("status", V.OUTCOMES)
     )
     return events.withColumn("reason", reason)
 
@@ -95,19 +90,26 @@ def judge_outcomes(events: DataFrame) -> DataFrame:
 def judge_ledger_rows(leads: DataFrame) -> DataFrame:
     """Check complete lead rows against the ledger's lists of allowed values."""
     reason = first_that_applies(
-        bad_category=~F.col("category").isin(*V.CATEGORIES),
-        bad_mode=~F.col("processing_mode").isin(*V.PROCESSING_MODES),
-        bad_source=~F.col("email_source").isin(*V.EMAIL_SOURCES),
-        bad_status=~F.col("status").isin(*V.STATUSES),
+        bad_category=_outside("category", V.CATEGORIES),
+        bad_mode=_outside("processing_mode", V.PROCESSING_MODES),
+        bad_source=_outside("email_source", V.EMAIL_SOURCES),
+        bad_status=_outside("status", V.STATUSES),
     )
     return leads.withColumn("reason", reason)
 
 
 def check_ledger_keys(judged: DataFrame) -> None:
     """Raise ``InvalidRows`` for a null required field, or an id or domain on two accepted rows."""
-    missing = first_that_applies(**{f"null {name}": F.col(name).isNull() for name in REQUIRED_FIELDS})
-    faults = judged.select(missing.alias("fault"), F.col("id").cast("string").alias("value")).dropna(subset="fault")
-    for key in ("id", "domain"):
-        repeated = accepted(judged).groupBy(key).count().where(F.col("count") > 1)
-        faults = faults.union(repeated.select(F.lit(f"repeated {key}"), F.col(key).cast("string")))
-    require_none(faults, "ledger rows")
+    missing = first_that_applies(**{f"null {name}": f"{name} IS NULL" for name in REQUIRED_FIELDS})
+    incomplete = judged.select(missing.alias("fault"), F.expr("string(id) AS value")).where("fault IS NOT NULL")
+    keys = accepted(judged).selectExpr("stack(2, 'repeated id', string(id), 'repeated domain', domain)")
+    repeated = keys.groupBy(*keys.columns).count().where("count > 1").drop("count")
+    require_none(incomplete.union(repeated), "ledger rows")
+
+
+def _outside(column: str, values: tuple[str, ...]) -> str:
+    return f"{column} NOT IN ({literals(values)})"
+
+
+def _null_or_outside(column: str, values: tuple[str, ...]) -> str:
+    return f"{column} IS NULL OR {_outside(column, values)}"

@@ -44,7 +44,8 @@ def url_domain_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def directory_anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results with a root domain that is not on the block list."""
-    return discovery.without_directories(url_domain_filter(spark, data_dir), read_table(spark, data_dir, "directory_domains"))
+    blocklist = read_table(spark, data_dir, "directory_domains")
+    return discovery.without_directories(url_domain_filter(spark, data_dir), blocklist)
 
 
 def listicle_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +75,11 @@ def lead_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search's candidates as the two bullet lists that a language model is shown."""
-    found = F.col("found")
     return discovery.candidate_lists(read_table(spark, data_dir, "searches"), candidates(spark, data_dir)).select(
         "query_seq",
-        F.size(found).cast("long").alias("candidate_count"),
-        discovery.tool_digest(found).alias("tool_digest"),
-        discovery.summary_digest(found).alias("summary_digest"),
+        F.size("found").cast("long").alias("candidate_count"),
+        discovery.tool_digest("found").alias("tool_digest"),
+        discovery.summary_digest("found").alias("summary_digest"),
     )
 
 
@@ -90,7 +90,8 @@ def model_search_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     name, writer = configured_writer(spark) or ("template", None)
     generator = row_by_row(writer) if writer else summaries.template_summaries
-    texts = summaries.summarise_searches(read_table(spark, data_dir, "searches"), candidates(spark, data_dir), generator)
+    searches = read_table(spark, data_dir, "searches")
+    texts = summaries.summarise_searches(searches, candidates(spark, data_dir), generator)
     return written(texts.withColumn("writer", F.lit(name)), "summaries")
 
 
@@ -120,7 +121,8 @@ def search_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def directory_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested additions to the block list."""
-    return search_yield.directory_suspects(described_results(spark, data_dir), read_table(spark, data_dir, "directory_domains"))
+    blocklist = read_table(spark, data_dir, "directory_domains")
+    return search_yield.directory_suspects(described_results(spark, data_dir), blocklist)
 
 
 def query_cover(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from leadloom.queries.shared_sql import SPACE, root_domain, stripped
 
 _LISTICLE = "|".join(LISTICLE_PHRASES).replace("N", r"\p{Nd}+").replace(" ", f"{SPACE}+")
 
-DESCRIBED_RESULTS = rf"""
+_DESCRIBED = rf"""
 SELECT query_seq, result_rank, source_query, href, {stripped("coalesce(title, '')")} AS title,
        CASE WHEN contains(authority, '[') = contains(authority, ']')
             THEN nullif({root_domain("authority")}, '') END AS domain,
@@ -24,7 +24,7 @@ SELECT *, coalesce(dropped, CASE WHEN result_rank > min(result_rank) OVER (PARTI
 FROM (SELECT *, CASE WHEN place > 10 THEN 'over_limit' WHEN domain IS NULL THEN 'no_domain'
                      WHEN domain IN (SELECT domain FROM directory_domains) THEN 'directory'
                      WHEN is_listicle THEN 'listicle' END AS dropped
-      FROM ({DESCRIBED_RESULTS}))
+      FROM ({_DESCRIBED}))
 """
 
 SEARCH_QUERIES = f"""
@@ -35,17 +35,19 @@ SELECT query_seq,
 FROM searches
 """
 
-TOP_RESULTS_PER_QUERY = f"SELECT query_seq, result_rank, href, title FROM ({DESCRIBED_RESULTS}) WHERE place <= 10"
+TOP_RESULTS_PER_QUERY = f"SELECT query_seq, result_rank, href, title FROM ({_DESCRIBED}) WHERE place <= 10"
 
-URL_DOMAIN_FILTER = f"SELECT query_seq, result_rank, domain FROM ({DESCRIBED_RESULTS}) WHERE domain IS NOT NULL"
+URL_DOMAIN_FILTER = f"SELECT query_seq, result_rank, domain FROM ({_DESCRIBED}) WHERE domain IS NOT NULL"
 
 DIRECTORY_ANTI_JOIN = f"SELECT * FROM ({URL_DOMAIN_FILTER}) ANTI JOIN directory_domains USING (domain)"
 
-LISTICLE_FILTER = f"SELECT query_seq, result_rank, title FROM ({DESCRIBED_RESULTS}) WHERE NOT is_listicle"
+LISTICLE_FILTER = f"SELECT query_seq, result_rank, title FROM ({_DESCRIBED}) WHERE NOT is_listicle"
 
-FIRST_RESULT_PER_DOMAIN = f"SELECT query_seq, min(result_rank) AS result_rank, domain FROM ({URL_DOMAIN_FILTER}) GROUP BY ALL"
+FIRST_RESULT_PER_DOMAIN = f"""
+SELECT query_seq, min(result_rank) AS result_rank, domain FROM ({URL_DOMAIN_FILTER}) GROUP BY ALL
+"""
 
-SNIPPET_EMAIL = f"SELECT query_seq, result_rank, email FROM ({DESCRIBED_RESULTS})"
+SNIPPET_EMAIL = f"SELECT query_seq, result_rank, email FROM ({_DESCRIBED})"
 
 RESULT_TRIAGE = f"SELECT query_seq, result_rank, domain, verdict FROM ({_JUDGED})"
 
@@ -68,7 +70,8 @@ GROUP BY query_seq
 
 SEARCH_SATURATION = f"""
 WITH found AS (
-    SELECT *, query_seq = min(query_seq) OVER (PARTITION BY domain) AND domain NOT IN (SELECT domain FROM leads) AS is_new
+    SELECT *, query_seq = min(query_seq) OVER (PARTITION BY domain)
+              AND domain NOT IN (SELECT domain FROM leads) AS is_new
     FROM ({LEAD_CANDIDATES})),
 runs AS (
     SELECT source_query, query_seq, count(domain) AS candidate_count, count(*) FILTER (is_new) AS new_domains
@@ -82,6 +85,6 @@ FROM runs WINDOW so_far AS (PARTITION BY source_query ORDER BY query_seq)
 DIRECTORY_SUSPECTS = f"""
 SELECT domain, count(DISTINCT nullif(lower(title), '')) AS title_count, count(*) AS result_count,
        count(DISTINCT query_seq) AS search_count, count(*) FILTER (is_listicle) / count(*) AS listicle_share
-FROM ({DESCRIBED_RESULTS}) ANTI JOIN directory_domains USING (domain)
+FROM ({_DESCRIBED}) ANTI JOIN directory_domains USING (domain)
 WHERE domain IS NOT NULL GROUP BY domain HAVING title_count >= 10
 """

@@ -18,7 +18,8 @@ from leadloom.sources.tables import read_table, read_tables
 def draft_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drafting prompt for every ready lead, rendered from the profile's files."""
     profile = load_profile(spark, trial_profile(spark, data_dir))
-    return drafting.draft_prompts(read_table(spark, data_dir, "leads"), profile).select("lead_id", "revision", "addressee", "prompt")
+    prompts = drafting.draft_prompts(read_table(spark, data_dir, "leads"), profile)
+    return prompts.select("lead_id", "revision", "addressee", "prompt")
 
 
 def model_draft_writing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,11 @@ def _profile(spark: SparkSession, data_dir: str) -> SenderProfile:
 
 
 def _locations(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    return {"ledger": trial_ledger(spark, data_dir), "profile": trial_profile(spark, data_dir), "output": new_workspace(spark, "drafts")}
+    return {
+        "ledger": trial_ledger(spark, data_dir),
+        "profile": trial_profile(spark, data_dir),
+        "output": new_workspace(spark, "drafts"),
+    }
 
 
 def _first_answers(spark: SparkSession, data_dir: str, profile: SenderProfile) -> DataFrame:

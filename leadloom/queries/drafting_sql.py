@@ -8,7 +8,8 @@ _BODY = stripped(rf"regexp_replace(regexp_replace({_WITHOUT_DASHES}, ',{SPACE}*,
 
 ATTEMPTS = f"""
 SELECT *, row_number() OVER (PARTITION BY lead_id ORDER BY completion_id) AS attempt,
-       CASE WHEN error IS NULL THEN {_BODY} END AS body, len({words("body")}) AS word_count, word_count > 170 AS too_long,
+       CASE WHEN error IS NULL THEN {_BODY} END AS body,
+       len({words("body")}) AS word_count, word_count > 170 AS too_long,
        (word_count NOT BETWEEN 1 AND 149)::INT + contains(lower(body), 'i came across your company')::INT
        + contains(lower(body), 'dear hiring manager')::INT + regexp_matches(body, '{ADDRESS}')::INT AS faults
 FROM (SELECT DISTINCT * FROM completions)
@@ -43,14 +44,16 @@ FROM ({ATTEMPTS}) GROUP BY model_name
 DRAFT_MARKDOWN_EXPORT = f"""
 SELECT lead_id, concat_ws(chr(10), '## ' || company_name || ' (' || domain || ')',
                           '**To:** ' || coalesce(nullif(contact_email, ''), 'unknown'),
-                          '**Drafted:** ' || strftime(answered_at, '%Y-%m-%d %H:%M'), '', body, '', '---', '', '') AS block
+                          '**Drafted:** ' || strftime(answered_at, '%Y-%m-%d %H:%M'),
+                          '', body, '', '---', '', '') AS block
 FROM {_FIRST_ANSWERS} WHERE body IS NOT NULL
 """
 
 MESSAGE_COMPOSE = f"""
 SELECT lead_id, contact_email AS recipient, subject,
        concat_ws(chr(10) || chr(10), body, (
-           SELECT nullif(concat_ws(chr(10), 'LinkedIn: ' || nullif(linkedin_url, ''), 'GitHub: ' || nullif(github_url, '')), '')
+           SELECT nullif(concat_ws(chr(10), 'LinkedIn: ' || nullif(linkedin_url, ''),
+                                            'GitHub: ' || nullif(github_url, '')), '')
            FROM sender_profile ORDER BY revision DESC LIMIT 1)) AS full_body,
        exportable AS exported
 FROM {_FIRST_ANSWERS} WHERE body IS NOT NULL AND contact_email <> ''
@@ -64,7 +67,8 @@ FROM {_FIRST_ANSWERS}
 """
 
 DRAFT_SUMMARY = f"""
-SELECT count(*) AS attempted, count(body) AS drafted, count(*) - count(body) AS failed, count(*) FILTER (exported) AS exported
+SELECT count(*) AS attempted, count(body) AS drafted, count(*) - count(body) AS failed,
+       count(*) FILTER (exported) AS exported
 FROM ({DRAFT_RUN})
 """
 

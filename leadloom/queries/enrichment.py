@@ -21,7 +21,7 @@ def robots_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pending lead's seven contact URLs and whether each is allowed. The allowed ones are written as a fetch list."""
+    """Every pending lead's seven contact URLs, marking those allowed, which are also written as a fetch list."""
     urls = written(_frontier(spark, data_dir), "frontier")
     written(urls.where("allowed").drop("allowed"), "fetch-list")
     return urls
@@ -34,7 +34,8 @@ def robots_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address in the text and mailto links of every current page."""
-    return crawl.addresses_per_page(read_table(spark, data_dir, "fetches")).select("url", F.explode("emails").alias("email"))
+    pages = crawl.addresses_per_page(read_table(spark, data_dir, "fetches"))
+    return pages.select("url", F.explode("emails").alias("email"))
 
 
 def best_email_per_page(spark: SparkSession, data_dir: str) -> DataFrame:

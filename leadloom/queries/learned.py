@@ -12,19 +12,21 @@ from leadloom.sources.tables import read_table, read_tables
 
 def learned_result_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each search result is a company's own page."""
-    rows = examples.result_examples(*read_tables(spark, data_dir, "search_results", "result_labels", "directory_domains"))
-    return train_and_score(rows, new_workspace(spark, "result-filter"), penalty=10)
+    tables = read_tables(spark, data_dir, "search_results", "result_labels", "directory_domains")
+    return train_and_score(examples.result_examples(*tables), new_workspace(spark, "result-filter"), penalty=10)
 
 
 def learned_duplicate_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each pair put up for review is one company."""
-    return train_and_score(examples.pair_examples(reviewed_pairs(spark, data_dir)), new_workspace(spark, "duplicate-matcher"))
+    rows = examples.pair_examples(reviewed_pairs(spark, data_dir))
+    return train_and_score(rows, new_workspace(spark, "duplicate-matcher"))
 
 
 def learned_draft_approval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each draft would be approved, and whether to regenerate it."""
     rows = examples.draft_examples(*read_tables(spark, data_dir, "completions", "leads"))
-    return train_and_score(rows, new_workspace(spark, "draft-approval")).withColumn("regenerate", F.col("score") < NO_OPINION)
+    scores = train_and_score(rows, new_workspace(spark, "draft-approval"))
+    return scores.withColumn("regenerate", F.col("score") < NO_OPINION)
 
 
 def learned_reply_propensity(spark: SparkSession, data_dir: str) -> DataFrame:

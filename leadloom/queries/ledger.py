@@ -27,7 +27,8 @@ def funnel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lead_listing(spark: SparkSession, data_dir: str, status: str | None = None) -> DataFrame:
     """The written listing of the ledger, oldest first."""
-    return run_listing(spark, ledger=trial_ledger(spark, data_dir), output=new_workspace(spark, "listing"), status=status)
+    output = new_workspace(spark, "listing")
+    return run_listing(spark, ledger=trial_ledger(spark, data_dir), output=output, status=status)
 
 
 def leads_by_status(spark: SparkSession, data_dir: str, status: str = V.READY) -> DataFrame:

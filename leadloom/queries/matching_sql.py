@@ -51,7 +51,8 @@ KNOWN_DOMAIN_ANTI_JOIN = f"""
 SELECT seq, domain, company_name FROM {_REQUESTS} ANTI JOIN leads USING (domain) WHERE domain IS NOT NULL
 """
 
-_REQUEST_PAIRS = f"SELECT seq, id, r.word_set AS a, l.word_set AS b FROM {_REQUESTS} r JOIN {_LEADS} l ON r.domain <> l.domain"
+_REQUEST_PAIRS = f"""
+SELECT seq, id, r.word_set AS a, l.word_set AS b FROM {_REQUESTS} r JOIN {_LEADS} l ON r.domain <> l.domain"""
 
 FUZZY_NAME_JOIN = f"""
 SELECT seq, min(id) AS lead_id, arg_min(score, id) AS score
@@ -61,7 +62,9 @@ WHERE company_name IS NOT NULL AND raw_domain IS NOT NULL GROUP BY seq
 
 LOOSE_NAME_MATCHES = f"SELECT seq, id AS lead_id, score FROM ({_scored(_REQUEST_PAIRS, 85)})"
 
-_LEAD_PAIRS = f"SELECT l.id AS id_a, r.id AS id_b, l.word_set AS a, r.word_set AS b FROM {_LEADS} l JOIN {_LEADS} r ON l.id < r.id"
+_LEAD_PAIRS = f"""
+SELECT l.id AS id_a, r.id AS id_b, l.word_set AS a, r.word_set AS b
+FROM {_LEADS} l JOIN {_LEADS} r ON l.id < r.id"""
 
 SIMILAR_LEAD_PAIRS = f"SELECT id_a, id_b, score FROM ({_scored(_LEAD_PAIRS, 90)})"
 
@@ -69,7 +72,8 @@ DUPLICATE_CLUSTERS = f"""
 WITH RECURSIVE pairs AS MATERIALIZED ({SIMILAR_LEAD_PAIRS}),
 links AS (SELECT id_a AS one, id_b AS other FROM pairs UNION ALL SELECT id_b, id_a FROM pairs),
 reach(id, one) AS (SELECT id, id FROM leads UNION SELECT id, other FROM reach JOIN links USING (one))
-SELECT id, cluster_id, count(*) OVER members AS cluster_size, count(*) FILTER (status IN ({OUTCOMES})) OVER members AS contacted
+SELECT id, cluster_id, count(*) OVER members AS cluster_size,
+       count(*) FILTER (status IN ({OUTCOMES})) OVER members AS contacted
 FROM leads JOIN (SELECT id, min(one) AS cluster_id FROM reach GROUP BY id) USING (id)
 WINDOW members AS (PARTITION BY cluster_id)
 """

@@ -4,7 +4,8 @@ from leadloom.queries.shared_sql import EMAIL_SOURCES, OUTCOMES, STATUSES, valid
 
 _ADDRESS_CHANGES = f"""
 SELECT DISTINCT lead_id, ts, seq, 0 AS feed_no, 'Ready for Draft' AS status, NULL::VARCHAR AS notes, email, source
-FROM email_updates WHERE {valid_address("email")} AND source IN ({EMAIL_SOURCES}) AND lead_id IN (SELECT id FROM leads)"""
+FROM email_updates
+WHERE {valid_address("email")} AND source IN ({EMAIL_SOURCES}) AND lead_id IN (SELECT id FROM leads)"""
 
 _STATUS_CHANGES = f"""
 SELECT DISTINCT lead_id, ts, seq, 1 AS feed_no, status, notes, NULL::VARCHAR AS email, NULL::VARCHAR AS source
@@ -19,7 +20,8 @@ def _ledger_after(changes: str) -> str:
         return f"last({value} ORDER BY ts, seq, feed_no) FILTER ({value} IS NOT NULL)"
 
     return f"""
-    SELECT l.* REPLACE (coalesce(c.email, l.contact_email) AS contact_email, coalesce(c.source, l.email_source) AS email_source,
+    SELECT l.* REPLACE (coalesce(c.email, l.contact_email) AS contact_email,
+                        coalesce(c.source, l.email_source) AS email_source,
                         coalesce(c.status, l.status) AS status, coalesce(c.sent_at, l.date_sent) AS date_sent,
                         coalesce(c.notes, l.notes) AS notes)
     FROM leads l LEFT JOIN (
@@ -80,7 +82,8 @@ standings AS (
     FROM weeks JOIN leads l ON date_added < week_start + 7 LEFT JOIN changes c ON lead_id = id AND ts < week_start + 7
     GROUP BY week_start, id),
 counts AS (
-    SELECT week_start, status, count(*) FILTER (standing = status OR status = 'Total' AND standing IN ({STATUSES})) AS lead_count
+    SELECT week_start, status,
+           count(*) FILTER (standing = status OR status = 'Total' AND standing IN ({STATUSES})) AS lead_count
     FROM (SELECT week_start, unnest([{STATUSES}, 'Total']) AS status FROM weeks) LEFT JOIN standings USING (week_start)
     GROUP BY week_start, status)
 SELECT *, lead_count - lag(lead_count) OVER (PARTITION BY status ORDER BY week_start) AS week_change FROM counts

@@ -3,10 +3,12 @@
 import math
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.sources.files import Location
@@ -31,6 +33,7 @@ def build_session(app_name: str = "leadloom", settings: dict[str, str] | None =
         "spark.checkpoint.compress": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
 
@@ -84,13 +87,13 @@ def temporary_staging() -> Iterator[None]:
     finally:
         _staged_folders.reset(token)
         for folder in made:
-            system, path = folder.resolve()
+            system, path = folder.hadoop
             system.delete(path, True)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, as ``explain("cost")`` shows it. No job is run."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """Spark's estimate of the size of ``rows``, from file sizes and the plan alone. No job is run."""
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
 def task_count(spark: SparkSession, row_count: int) -> int:
@@ -109,3 +112,11 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
     tasks = min(cores, size // MIN_TASK_BYTES)
     return rows.repartition(tasks, *key) if tasks > 1 and size < cores * _SMALLEST_FILE_SPLIT // 2 else rows
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions at the same time, so that small ones do not leave the cluster idle in turn."""
+    first, *others = actions
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in others]
+        return [first(), *(action.result() for action in running)]

@@ -6,6 +6,7 @@ the file system must rename atomically, as Structured Streaming also requires.
 
 import uuid
 from collections.abc import Callable
+from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -23,26 +24,26 @@ class Location:
 
     def absolute(self) -> str:
         """The full URI, which means the same from any working directory."""
-        return self.resolve()[1].toString()
+        return self.hadoop[1].toString()
 
     def exists(self) -> bool:
-        system, path = self.resolve()
+        system, path = self.hadoop
         return system.exists(path)
 
     def size(self) -> int:
         """The bytes held by this file, or by all files below this folder."""
-        system, path = self.resolve()
+        system, path = self.hadoop
         return system.getContentSummary(path).getLength()
 
     def names(self) -> list[str]:
         """The visible entries of this folder in order; none if the folder is missing."""
-        system, path = self.resolve()
+        system, path = self.hadoop
         entries = system.listStatus(path) if system.exists(path) else []
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_bytes(self) -> bytes:
-        system, path = self.resolve()
+        system, path = self.hadoop
         if not system.exists(path):
             raise FileNotFoundError(self.uri)
         stream = system.open(path)
@@ -55,7 +56,7 @@ class Location:
         """Create this file whole or not at all. Raises ``FileExistsError`` if it is already there."""
 
         def write(draft: "Location") -> None:
-            system, path = draft.resolve()
+            system, path = draft.hadoop
             stream = system.create(path, False)
             try:
                 stream.write(content)
@@ -70,22 +71,25 @@ class Location:
             self._create(write)
 
     def _create(self, write: Callable[["Location"], None]) -> None:
-        system, target = self.resolve()
+        system, target = self.hadoop
         draft = Location(self.spark, target.getParent().toString()) / f"_unfinished-{uuid.uuid4().hex}"
         write(draft)
         # Unlike FileSystem.rename, FileContext.rename refuses an existing target on every file system.
-        hadoop = self.spark._jvm.org.apache.hadoop.fs
-        no_options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
-        context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+        no_options = self.spark.sparkContext._gateway.new_array(self._java_class("Options$Rename"), 0)
+        context = self._java_class("FileContext").getFileContext(system.getUri(), system.getConf())
         try:
-            context.rename(draft.resolve()[1], target, no_options)
+            context.rename(draft.hadoop[1], target, no_options)
         except Py4JJavaError as error:
             if system.exists(target):
                 raise FileExistsError(self.uri) from error
             raise
 
-    def resolve(self):
+    @cached_property
+    def hadoop(self):
         """The Hadoop ``FileSystem`` and qualified ``Path`` behind this location."""
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        path = self._java_class("Path")(self.uri)
         system = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return system, system.makeQualified(path)
+
+    def _java_class(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")

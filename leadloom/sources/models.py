@@ -22,7 +22,8 @@ def chat_writer(
     """A writer that posts each row's ``prompt`` to a chat-completions endpoint, as most model servers offer."""
 
     def write(row: dict) -> str:
-        question = {"model": model, "temperature": temperature, "messages": [{"role": "user", "content": row["prompt"]}]}
+        messages = [{"role": "user", "content": row["prompt"]}]
+        question = {"model": model, "temperature": temperature, "messages": messages}
         request = urllib.request.Request(url, json.dumps(question).encode(), {"Content-Type": "application/json"})
         with open_url(request, timeout=timeout_seconds) as response:
             return json.load(response)["choices"][0]["message"]["content"]

@@ -10,13 +10,12 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from leadloom.runtime import temporary_staging
+from leadloom.runtime import side_by_side, temporary_staging
 from leadloom.sources.files import Location
 from leadloom.sources.tables import small_table
 
@@ -24,7 +23,8 @@ from leadloom.sources.tables import small_table
 MAX_PATCHES = 16
 MAX_PARTS = 256
 
-_REMOVED = "_removed"
+# Besides the table's columns, a patch records its number and whether each row is a removal.
+_PATCH_FIELDS = (T.StructField("_patch", T.IntegerType()), T.StructField("_removed", T.BooleanType()))
 
 
 class ConcurrentUpdate(RuntimeError):
@@ -63,17 +63,12 @@ class Version:
         rows = self._scan(table.parts, schema)
         if not table.patches:
             return rows
-        flagged = T.StructType([*schema.fields, T.StructField(_REMOVED, T.BooleanType())])
-        numbered = (
-            self._scan([folder], flagged).withColumn("_patch", F.lit(number))
-            for number, folder in enumerate(table.patches)
-        )
-        patches = newest = reduce(DataFrame.union, numbered)
+        patches = newest = self._scan(table.patches, T.StructType([*schema, *_PATCH_FIELDS]))
         if len(table.patches) > 1:
-            age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("_patch")))
-            newest = patches.withColumn("_age", age).where(F.col("_age") == 1)
-        untouched = rows.join(patches, table.key, "left_anti").select(*schema.names)
-        return untouched.union(newest.where(~F.col(_REMOVED)).select(*schema.names))
+            age = f"row_number() OVER (PARTITION BY {', '.join(table.key)} ORDER BY _patch DESC)"
+            newest = patches.selectExpr("*", f"{age} AS _age").where("_age = 1")
+        untouched = rows.join(patches, table.key, "left_anti").selectExpr(*schema.names)
+        return untouched.union(newest.where("NOT _removed").selectExpr(*schema.names))
 
     def _scan(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
         if not folders:
@@ -87,9 +82,15 @@ class PendingVersion(Version):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return the stored copy."""
-        self.tables[name] = _Table(rows.schema.jsonValue(), parts=[self._write(name, rows)])
+        self.replace_all(**{name: rows})
         return self.read(name)
 
+    def replace_all(self, **tables: DataFrame) -> None:
+        """Replace several tables that do not depend on each other, writing them at the same time."""
+        folders = side_by_side(self.root.spark, *(partial(self._write, name, rows) for name, rows in tables.items()))
+        for (name, rows), folder in zip(tables.items(), folders):
+            self.tables[name] = _Table(rows.schema.jsonValue(), parts=[folder])
+
     def adopt(self, name: str, schema: T.StructType, paths: Sequence[str] = ()) -> None:
         """Make existing Parquet data the table without copying it. The data must stay as it is."""
         self.tables[name] = _Table(schema.jsonValue(), [Location(self.root.spark, p).absolute() for p in paths])
@@ -102,10 +103,10 @@ class PendingVersion(Version):
         self._compact_if_due(name)
         return self._scan([folder], rows.schema)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], remove_if: Column | None = None) -> None:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], remove_if: str = "false") -> None:
         """Insert, replace or remove rows by ``key``, writing only those rows."""
         table = self.tables.setdefault(name, _Table(rows.schema.jsonValue()))
-        flagged = rows.withColumn(_REMOVED, F.lit(False) if remove_if is None else remove_if)
+        flagged = rows.selectExpr("*", f"{len(table.patches)} AS _patch", f"{remove_if} AS _removed")
         table.patches.append(self._write(name, flagged))
         table.key = list(key)
         self._compact_if_due(name)

@@ -26,7 +26,7 @@ def start_enrich(spark: SparkSession, *, ledger: str, fetches: str, output: str,
     def revise(version: PendingVersion, sites: Batch) -> None:
         waiting = crawl.pending(Ledger(spark, ledger).leads()).selectExpr("id AS lead_id", "domain")
         found = look_up(waiting, sites.rows, "domain", "inner").select("lead_id", "find.path_rank", "find.email")
-        version.upsert(ADDRESSES, found, ["lead_id"], remove_if=F.isnull("email"))
+        version.upsert(ADDRESSES, found, ["lead_id"], remove_if="email IS NULL")
 
     visits = crawl.site_visits(read_feed(spark, fetches, schemas.FETCHES, schedule))
     finds = visits.select("domain", crawl.first_find().alias("find"))

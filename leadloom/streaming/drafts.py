@@ -9,7 +9,7 @@ from leadloom import vocabulary as V
 from leadloom.operators import drafting
 from leadloom.operators.generation import ANSWER_COLUMNS, SUCCEEDED
 from leadloom.operators.reports import with_status
-from leadloom.plans.draft import export_drafts, mark_drafted
+from leadloom.plans.draft import deliver_drafts
 from leadloom.sources.exports import export_table
 from leadloom.sources.ledger import LEADS, Ledger
 from leadloom.sources.profile import load_profile
@@ -29,11 +29,11 @@ def start_draft_outbox(
     def draft(version: PendingVersion, batch: Batch) -> None:
         first = F.min_by(F.struct("completion_id", *ANSWER_COLUMNS), "completion_id")
         answers = batch.rows.groupBy("lead_id").agg(first.alias("first")).select("lead_id", "first.*")
-        ready = with_status(version.read(LEADS), V.READY).selectExpr("id AS lead_id", "company_name", "domain", "contact_email")
-        fresh = drafting.as_drafts(ready.join(answers, "lead_id")).withColumn("exported", drafting.is_exportable())
+        ready = with_status(version.read(LEADS), V.READY)
+        details = ready.selectExpr("id AS lead_id", "company_name", "domain", "contact_email")
+        fresh = drafting.as_drafts(details.join(answers, "lead_id")).withColumn("exported", drafting.is_exportable())
         drafts = export_table(fresh.drop(*ANSWER_COLUMNS), f"{output}/drafts/run={batch.name}")
-        export_drafts(drafts, sender, output, batch.name)
-        mark_drafted(version, drafts)
+        deliver_drafts(version, drafts, sender, output, batch.name)
 
     answers = read_feed(spark, completions, schemas.COMPLETIONS, schedule).where(SUCCEEDED)
     return publish_batches(answers, Ledger(spark, ledger), draft, schedule)

@@ -10,17 +10,21 @@ from pyspark.sql.streaming import StreamingQuery
 from leadloom.runtime import stage, temporary_staging
 from leadloom.sources.store import PendingVersion, TableStore
 
+SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Schedule:
     """Where a stream keeps its progress, and how it is paced.
 
     Without an ``interval`` such as ``'1 minute'``, the stream takes what has landed and then stops.
+    ``partitions`` replaces the session's shuffle width, which a stream's state keeps from its first start.
     """
 
     checkpoint: str
     interval: str | None = None
     max_files_per_batch: int | None = None
+    partitions: int | None = None
 
 
 @dataclass(frozen=True)
@@ -57,4 +61,11 @@ def publish_batches(
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", str(schedule.checkpoint))
-    return writer.trigger(**trigger).foreachBatch(on_batch).start()
+    # A stream copies the session's settings as it starts, so the session gets its own width back at once.
+    settings = stream.sparkSession.conf
+    width = settings.get(SHUFFLE_WIDTH)
+    settings.set(SHUFFLE_WIDTH, schedule.partitions or width)
+    try:
+        return writer.trigger(**trigger).foreachBatch(on_batch).start()
+    finally:
+        settings.set(SHUFFLE_WIDTH, width)

@@ -14,7 +14,7 @@ from leadloom.operators import changes, validation
 from leadloom.operators.history import FOLLOW_UP_DAYS, with_first_reply
 from leadloom.operators.joins import look_up
 from leadloom.operators.reports import funnel
-from leadloom.runtime import stage
+from leadloom.runtime import side_by_side, stage
 from leadloom.sources.ledger import LEADS, Ledger
 from leadloom.sources.store import PendingVersion, TableStore
 from leadloom.streaming.feeds import Batch, Schedule, publish_batches, read_feed
@@ -35,8 +35,12 @@ def start_track(spark: SparkSession, *, ledger: str, events: str, schedule: Sche
         leads = version.read(LEADS)
         arrived, folds = (batch.rows.where(f"{kind} IS NOT NULL").select(f"{kind}.*") for kind in ("event", "fold"))
         rejects = validation.rejected(changes.with_company(validation.judge_outcomes(arrived), leads))
-        version.append(TRACK_REJECTS, rejects.join(version.read(TRACK_REJECTS, rejects.schema), "seq", "left_anti"))
-        version.upsert(LEADS, changes.apply_folded(leads, folds, "inner"), ["id"])
+        unseen = rejects.join(version.read(TRACK_REJECTS, rejects.schema), "seq", "left_anti")
+        side_by_side(
+            spark,
+            lambda: version.append(TRACK_REJECTS, unseen),
+            lambda: version.upsert(LEADS, changes.apply_folded(leads, folds, "inner"), ["id"]),
+        )
 
     feed = read_feed(spark, events, schemas.STATUS_EVENTS, schedule)
     per_lead = changes.fold_changes(changes.outcome_changes(feed)).select(F.struct("*").alias("fold"))
@@ -53,18 +57,24 @@ def start_funnel(
     """
 
     def open_books(version: PendingVersion) -> None:
-        version.replace(FUNNEL, funnel(version.replace("statuses", Ledger(spark, ledger).leads().select("id", "status"))))
+        statuses = Ledger(spark, ledger).leads().select("id", "status")
+        version.replace_all(statuses=statuses, funnel=funnel(statuses))
 
     def recount(version: PendingVersion, batch: Batch) -> None:
         moved = version.read("statuses").join(batch.rows, "id").where("status != new_status")
         steps = moved.selectExpr("stack(2, status, -1L, new_status, 1L)")
-        version.replace(FUNNEL, funnel(version.read(FUNNEL).select("status", "lead_count").union(steps), weight="lead_count"))
-        version.upsert("statuses", moved.selectExpr("id", "new_status AS status"), ["id"])
+        counts = funnel(version.read(FUNNEL).select("status", "lead_count").union(steps), weight="lead_count")
+        side_by_side(
+            spark,
+            lambda: version.replace(FUNNEL, counts),
+            lambda: version.upsert("statuses", moved.selectExpr("id", "new_status AS status"), ["id"]),
+        )
 
     store = TableStore(spark, output)
     store.update(open_books, run_id="opening counts")
     log = changes.all_changes(
-        read_feed(spark, updates, schemas.EMAIL_UPDATES, schedule), read_feed(spark, events, schemas.STATUS_EVENTS, schedule)
+        read_feed(spark, updates, schemas.EMAIL_UPDATES, schedule),
+        read_feed(spark, events, schemas.STATUS_EVENTS, schedule),
     )
     return publish_batches(changes.fold_changes(log).select("id", "new_status"), store, recount, schedule)
 
@@ -80,7 +90,8 @@ def start_reply_timeouts(
 
     def judge(version: PendingVersion, batch: Batch) -> None:
         times = batch.rows.select("ts")
-        clock = version.replace("clock", times.union(version.read("clock", times.schema)).selectExpr("max(ts) AS ts")).first().ts
+        latest = times.union(version.read("clock", times.schema)).selectExpr("max(ts) AS ts")
+        clock = version.replace("clock", latest).first().ts
         deadline = F.col("sent_at") + days(within_days)
         expired = F.lit(False) if clock is None else instant(clock) > deadline
         replies = version.append("replies", batch.rows.where(F.col("status").isin(*V.REPLIES)).select("lead_id", "ts"))
@@ -89,11 +100,12 @@ def start_reply_timeouts(
         if VERDICTS in version:
             spans = replies.groupBy("lead_id").agg(F.min("ts").alias("first_reply"), F.max("ts").alias("last_reply"))
             answerable = (F.col("sent_at") <= F.col("last_reply")) & (F.col("first_reply") <= deadline)
-            revisited = look_up(version.read(VERDICTS), spans, "lead_id").where(answerable | (F.expr("verdict = 'waiting'") & expired))
+            newly_expired = F.expr("verdict = 'waiting'") & expired
+            revisited = look_up(version.read(VERDICTS), spans, "lead_id").where(answerable | newly_expired)
             sends = sends.union(revisited.select(*sends.columns))
         sends = stage(sends.distinct())
         relevant = look_up(version.read("replies"), sends.select("lead_id").distinct(), "lead_id", "left_semi")
-        verdict = validation.first_that_applies(answered=F.isnotnull("replied_at"), timed_out=expired, waiting=F.lit(True))
+        verdict = F.when(F.isnotnull("replied_at"), "answered").when(expired, "timed_out").otherwise("waiting")
         version.upsert(VERDICTS, with_first_reply(sends, relevant, within_days).withColumn("verdict", verdict), ["seq"])
 
     feed = read_feed(spark, events, schemas.STATUS_EVENTS, schedule).drop("notes")
