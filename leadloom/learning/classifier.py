@@ -32,7 +32,6 @@ def train_and_score(examples: DataFrame, output: str, penalty: float = 1.0) -> D
     Writes ``model``, ``scores`` and the held-out ``quality`` under ``output`` and returns the stored
     scores. Held-out labels play no part in training. A rerun keeps whatever is already there.
     """
-    examples = materialize(examples)
     train(examples.where("label IS NOT NULL AND NOT held_out"), f"{output}/model", penalty)
     scores = export_table(score(examples, f"{output}/model"), f"{output}/scores")
     export_table(quality(scores.where("label IS NOT NULL AND held_out")), f"{output}/quality")
@@ -41,11 +40,11 @@ def train_and_score(examples: DataFrame, output: str, penalty: float = 1.0) -> D
 
 def train(labelled: DataFrame, location: str, penalty: float = 1.0) -> None:
     """Fit and save a model, unless a class is missing. The L2 ``penalty`` is worth that many rows of evidence."""
-    class_sizes = [row["count"] for row in labelled.groupBy("label").count().collect()]
+    rows = materialize(_hashed(labelled).selectExpr("features", "double(label) AS label"))
+    class_sizes = [row["count"] for row in rows.groupBy("label").count().collect()]
     if len(class_sizes) < 2:
         return
-    tasks = sum(class_sizes) // ROWS_PER_TRAINING_TASK + 1
-    rows = _hashed(labelled).select("features", F.col("label").cast("double")).repartition(tasks)
+    rows = rows.coalesce(sum(class_sizes) // ROWS_PER_TRAINING_TASK + 1)
     learner = LogisticRegression(
         regParam=penalty / sum(class_sizes), standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
     )

@@ -58,7 +58,9 @@ def row_by_row(write: Writer, tasks: int | None = None, pause_seconds: float = 0
 def recorded_answers(completions: DataFrame, attempt: int = 1) -> Generator:
     """A generator that replays each lead's recorded ``attempt``, counted from 1. A lead without one fails."""
     number = "row_number() OVER (PARTITION BY lead_id ORDER BY completion_id) AS number"
-    numbered = completions.dropDuplicates(["completion_id"]).selectExpr("*", number)
+    # Repeats cannot displace a lead's first attempt, so that case needs no pass to remove them.
+    distinct = completions if attempt == 1 else completions.dropDuplicates(["completion_id"])
+    numbered = distinct.selectExpr("*", number)
     answers = numbered.where(f"number = {int(attempt)}").select("lead_id", *ANSWER_COLUMNS)
 
     def generate(prompts: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ ROWS_PER_SALT = 50_000
 ROWS_PER_TILE = 4_000
 MAX_HOT_KEYS = 20_000
 MAX_SALTS = 10_000
-MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_ROWS = 500_000
 
 # The sample is large enough to hold about this many rows of a key that just needs splitting.
 _SAMPLED_PER_SALT = 50
@@ -56,17 +56,22 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, rows_per_tile: int =
     return left.hint("merge").join(right, keys).drop(*keys[1:])
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Drop rows whose key is not wanted, if there are few enough keys to do so without a shuffle.
 
     This spares costly work ahead of an exact join; unwanted rows may remain.
     """
-    if not is_broadcast_size(wanted) and wanted.limit(max_keys + 1).count() > max_keys:
+    if not is_broadcast_size(wanted) and not has_at_most(wanted, max_keys):
         return rows
     hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("_wanted")))
     return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
 
 
+def has_at_most(rows: DataFrame, count: int) -> bool:
+    """Whether ``rows`` number at most ``count``, without reading on once that is settled."""
+    return rows.select().limit(count + 1).count() <= count
+
+
 def is_broadcast_size(table: DataFrame) -> bool:
     """Whether Spark will broadcast ``table`` of its own accord."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -89,10 +94,11 @@ def _split_hot_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row of one side a single salt, and copy the other side to every salt of its key.
 
-    The salt is a hash of the row, so a task that is run again sends it to the same place.
+    The salt is a hash of the row and its partition: exact copies are spread too, and a task that is run
+    again sends every row to the same place.
     """
     count = F.coalesce("_salts", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(*scattered.columns), count)
+    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *scattered.columns), count)
     every_salt = F.explode(F.sequence(F.lit(0), count - 1))
     scattered, copied = (
         side.join(F.broadcast(salts), F.xxhash64(key) == F.col("_hot"), "left")
