@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 # The same characters as classes for Java patterns.
-_SPACE_RANGES = r"\x20\t-\r\x1c-\x1f\x85\p{Z}"
-SPACE = f"[{_SPACE_RANGES}]"
-NON_SPACE = f"[^{_SPACE_RANGES}]"
+_SPACES = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}"
+SPACE = f"[{_SPACES}]"
+NON_SPACE = f"[^{_SPACES}]"
 
 
 def strip(text: Column) -> Column:

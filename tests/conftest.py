@@ -58,6 +58,12 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def small_crowds(monkeypatch):
+    """Lets a few hundred near copies count as a crowd."""
+    monkeypatch.setattr("leadloom.operators.similarity.CROWDED_PAIRS", 1_000)
+
+
 @pytest.fixture
 def profile_dir(spark, tmp_path):
     save_profile(spark, PROFILE, tmp_path / "profile")

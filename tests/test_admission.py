@@ -59,7 +59,7 @@ def test_a_long_chain_resolves_fully(spark, monkeypatch):
     assert verdicts == ["admitted", "similar_name"] * 100
 
 
-def test_a_crowd_of_near_copies(spark):
+def test_a_crowd_of_near_copies(spark, small_crowds):
     names = crowd(250) + name_families(4, 6)
     random.Random(0).shuffle(names)
     assert_sequential(spark, [("Other", "d0")], [(name, f"d{n % 200}") for n, name in enumerate(names)])

@@ -99,7 +99,7 @@ def test_thresholds_must_be_whole_percentages(spark):
 
 
 @pytest.mark.parametrize("crowded", [False, True])
-def test_first_similar_lead(spark, monkeypatch, crowded):
+def test_first_similar_lead(spark, monkeypatch, small_crowds, crowded):
     monkeypatch.setattr(similarity, "SEARCH_DEPTHS", (2, 5))
     names = name_families(5, 12) + ["Home"] * 30 + [""] * 3 + (crowd(250) if crowded else [])
     random.Random(0).shuffle(names)
@@ -117,7 +117,7 @@ def test_first_similar_lead(spark, monkeypatch, crowded):
 
 
 @pytest.mark.parametrize("crowded", [False, True])
-def test_clusters_follow_chains(spark, crowded):
+def test_clusters_follow_chains(spark, small_crowds, crowded):
     names = name_families(7, 15) + ["Same Name"] * 20 + ["", " "] + (crowd(250) if crowded else [])
     leads = [lead(n, name, status=V.STATUSES[n % 7]) for n, name in enumerate(names)]
     edges = [(a, b) for a, b in combinations(range(len(names)), 2) if brute_force.similar(names[a], names[b])]
