@@ -15,8 +15,7 @@ from leadloom.operators.discovery import MAX_RESULTS
 from leadloom.operators.generation import Generator, recorded_answers, row_by_row
 from leadloom.plans import cycle, draft, enrich, insert, reports, scout, updates
 from leadloom.runtime import build_session
-from leadloom.sources.exports import export_table
-from leadloom.sources.files import Location
+from leadloom.sources.exports import export_new_table
 from leadloom.sources.ledger import LEADS, Ledger
 from leadloom.sources.models import chat_writer
 from leadloom.sources.store import ConcurrentUpdate, Version
@@ -102,7 +101,7 @@ def _stats(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _leads(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the listing of all leads, or of one status, oldest first."""
-    listing = reports.run_listing(spark, ledger=args.ledger, output=_unused(spark, args.output), status=args.status)
+    listing = reports.run_listing(spark, ledger=args.ledger, output=args.output, status=args.status)
     return listing.orderBy("position").select("line")
 
 
@@ -112,17 +111,16 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     version = store.latest() if args.from_version is None else store.version(args.from_version)
     if args.table not in version:
         raise ValueError(f"No table {args.table!r}; there are: {', '.join(version.tables) or 'none'}.")
-    return _saved(version.read(args.table), args.output)
+    return export_new_table(version.read(args.table), args.output)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer one of the queries in leadloom.queries over a folder of input tables."""
-    output = _unused(spark, args.output)
     try:
         query = pkgutil.resolve_name(f"leadloom.queries.{args.name}")
     except (ImportError, AttributeError) as error:
         raise ValueError(f"No query {args.name!r}; give a module and function, like ledger.cohort_funnel.") from error
-    return _saved(query(spark, args.inputs), output)
+    return export_new_table(query(spark, args.inputs), args.output)
 
 
 _OPTIONS: dict[str, dict] = {
@@ -224,13 +222,3 @@ def _drafter(spark: SparkSession, args: argparse.Namespace) -> Generator:
     if (model is None) == (args.completions is None):
         raise ValueError("Give either --model-url and --model-name, or --completions.")
     return model or recorded_answers(read_parquet(spark, args.completions, schemas.COMPLETIONS))
-
-
-def _unused(spark: SparkSession, output: str) -> str:
-    if Location(spark, output).exists():
-        raise FileExistsError(f"{output} already exists, and nothing is ever overwritten.")
-    return output
-
-
-def _saved(rows: DataFrame, output: str) -> DataFrame:
-    return export_table(rows, _unused(rows.sparkSession, output))

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.runtime import estimated_bytes
+from leadloom.runtime import is_broadcast_size
 from leadloom.sources.tables import small_table
 
 ROWS_PER_SALT = 50_000
@@ -61,23 +61,12 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = MAX_
 
     This spares costly work ahead of an exact join; unwanted rows may remain.
     """
-    if not is_broadcast_size(wanted) and not has_at_most(wanted, max_keys):
+    if not is_broadcast_size(wanted) and wanted.count() > max_keys:
         return rows
     hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("_wanted")))
     return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
 
 
-def has_at_most(rows: DataFrame, count: int) -> bool:
-    """Whether ``rows`` number at most ``count``, without reading on once that is settled."""
-    return rows.select().limit(count + 1).count() <= count
-
-
-def is_broadcast_size(table: DataFrame) -> bool:
-    """Whether Spark will broadcast ``table`` of its own accord."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
-
-
 def _hot_keys(sides: list[DataFrame], key: str, rows_per_salt: int) -> list[DataFrame | None]:
     """For each side the hash and number of salts of its hot keys, at most ``MAX_HOT_KEYS``, or None."""
     fraction = min(1.0, _SAMPLED_PER_SALT / rows_per_salt)

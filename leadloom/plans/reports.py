@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.operators import history, reports
-from leadloom.sources.exports import export_table, export_text
+from leadloom.sources.exports import export_new_table, export_table, export_text
 from leadloom.sources.ledger import Ledger
 
 
@@ -14,7 +14,7 @@ def run_stats(spark: SparkSession, *, ledger: str) -> DataFrame:
 
 def run_listing(spark: SparkSession, *, ledger: str, output: str, status: str | None = None) -> DataFrame:
     """Write all leads, or those in one status, oldest first across the part files, and return them."""
-    return export_table(reports.listing(Ledger(spark, ledger).leads(), status), output)
+    return export_new_table(reports.listing(Ledger(spark, ledger).leads(), status), output)
 
 
 def export_weekly_digest(leads: DataFrame, changes: DataFrame, output: str) -> DataFrame:

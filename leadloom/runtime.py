@@ -96,6 +96,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
+def is_broadcast_size(rows: DataFrame) -> bool:
+    """Whether ``rows`` are under the session's limit, so that Spark broadcasts them of its own accord."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
+
+
+def for_reuse(rows: DataFrame) -> DataFrame:
+    """``stage`` rows that will be read several times, unless they are so few that recomputing them is quicker."""
+    return rows if is_broadcast_size(rows) else stage(rows)
+
+
 def task_count(spark: SparkSession, row_count: int) -> int:
     """How many tasks to use for rows that are small in bytes but costly to process."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / MIN_TASK_ROWS))

@@ -12,6 +12,13 @@ def export_table(rows: DataFrame, location: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(str(location))
 
 
+def export_new_table(rows: DataFrame, location: str) -> DataFrame:
+    """Like ``export_table``, for a result that must be fresh: an existing ``location`` is an error."""
+    if Location(rows.sparkSession, location).exists():
+        raise FileExistsError(f"{location} already exists, and nothing is ever overwritten.")
+    return export_table(rows, location)
+
+
 def export_text(blocks: DataFrame, column: str, location: str) -> None:
     """Write a column of text blocks as UTF-8 files unless ``location`` exists.
 

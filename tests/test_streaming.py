@@ -93,6 +93,16 @@ def test_a_late_outcome_supplies_only_what_is_still_open(spark, deliver, tmp_pat
     assert tuples(version.read(outcomes.TRACK_REJECTS), "seq", "reason") == [(2, "unknown_lead")]
 
 
+def test_two_streams_can_feed_one_ledger(spark, tmp_path):
+    ledger = stored_ledger(spark, tmp_path, [lead(1), lead(2)])
+    for n in (1, 2):
+        events = land(tmp_path / f"events{n}", schemas.STATUS_EVENTS, [event(n, n, V.SENT, day(n))])
+        schedule = Schedule(tmp_path / f"checkpoint{n}", partitions=1)
+        outcomes.start_track(spark, ledger=ledger, events=events, schedule=schedule).awaitTermination()
+    assert tuples(Ledger(spark, ledger).leads(), "date_sent") == [(day(1),), (day(2),)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
 def test_live_funnel_moves_leads_between_counts(spark, deliver, tmp_path):
     job = dict(ledger=stored_ledger(spark, tmp_path, [lead(1), lead(2), lead(3)]), output=tmp_path / "out")
 
