@@ -69,7 +69,7 @@ def _contract_locally(edges: DataFrame) -> DataFrame:
         leaves = ids[root] != ids
         return pa.record_batch({"node": ids[leaves], "root": ids[root][leaves]})
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chunks_as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk: list[pa.RecordBatch] = []
         for batch in batches:
             chunk.append(batch)
@@ -79,4 +79,4 @@ def _contract_locally(edges: DataFrame) -> DataFrame:
         if chunk:
             yield as_stars(chunk)
 
-    return stage(edges.mapInArrow(contract, "node long, root long").distinct())
+    return stage(edges.mapInArrow(chunks_as_stars, "node long, root long").distinct())

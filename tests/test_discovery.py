@@ -76,8 +76,9 @@ def test_a_summary_that_invents_a_company_is_flagged(spark):
 
 def test_template_summaries_of_the_sample_searches(spark, data_dir, sql):
     written = records(queries.model_search_summaries(spark, data_dir))
-    counts = f"SELECT query_seq, count(*), count(snippet_email) FROM ({LEAD_CANDIDATES}) JOIN searches USING (query_seq)"
-    assert tuples(written, "query_seq", "candidate_count", "with_email") == tuples(sql(f"{counts} GROUP BY ALL"))
+    counts = f"""SELECT query_seq, count(*), count(snippet_email)
+        FROM ({LEAD_CANDIDATES}) JOIN searches USING (query_seq) GROUP BY ALL"""
+    assert tuples(written, "query_seq", "candidate_count", "with_email") == tuples(sql(counts))
     assert all(row["grounded"] and row["writer"] == "template" for row in written)
 
 

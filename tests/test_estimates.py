@@ -65,7 +65,7 @@ def test_loose_name_matches(spark, data_dir, sql):
 
 
 def test_known_domains(spark, data_dir, sql):
-    known = dict(tuples(sql(f"SELECT DISTINCT domain, domain IN (SELECT domain FROM leads) FROM ({URL_DOMAIN_FILTER})")))
+    known = dict(tuples(sql(f"SELECT domain, domain IN (SELECT domain FROM leads) FROM ({URL_DOMAIN_FILTER})")))
     screened = dict(tuples(estimates.approx_known_domains(spark, data_dir)))
     assert screened.keys() == known.keys() and all(screened[domain] for domain in known if known[domain])
     assert sum(screened.values()) - sum(known.values()) <= 0.01 * len(known) + 2
