@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from leadloom import schemas
 from leadloom import vocabulary as V
@@ -14,12 +15,17 @@ from leadloom.functions.names import DUPLICATE_THRESHOLD
 from leadloom.operators.discovery import MAX_RESULTS
 from leadloom.operators.generation import Generator, recorded_answers, row_by_row
 from leadloom.plans import cycle, draft, enrich, insert, reports, scout, updates
-from leadloom.runtime import build_session
+from leadloom.runtime import build_session, small_table
 from leadloom.sources.exports import export_new_table
 from leadloom.sources.ledger import LEADS, Ledger
 from leadloom.sources.models import chat_writer
 from leadloom.sources.store import ConcurrentUpdate, Version
 from leadloom.sources.tables import read_parquet
+from leadloom.streaming.crawl import start_enrich, start_fetch_health
+from leadloom.streaming.drafts import start_draft_outbox
+from leadloom.streaming.feeds import Schedule
+from leadloom.streaming.outcomes import start_funnel, start_reply_timeouts, start_track
+from leadloom.streaming.scout import start_scout
 
 PREVIEW_ROWS = 50
 
@@ -33,6 +39,11 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _reasons(Ledger(spark, args.ledger).load(rows, args.run_id), "load_rejects")
 
 
+def _load_results(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Turn search results landed as JSON lines into a clean table, with a quarantine for torn lines."""
+    return scout.load_search_results(spark, **_given(args, "landed", "output")).selectExpr("count(*) AS results")
+
+
 def _scout(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add the new companies in landed search results."""
     version = scout.run_scout(
@@ -123,10 +134,25 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return export_new_table(query(spark, args.inputs), args.output)
 
 
+def _stream(start: Callable[..., StreamingQuery], required: str, optional: str = "") -> tuple[Command, str, str]:
+    """The command, and its options, for a stream whose locations are named like those options."""
+
+    def follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+        schedule = Schedule(args.checkpoint, args.interval, args.max_files)
+        running = start(spark, schedule=schedule, **_given(args, *f"{required} {optional}".split()))
+        running.awaitTermination()
+        batches = [(batch["batchId"], batch["batchDuration"] / 1000) for batch in running.recentProgress]
+        return small_table(spark, batches, "batch long, seconds double")
+
+    follow.__doc__ = start.__doc__.splitlines()[0].replace("``", "")
+    return follow, f"{required} checkpoint", f"{optional} interval max-files"
+
+
 _OPTIONS: dict[str, dict] = {
     "ledger": dict(help="folder of the stored ledger"),
     "leads": dict(help="Parquet table of complete lead rows"),
     "results": dict(help="Parquet table of search results"),
+    "landed": dict(help="folder of search results as JSON lines"),
     "searches": dict(help="Parquet table of the searches made"),
     "blocklist": dict(help="Parquet table of directory domains; without it a built-in list applies"),
     "requests": dict(help="Parquet table of lead requests"),
@@ -152,7 +178,10 @@ _OPTIONS: dict[str, dict] = {
     "model-url": dict(help="chat-completions endpoint of a language model"),
     "model-name": dict(help="the model to ask for at that endpoint"),
     "model-tasks": dict(type=int, help="most calls to the model at a time; default: one per core"),
-    "completions": dict(help="Parquet table of recorded answers to replay in place of a model"),
+    "completions": dict(help="Parquet table of answers that a model has already given"),
+    "checkpoint": dict(help="folder in which the stream keeps its progress"),
+    "interval": dict(help="keep running at this pace, like '1 minute'; default: stop once caught up"),
+    "max-files": dict(type=int, help="most files to take per batch"),
 }
 
 _MODEL = "model-url model-name model-tasks"
@@ -160,6 +189,7 @@ _MODEL = "model-url model-name model-tasks"
 # Each command with its required and its optional options.
 _COMMANDS: dict[str, tuple[Command, str, str]] = {
     "load": (_load, "ledger leads", "run-id"),
+    "load-results": (_load_results, "landed output", ""),
     "scout": (_scout, "ledger results", f"searches blocklist max-results threshold run-time run-id {_MODEL}"),
     "insert": (_insert, "ledger requests", "threshold strict run-time run-id"),
     "enrich": (_enrich, "ledger fetches", "http-fallback run-id"),
@@ -177,6 +207,13 @@ _COMMANDS: dict[str, tuple[Command, str, str]] = {
     "leads": (_leads, "ledger output", "status"),
     "export": (_export, "ledger output", "table from-version"),
     "query": (_query, "name inputs output", ""),
+    "stream-scout": _stream(start_scout, "ledger results", "blocklist"),
+    "stream-enrich": _stream(start_enrich, "ledger fetches output"),
+    "stream-draft": _stream(start_draft_outbox, "ledger completions profile output"),
+    "stream-track": _stream(start_track, "ledger events"),
+    "stream-funnel": _stream(start_funnel, "ledger updates events output"),
+    "stream-timeouts": _stream(start_reply_timeouts, "events output"),
+    "stream-health": _stream(start_fetch_health, "fetches output"),
 }
 
 

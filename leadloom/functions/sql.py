@@ -1,10 +1,20 @@
-"""Helpers for expressions that are written as SQL text.
+"""Building large expressions cheaply.
 
 Every step of the Column API is a call into the JVM. For the few deeply nested expressions in this package
-that adds up to seconds, while text is handed over in one call. Data never goes into such text.
+that adds up to seconds, so they are built once, or written as SQL text, which is handed over in one call.
+Data never goes into such text.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import cache, wraps
+
+from pyspark import SparkContext
+
+
+def built_once(build: Callable) -> Callable:
+    """Remember the columns that ``build`` returns, for as long as the JVM that holds them lives."""
+    per_gateway = cache(lambda gateway, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: per_gateway(SparkContext._gateway, *arguments))
 
 
 def literal(value: str | float) -> str:

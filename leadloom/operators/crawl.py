@@ -18,8 +18,7 @@ from leadloom.functions.text import folded
 from leadloom.operators.joins import look_up, prefilter
 from leadloom.operators.ordering import number_rows
 from leadloom.operators.validation import first_that_applies
-from leadloom.runtime import spread
-from leadloom.sources.tables import small_table
+from leadloom.runtime import small_table, spread
 
 # The pages most likely to list a contact, in the order in which they are tried.
 CONTACT_PATHS = ("/", "/contact", "/contact-us", "/about", "/about-us", "/team", "/careers")

@@ -1,7 +1,6 @@
 """From raw search results to company candidates."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from leadloom import vocabulary as V
 from leadloom.functions.domains import COMPOUND_SUFFIXES, link_domain
 from leadloom.functions.emails import first_address
 from leadloom.functions.searches import is_listicle
-from leadloom.functions.sql import literal
+from leadloom.functions.sql import built_once, literal
 from leadloom.functions.text import or_empty, strip
 from leadloom.operators.joins import look_up
 from leadloom.operators.ordering import first_rows
@@ -158,7 +157,7 @@ def _bullets(found: str, before_email: str, without_email: str, nothing: str) ->
     return F.expr(rf"if(size({found}) > 0, array_join({bullets}, '\n'), {literal(nothing)})")
 
 
-@cache
+@built_once
 def _descriptions(suffixes: tuple[str, ...]) -> dict[str, Column]:
     title = F.col("title")
     return {

@@ -1,7 +1,7 @@
 """From ready leads to prompts, and from answers to drafts, Markdown blocks and mail messages."""
 
 import operator
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from leadloom import vocabulary as V
 from leadloom.functions import mime
 from leadloom.functions.drafts import FILLER_PHRASES, TARGET_WORDS, is_too_long, sanitize, style_faults
+from leadloom.functions.sql import built_once
 from leadloom.functions.text import or_else, render, strip, word_count
 from leadloom.functions.times import now, to_the_minute
 from leadloom.operators.generation import SUCCEEDED, Generator
 from leadloom.operators.reports import COMPANY_LABEL, with_status
 from leadloom.runtime import spread
-from leadloom.sources.profile import SenderProfile
+from leadloom.schemas import SenderProfile
 
 # The role applied for, as prompts and subjects word it.
 ROLE = "ML Engineer / AI Developer Intern"
@@ -153,7 +154,7 @@ def outbox(drafts: DataFrame, profile: SenderProfile) -> DataFrame:
     return compose_messages(drafts, profile).withColumn("raw", F.when(F.col("exported"), raw))
 
 
-@cache
+@built_once
 def is_exportable() -> Column:
     """A message needs a recipient, and no line break in a header, where it could smuggle in another header."""
     breaks_header = F.concat("contact_email", _subject()).rlike(r"[\r\n]")
@@ -189,7 +190,7 @@ def newly_drafted(leads: DataFrame, drafts: DataFrame) -> DataFrame:
     return waiting.withColumn("status", F.lit(V.DRAFTED))
 
 
-@cache
+@built_once
 def _draft_columns() -> dict[str, Column]:
     return {
         "body": sanitize(F.expr(f"if({SUCCEEDED}, text, NULL)")),
@@ -199,6 +200,6 @@ def _draft_columns() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _subject() -> Column:
     return render(SUBJECT_START, strip(F.substring_index("company_name", "(", 1)))

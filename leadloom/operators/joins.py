@@ -9,8 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.runtime import is_broadcast_size
-from leadloom.sources.tables import small_table
+from leadloom.runtime import is_broadcast_size, small_table
 
 ROWS_PER_SALT = 50_000
 ROWS_PER_TILE = 4_000
@@ -67,6 +66,15 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = MAX_
     return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
 
 
+def needed_by(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Cut a large ``table`` down to the keys of a small ``batch``, and otherwise leave it alone.
+
+    Spark cannot broadcast the preserved side of an outer or anti join, so without this it would shuffle
+    a whole ledger to answer a few rows.
+    """
+    return table if is_broadcast_size(table) or not is_broadcast_size(batch) else prefilter(table, batch, key)
+
+
 def _hot_keys(sides: list[DataFrame], key: str, rows_per_salt: int) -> list[DataFrame | None]:
     """For each side the hash and number of salts of its hot keys, at most ``MAX_HOT_KEYS``, or None."""
     fraction = min(1.0, _SAMPLED_PER_SALT / rows_per_salt)

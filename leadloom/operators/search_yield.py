@@ -7,8 +7,7 @@ from leadloom.functions.text import or_else
 from leadloom.operators.discovery import without_directories
 from leadloom.operators.joins import look_up
 from leadloom.operators.ordering import sliced_window
-from leadloom.runtime import stage
-from leadloom.sources.tables import small_table
+from leadloom.runtime import small_table, stage
 
 SUSPECT_TITLES = 10
 COVER_BUDGET = 20

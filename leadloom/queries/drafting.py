@@ -10,8 +10,9 @@ from leadloom.operators.generation import recorded_answers, row_by_row
 from leadloom.plans.draft import export_markdown, export_outbox, run_draft, run_draft_with_retries
 from leadloom.queries.trial import trial_ledger, trial_profile, written
 from leadloom.runtime import materialize, new_workspace
+from leadloom.schemas import SenderProfile
 from leadloom.sources.models import configured_writer
-from leadloom.sources.profile import SenderProfile, current_profile, load_profile
+from leadloom.sources.profile import current_profile, load_profile
 from leadloom.sources.tables import read_table, read_tables
 
 

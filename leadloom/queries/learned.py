@@ -1,4 +1,7 @@
-"""Scores learned from hand labels and past outcomes. Each query saves its model and its held-out quality."""
+"""Scores learned from hand labels and past outcomes.
+
+Each query saves its ``model``, ``scores`` and held-out ``quality`` under ``output``, or else in the shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,26 +13,27 @@ from leadloom.runtime import new_workspace
 from leadloom.sources.tables import read_table, read_tables
 
 
-def learned_result_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_result_filter(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The chance that each search result is a company's own page."""
     tables = read_tables(spark, data_dir, "search_results", "result_labels", "directory_domains")
-    return train_and_score(examples.result_examples(*tables), new_workspace(spark, "result-filter"), penalty=10)
+    rows = examples.result_examples(*tables)
+    return train_and_score(rows, output or new_workspace(spark, "result-filter"), penalty=10)
 
 
-def learned_duplicate_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_duplicate_matcher(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The chance that each pair put up for review is one company."""
     rows = examples.pair_examples(reviewed_pairs(spark, data_dir))
-    return train_and_score(rows, new_workspace(spark, "duplicate-matcher"))
+    return train_and_score(rows, output or new_workspace(spark, "duplicate-matcher"))
 
 
-def learned_draft_approval(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_draft_approval(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The chance that each draft would be approved, and whether to regenerate it."""
     rows = examples.draft_examples(*read_tables(spark, data_dir, "completions", "leads"))
-    scores = train_and_score(rows, new_workspace(spark, "draft-approval"))
+    scores = train_and_score(rows, output or new_workspace(spark, "draft-approval"))
     return scores.withColumn("regenerate", F.col("score") < NO_OPINION)
 
 
-def learned_reply_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_reply_propensity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The chance that each lead replies."""
     rows = examples.reply_examples(read_table(spark, data_dir, "leads"))
-    return train_and_score(rows, new_workspace(spark, "reply-propensity"), penalty=5)
+    return train_and_score(rows, output or new_workspace(spark, "reply-propensity"), penalty=5)

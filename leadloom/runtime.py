@@ -1,15 +1,18 @@
-"""The Spark session, and the shared folder in which jobs keep intermediate results."""
+"""The Spark session, intermediate results in the shared folder, and sizing work to the cluster."""
 
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from leadloom.sources.files import Location
 
@@ -34,6 +37,11 @@ def build_session(app_name: str = "leadloom", settings: dict[str, str] | None =
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Streams never expire their state, so it belongs on disk rather than on the heap.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
 
@@ -91,6 +99,13 @@ def temporary_staging() -> Iterator[None]:
             system.delete(path, True)
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: T.StructType | str) -> DataFrame:
+    """A few rows as a local relation, whose size the optimizer knows and which needs no Python worker."""
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of ``rows``, from file sizes and the plan alone. No job is run."""
     return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())

@@ -1,5 +1,7 @@
 """Declared schemas of the input tables. Nothing is inferred, and timestamps hold UTC without a zone."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import types as T
 
 _LONG, _TEXT, _TIME, _FLAG = T.LongType(), T.StringType(), T.TimestampNTZType(), T.BooleanType()
@@ -78,3 +80,16 @@ BY_TABLE = {
     "result_labels": RESULT_LABELS,
     "pair_reviews": PAIR_REVIEWS,
 }
+
+
+@dataclass(frozen=True)
+class SenderProfile:
+    """One revision of the material that goes into every prompt and message."""
+
+    resume_text: str
+    background_text: str
+    revision: int = 1
+    linkedin_url: str | None = None
+    github_url: str | None = None
+    attachment_name: str | None = None
+    attachment: bytes | None = None

@@ -15,9 +15,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from leadloom.runtime import side_by_side, temporary_staging
+from leadloom.runtime import side_by_side, small_table, temporary_staging
 from leadloom.sources.files import Location
-from leadloom.sources.tables import small_table
 
 # A table is rewritten in one piece once reading it would take more folders than this.
 MAX_PATCHES = 16

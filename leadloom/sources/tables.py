@@ -1,12 +1,8 @@
 """Readers for landed inputs, always with a declared schema."""
 
-from collections.abc import Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from leadloom import schemas
 
@@ -37,10 +33,3 @@ def read_json_lines(spark: SparkSession, location: str, schema: T.StructType) ->
     lines = spark.read.text(str(location)).where(F.trim("value") != "")
     parsed = F.from_json("value", with_raw_text, {"columnNameOfCorruptRecord": "torn_line"})
     return lines.select(F.inline(F.array(parsed)))
-
-
-def small_table(spark: SparkSession, rows: Sequence[tuple], schema: T.StructType | str) -> DataFrame:
-    """A few rows as a local relation, whose size the optimizer knows and which needs no Python worker."""
-    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -1,6 +1,8 @@
 """Reading folders as streams, and publishing each micro-batch exactly once."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,7 @@ from leadloom.runtime import stage, temporary_staging
 from leadloom.sources.store import PendingVersion, TableStore
 
 SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -61,11 +64,17 @@ def publish_batches(
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", str(schedule.checkpoint))
-    # A stream copies the session's settings as it starts, so the session gets its own width back at once.
-    settings = stream.sparkSession.conf
-    width = settings.get(SHUFFLE_WIDTH)
-    settings.set(SHUFFLE_WIDTH, schedule.partitions or width)
-    try:
+    with _shuffle_width(stream.sparkSession, schedule.partitions):
         return writer.trigger(**trigger).foreachBatch(on_batch).start()
-    finally:
-        settings.set(SHUFFLE_WIDTH, width)
+
+
+@contextmanager
+def _shuffle_width(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so the session can have its own width back at once."""
+    with _STARTING:
+        usual = spark.conf.get(SHUFFLE_WIDTH)
+        spark.conf.set(SHUFFLE_WIDTH, partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_WIDTH, usual)

@@ -12,7 +12,7 @@ from leadloom import vocabulary as V
 from leadloom.functions.times import days, instant
 from leadloom.operators import changes, validation
 from leadloom.operators.history import FOLLOW_UP_DAYS, with_first_reply
-from leadloom.operators.joins import look_up
+from leadloom.operators.joins import look_up, needed_by
 from leadloom.operators.reports import funnel
 from leadloom.runtime import side_by_side, stage
 from leadloom.sources.ledger import LEADS, Ledger
@@ -35,7 +35,8 @@ def start_track(spark: SparkSession, *, ledger: str, events: str, schedule: Sche
         leads = version.read(LEADS)
         arrived, folds = (batch.rows.where(f"{kind} IS NOT NULL").select(f"{kind}.*") for kind in ("event", "fold"))
         rejects = validation.rejected(changes.with_company(validation.judge_outcomes(arrived), leads))
-        unseen = rejects.join(version.read(TRACK_REJECTS, rejects.schema), "seq", "left_anti")
+        recorded = needed_by(arrived, version.read(TRACK_REJECTS, rejects.schema), "seq")
+        unseen = rejects.join(recorded, "seq", "left_anti")
         side_by_side(
             spark,
             lambda: version.append(TRACK_REJECTS, unseen),

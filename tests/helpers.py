@@ -15,9 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from leadloom import schemas
 from leadloom import vocabulary as V
+from leadloom.runtime import small_table
+from leadloom.schemas import SenderProfile
 from leadloom.sources.ledger import Ledger
-from leadloom.sources.profile import SenderProfile
-from leadloom.sources.tables import small_table
 
 # A sender made up for the tests.
 PROFILE = SenderProfile(

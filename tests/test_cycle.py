@@ -72,6 +72,7 @@ def test_commands(spark, tmp_path, inputs, capsys):
         ("export", dict(output=tmp_path / "sent"), 1, "already exists"),
         ("export", dict(table="track_receipts", output=tmp_path / "receipts"), 0, "Firm1"),
         ("draft", dict(profile=tmp_path, output=tmp_path / "drafts"), 1, "--completions"),
+        ("stream-track", dict(events=events, checkpoint=tmp_path / "progress"), 0, "seconds"),
         ("stats", {}, 0, "Total"),
     ]
     for command, options, expected_status, expected_text in steps:

@@ -11,9 +11,9 @@ from leadloom.operators.generation import row_by_row
 from leadloom.plans.scout import ScoutRules, load_search_results, run_scout
 from leadloom.queries import discovery as queries
 from leadloom.queries.discovery_sql import LEAD_CANDIDATES
+from leadloom.runtime import small_table
 from leadloom.sources.blocklist import read_blocklist
 from leadloom.sources.ledger import LEADS
-from leadloom.sources.tables import small_table
 from tests.helpers import day, land, records, result, table, tuples
 
 VERDICTS = [

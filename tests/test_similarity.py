@@ -13,7 +13,7 @@ from leadloom.functions.names import name_key, with_name_score
 from leadloom.operators import admission, duplicates, similarity
 from leadloom.operators.blocking import covering_masks
 from leadloom.operators.similarity import NameJoin
-from leadloom.sources.tables import small_table
+from leadloom.runtime import small_table
 from tests import brute_force
 from tests.helpers import assert_same, lead, request, table, tuples
 

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadloom.operators import components
-from leadloom.operators.joins import look_up, prefilter, tiled_join
+from leadloom.operators.joins import look_up, needed_by, prefilter, tiled_join
 from leadloom.operators.ordering import number_rows, sliced_window
-from leadloom.sources.tables import small_table
+from leadloom.runtime import small_table
 from tests import brute_force
-from tests.helpers import assert_same, tuples
+from tests.helpers import assert_same, settings, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -50,6 +50,13 @@ def test_prefilter_gives_up_beyond_its_bound(spark, rows):
     assert prefilter(rows, wanted, "key", max_keys=2) is rows
 
 
+def test_a_large_table_is_cut_down_for_a_small_batch(spark, rows):
+    batch = spark.range(1, 4).toDF("key")
+    assert needed_by(batch, rows, "key") is rows
+    with settings(spark, autoBroadcastJoinThreshold="100"):
+        assert_same(needed_by(batch, rows, "key"), rows.where("key IN (1, 2, 3)"))
+
+
 def test_number_rows(rows):
     numbered = number_rows(rows, [F.desc("key"), "id"], "place", first=10)
     assert_same(numbered, rows.selectExpr("*", "row_number() OVER (ORDER BY key DESC, id) + 9 AS place"))

@@ -117,7 +117,7 @@ def test_profile_files(spark, tmp_path, profile_dir, monkeypatch):
         profile.load_profile(spark, tmp_path)
     (tmp_path / "background.txt").write_text("")
     (tmp_path / "profile.json").write_text('{"attachment_name": "cv.pdf"}')
-    assert profile.load_profile(spark, tmp_path) == profile.SenderProfile("Résumé", "", attachment_name="cv.pdf")
+    assert profile.load_profile(spark, tmp_path) == schemas.SenderProfile("Résumé", "", attachment_name="cv.pdf")
     (tmp_path / "cv.pdf").write_bytes(b"x" * 100)
     assert profile.load_profile(spark, tmp_path).attachment == b"x" * 100
     monkeypatch.setattr(profile, "MAX_FILE_BYTES", 99)
