@@ -13,14 +13,12 @@ WARNING_WORDS = 170
 # Stock phrases that the prompt forbids.
 FILLER_PHRASES = ("i came across your company", "dear hiring manager")
 
-_DASHES = "\N{EN DASH}\N{EM DASH}"
-# The guard at the start keeps a long run of spaces from being scanned once for each of them.
-_LONG_DASH = rf"(?:\G|(?<!{SPACE})){SPACE}*+[{_DASHES}]{SPACE}*+"
+LONG_DASH = "[\N{EN DASH}\N{EM DASH}]"
 
 
 def sanitize(text: Column) -> Column:
     """Turn em and en dashes into commas, then tidy the doubled commas and spaces that this leaves."""
-    text = F.regexp_replace(text, _LONG_DASH, ", ")
+    text = F.array_join(F.transform(F.split(text, LONG_DASH), strip), ", ")
     text = F.regexp_replace(text, f",{SPACE}*+,", ",")
     return strip(F.regexp_replace(text, r"[ \t]{2,}|\t", " "))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadloom import vocabulary as V
 from leadloom.functions.domains import link_domain, root_domain
-from leadloom.functions.drafts import style_faults
+from leadloom.functions.drafts import LONG_DASH, style_faults
 from leadloom.functions.emails import is_address, tier_sql
 from leadloom.functions.names import name_key, with_name_score
 from leadloom.functions.searches import is_listicle
@@ -89,7 +89,7 @@ def draft_examples(completions: DataFrame, leads: DataFrame) -> DataFrame:
             model=F.col("model_name"),
             names_company=F.lower(text).contains(company),
             placeholder=text.rlike(r"\[[^\[\]\n]{2,40}\]|\{[^{}\n]{2,40}\}|<[^<>\n]{2,40}>"),
-            long_dash=text.rlike("[\N{EN DASH}\N{EM DASH}]"),
+            long_dash=text.rlike(LONG_DASH),
             doubled_comma=text.rlike(r",\s*+,"),
             opening=F.regexp_extract(F.lower(text), r"\p{L}+", 0),
             **style_faults(F.col("body")),

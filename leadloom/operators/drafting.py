@@ -162,9 +162,9 @@ def is_exportable() -> Column:
 
 
 def draft_outcomes(answers: DataFrame) -> DataFrame:
-    """What became of each attempted lead. Neither length nor a failed export keeps a draft from counting."""
+    """What became of each lead in answers ``with_bodies``. Neither length nor a failed export undoes a draft."""
     succeeded = F.expr(SUCCEEDED)
-    return with_bodies(answers).select(
+    return answers.select(
         "lead_id",
         F.when(succeeded, V.DRAFTED).otherwise(V.READY).alias("status"),
         "body",
