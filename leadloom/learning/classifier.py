@@ -6,7 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadloom.runtime import materialize
+from leadloom.runtime import materialize, task_count
 from leadloom.sources.exports import export_table
 from leadloom.sources.files import Location
 
@@ -14,7 +14,6 @@ HASHED_FEATURES = 2**15
 HOLD_OUT_EVERY = 5
 MAX_ITERATIONS = 40
 TOLERANCE = 1e-3
-ROWS_PER_TRAINING_TASK = 100_000
 # The score when training lacks a class, so that there is nothing to learn from.
 NO_OPINION = 0.5
 
@@ -44,7 +43,7 @@ def train(labelled: DataFrame, location: str, penalty: float = 1.0) -> None:
     class_sizes = [row["count"] for row in rows.groupBy("label").count().collect()]
     if len(class_sizes) < 2:
         return
-    rows = rows.coalesce(sum(class_sizes) // ROWS_PER_TRAINING_TASK + 1)
+    rows = rows.coalesce(task_count(rows.sparkSession, sum(class_sizes)))
     learner = LogisticRegression(
         regParam=penalty / sum(class_sizes), standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
     )

@@ -79,4 +79,5 @@ def _contract_locally(edges: DataFrame) -> DataFrame:
         if chunk:
             yield as_stars(chunk)
 
-    return stage(edges.mapInArrow(chunks_as_stars, "node long, root long").distinct())
+    # Chunks follow arrival order, so a task that is run again may differ; its output must not feed a shuffle.
+    return stage(edges.mapInArrow(chunks_as_stars, "node long, root long"))

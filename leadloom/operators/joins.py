@@ -24,13 +24,15 @@ _SAMPLED_PER_SALT = 50
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, how: str = "left", rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
-    """Join many ``rows`` to a ``table`` with few rows per key: inner, left, left_semi or left_anti.
+    """Join many ``rows`` to a ``table``, which for an inner or left join has few rows per key; also semi and anti.
 
-    Where either side is under the session's broadcast limit, no key can overload a task and nothing is added.
+    Where either side is under the session's broadcast limit, no key can overload a task and none is salted.
     """
-    if is_broadcast_size(rows) or is_broadcast_size(table):
+    if is_broadcast_size(table):
         return rows.join(table, key, how)
-    [salts] = _hot_keys([rows], key, rows_per_salt)
+    if how in ("left_semi", "left_anti"):
+        table = needed_by(rows, table.select(key), key).distinct()
+    [salts] = [None] if is_broadcast_size(rows) else _hot_keys([rows], key, rows_per_salt)
     if salts is None:
         return rows.join(table, key, how)
     scattered, copied = _split_hot_keys(rows, table, key, salts, "_salt")

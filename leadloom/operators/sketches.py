@@ -18,6 +18,7 @@ from leadloom.runtime import spread, stage
 # 2**14 registers give a standard error below one percent.
 HLL_PRECISION = 14
 REPLY_PERCENTILES = (50, 90, 99)
+_MERGE_GROUPS = 512
 
 # A Bloom filter block has eight 64-bit words. At 32 domains per block, about one lookup in a thousand errs.
 _BLOOM_WORDS = 8
@@ -54,12 +55,17 @@ def domain_reach(sketches: DataFrame) -> DataFrame:
 def heavy_domains(results: DataFrame, blocklist: DataFrame, share: float = 0.002) -> DataFrame:
     """Every domain with at least ``share`` of the delivered results, and none with less than half of that.
 
-    Each task keeps one frequent-items sketch whose error is a small part of ``share``, so no domain is shuffled.
+    Each task keeps one frequent-items sketch whose error is below a quarter of ``share``, so no domain is
+    shuffled. Sketches are merged in two steps, so that no task receives those of all the others.
     """
     domains = spread(results, *RESULT_KEY).select(link_domain(F.col("href")).alias("domain"))
-    sketch = f"approx_top_k(domain, {math.ceil(2 / share)}, {math.ceil(40 / share)})"
-    summary = domains.selectExpr(f"{sketch} AS leaders", "count(domain) AS total")
-    leaders = summary.selectExpr("inline(leaders)", "total")
+    merged = domains.selectExpr("domain", f"spark_partition_id() % {_MERGE_GROUPS} AS merger").groupBy("merger").agg(
+        F.expr(f"approx_top_k_accumulate(domain, {math.ceil(12 / share)}) AS sketch"), F.count("domain").alias("total")
+    )
+    estimates = f"approx_top_k_estimate(approx_top_k_combine(sketch), {math.ceil(2 / share)})"
+    # Spark cannot combine no sketches; with a constant key an empty input simply has no group.
+    overall = merged.groupBy(F.lit("all")).agg(F.expr(f"{estimates} AS leaders"), F.sum("total").alias("total"))
+    leaders = overall.selectExpr("inline(leaders)", "total")
     heavy = leaders.where(f"item IS NOT NULL AND count >= {0.75 * share} * total")
     return with_listed(heavy.selectExpr("item AS domain", "count AS estimated_count"), blocklist)
 

@@ -105,7 +105,7 @@ def start_reply_timeouts(
             revisited = look_up(version.read(VERDICTS), spans, "lead_id").where(answerable | newly_expired)
             sends = sends.union(revisited.select(*sends.columns))
         sends = stage(sends.distinct())
-        relevant = look_up(version.read("replies"), sends.select("lead_id").distinct(), "lead_id", "left_semi")
+        relevant = look_up(version.read("replies"), sends.select("lead_id"), "lead_id", "left_semi")
         verdict = F.when(F.isnotnull("replied_at"), "answered").when(expired, "timed_out").otherwise("waiting")
         version.upsert(VERDICTS, with_first_reply(sends, relevant, within_days).withColumn("verdict", verdict), ["seq"])
 

@@ -66,6 +66,17 @@ def verdicts(holders, requests, threshold=90):
             yield "admitted"
 
 
+def admitted(holders, requests, threshold=90):
+    """Whether each of the ``verdicts`` is 'admitted', which is quicker to tell when many domains repeat."""
+    names, domains = [name for name, _ in holders], {domain for _, domain in holders}
+    for name, domain in requests:
+        is_new = domain not in domains and not any(similar(name, other, threshold) for other in names)
+        if is_new:
+            names.append(name)
+            domains.add(domain)
+        yield is_new
+
+
 def components(nodes, edges):
     """The lowest node that each node can reach."""
     group = {node: {node} for node in nodes}

@@ -1,6 +1,7 @@
 """Admission in parallel gives what deciding requests one at a time gives."""
 
 import random
+from itertools import compress
 
 import pytest
 
@@ -89,14 +90,14 @@ def test_insert_job(spark, tmp_path):
     assert_same(run_insert(spark, run_time=day(1), **job).read(LEADS), expected)
 
 
-def grown_ledger(sql, requests):
-    """The sample ledger after ``requests``, and their verdicts."""
-    leads = sql("SELECT * FROM leads")
-    verdicts = list(brute_force.verdicts(*([(r["company_name"], r["domain"]) for r in x] for x in (leads, requests))))
-    admitted = [row for row, verdict in zip(requests, verdicts) if verdict == "admitted"]
-    for id, row in enumerate(admitted, max(held["id"] for held in leads) + 1):
-        leads.append(lead(id, date_added=RUN_TIME, **{name: row[name] for name in row if name in schemas.LEADS.names}))
-    return leads, verdicts
+def claims(rows):
+    return [(row["company_name"], row["domain"]) for row in rows]
+
+
+def grown_ledger(leads, admitted):
+    kept = ({name: row[name] for name in row if name in schemas.LEADS.names} for row in admitted)
+    first_id = max(row["id"] for row in leads) + 1
+    return leads + [lead(id, date_added=RUN_TIME, **row) for id, row in enumerate(kept, first_id)]
 
 
 def test_sample_requests(spark, data_dir, sql):
@@ -106,10 +107,12 @@ def test_sample_requests(spark, data_dir, sql):
     )
     for row in requests:
         row["domain"] = brute_force.root_domain(row["raw_domain"])
-    leads, verdicts = grown_ledger(sql, requests)
+    leads = sql("SELECT * FROM leads")
+    verdicts = list(brute_force.verdicts(claims(leads), claims(requests)))
     expected = [(row["seq"], row["domain"], verdict) for row, verdict in zip(requests, verdicts)]
     assert tuples(matching.lead_dedup(spark, data_dir)) == expected
-    assert_same(matching.lead_insert(spark, data_dir), leads)
+    admitted = [row for row, verdict in zip(requests, verdicts) if verdict == "admitted"]
+    assert_same(matching.lead_insert(spark, data_dir), grown_ledger(leads, admitted))
 
 
 def test_sample_search_results(spark, data_dir, sql):
@@ -120,12 +123,13 @@ def test_sample_search_results(spark, data_dir, sql):
     )
     for row in requests:
         row["domain"] = brute_force.root_domain(row["domain"])
-    leads, verdicts = grown_ledger(sql, requests)
-    assert_same(discovery.scout_run(spark, data_dir), leads)
+    leads = sql("SELECT * FROM leads")
+    is_new = list(brute_force.admitted(claims(leads), claims(requests)))
+    assert_same(discovery.scout_run(spark, data_dir), grown_ledger(leads, compress(requests, is_new)))
 
     counters = {row["query_seq"]: [0] * 5 for row in sql("SELECT query_seq FROM searches")}
-    for row, verdict in zip(requests, verdicts):
-        new, ready = verdict == "admitted", row["status"] == V.READY
+    for row, new in zip(requests, is_new):
+        ready = row["status"] == V.READY
         for place, counts in enumerate([True, new, not new, new and ready, new and not ready]):
             counters.get(row["query_seq"], [0] * 5)[place] += counts
     assert tuples(discovery.scout_summary(spark, data_dir)) == sorted((seq, *row) for seq, row in counters.items())

@@ -11,6 +11,7 @@ from leadloom.queries import estimates
 from leadloom.queries.discovery_sql import LEAD_CANDIDATES, URL_DOMAIN_FILTER
 from leadloom.queries.matching_sql import LOOSE_NAME_MATCHES
 from leadloom.queries.tracking_sql import SEND_OUTCOMES
+from leadloom.sources.blocklist import read_blocklist
 from leadloom.sources.exports import export_table
 from leadloom.sources.files import Location
 from tests.helpers import tuples
@@ -39,6 +40,14 @@ def test_heavy_domains(spark, data_dir, sql):
         assert is_listed == ((domain,) in listed)
 
 
+@pytest.mark.parametrize("rows, expected", [(0, []), (1, []), (300_000, ["big.example"])])
+def test_heavy_domains_among_more_than_a_sketch_can_hold(spark, rows, expected):
+    site = "CASE WHEN id = 0 THEN NULL WHEN id % 500 = 2 THEN 'big' WHEN id % 1001 = 1 THEN 'mid' ELSE hex(id) END"
+    href = f"concat('//', {site}, '.example') AS href"
+    results = spark.range(rows).selectExpr("id AS query_seq", "1 AS result_rank", href)
+    assert [row[0] for row in tuples(sketches.heavy_domains(results, read_blocklist(spark)))] == expected
+
+
 def test_reply_time_quantiles(spark, data_dir, sql):
     waits = sql(
         f"""SELECT coalesce(email_source, 'none') AS label, list(wait_seconds) AS waits FROM ({SEND_OUTCOMES})

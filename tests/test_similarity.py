@@ -134,3 +134,11 @@ def test_abbreviations(spark):
     names = ["Acme Tech", "ACME\tTechnologies", "Acme Technologies Ltd", "Acme Te", "Acm Tech", "acme techno", ""]
     pairs = duplicates.abbreviation_pairs(table(spark, schemas.LEADS, [lead(n, x) for n, x in enumerate(names)]))
     assert tuples(pairs) == [(0, 1, "tech", "technologies"), (0, 5, "tech", "techno"), (5, 1, "techno", "technologies")]
+
+
+def test_very_long_names_are_matched_whole(spark):
+    dice = random.Random(0)
+    filler = " ".join("".join(dice.choices("abcdefghij", k=7)) for _ in range(10_000))
+    leads = table(spark, schemas.LEADS, [lead(1, f"{filler} Tech"), lead(2, f"{filler} Technologies"), lead(3)])
+    assert tuples(duplicates.abbreviation_pairs(leads)) == [(1, 2, "tech", "technologies")]
+    assert tuples(duplicates.similar_lead_pairs(leads), "id_a", "id_b") == [(1, 2)]
