@@ -86,6 +86,12 @@ def _track(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _reasons(updates.run_track(spark, **_given(args, "ledger", "events", "run_id")), "track_rejects")
 
 
+def _mark(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Record a single outreach outcome."""
+    lead = updates.record_outcome(spark, **_given(args, "ledger", "lead_id", "status", "notes", "run_time"))
+    return lead.select("id", "company_name", "status", "date_sent", "notes")
+
+
 def _set_status(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Apply a table of changes to any of the seven statuses."""
     version = updates.run_status_update(spark, **_given(args, "ledger", "events", "strict", "run_id"))
@@ -111,7 +117,7 @@ def _stats(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _leads(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Write the listing of all leads, or of one status, oldest first."""
+    """List all leads, or those in one status, oldest first."""
     listing = reports.run_listing(spark, ledger=args.ledger, output=args.output, status=args.status)
     return listing.orderBy("position").select("line")
 
@@ -165,10 +171,12 @@ _OPTIONS: dict[str, dict] = {
     "name": dict(help="module and function, like ledger.cohort_funnel"),
     "table": dict(default=LEADS, help="default: %(default)s"),
     "status": dict(choices=V.STATUSES),
+    "lead-id": dict(type=int, help="as the listing shows it"),
+    "notes": dict(help="replaces the lead's notes"),
     "only": dict(choices=cycle.STAGES, help="run just this stage"),
     "run-id": dict(help="names the run, so that starting it again repeats nothing"),
     "cycle-id": dict(help="names the cycle, so that starting it again resumes it"),
-    "run-time": dict(type=datetime.fromisoformat, help="UTC time stamped on new leads; default: now"),
+    "run-time": dict(type=datetime.fromisoformat, help="UTC time to stamp; default: now"),
     "before": dict(type=datetime.fromisoformat, help="replay only changes before this UTC time"),
     "from-version": dict(type=int, help="use this version of the ledger, not the latest"),
     "max-results": dict(type=int, default=MAX_RESULTS, help="results that count per search; default: %(default)s"),
@@ -196,6 +204,7 @@ _COMMANDS: dict[str, tuple[Command, str, str]] = {
     "correct": (_correct, "ledger updates", "strict run-id"),
     "draft": (_draft, "ledger profile output", f"completions run-id {_MODEL}"),
     "track": (_track, "ledger events", "run-id"),
+    "mark": (_mark, "ledger lead-id status", "notes run-time"),
     "set-status": (_set_status, "ledger events", "strict run-id"),
     "replay": (_replay, "ledger updates events", "before from-version run-id"),
     "cycle": (
@@ -204,7 +213,7 @@ _COMMANDS: dict[str, tuple[Command, str, str]] = {
         f"only max-results threshold run-time completions {_MODEL}",
     ),
     "stats": (_stats, "ledger", ""),
-    "leads": (_leads, "ledger output", "status"),
+    "leads": (_leads, "ledger", "status output"),
     "export": (_export, "ledger output", "table from-version"),
     "query": (_query, "name inputs output", ""),
     "stream-scout": _stream(start_scout, "ledger results", "blocklist"),

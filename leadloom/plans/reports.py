@@ -12,9 +12,10 @@ def run_stats(spark: SparkSession, *, ledger: str) -> DataFrame:
     return reports.funnel(Ledger(spark, ledger).leads())
 
 
-def run_listing(spark: SparkSession, *, ledger: str, output: str, status: str | None = None) -> DataFrame:
-    """Write all leads, or those in one status, oldest first across the part files, and return them."""
-    return export_new_table(reports.listing(Ledger(spark, ledger).leads(), status), output)
+def run_listing(spark: SparkSession, *, ledger: str, output: str | None = None, status: str | None = None) -> DataFrame:
+    """List all leads, or those in one status. At ``output`` they are written oldest first across the part files."""
+    lines = reports.listing(Ledger(spark, ledger).leads(), status)
+    return lines if output is None else export_new_table(lines, output)
 
 
 def export_weekly_digest(leads: DataFrame, changes: DataFrame, output: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The Spark session, intermediate results in the shared folder, and sizing work to the cluster."""
 
 import math
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -113,8 +114,9 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def is_broadcast_size(rows: DataFrame) -> bool:
     """Whether ``rows`` are under the session's limit, so that Spark broadcasts them of its own accord."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return estimated_bytes(rows) <= int(number) * 1024 ** ("", *"kmgtp").index(unit)
 
 
 def for_reuse(rows: DataFrame) -> DataFrame:

@@ -73,6 +73,9 @@ def test_commands(spark, tmp_path, inputs, capsys):
         ("export", dict(table="track_receipts", output=tmp_path / "receipts"), 0, "Firm1"),
         ("draft", dict(profile=tmp_path, output=tmp_path / "drafts"), 1, "--completions"),
         ("stream-track", dict(events=events, checkpoint=tmp_path / "progress"), 0, "seconds"),
+        ("mark --lead-id 1", dict(status="Drafted"), 1, "not an outcome"),
+        ("mark --lead-id 7", dict(status="Replied"), 1, "no lead with id 7"),
+        ("mark --lead-id 1", dict(status="Replied", notes="call"), 0, "|Replied|2025-07-09 00:00:00|call"),
         ("stats", {}, 0, "Total"),
     ]
     for command, options, expected_status, expected_text in steps:
