@@ -24,6 +24,7 @@ from leadloom.runtime import small_table, spread
 CONTACT_PATHS = ("/", "/contact", "/contact-us", "/about", "/about-us", "/team", "/careers")
 ROBOTS_PATH = "/robots.txt"
 
+_SITE_PATHS = (ROBOTS_PATH, *CONTACT_PATHS)
 _PATHS = f"array({literals(CONTACT_PATHS)})"
 _IS_ROBOTS_FILE = f"url LIKE 'https://%{ROBOTS_PATH}'"
 # Whatever lies between the scheme and the last slash, since ledger domains are requested as stored.
@@ -81,36 +82,18 @@ def site_visits(fetches: DataFrame, wanted: DataFrame | None = None, http_fallba
     HTTPS failed on its certificate. Sites outside ``wanted`` may be left out. Works on a stream too.
     """
     schemes = ("https", "http") if http_fallback else ("https",)
-    paths = (ROBOTS_PATH, *CONTACT_PATHS)
-    responses = fetches.selectExpr(
-        "*",
-        _DOMAIN_OF_URL,
-        "substring_index(url, '://', 1) AS scheme",
-        "concat('/', substring_index(url, '/', -1)) AS path",
-    ).where(f"url LIKE '%://%/%' AND scheme IN ({literals(schemes)}) AND path IN ({literals(paths)})")
-    if wanted is not None:
-        responses = prefilter(responses, wanted, "domain")
-
-    is_page, is_robots = (F.expr(f"status_code = 200 AND path {test} '{ROBOTS_PATH}'") for test in ("!=", "="))
-    findings = {
-        "emails": F.when(is_page, page_addresses("body")),
-        "permissions": F.when(is_robots, robots.permissions("body", CONTACT_PATHS)),
-    }
-    outcome = "scheme, status_code, error <=> 'ssl' AS bad_certificate"
-    response = f"struct(fetched_at, fetch_id, {outcome}, emails, permissions) AS response"
-    digested = spread(responses, "fetch_id").withColumns(findings).selectExpr("domain", "scheme", "path", response)
-    sites = digested.groupBy("domain").agg(
-        *(
-            F.expr(f"max(if(scheme = '{scheme}' AND path = '{path}', response, NULL)) AS {scheme}_{slot}")
-            for scheme in schemes
-            for slot, path in enumerate(paths)
-        )
+    latest = (
+        F.expr(f"max(if(scheme = '{scheme}' AND path = '{path}', response, NULL)) AS {scheme}_{slot}")
+        for scheme in schemes
+        for slot, path in enumerate(_SITE_PATHS)
     )
-    views = {"visits": "https_{0}"}
+    sites = _digest_responses(fetches, schemes, wanted).groupBy("domain").agg(*latest)
+    slots = range(len(_SITE_PATHS))
+    views = [_visits([f"https_{slot}" for slot in slots]).alias("visits")]
     if http_fallback:
-        views["fallback_visits"] = "if(https_{0}.bad_certificate, http_{0}, https_{0})"
-    columns = (_visits([view.format(slot) for slot in range(len(paths))]).alias(name) for name, view in views.items())
-    return sites.select("domain", *columns)
+        used = [f"if(https_{slot}.bad_certificate, http_{slot}, https_{slot})" for slot in slots]
+        views.append(_visits(used).alias("fallback_visits"))
+    return sites.select("domain", *views)
 
 
 def with_visits(leads: DataFrame, fetches: DataFrame, http_fallback: bool = False) -> DataFrame:
@@ -235,7 +218,29 @@ def _latest_per_url(fetches: DataFrame, name: str, finding: Column) -> DataFrame
     return latest.select("url", "response.*")
 
 
+def _digest_responses(fetches: DataFrame, schemes: Sequence[str], wanted: DataFrame | None) -> DataFrame:
+    """Each response to one of a site's eight URLs, with findings for its body; later responses compare greater."""
+    responses = fetches.selectExpr(
+        "*",
+        _DOMAIN_OF_URL,
+        "substring_index(url, '://', 1) AS scheme",
+        "concat('/', substring_index(url, '/', -1)) AS path",
+    ).where(f"url LIKE '%://%/%' AND scheme IN ({literals(schemes)}) AND path IN ({literals(_SITE_PATHS)})")
+    if wanted is not None:
+        responses = prefilter(responses, wanted, "domain")
+
+    is_page, is_robots = (F.expr(f"status_code = 200 AND path {test} '{ROBOTS_PATH}'") for test in ("!=", "="))
+    findings = {
+        "emails": F.when(is_page, page_addresses("body")),
+        "permissions": F.when(is_robots, robots.permissions("body", CONTACT_PATHS)),
+    }
+    outcome = "scheme, status_code, error <=> 'ssl' AS bad_certificate"
+    response = f"struct(fetched_at, fetch_id, {outcome}, emails, permissions) AS response"
+    return spread(responses, "fetch_id").withColumns(findings).selectExpr("domain", "scheme", "path", response)
+
+
 def _visits(responses: Sequence[str]) -> Column:
+    """The seven visits, from the SQL for the latest response to each of ``_SITE_PATHS``."""
     robots_file, *pages = responses
     visits = (
         f"""named_struct('path_rank', {rank}, 'scheme', {page}.scheme,

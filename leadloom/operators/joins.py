@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from leadloom.runtime import is_broadcast_size, small_table
 
-ROWS_PER_SALT = 50_000
+ROWS_PER_SALT = 1_000
 ROWS_PER_TILE = 4_000
 MAX_HOT_KEYS = 20_000
 MAX_SALTS = 10_000
 MAX_BROADCAST_ROWS = 500_000
 
 # The sample is large enough to hold about this many rows of a key that just needs splitting.
-_SAMPLED_PER_SALT = 50
+_SAMPLED_PER_SALT = 10
 
 
 def look_up(

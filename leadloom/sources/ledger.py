@@ -1,7 +1,5 @@
 """The stored ledger: the ``leads`` table, published together with each job's counters and rejects."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from leadloom import schemas
@@ -43,12 +41,8 @@ class Ledger(TableStore):
 
         return self.update(add, run_id)
 
-    def update(
-        self, change: Callable[[PendingVersion], object], run_id: str | None = None, step: int = 0
-    ) -> Version:
-        def with_leads(version: PendingVersion) -> None:
-            if LEADS not in version:
-                version.adopt(LEADS, schemas.LEADS)
-            change(version)
-
-        return super().update(with_leads, run_id, step)
+    def _begin(self, base: Version) -> PendingVersion:
+        version = super()._begin(base)
+        if LEADS not in version:
+            version.adopt(LEADS, schemas.LEADS)
+        return version

@@ -146,17 +146,18 @@ class TableStore:
         return Version(self.root, number, tables, manifest["runs"])
 
     def update(
-        self, change: Callable[[PendingVersion], object], run_id: str | None = None, step: int = 0
+        self, change: Callable[[PendingVersion], object], run_id: str | None = None, step: int = 0, retries: int = 0
     ) -> Version:
         """Let ``change`` build the next version, then publish it.
 
         With a ``run_id`` this happens at most once for each rising ``step``: a restarted job, or a
-        stream that is handed a batch again, gets back what that run last published.
+        stream that is handed a batch again, gets back what that run last published. If another job
+        publishes first, ``change`` is redone on top of its version up to ``retries`` times.
         """
         base = self.latest()
         if run_id in base.runs and base.runs[run_id][0] >= step:
             return self.version(base.runs[run_id][1])
-        pending = PendingVersion(self.root, base.number + 1, copy.deepcopy(base.tables), dict(base.runs))
+        pending = self._begin(base)
         with temporary_staging():
             change(pending)
         if run_id is not None:
@@ -165,8 +166,13 @@ class TableStore:
         try:
             self._manifest(pending.number).write_bytes(json.dumps(manifest).encode())
         except FileExistsError as error:
+            if retries:
+                return self.update(change, run_id, step, retries - 1)
             raise ConcurrentUpdate(f"Version {pending.number} of {self.root.uri} already exists.") from error
         return Version(self.root, pending.number, pending.tables, pending.runs)
 
+    def _begin(self, base: Version) -> PendingVersion:
+        return PendingVersion(self.root, base.number + 1, copy.deepcopy(base.tables), dict(base.runs))
+
     def _manifest(self, number: int) -> Location:
         return self.root / "versions" / f"{number:010d}.json"

@@ -21,6 +21,7 @@ def start_enrich(spark: SparkSession, *, ledger: str, fetches: str, output: str,
 
     The state is one small row per site, the findings of the latest response to each of its eight URLs. So
     a newer page or a late robots.txt can replace or withdraw an address, and an older one changes nothing.
+    A lead is looked at whenever a response from its site arrives.
     """
 
     def revise(version: PendingVersion, sites: Batch) -> None:

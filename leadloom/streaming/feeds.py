@@ -12,6 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from leadloom.runtime import stage, temporary_staging
 from leadloom.sources.store import PendingVersion, TableStore
 
+# How often a batch is redone when another job publishes first, before the stream gives up.
+RETRIES = 5
+
 SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 
@@ -60,7 +63,7 @@ def publish_batches(
         with temporary_staging():
             # Reading the batch, once and in full, is also what makes Spark commit the stream's state.
             batch = Batch(stage(rows, store.root.spark), f"{stream_id}-{batch_no:06d}")
-            store.update(lambda version: apply(version, batch), f"stream {stream_id}", batch_no)
+            store.update(lambda version: apply(version, batch), f"stream {stream_id}", batch_no, RETRIES)
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", str(schedule.checkpoint))

@@ -44,6 +44,7 @@ def start_track(spark: SparkSession, *, ledger: str, events: str, schedule: Sche
         )
 
     feed = read_feed(spark, events, schemas.STATUS_EVENTS, schedule)
+    # One stream carries both the changed folds and the raw events, so that both are published together.
     per_lead = changes.fold_changes(changes.outcome_changes(feed)).select(F.struct("*").alias("fold"))
     both = per_lead.unionByName(feed.select(F.struct("*").alias("event")), allowMissingColumns=True)
     return publish_batches(both, Ledger(spark, ledger), track, schedule)

@@ -14,8 +14,7 @@ from leadloom.queries import discovery, discovery_sql, matching, matching_sql
 from leadloom.queries.trial import RUN_TIME
 from leadloom.sources.ledger import LEADS, Ledger
 from tests import brute_force
-from tests.helpers import assert_same, day, land, lead, request, table, tuples
-from tests.test_similarity import crowd, name_families
+from tests.helpers import assert_same, crowd, day, land, lead, name_families, request, table, tuples
 
 
 def assert_sequential(spark, held, asked):

@@ -15,30 +15,7 @@ from leadloom.operators.blocking import covering_masks
 from leadloom.operators.similarity import NameJoin
 from leadloom.runtime import small_table
 from tests import brute_force
-from tests.helpers import assert_same, lead, request, table, tuples
-
-
-def name_families(seed, families, longest=5):
-    """Names in families whose members differ by typos, by joined or split words and by extra words."""
-    dice, letters = random.Random(seed), "abcdeilnorstuéж🙂"
-    common = ["software", "ltd", "-", "home", "technologies"]
-    names = []
-    for _ in range(families):
-        words = ["".join(dice.choices(letters, k=dice.randint(1, 9))) for _ in range(dice.randint(1, longest))]
-        base = " ".join(words + dice.sample(common, dice.randint(0, 3)))
-        for _ in range(6):
-            chars = list(base)
-            for _ in range(dice.randint(0, len(base) // 12 + 1)):
-                at = dice.randrange(len(chars) + 1)
-                chars[at : at + dice.randint(0, 1)] = dice.choices(letters + "  ", k=dice.randint(0, 1))
-            names.append(" ".join(["".join(chars), *dice.sample(common, dice.random() < 0.3)]))
-    return names + common
-
-
-def crowd(count):
-    """Names of which most resemble each other."""
-    dice = random.Random(count)
-    return [f"Acme Software Group {dice.randrange(10_000)}" for _ in range(count)]
+from tests.helpers import assert_same, crowd, lead, name_families, request, table, tuples
 
 
 def keys(spark, names):

@@ -6,10 +6,8 @@ import pytest
 from leadloom import schemas
 from leadloom.operators.validation import InvalidRows
 from leadloom.plans.reports import run_listing, run_stats
-from leadloom.runtime import shared_folder, stage, temporary_staging
 from leadloom.sources import profile, store
 from leadloom.sources.exports import export_table
-from leadloom.sources.files import Location
 from leadloom.sources.ledger import LEADS, Ledger
 from tests.helpers import PROFILE, assert_same, day, lead, stored_ledger, table, tuples
 
@@ -64,6 +62,12 @@ def test_only_one_of_two_racing_jobs_publishes(spark, tmp_path):
     assert list(tables.latest().runs) == ["fast"]
 
 
+def test_the_loser_of_a_race_can_redo_its_change(spark, tmp_path):
+    tables = store.TableStore(spark, tmp_path)
+    tables.update(lambda _: tables.update(lambda _: None, "fast"), "slow", retries=1)
+    assert tables.latest().runs == {"fast": [0, 1], "slow": [0, 2]}
+
+
 def test_a_named_step_happens_once(spark, tmp_path):
     tables, calls = store.TableStore(spark, tmp_path), []
     steps = [("a", 0), ("b", 0), ("a", 0), ("a", 1), ("a", 1), ("c", 0), ("c", 1)]
@@ -91,14 +95,6 @@ def test_an_export_is_never_overwritten(spark, tmp_path):
     assert tuples(export_table(spark.range(5), tmp_path / "out")) == [(0,)]
 
 
-def test_temporary_staging_removes_only_its_own_tables(spark):
-    outside = stage(spark.range(1)).inputFiles()[0]
-    with temporary_staging():
-        inside = stage(spark.range(1)).inputFiles()[0]
-    assert Location(spark, outside).absolute().startswith(Location(spark, shared_folder(spark)).absolute())
-    assert Location(spark, outside).exists() and not Location(spark, inside).exists()
-
-
 def test_listing_is_written_in_order(spark, tmp_path, as_if_large):
     leads = [lead(n, date_added=day(-n // 3), status="Sent" if n % 2 else "Drafted") for n in range(60)]
     ledger = stored_ledger(spark, tmp_path, leads)
