@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -243,7 +244,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     try:
         args.command(SparkSession.getActiveSession() or build_session(), args).show(PREVIEW_ROWS, truncate=False)
-    except (ConcurrentUpdate, FileNotFoundError, FileExistsError, ValueError) as refusal:
+    except (AnalysisException, ConcurrentUpdate, FileNotFoundError, FileExistsError, ValueError) as refusal:
         print(f"leadloom: {refusal}", file=sys.stderr)
         return 1
     return 0

@@ -67,6 +67,7 @@ def test_commands(spark, tmp_path, inputs, capsys):
     steps = [
         ("load", dict(leads=table_path(inputs, "leads")), 0, "bad_status"),
         ("load", dict(leads=table_path(inputs, "leads")), 1, "repeated"),
+        ("track", dict(events=tmp_path / "missing"), 1, "does not exist"),
         ("track", dict(events=events), 0, "set_aside_because"),
         ("leads", dict(status="Sent", output=tmp_path / "sent"), 0, "[1] Firm1 (site1.example) - Sent - no email"),
         ("export", dict(output=tmp_path / "sent"), 1, "already exists"),

@@ -4,11 +4,25 @@ import pytest
 
 from leadloom import schemas
 from leadloom import vocabulary as V
+from leadloom.sources.exports import export_table
 from leadloom.sources.ledger import Ledger
 from leadloom.sources.store import TableStore
 from leadloom.streaming import crawl, drafts, outcomes, scout
 from leadloom.streaming.feeds import Schedule
-from tests.helpers import completion, correction, day, event, fetch, land, lead, result, stored_ledger, text_in, tuples
+from tests.helpers import (
+    completion,
+    correction,
+    day,
+    event,
+    fetch,
+    land,
+    lead,
+    result,
+    stored_ledger,
+    table,
+    text_in,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -59,6 +73,20 @@ def test_fetch_health_counts_each_response_once(deliver, tmp_path):
     assert tuples(version.read(crawl.HOURLY_HEALTH)) == [(day(1), "other", 2, 3), (day(9), "ok", 1, 2)]
 
 
+def test_a_running_stream_takes_files_as_they_land(spark, tmp_path):
+    folder = land(tmp_path / "fetches", schemas.FETCHES, [fetch(1, "u", "a")])
+    schedule = Schedule(tmp_path / "checkpoint", "100 milliseconds", max_files_per_batch=1, partitions=1)
+    running = crawl.start_fetch_health(spark, fetches=folder, output=tmp_path / "out", schedule=schedule)
+    try:
+        export_table(table(spark, schemas.FETCHES, [fetch(2, "u", "bc")]), f"{folder}/later")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    version = TableStore(spark, tmp_path / "out").latest()
+    assert version.number == 2
+    assert tuples(version.read(crawl.HOURLY_HEALTH)) == [(day(1), "ok", 1, 1), (day(2), "ok", 1, 2)]
+
+
 def test_each_lead_is_drafted_once_even_if_a_batch_fails_after_publishing(
     spark, deliver, tmp_path, profile_dir, monkeypatch
 ):
