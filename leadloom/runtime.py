@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from leadloom.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # For work that is costly per row: the least that is worth a task, and the most that one should get.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 1_000, 200_000
@@ -74,18 +75,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame, spark: SparkSession | None = None, *, release_shuffles: bool = False) -> DataFrame:
     """Like ``materialize``, but through a Parquet table, whose true size later joins can plan with.
 
-    The copy belongs to ``spark`` if that is given, and otherwise to the session of ``rows``.
+    The copy belongs to ``spark`` if that is given, and otherwise to the session of ``rows``. With
+    ``release_shuffles``, Spark frees the disk that the computation's shuffles took as soon as the table is written.
     """
     spark = spark or rows.sparkSession
     folder = Location(spark, new_workspace(spark, "staged"))
-    rows.write.parquet(folder.uri)
+    with _setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true") if release_shuffles else nullcontext():
+        rows.write.parquet(folder.uri)
     _staged_folders.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder.uri)
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def temporary_staging() -> Iterator[None]:
     """Remove the tables that ``stage`` writes inside this block when it ends, and nothing else."""
