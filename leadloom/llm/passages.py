@@ -138,8 +138,8 @@ def _census(router: _Router, texts: pa.Array, keys: pa.Array) -> tuple:
 def _cut_segments(router: _Router, texts: pa.Array, doc_ids: pa.Array, keys: pa.Array, starts: pa.Array) -> tuple:
     """The marked segments: their words, the smallest id that they were ``seen_in``, and their places.
 
-    Of a chunk's copies of one segment, only the earliest takes its route. The others need nothing but that one
-    to be judged, so they travel together on a salted route, and a passage found everywhere overloads no shard.
+    Of a chunk's copies of one segment, only those in the smallest id take its route. The others need nothing but
+    that id to be judged, so they travel together on a salted route, and a passage found everywhere overloads no shard.
     """
     words = Words.of(pc.if_else(doc_ids.is_valid(), texts, ""), AS_WRITTEN)
     routes, owners, firsts, ends = router.segments(words)
@@ -152,8 +152,9 @@ def _cut_segments(router: _Router, texts: pa.Array, doc_ids: pa.Array, keys: pa.
     order = np.lexsort((ids[marked], spelled.indices.to_numpy()))
     marked, copy_of = marked[order], spelled.indices.to_numpy()[order]
     earliest = run_starts(copy_of)
-    heads = np.flatnonzero(earliest | np.roll(earliest, 1))
-    witnesses = marked[earliest][copy_of[heads]]
+    witnesses = marked[earliest][copy_of]
+    heads = np.flatnonzero(earliest | run_starts(ids[marked] > ids[witnesses]))
+    witnesses = witnesses[heads]
     taken = np.where(earliest[heads], routes[witnesses], _salted(routes[witnesses], (keys + firsts)[witnesses]))
     sizes = np.diff(heads, append=len(marked))
     places = struct_lists(sizes, key=keys[marked], doc_id=ids[marked], start=offsets[marked])
