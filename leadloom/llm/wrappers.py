@@ -31,6 +31,7 @@ RECURRING_SHARE = 0.7
 
 # Beyond so many different children, a node is a list of records rather than a layout.
 _MAX_LAYOUT_WIDTH = 24
+_SIGNATURE_LENGTH = 40
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
 
@@ -55,6 +56,11 @@ class Slot:
         recurring = sum(len(text) * pages for text, pages in self.values.items() if pages > 1)
         return recurring > RECURRING_SHARE * sum(len(text) * pages for text, pages in self.values.items())
 
+    @cached_property
+    def is_thread(self) -> bool:
+        """Whether pages keep a list of signed records here, as they do readers' comments."""
+        return any(sum(map(_is_signed, node.children)) > max(1, len(node.children) / 2) for node in self.nodes)
+
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
     """For each row its ``page_id``, ``url``, ``host`` and ``blocks``: the article's runs of text, in page order.
@@ -145,6 +151,9 @@ class Wrapper:
         inside = [run for run in runs if not extent.isdisjoint(run.ancestors())]
         if not any(run.parent.tag == "h1" for run in inside):
             inside = [run for run in runs[: runs.index(inside[0])] if run.parent.tag == "h1"][-1:] + inside
+        around = extent.union(best.ancestors())
+        while any(self.slot_of[node].is_thread for node in inside[-1].ancestors() if node not in around):
+            inside.pop()
         body = self.slot_of[max(inside, key=self._varying_length)]
         links = _link_lists(inside) - {best}
         return [run.text for run in inside if not self._is_template(run, best, body) and _list_of(run) not in links]
@@ -152,19 +161,16 @@ class Wrapper:
     def _different_pages(self) -> list[list[Node]]:
         """One page for each article, lest copies make it look constant.
 
-        A page is a copy if it has the headline of an earlier one and, beside what most pages have, little new text.
+        A page is a copy if earlier ones with the same headlines hold most of its text; without any, nearly all.
         """
-        pages = list({tuple(run.text for run in runs): runs for runs in self.runs.values() if runs}.values())
-        headlines = [next((run.text for run in runs if run.parent.tag == "h1"), None) for runs in pages]
-        texts = [{run.text for run in runs} for runs in pages]
-        spread = Counter(text for own in texts for text in own)
-        common = {text for text, count in spread.items() if count >= max(4, CONSTANT_SHARE * len(pages))}
         seen, different = defaultdict(set), []
-        for runs, headline, own in zip(pages, headlines, texts):
-            new, old = (sum(map(len, part - common)) for part in (own - seen[headline], own & seen[headline]))
-            if new >= (old if headline else old / 4):
+        for runs in filter(None, self.runs.values()):
+            headlines = tuple(run.text for run in runs if run.parent.tag in ("h1", "h2"))
+            own = {run.text for run in runs}
+            new, old = (sum(map(len, part)) for part in (own - seen[headlines], own & seen[headlines]))
+            if new >= (old if headlines else old / 4):
                 different.append(runs)
-            seen[headline] |= own
+            seen[headlines] |= own
         return different
 
     def _varying_length(self, run: Node) -> float:
@@ -262,6 +268,14 @@ def _extent(region: Node) -> set[Node]:
     return {region}
 
 
+def _is_signed(node: Node) -> bool:
+    """Whether a box opens with a short line that is no heading, such as an author and a date, and goes on in prose."""
+    if node.tag not in ("div", "article") or len(node.children) < 2:
+        return False
+    opening = node.children[0]
+    return opening.tag not in HEADINGS and 0 < sum(len(part.text) for part in opening.walk()) <= _SIGNATURE_LENGTH
+
+
 def _list_of(run: Node) -> Node:
     """The list that a run is an item of, or else the layout block that it stands in."""
     return next(node for node in run.parent.ancestors() if node.tag in ("ul", "ol") or node.tag not in PROSE)
