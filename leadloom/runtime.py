@@ -11,7 +11,8 @@ from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -89,6 +90,13 @@ def stage(rows: DataFrame, spark: SparkSession | None = None, *, release_shuffle
     return spark.read.schema(rows.schema).parquet(folder.uri)
 
 
+def stage_counted(rows: DataFrame, *conditions: str) -> tuple[DataFrame, *tuple[int, ...]]:
+    """``stage`` rows, and learn from the write itself how many there are and how many meet each SQL condition."""
+    seen = Observation()
+    counts = [F.expr(f"count_if({condition}) AS n{n}") for n, condition in enumerate(["true", *conditions])]
+    return stage(rows.observe(seen, *counts)), *(seen.get.get(f"n{n}", 0) for n in range(len(counts)))
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     before = spark.conf.get(name)
