@@ -14,7 +14,7 @@ from leadloom.functions.text import or_else, render, strip, word_count
 from leadloom.functions.times import now, to_the_minute
 from leadloom.operators.generation import SUCCEEDED, Generator
 from leadloom.operators.reports import COMPANY_LABEL, with_status
-from leadloom.runtime import spread
+from leadloom.runtime import small_table, spread
 from leadloom.schemas import SenderProfile
 
 # The role applied for, as prompts and subjects word it.
@@ -39,7 +39,8 @@ def draft_prompts(leads: DataFrame, profile: SenderProfile, role: str = ROLE) ->
         f"\nRole sought: {role}\n\nThe sender's resume:\n{profile.resume_text.strip()}\n\n"
         f"How the sender writes:\n{profile.background_text.strip()}\n\nRules:\n{rules}"
     )
-    ready = with_status(leads, V.READY).selectExpr("id AS lead_id", "company_name", "domain", "contact_email")
+    details = "id AS lead_id", "company_name", "domain", "contact_email", "date_added"
+    ready = with_status(leads, V.READY).selectExpr(*details)
     revision, addressee = F.lit(profile.revision).cast("long"), F.expr(COMPANY_LABEL)
     prompt = render(opening, addressee, brief)
     return ready.withColumns({"revision": revision, "addressee": addressee, "prompt": prompt})
@@ -148,9 +149,9 @@ def compose_messages(drafts: DataFrame, profile: SenderProfile) -> DataFrame:
 
 def outbox(drafts: DataFrame, profile: SenderProfile) -> DataFrame:
     """``compose_messages`` with the encoded message in ``raw``, which is null where none can be built."""
-    has_file = profile.attachment is not None and profile.attachment_name is not None
-    attachment = mime.attachment_part(profile.attachment_name, profile.attachment) if has_file else None
-    raw = mime.encoded_message("recipient", "subject", "full_body", attachment)
+    ending = mime.encoded_ending(profile.attachment_name, profile.attachment)
+    shared = small_table(drafts.sparkSession, [(ending,)], "ending string").scalar()
+    raw = mime.encoded_message("recipient", "subject", "full_body", shared)
     return compose_messages(drafts, profile).withColumn("raw", F.when(F.col("exported"), raw))
 
 
