@@ -1,5 +1,6 @@
 """Comparing company names regardless of case, word order and extra words."""
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,9 +54,27 @@ def _common_subsequence_length(first: str, second: str) -> Column:
             unmatched = (unmatched + hits) | (unmatched - hits)
         return len(a) - (unmatched & everything).bit_count()
 
+    def code_points(texts: pd.Series, width: int, padding: int) -> np.ndarray:
+        points = texts.to_numpy(f"U{width}").view(np.int32).reshape(-1, width)
+        return np.where(np.arange(width) < texts.str.len().to_numpy()[:, None], points, padding)
+
+    def short_lengths(a: pd.Series, b: pd.Series) -> np.ndarray:
+        """The same steps for all pairs at once, where each text fits one machine word."""
+        rows = code_points(a, 64, -1)
+        unmatched = np.full(len(a), 2**64 - 1, np.uint64)
+        for chars in code_points(b, int(b.str.len().max()), -2).T:
+            hits = unmatched & np.packbits(rows == chars[:, None], bitorder="little").view("<u8")
+            unmatched = (unmatched + hits) | (unmatched - hits)
+        return 64 - np.bitwise_count(unmatched)
+
     @F.pandas_udf("int")
     def common_subsequence(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([length(x, y) if x and y else 0 for x, y in zip(a, b)], dtype="int32")
+        sizes = np.array([side.fillna("").str.len() for side in (a, b)])
+        filled, fits, lengths = sizes.min(axis=0) > 0, sizes.max(axis=0) <= 64, np.zeros(len(a), np.int32)
+        if (short := filled & fits).any():
+            lengths[short] = short_lengths(a[short], b[short])
+        lengths[filled & ~fits] = list(map(length, a[filled & ~fits], b[filled & ~fits]))
+        return pd.Series(lengths)
 
     # Otherwise a filter on the score is pushed below it, and every pair visits Python twice.
     return common_subsequence.asNondeterministic()(first, second)

@@ -1,17 +1,18 @@
 """Approximate answers from summaries of bounded size."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom import vocabulary as V
-from leadloom.functions.domains import link_domain
+from leadloom.functions.domains import COMPOUND_SUFFIXES, link_domain
 from leadloom.functions.text import folded
 from leadloom.functions.times import week_start
 from leadloom.operators.discovery import RESULT_KEY, with_listed
 from leadloom.operators.joins import look_up, tiled_join
-from leadloom.operators.ordering import first_rows
+from leadloom.operators.ordering import sliced_window
 from leadloom.operators.reports import source_label
 from leadloom.runtime import spread, stage
 
@@ -24,10 +25,6 @@ _MERGE_GROUPS = 512
 _BLOOM_WORDS = 8
 _DOMAINS_PER_BLOCK = 32
 
-OVERLAP_SAMPLE = 512
-# Pairs are kept a little below the overlap asked for, so that sampling error loses few of them.
-_OVERLAP_ALLOWANCE = 0.8
-
 
 def reach_sketches(searches: DataFrame, candidates: DataFrame) -> DataFrame:
     """Per ``city`` and week, the exact ``candidate_count`` and a mergeable ``sketch`` of the domains."""
@@ -52,13 +49,15 @@ def domain_reach(sketches: DataFrame) -> DataFrame:
     )
 
 
-def heavy_domains(results: DataFrame, blocklist: DataFrame, share: float = 0.002) -> DataFrame:
+def heavy_domains(
+    results: DataFrame, blocklist: DataFrame, suffixes: Sequence[str] = COMPOUND_SUFFIXES, share: float = 0.002
+) -> DataFrame:
     """Every domain with at least ``share`` of the delivered results, and none with less than half of that.
 
     Each task keeps one frequent-items sketch whose error is below a quarter of ``share``, so no domain is
     shuffled. Sketches are merged in two steps, so that no task receives those of all the others.
     """
-    domains = spread(results, *RESULT_KEY).select(link_domain(F.col("href")).alias("domain"))
+    domains = spread(results, *RESULT_KEY).select(link_domain(F.col("href"), suffixes).alias("domain"))
     merged = domains.selectExpr("domain", f"spark_partition_id() % {_MERGE_GROUPS} AS merger").groupBy("merger").agg(
         F.expr(f"approx_top_k_accumulate(domain, {math.ceil(12 / share)}) AS sketch"), F.count("domain").alias("total")
     )
@@ -106,33 +105,27 @@ def _bloom_bit(word: int) -> str:
     return f"shiftleft(1L, CAST(xxhash64({word}, domain) & 63 AS INT))"
 
 
-def query_overlap(
-    candidates: DataFrame, min_overlap: float = 0.2, min_domains: int = 10, sample_size: int = OVERLAP_SAMPLE
-) -> DataFrame:
-    """Pairs of search strings whose sets of domains have a Jaccard overlap of about ``min_overlap`` or more.
+def query_overlap(candidates: DataFrame, min_overlap: float = 0.2, min_domains: int = 10) -> DataFrame:
+    """Pairs of search strings whose whole sets of domain hashes have a Jaccard overlap of ``min_overlap`` or more.
 
-    Each string is summarised by its lowest ``sample_size`` domain hashes, which is exact for smaller sets.
     Pairs meet on their rarest shared domain, and only if enough domains remain after it to reach the
-    overlap (Xiao et al., 2008), so a domain that every search returns pairs nobody.
+    overlap (Xiao et al., 2008), so a domain that every search returns pairs nobody. What they share is then
+    counted by a join, so no task gathers the domains of one string.
     """
-    hashed = candidates.select("source_query", F.xxhash64("domain").alias("hash")).distinct()
-    lowest = first_rows(hashed, "source_query", "hash", sample_size)
-    sized = lowest.selectExpr("*", "count(*) OVER (PARTITION BY source_query) AS size")
-    entries = stage(sized.where(f"size >= {min_domains}"))
-
-    counted = look_up(entries, entries.groupBy("hash").count(), "hash")
-    remaining = "row_number() OVER (PARTITION BY source_query ORDER BY count DESC, hash) AS rest"
-    rare = stage(counted.selectExpr("hash", "source_query", "size", remaining).where(f"rest >= {min_overlap} * size"))
+    least = min_overlap - 1e-9
+    hashed = stage(candidates.select("source_query", F.xxhash64("domain").alias("hash")).distinct())
+    sizes = hashed.groupBy("source_query").agg(F.count("*").alias("size")).where(F.col("size") >= min_domains)
+    entries = stage(look_up(hashed, sizes, "source_query", "inner"))
+
+    counted = look_up(entries, entries.groupBy("hash").agg((-F.count("*")).alias("rarity")), "hash")
+    ranked = sliced_window(counted, "source_query", ["rarity", "hash"], totals={"rest": "1"})
+    rare = stage(ranked.where(f"rest >= {least}D * size").select("hash", "source_query", "size", "rest"))
     met = tiled_join(*(rare.toDF("hash", f"query_{side}", f"size_{side}", f"rest_{side}") for side in "ab"), "hash")
-    reachable = f"least(rest_a, rest_b) * (1 + {min_overlap}) >= {min_overlap} * (size_a + size_b)"
-    pairs = stage(met.where(f"query_a < query_b AND {reachable}").select("query_a", "query_b").distinct())
-
-    # Two samples are comparable up to the lower of their ceilings; a complete set has none.
-    ceiling = F.when(F.count("*") == sample_size, F.max("hash")).otherwise(2**63 - 1)
-    samples = entries.groupBy("source_query").agg(F.collect_list("hash"), ceiling)
-    for side in "ab":
-        pairs = look_up(pairs, samples.toDF(f"query_{side}", f"sample_{side}", f"ceiling_{side}"), f"query_{side}")
-    either = "size(filter(array_union(sample_a, sample_b), hash -> hash <= least(ceiling_a, ceiling_b)))"
-    both = "size(array_intersect(sample_a, sample_b))"
-    estimates = pairs.selectExpr("query_a", "query_b", f"{both} / {either} AS estimated_overlap")
-    return estimates.where(F.col("estimated_overlap") >= _OVERLAP_ALLOWANCE * min_overlap)
+    reachable = met.where(f"query_a < query_b AND least(rest_a, rest_b) * {1 + least}D >= {least}D * (size_a + size_b)")
+    pairs = stage(reachable.selectExpr("query_a", "query_b", "size_a + size_b AS sizes").distinct())
+
+    of_first = tiled_join(pairs, entries.selectExpr("source_query AS query_a", "hash"), "query_a")
+    of_both = of_first.join(entries.selectExpr("source_query AS query_b", "hash"), ["query_b", "hash"], "left_semi")
+    shared = of_both.groupBy("query_a", "query_b", "sizes").count()
+    overlaps = shared.selectExpr("query_a", "query_b", "count / (sizes - count) AS estimated_overlap")
+    return overlaps.where(F.col("estimated_overlap") >= least)

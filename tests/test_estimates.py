@@ -1,11 +1,13 @@
 """Estimates stay within their stated error of the exact answers."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 
+from leadloom import schemas
 from leadloom.operators import sketches
 from leadloom.queries import estimates
 from leadloom.queries.discovery_sql import LEAD_CANDIDATES, URL_DOMAIN_FILTER
@@ -14,7 +16,8 @@ from leadloom.queries.tracking_sql import SEND_OUTCOMES
 from leadloom.sources.blocklist import read_blocklist
 from leadloom.sources.exports import export_table
 from leadloom.sources.files import Location
-from tests.helpers import tuples
+from leadloom.sources.tables import table_path
+from tests.helpers import land, lead, request, tuples
 
 
 def test_domain_reach(spark, data_dir, sql):
@@ -68,9 +71,17 @@ def test_loose_name_matches(spark, data_dir, sql):
         qualifying[seq][lead_id] = score
     reported = tuples(estimates.approx_name_matches(spark, data_dir))
     assert all(score == pytest.approx(qualifying[seq][lead_id]) for seq, lead_id, score in reported)
-    missed = qualifying.keys() - {seq for seq, _, _ in reported}
-    weak = {seq for seq, scores in qualifying.items() if max(scores.values()) < 90}
-    assert missed <= weak and len(missed) <= 0.1 * len(weak)
+    assert {seq for seq, _, _ in reported} == qualifying.keys()
+
+
+def test_loose_matches_of_one_word_names(spark, tmp_path):
+    dice = random.Random(0)
+    names = ["".join(dice.choices("abcdefghijklmnopqrstuvwxy", k=dice.choice([7, 8, 15]))) for _ in range(300)]
+    misspelt = ["".join("z" if place in (3, 11) else letter for place, letter in enumerate(name)) for name in names]
+    land(table_path(tmp_path, "leads"), schemas.LEADS, [lead(n, name) for n, name in enumerate(names)])
+    requests = [request(n, name, "new.example") for n, name in enumerate(misspelt)]
+    land(table_path(tmp_path, "lead_requests"), schemas.LEAD_REQUESTS, requests)
+    assert tuples(estimates.approx_name_matches(spark, tmp_path), "seq", "lead_id") == [(n, n) for n in range(300)]
 
 
 def test_known_domains(spark, data_dir, sql):
@@ -101,3 +112,11 @@ def test_query_overlap_with_large_sets_and_a_domain_in_every_search(spark):
     large = spark.range(9000).selectExpr("stack(2, 'a', string(id), 'b', string(id + 4500)) AS (source_query, domain)")
     small = spark.range(3000).selectExpr("concat('q', id div 10)", "if(id % 10 = 0, 'everywhere', concat('own', id))")
     assert tuples(sketches.query_overlap(large.union(small))) == [("a", "b", pytest.approx(1 / 3, abs=0.07))]
+
+
+def test_query_overlap_of_very_unequal_sets(spark):
+    domains = spark.range(20 * 2_400).selectExpr("id div 2400 AS pair", "id % 4 = 0 AS shared", "string(id) AS domain")
+    large = domains.selectExpr("concat('large', pair) AS source_query", "domain")
+    small = domains.where("shared").selectExpr("concat('small', pair)", "domain")
+    expected = sorted((f"large{pair}", f"small{pair}", 0.25) for pair in range(20))
+    assert tuples(sketches.query_overlap(large.union(small))) == expected

@@ -1,6 +1,8 @@
 """The name score, and that blocking loses no similar pair."""
 
 import random
+import string
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -10,8 +12,9 @@ from pyspark.sql import functions as F
 from leadloom import schemas
 from leadloom import vocabulary as V
 from leadloom.functions.names import name_key, with_name_score
-from leadloom.operators import admission, duplicates, similarity
+from leadloom.operators import admission, blocking, duplicates, similarity
 from leadloom.operators.blocking import covering_masks
+from leadloom.operators.joins import tiled_join
 from leadloom.operators.similarity import NameJoin
 from leadloom.runtime import small_table
 from tests import brute_force
@@ -49,9 +52,8 @@ def test_some_mask_hides_any_flipped_bits(groups, depth):
             assert any(mask & flipped == 0 for needed_from, mask in family if needed_from <= edits)
 
 
-@pytest.mark.parametrize("threshold, families, longest", [(90, 120, 5), (75, 30, 4), (100, 20, 3), (90, 8, 26)])
-def test_links_equal_all_pairs(spark, threshold, families, longest):
-    names = sorted({brute_force.name_key(name) for name in name_families(threshold, families, longest)} | {""})
+def assert_all_pairs(spark, names, threshold, families):
+    names = sorted({brute_force.name_key(name) for name in names} | {""})
     left, right = ([name for n, name in enumerate(names) if n % 3 != skipped] for skipped in (0, 1))
     expected = [
         dict(name_key=a, other_key=b, score=brute_force.name_score(a, b))
@@ -63,6 +65,46 @@ def test_links_equal_all_pairs(spark, threshold, families, longest):
     assert_same(NameJoin(keys(spark, left), keys(spark, right), threshold).links(), expected)
 
 
+@pytest.mark.parametrize("threshold, families, longest", [(90, 120, 5), (75, 30, 4), (100, 20, 3), (90, 8, 26)])
+def test_links_equal_all_pairs(spark, threshold, families, longest):
+    assert_all_pairs(spark, name_families(threshold, families, longest), threshold, families)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 30], ids=["tiled", "broadcast"])
+def test_the_plans_for_large_joins_lose_no_pair(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(blocking, "NAMES_AT_MIN_DEPTH", 15)
+    monkeypatch.setattr(similarity, "UNTILED_NAMES", 0)
+    monkeypatch.setattr(similarity, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(similarity, "tiled_join", partial(tiled_join, rows_per_tile=8))
+    assert_all_pairs(spark, name_families(1, 40), 90, 40)
+
+
+def long_name(dice, words):
+    return " ".join("".join(dice.choices(string.ascii_lowercase, k=7)) for _ in range(words))
+
+
+def test_long_names_with_the_most_edits_allowed(spark):
+    dice, names = random.Random(0), []
+    for words in (11, 12, 13, 16, 24, 25):
+        base = sorted(long_name(dice, words).split())
+        for edited in (0, words // 2, 2 * words // 3, 3 * words // 4):
+            names.append(" ".join(f"{word[:4]}é{word[5:]}" if n < edited else word for n, word in enumerate(base)))
+        names.append(" ".join(word[:4] + word[5:] for word in base))
+    # Words this short have so few trigrams that none need survive; joining some makes a partner with enough.
+    letters = [chr(0x4E00 + n) for n in range(84)]
+    triples = ["".join(letters[n : n + 3]) for n in range(0, 84, 3)]
+    names += [" ".join([*triples[:joined], *letters[3 * joined :]]) for joined in range(0, 29, 2)]
+    counts = NameJoin(keys(spark, names), keys(spark, names))._blocking
+    assert 0 < counts.featureless_count < 15
+    assert_all_pairs(spark, names, 90, 20)
+
+
+def test_unrelated_long_names_rarely_meet(spark):
+    dice = random.Random(0)
+    left, right = (keys(spark, [long_name(dice, 16) for _ in range(2_000)]) for _ in range(2))
+    assert NameJoin(left, right).meeting_count() < 0.02 * 2_000**2
+
+
 def test_few_pairs_are_scored(spark, sql):
     names = keys(spark, [row["company_name"] for row in sql("SELECT company_name FROM leads")])
     join = NameJoin(names, names)
