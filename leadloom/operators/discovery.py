@@ -35,13 +35,13 @@ def describe_results(results: DataFrame, suffixes: Sequence[str] = COMPOUND_SUFF
 
     These are derived before repeats are removed, so that snippets are never shuffled.
     """
-    described = spread(results, *RESULT_KEY).withColumns(_descriptions(tuple(suffixes)))
-    return described.drop("body").dropDuplicates(RESULT_KEY)
+    return _described(results, suffixes).dropDuplicates(RESULT_KEY)
 
 
 def top_results(results: DataFrame, max_results: int = MAX_RESULTS) -> DataFrame:
-    """The lowest ranks present in each search, of distinct results. Ranks may have gaps."""
-    return first_rows(results, "query_seq", "result_rank", max_results)
+    """The lowest ranks present in each search, with any repeats of them. Ranks may have gaps."""
+    placed = results.selectExpr("*", "dense_rank() OVER (PARTITION BY query_seq ORDER BY result_rank) AS _place")
+    return placed.where(f"_place <= {int(max_results)}").drop("_place")
 
 
 def with_listed(rows: DataFrame, blocklist: DataFrame) -> DataFrame:
@@ -68,9 +68,10 @@ def find_candidates(
 ) -> DataFrame:
     """One candidate per search and company domain, from the top results that pass every filter.
 
-    The company is named by the whole title, or by its domain if the title is blank.
+    The company is named by the whole title, or by its domain if the title is blank. The results are
+    shuffled once, by search; repeats fall away with the later results of their domain.
     """
-    top = top_results(describe_results(results, suffixes), max_results)
+    top = top_results(_described(results, suffixes), max_results)
     kept = without_directories(first_per_domain(top.where("domain IS NOT NULL AND NOT is_listicle")), blocklist)
     return kept.selectExpr(
         "query_seq",
@@ -90,15 +91,30 @@ def triage_results(
     suffixes: Sequence[str] = COMPOUND_SUFFIXES,
 ) -> DataFrame:
     """Give every result a ``verdict``: 'candidate', or the first rule of ``find_candidates`` that drops it."""
-    described = describe_results(results, suffixes)
+    # With the same rows and columns on both sides of the join, they share one scan.
+    described = _described(results.where("query_seq IS NOT NULL AND result_rank IS NOT NULL"), suffixes)
+    distinct = described.select(*RESULT_KEY, "domain", "is_listicle").distinct()
     first_usable = "min(if(is_listicle, NULL, result_rank)) OVER (PARTITION BY query_seq, domain) AS first_usable"
-    top = with_listed(top_results(described, max_results).selectExpr("*", first_usable), blocklist)
+    top = with_listed(top_results(distinct, max_results).selectExpr("*", first_usable), blocklist)
     verdict = """CASE WHEN domain IS NULL THEN 'no_domain' WHEN listed THEN 'directory' WHEN is_listicle THEN 'listicle'
         WHEN result_rank > first_usable THEN 'repeat_domain' ELSE 'candidate' END AS verdict"""
-    judged = described.select(*RESULT_KEY, "domain").join(top.selectExpr(*RESULT_KEY, verdict), RESULT_KEY, "left")
+    judged = distinct.drop("is_listicle").join(top.selectExpr(*RESULT_KEY, verdict), RESULT_KEY, "left")
     return judged.fillna({"verdict": "over_limit"})
 
 
+def first_sightings(
+    results: DataFrame,
+    blocklist: DataFrame,
+    max_results: int = MAX_RESULTS,
+    suffixes: Sequence[str] = COMPOUND_SUFFIXES,
+) -> DataFrame:
+    """For each ``domain``, the first ``email`` in a usable result, even one that is not its search's candidate."""
+    top = top_results(_described(results, suffixes), max_results)
+    sightings = top.where("domain IS NOT NULL AND NOT is_listicle AND snippet_email IS NOT NULL")
+    first = F.min(F.struct(*RESULT_KEY, F.col("snippet_email").alias("email")))
+    return without_directories(sightings.groupBy("domain").agg(first.alias("first")), blocklist).select("domain", "first.*")
+
+
 def candidates_as_requests(candidates: DataFrame) -> DataFrame:
     """Candidates in the shape of lead requests, keeping the columns that order them."""
     return candidates.selectExpr(
@@ -157,6 +173,10 @@ def _bullets(found: str, before_email: str, without_email: str, nothing: str) ->
     return F.expr(rf"if(size({found}) > 0, array_join({bullets}, '\n'), {literal(nothing)})")
 
 
+def _described(results: DataFrame, suffixes: Sequence[str]) -> DataFrame:
+    return spread(results, "query_seq").withColumns(_descriptions(tuple(suffixes))).drop("body")
+
+
 @built_once
 def _descriptions(suffixes: tuple[str, ...]) -> dict[str, Column]:
     title = F.col("title")

@@ -10,6 +10,7 @@ from leadloom.operators.similarity import NameJoin
 from leadloom.queries import discovery
 from leadloom.runtime import spread
 from leadloom.sources.tables import read_table, read_tables
+from tests.helpers import settings
 
 
 @pytest.fixture
@@ -34,11 +35,17 @@ def test_large_inputs_are_not_shuffled_just_to_spread_them(spark):
 
 def test_candidates_limit_each_search_before_the_shuffle_and_leave_snippets_behind(spark, data_dir, plan):
     candidates = discovery.candidates(spark, data_dir)
-    assert re.search(r"row_number\(\), 10, Partial", plan(candidates))
+    assert re.search(r"dense_rank\(.*\), 10, Partial", plan(candidates))
+    assert len(re.findall(r"hashpartitioning\(query_seq", plan(candidates))) == 1
     assert "title" in shuffled_columns(plan(candidates)) and "body" not in shuffled_columns(plan(candidates))
     assert "body:string" not in plan(candidates.select("source_query", "domain"))
 
 
+def test_triage_scans_the_results_once(spark, data_dir, plan):
+    with settings(spark, **{"adaptive.enabled": "false"}):
+        assert len(re.findall(r"Location: .*search_results", plan(discovery.result_triage(spark, data_dir)))) == 1
+
+
 def test_pages_are_mined_inside_the_jvm_and_never_shuffled(spark, data_dir, plan):
     text = plan(crawl.site_visits(read_table(spark, data_dir, "fetches")))
     assert len(re.findall(r"\) Exchange", text)) == 1 and "body" not in shuffled_columns(text)
