@@ -197,11 +197,10 @@ def stale_contacts(leads: DataFrame, fetches: DataFrame) -> DataFrame:
     return stale.select("lead_id", F.expr("contact_email AS stored_email"), first_find()["email"].alias("replacement"))
 
 
-def with_found_addresses(leads: DataFrame, found: DataFrame) -> DataFrame:
-    """The ledger after giving leads the ``email`` found for them, which makes them ready for drafting."""
-    news = {"contact_email": "email", "email_source": f"'{V.FROM_CRAWLER}'", "status": f"'{V.READY}'"}
-    columns = (f"if(email IS NULL, {c}, {news[c]}) AS {c}" if c in news else c for c in leads.columns)
-    return leads.join(found.selectExpr("lead_id AS id", "email"), "id", "left").selectExpr(*columns)
+def newly_reachable(leads: DataFrame, found: DataFrame, source: str) -> DataFrame:
+    """The ledger rows that change: leads given the ``email`` found for them, which makes them ready for drafting."""
+    news = {"contact_email": F.col("email"), "email_source": F.lit(source), "status": F.lit(V.READY)}
+    return leads.join(found.selectExpr("lead_id AS id", "email"), "id").withColumns(news).select(*leads.columns)
 
 
 def enrich_counters(leads: DataFrame, found: DataFrame) -> DataFrame:
