@@ -1,19 +1,19 @@
 """Slow and plain statements of what the operators compute, to compare them with."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import cache
 from html.parser import HTMLParser
 from urllib.parse import unquote
 
 from leadloom.functions import emails
-from leadloom.functions.domains import COMPOUND_SUFFIXES
 from leadloom.operators.crawl import CONTACT_PATHS
+from leadloom.queries.trial import SUFFIXES
 
 
 def root_domain(raw):
     labels = re.match(r"(?:https?://)?([^/:]*)", raw.strip().lower())[1].removeprefix("www.").split(".")
-    return ".".join(labels[-3 if ".".join(labels[-2:]) in COMPOUND_SUFFIXES else -2 :])
+    return ".".join(labels[-3 if ".".join(labels[-2:]) in SUFFIXES else -2 :])
 
 
 @cache
@@ -66,6 +66,21 @@ def verdicts(holders, requests, threshold=90):
             yield "admitted"
 
 
+def blockers(leads, requests):
+    """Decide ``(name, domain)`` requests in turn: None if admitted, else the reason and the blocker's id and name."""
+    holders = sorted((row["id"], row["company_name"], row["domain"]) for row in leads)
+    alike, compared = defaultdict(list), Counter()
+    for name, domain in requests:
+        alike[name] += [holder for holder in holders[compared[name] :] if similar(name, holder[1])]
+        compared[name] = len(holders)
+        by_name = (("similar_name", id, other) for id, other, held in alike[name] if held != domain)
+        by_domain = (("known_domain", id, other) for id, other, held in holders if held == domain)
+        blocker = next(by_name, None) or next(by_domain, None)
+        if blocker is None:
+            holders.append((holders[-1][0] + 1 if holders else 1, name, domain))
+        yield blocker
+
+
 def admitted(holders, requests, threshold=90):
     """Whether each of the ``verdicts`` is 'admitted', which is quicker to tell when many domains repeat."""
     names, domains = [name for name, _ in holders], {domain for _, domain in holders}

@@ -1,6 +1,7 @@
 """Admission in parallel gives what deciding requests one at a time gives."""
 
 import random
+from collections import Counter
 from itertools import compress
 
 import pytest
@@ -18,11 +19,13 @@ from tests.helpers import assert_same, crowd, day, land, lead, name_families, re
 
 
 def assert_sequential(spark, held, asked):
-    leads = table(spark, schemas.LEADS, [lead(n, name, domain=domain) for n, (name, domain) in enumerate(held)])
+    leads = [lead(2 * n, name, domain=domain) for n, (name, domain) in enumerate(held)]
     requests = table(spark, schemas.LEAD_REQUESTS, [request(n, *ask) for n, ask in enumerate(asked)])
-    decided = admission.with_verdicts(admission.keyed_requests(requests, ["seq"]), leads)
+    decided = admission.Admission(admission.keyed_requests(requests, ["seq"]), table(spark, schemas.LEADS, leads))
     expected = list(brute_force.verdicts(held, asked))
-    assert tuples(decided, "seq", "verdict") == list(enumerate(expected))
+    assert tuples(decided.verdicts(), "seq", "verdict") == list(enumerate(expected))
+    blocked = [(n, *blocker) for n, blocker in enumerate(brute_force.blockers(leads, asked)) if blocker]
+    assert tuples(decided.duplicates(), "seq", "verdict", "blocker_id", "blocker_name") == blocked
     return expected
 
 
@@ -52,8 +55,17 @@ def test_parallel_passes_with_a_hot_name_and_a_hot_domain(spark, monkeypatch):
     assert_sequential(spark, [(name, f"d{n}") for n, name in enumerate(name_families(3, 2))][:8], asked)
 
 
-def test_a_long_chain_resolves_fully(spark, monkeypatch):
-    monkeypatch.setattr(admission, "SWEEP_REQUESTS", 90)
+def test_separate_components_are_decided_in_separate_tasks(spark, as_if_large):
+    claims = spark.range(400).selectExpr("string(id) AS name_key", "string(id div 2) AS domain", "id AS rank")
+    links = spark.range(400).where("id % 4 IN (0, 2)").selectExpr("string(id) AS name_key", "string(id ^ 2) AS other_key")
+    winners = admission._resolve(claims, links)
+    assert tuples(winners, "rank") == [(n,) for n in range(400) if n % 4 in (0, 3)]
+    assert len(winners.inputFiles()) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@pytest.mark.parametrize("bound, value", [("SWEEP_REQUESTS", 90), ("SWEEP_LINKS", 400)])
+def test_a_long_chain_resolves_fully(spark, monkeypatch, bound, value):
+    monkeypatch.setattr(admission, bound, value)
     letters = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=220))
     verdicts = assert_sequential(spark, [], [(letters[n : n + 10], f"d{n}") for n in range(200)])
     assert verdicts == ["admitted", "similar_name"] * 100
@@ -85,7 +97,7 @@ def test_insert_job(spark, tmp_path):
     ]
     assert_same(version.read(LEADS), expected)
     assert tuples(version.read("insert_rejects"), "seq", "reason") == [(8, "bad_category")]
-    assert tuples(version.read("insert_duplicates"), "seq", "verdict") == [(7, "similar_name")]
+    assert tuples(version.read("insert_duplicates"), "seq", "verdict", "blocker_id") == [(7, "similar_name", 1)]
     assert_same(run_insert(spark, run_time=day(1), **job).read(LEADS), expected)
 
 
@@ -99,14 +111,25 @@ def grown_ledger(leads, admitted):
     return leads + [lead(id, date_added=RUN_TIME, **row) for id, row in enumerate(kept, first_id)]
 
 
-def test_sample_requests(spark, data_dir, sql):
+def sample_requests(sql):
     requests = sql(
         f"""SELECT DISTINCT v.*, company_name, raw_domain, category, processing_mode, source_query
         FROM ({matching_sql.LEAD_INITIAL_STATUS}) v JOIN lead_requests USING (seq) ORDER BY seq"""
     )
-    for row in requests:
-        row["domain"] = brute_force.root_domain(row["raw_domain"])
-    leads = sql("SELECT * FROM leads")
+    return [row | {"domain": brute_force.root_domain(row["raw_domain"])} for row in requests]
+
+
+def sample_candidates(sql):
+    requests = sql(
+        f"""SELECT *, snippet_email AS contact_email, if(snippet_email IS NULL, NULL, 'ddg_snippet') AS email_source,
+                   if(snippet_email IS NULL, 'Pending Email', 'Ready for Draft') AS status
+        FROM ({discovery_sql.LEAD_CANDIDATES}) ORDER BY query_seq, result_rank"""
+    )
+    return [row | {"domain": brute_force.root_domain(row["domain"])} for row in requests]
+
+
+def test_sample_requests(spark, data_dir, sql):
+    requests, leads = sample_requests(sql), sql("SELECT * FROM leads")
     verdicts = list(brute_force.verdicts(claims(leads), claims(requests)))
     expected = [(row["seq"], row["domain"], verdict) for row, verdict in zip(requests, verdicts)]
     assert tuples(matching.lead_dedup(spark, data_dir)) == expected
@@ -114,15 +137,19 @@ def test_sample_requests(spark, data_dir, sql):
     assert_same(matching.lead_insert(spark, data_dir), grown_ledger(leads, admitted))
 
 
+def test_sample_blockers(spark, data_dir, sql):
+    expected = []
+    for feed, requests in (("search_results", sample_candidates(sql)), ("lead_requests", sample_requests(sql))):
+        blockers = list(brute_force.blockers(sql("SELECT * FROM leads"), claims(requests)))
+        counts = Counter(blockers)
+        for row, claim, blocker in compress(zip(requests, claims(requests), blockers), blockers):
+            key = row.get("query_seq", row.get("seq")), row.get("result_rank", 0)
+            expected.append((feed, *key, *claim, *blocker, counts[blocker]))
+    assert tuples(matching.duplicate_blockers(spark, data_dir)) == sorted(expected)
+
+
 def test_sample_search_results(spark, data_dir, sql):
-    requests = sql(
-        f"""SELECT *, snippet_email AS contact_email, if(snippet_email IS NULL, NULL, 'ddg_snippet') AS email_source,
-                   if(snippet_email IS NULL, 'Pending Email', 'Ready for Draft') AS status
-        FROM ({discovery_sql.LEAD_CANDIDATES}) ORDER BY query_seq, result_rank"""
-    )
-    for row in requests:
-        row["domain"] = brute_force.root_domain(row["domain"])
-    leads = sql("SELECT * FROM leads")
+    requests, leads = sample_candidates(sql), sql("SELECT * FROM leads")
     is_new = list(brute_force.admitted(claims(leads), claims(requests)))
     assert_same(discovery.scout_run(spark, data_dir), grown_ledger(leads, compress(requests, is_new)))
 
