@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.runtime import materialize, task_count
-from leadloom.sources.exports import export_table
+from leadloom.sources.exports import claim_output, export_table
 from leadloom.sources.files import Location
 
 HASHED_FEATURES = 2**15
@@ -25,12 +25,13 @@ def is_held_out(key: str) -> Column:
     return (F.col(key) % HOLD_OUT_EVERY == 0).alias("held_out")
 
 
-def train_and_score(examples: DataFrame, output: str, penalty: float = 1.0) -> DataFrame:
+def train_and_score(examples: DataFrame, output: str, penalty: float = 1.0, run_id: str | None = None) -> DataFrame:
     """Score all ``examples``: rows with ``tokens``, a nullable boolean ``label``, ``held_out`` and any keys.
 
     Writes ``model``, ``scores`` and the held-out ``quality`` under ``output`` and returns the stored
-    scores. Held-out labels play no part in training. A rerun keeps whatever is already there.
+    scores. Held-out labels play no part in training. A used ``output`` is refused, unless ``run_id`` resumes it.
     """
+    claim_output(examples.sparkSession, output, run_id)
     train(examples.where("label IS NOT NULL AND NOT held_out"), f"{output}/model", penalty)
     scores = export_table(score(examples, f"{output}/model"), f"{output}/scores")
     export_table(quality(scores.where("label IS NOT NULL AND held_out")), f"{output}/quality")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leadloom import vocabulary as V
 from leadloom.functions.emails import WHOLE_ADDRESS
 from leadloom.functions.sql import literal, literals
+from leadloom.operators.joins import look_up
 
 REQUIRED_FIELDS = ("id", "company_name", "domain", "category", "processing_mode", "status", "date_added")
 
@@ -88,14 +89,17 @@ def judge_outcomes(events: DataFrame) -> DataFrame:
 
 
 def judge_ledger_rows(leads: DataFrame) -> DataFrame:
-    """Check complete lead rows against the ledger's lists of allowed values."""
+    """Check complete lead rows against the lists of allowed values. Of those that pass, a domain keeps its lowest id."""
     reason = first_that_applies(
         bad_category=_outside("category", V.CATEGORIES),
         bad_mode=_outside("processing_mode", V.PROCESSING_MODES),
         bad_source=_outside("email_source", V.EMAIL_SOURCES),
         bad_status=_outside("status", V.STATUSES),
     )
-    return leads.withColumn("reason", reason)
+    judged = leads.withColumn("reason", reason)
+    holders = accepted(judged).groupBy("domain").agg(F.min("id").alias("first_id"), F.count("*").alias("holders"))
+    contested = look_up(judged, holders.where("holders > 1"), "domain")
+    return contested.selectExpr(*leads.columns, "coalesce(reason, if(id > first_id, 'repeated_domain', NULL)) AS reason")
 
 
 def check_ledger_keys(judged: DataFrame) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.operators import history, reports
-from leadloom.sources.exports import export_new_table, export_table, export_text
+from leadloom.sources.exports import claim_output, export_new_table, export_table, export_text
 from leadloom.sources.ledger import Ledger
 
 
@@ -18,8 +18,9 @@ def run_listing(spark: SparkSession, *, ledger: str, output: str | None = None,
     return lines if output is None else export_new_table(lines, output)
 
 
-def export_weekly_digest(leads: DataFrame, changes: DataFrame, output: str) -> DataFrame:
+def export_weekly_digest(leads: DataFrame, changes: DataFrame, output: str, run_id: str | None = None) -> DataFrame:
     """Write the weekly funnel to ``output/table``, which is returned, and as Markdown to ``output/markdown``."""
+    claim_output(leads.sparkSession, output, run_id)
     funnel = export_table(history.weekly_funnel(leads, changes), f"{output}/table")
     export_text(history.weekly_sections(funnel), "section", f"{output}/markdown")
     return funnel

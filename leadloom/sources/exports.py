@@ -1,14 +1,30 @@
 """Plain folders for other tools to read. Each appears whole or not at all, and is never written twice."""
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.sources.files import Location
 
 
-def export_table(rows: DataFrame, location: str) -> DataFrame:
-    """Write ``rows`` as Parquet unless ``location`` exists, and return what is stored there."""
-    Location(rows.sparkSession, location).create_once(lambda draft: rows.write.parquet(draft.uri))
+def claim_output(spark: SparkSession, folder: str, run_id: str | None = None) -> None:
+    """Reserve ``folder`` for one run. Only a restart with the same ``run_id`` may build on what it holds."""
+    root, claimant = Location(spark, folder), (run_id or uuid.uuid4().hex).encode()
+    claim = root / "_run_id"
+    if not claim.exists() and not root.names():
+        claim.write_bytes(claimant)
+    elif not claim.exists() or claim.read_bytes() != claimant:
+        raise FileExistsError(f"{folder} holds another run's output. Name a new folder, or that run's id to resume it.")
+
+
+def export_table(rows: DataFrame, location: str, options: dict[str, object] | None = None) -> DataFrame:
+    """Write ``rows`` as Parquet unless ``location`` exists, and return what is stored there.
+
+    That makes a restart safe, but the location must belong to this very run; see ``claim_output``.
+    """
+    writer = rows.write.options(**options or {})
+    Location(rows.sparkSession, location).create_once(lambda draft: writer.parquet(draft.uri))
     return rows.sparkSession.read.schema(rows.schema).parquet(str(location))
 
 

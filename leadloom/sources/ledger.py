@@ -29,8 +29,8 @@ class Ledger(TableStore):
     def load(self, rows: DataFrame, run_id: str | None = None) -> Version:
         """Add complete lead rows under the ledger's constraints.
 
-        Rows with a value outside the allowed lists go to ``load_rejects``. A null required field, or
-        an id or domain that would occur twice, refuses the whole load.
+        Rows with a value outside the allowed lists, or with the domain of a lower id in the load, go to
+        ``load_rejects``. A null required field, or an id or domain that would still occur twice, refuses the load.
         """
 
         def add(version: PendingVersion) -> None:

@@ -1,11 +1,16 @@
 """The stored ledger: constraints, atomic publishing and restarts."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 
 from leadloom import schemas
+from leadloom.learning.classifier import train_and_score
+from leadloom.operators.changes import status_changes
 from leadloom.operators.validation import InvalidRows
-from leadloom.plans.reports import run_listing, run_stats
+from leadloom.plans.reports import export_weekly_digest, run_listing, run_stats
+from leadloom.plans.scout import load_search_results
 from leadloom.sources import profile, store
 from leadloom.sources.exports import export_table
 from leadloom.sources.ledger import LEADS, Ledger
@@ -90,6 +95,31 @@ def test_patches_replace_remove_and_compact(spark, tmp_path, monkeypatch):
     assert not third.tables["t"].patches
 
 
+def test_a_load_keeps_the_lowest_allowed_id_of_each_domain(spark, tmp_path):
+    rows = [lead(id, domain="same.example", status="Lost" if id == 1 else "Sent") for id in (4, 1, 2, 3)]
+    loaded = Ledger(spark, tmp_path).load(table(spark, schemas.LEADS, [*rows, lead(5, domain="SAME.example")]))
+    assert tuples(loaded.read(LEADS), "id") == [(2,), (5,)]
+    set_aside = [(1, "bad_status"), (3, "repeated_domain"), (4, "repeated_domain")]
+    assert tuples(loaded.read("load_rejects"), "id", "reason") == set_aside
+
+
+def test_only_the_same_run_may_reuse_an_output(spark, tmp_path):
+    (tmp_path / "landed").write_text('{"query_seq": 1, "result_rank": 1, "source_query": "q"}')
+    examples = spark.range(2).selectExpr("id", "false AS held_out", "true AS label", "array('a') AS tokens")
+    log = status_changes(table(spark, schemas.STATUS_EVENTS, []))
+    jobs = {
+        "load": partial(load_search_results, spark, landed=tmp_path / "landed"),
+        "digest": partial(export_weekly_digest, table(spark, schemas.LEADS, [lead(1)]), log),
+        "train": partial(train_and_score, examples),
+    }
+    for name, job in jobs.items():
+        first = job(output=tmp_path / name, run_id="a")
+        assert job(output=tmp_path / name, run_id="a").inputFiles() == first.inputFiles()
+        for other_run in ("b", None):
+            with pytest.raises(FileExistsError, match="another run"):
+                job(output=tmp_path / name, run_id=other_run)
+
+
 def test_an_export_is_never_overwritten(spark, tmp_path):
     export_table(spark.range(1), tmp_path / "out")
     assert tuples(export_table(spark.range(5), tmp_path / "out")) == [(0,)]
@@ -106,7 +136,7 @@ def test_listing_is_written_in_order(spark, tmp_path, as_if_large):
         run_listing(spark, ledger=ledger, output=tmp_path / "other", status="sent")
 
 
-def test_profile_files(spark, tmp_path, profile_dir, monkeypatch):
+def test_profile_files(spark, tmp_path, profile_dir):
     assert profile.load_profile(spark, profile_dir) == PROFILE
     (tmp_path / "resume.txt").write_text("\N{NO-BREAK SPACE}Résumé\n", encoding="utf-8")
     with pytest.raises(FileNotFoundError, match="background.txt"):
@@ -116,6 +146,7 @@ def test_profile_files(spark, tmp_path, profile_dir, monkeypatch):
     assert profile.load_profile(spark, tmp_path) == schemas.SenderProfile("Résumé", "", attachment_name="cv.pdf")
     (tmp_path / "cv.pdf").write_bytes(b"x" * 100)
     assert profile.load_profile(spark, tmp_path).attachment == b"x" * 100
-    monkeypatch.setattr(profile, "MAX_FILE_BYTES", 99)
     with pytest.raises(ValueError, match="larger"):
-        profile.load_profile(spark, tmp_path)
+        profile.load_profile(spark, tmp_path, max_bytes=99)
+    with pytest.raises(ValueError, match="larger"):
+        profile.current_profile(table(spark, schemas.BY_TABLE["sender_profile"], [vars(PROFILE)]), max_bytes=99)
