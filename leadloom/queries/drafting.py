@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadloom.operators import drafting
 from leadloom.operators.generation import recorded_answers, row_by_row
-from leadloom.plans.draft import export_markdown, export_outbox, run_draft, run_draft_with_retries
+from leadloom.plans.draft import ONE_STEP, export_markdown, export_outbox, run_draft, run_draft_with_retries
 from leadloom.queries.trial import trial_ledger, trial_profile, written
 from leadloom.runtime import materialize, new_workspace
 from leadloom.schemas import SenderProfile
@@ -78,7 +78,7 @@ def outbox_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def draft_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a drafting run makes of each ready lead when its first recorded answer is replayed."""
     generator = recorded_answers(read_table(spark, data_dir, "completions"))
-    return drafting.draft_outcomes(run_draft(spark, generator=generator, **_locations(spark, data_dir)).answers)
+    return drafting.draft_outcomes(run_draft(spark, generator=generator, **_replay_options(spark, data_dir)).answers)
 
 
 def draft_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,18 +89,19 @@ def draft_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def draft_retry_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counters of successive drafting runs, each replaying the next recorded attempt, until one drafts nothing."""
     generators = partial(recorded_answers, read_table(spark, data_dir, "completions"))
-    return run_draft_with_retries(spark, generator_for_run=generators, series_id="retry", **_locations(spark, data_dir))
+    return run_draft_with_retries(spark, generator_for_run=generators, series_id="retry", **_replay_options(spark, data_dir))
 
 
 def _profile(spark: SparkSession, data_dir: str) -> SenderProfile:
     return current_profile(read_table(spark, data_dir, "sender_profile"))
 
 
-def _locations(spark: SparkSession, data_dir: str) -> dict[str, str]:
+def _replay_options(spark: SparkSession, data_dir: str) -> dict[str, object]:
     return {
         "ledger": trial_ledger(spark, data_dir),
         "profile": trial_profile(spark, data_dir),
         "output": new_workspace(spark, "drafts"),
+        "allowed_loss": ONE_STEP,
     }
 
 

@@ -17,9 +17,10 @@ def chat_writer(
     model: str,
     temperature: float = 0.4,
     timeout_seconds: float = 120,
-    open_url: Callable = urllib.request.urlopen,
+    open_url: Callable | None = None,
 ) -> Writer:
     """A writer that posts each row's ``prompt`` to a chat-completions endpoint, as most model servers offer."""
+    open_url = open_url or urllib.request.urlopen
 
     def write(row: dict) -> str:
         messages = [{"role": "user", "content": row["prompt"]}]
