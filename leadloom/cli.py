@@ -4,6 +4,7 @@ import argparse
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leadloom import schemas
 from leadloom import vocabulary as V
+from leadloom.functions.domains import COMPOUND_SUFFIXES
 from leadloom.functions.names import DUPLICATE_THRESHOLD
 from leadloom.operators.discovery import MAX_RESULTS
 from leadloom.operators.generation import Generator, recorded_answers, row_by_row
@@ -31,7 +33,7 @@ from leadloom.streaming.scout import start_scout
 PREVIEW_ROWS = 50
 
 # A command returns the few rows that are worth showing to whoever ran it.
-Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
+Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -42,14 +44,15 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load_results(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn search results landed as JSON lines into a clean table, with a quarantine for torn lines."""
-    return scout.load_search_results(spark, **_given(args, "landed", "output")).selectExpr("count(*) AS results")
+    loaded = scout.load_search_results(spark, **_given(args, "landed", "output", "run_id"))
+    return loaded.selectExpr("count(*) AS results")
 
 
 def _scout(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add the new companies in landed search results."""
     version = scout.run_scout(
         spark,
-        rules=scout.ScoutRules(args.max_results, args.threshold),
+        rules=_rules(args),
         summariser=_model(args),
         **_given(args, "ledger", "results", "searches", "blocklist", "run_time", "run_id"),
     )
@@ -59,7 +62,7 @@ def _scout(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _insert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Import a table of lead requests."""
-    options = _given(args, "ledger", "requests", "run_time", "threshold", "strict", "run_id")
+    options = _given(args, "ledger", "requests", "run_time", "threshold", "suffixes", "strict", "run_id")
     version = insert.run_insert(spark, **options)
     return _reasons(version, "insert_rejects").union(version.read("insert_duplicates").groupBy("verdict").count())
 
@@ -70,6 +73,12 @@ def _enrich(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return version.read("enrich_counters")
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Give pending leads an address from search results on their domain."""
+    version = enrich.run_backfill(spark, rules=_rules(args), **_given(args, "ledger", "results", "blocklist", "run_id"))
+    return version.read("backfill_counters")
+
+
 def _correct(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Apply a table of address corrections."""
     version = updates.run_email_update(spark, **_given(args, "ledger", "updates", "strict", "run_id"))
@@ -79,7 +88,7 @@ def _correct(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _draft(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Draft a message for every ready lead. Nothing is sent."""
     options = _given(args, "ledger", "profile", "output", "run_id")
-    return draft.run_draft(spark, generator=_drafter(spark, args), **options).counters
+    return draft.run_draft(spark, **_drafter(spark, args), **options).counters
 
 
 def _track(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -108,8 +117,7 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _cycle(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run all stages, or one, over a folder of input tables."""
     options = _given(args, "ledger", "inputs", "profile", "output", "run_time", "cycle_id", "only")
-    rules = scout.ScoutRules(args.max_results, args.threshold)
-    return cycle.run_cycle(spark, generator=_drafter(spark, args), rules=rules, **options)
+    return cycle.run_cycle(spark, rules=_rules(args), **_drafter(spark, args), **options)
 
 
 def _stats(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -117,10 +125,15 @@ def _stats(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return reports.run_stats(spark, ledger=args.ledger)
 
 
-def _leads(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """List all leads, or those in one status, oldest first."""
+def _leads(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """List all leads, or those in one status, oldest first: as a table, or else line by line."""
     listing = reports.run_listing(spark, ledger=args.ledger, output=args.output, status=args.status)
-    return listing.orderBy("position").select("line")
+    lines = listing.orderBy("position").select("line")
+    if args.output is not None:
+        return lines
+    for (line,) in lines.toLocalIterator():
+        print(line)
+    return None
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -146,7 +159,10 @@ def _stream(start: Callable[..., StreamingQuery], required: str, optional: str =
 
     def follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         schedule = Schedule(args.checkpoint, args.interval, args.max_files)
-        running = start(spark, schedule=schedule, **_given(args, *f"{required} {optional}".split()))
+        options = _given(args, *f"{required} {optional.removesuffix(_RULES)}".split())
+        if optional.endswith(_RULES):
+            options["rules"] = _rules(args)
+        running = start(spark, schedule=schedule, **options)
         running.awaitTermination()
         batches = [(batch["batchId"], batch["batchDuration"] / 1000) for batch in running.recentProgress]
         return small_table(spark, batches, "batch long, seconds double")
@@ -182,28 +198,36 @@ _OPTIONS: dict[str, dict] = {
     "from-version": dict(type=int, help="use this version of the ledger, not the latest"),
     "max-results": dict(type=int, default=MAX_RESULTS, help="results that count per search; default: %(default)s"),
     "threshold": dict(type=int, default=DUPLICATE_THRESHOLD, help="name score of a duplicate; default: %(default)s"),
+    "suffixes": dict(nargs="+", default=COMPOUND_SUFFIXES, help="endings like co.uk that take a third label"),
+    "name-blockers": dict(
+        action=argparse.BooleanOptionalAction, default=True, help="record the lead that blocked each duplicate"
+    ),
     "strict": dict(action="store_true", help="fail on an invalid row rather than set it aside"),
     "http-fallback": dict(action="store_true", help="use plain HTTP pages where a certificate failed"),
     "model-url": dict(help="chat-completions endpoint of a language model"),
     "model-name": dict(help="the model to ask for at that endpoint"),
     "model-tasks": dict(type=int, help="most calls to the model at a time; default: one per core"),
+    "model-pause": dict(type=float, default=draft.PAUSE_SECONDS, help="seconds after each call; default: %(default)s"),
+    "allowed-loss": dict(type=int, help="most answers that a stop may cost; default: a few per core"),
     "completions": dict(help="Parquet table of answers that a model has already given"),
     "checkpoint": dict(help="folder in which the stream keeps its progress"),
     "interval": dict(help="keep running at this pace, like '1 minute'; default: stop once caught up"),
     "max-files": dict(type=int, help="most files to take per batch"),
 }
 
-_MODEL = "model-url model-name model-tasks"
+_MODEL = "model-url model-name model-tasks model-pause"
+_RULES = "max-results threshold suffixes name-blockers"
 
 # Each command with its required and its optional options.
 _COMMANDS: dict[str, tuple[Command, str, str]] = {
     "load": (_load, "ledger leads", "run-id"),
-    "load-results": (_load_results, "landed output", ""),
-    "scout": (_scout, "ledger results", f"searches blocklist max-results threshold run-time run-id {_MODEL}"),
-    "insert": (_insert, "ledger requests", "threshold strict run-time run-id"),
+    "load-results": (_load_results, "landed output", "run-id"),
+    "scout": (_scout, "ledger results", f"searches blocklist {_RULES} run-time run-id {_MODEL}"),
+    "insert": (_insert, "ledger requests", "threshold suffixes strict run-time run-id"),
     "enrich": (_enrich, "ledger fetches", "http-fallback run-id"),
+    "backfill": (_backfill, "ledger results", "blocklist max-results suffixes run-id"),
     "correct": (_correct, "ledger updates", "strict run-id"),
-    "draft": (_draft, "ledger profile output", f"completions run-id {_MODEL}"),
+    "draft": (_draft, "ledger profile output", f"completions allowed-loss run-id {_MODEL}"),
     "track": (_track, "ledger events", "run-id"),
     "mark": (_mark, "ledger lead-id status", "notes run-time"),
     "set-status": (_set_status, "ledger events", "strict run-id"),
@@ -211,13 +235,13 @@ _COMMANDS: dict[str, tuple[Command, str, str]] = {
     "cycle": (
         _cycle,
         "ledger inputs profile output cycle-id",
-        f"only max-results threshold run-time completions {_MODEL}",
+        f"only {_RULES} run-time completions allowed-loss {_MODEL}",
     ),
     "stats": (_stats, "ledger", ""),
     "leads": (_leads, "ledger", "status output"),
     "export": (_export, "ledger output", "table from-version"),
     "query": (_query, "name inputs output", ""),
-    "stream-scout": _stream(start_scout, "ledger results", "blocklist"),
+    "stream-scout": _stream(start_scout, "ledger results", f"blocklist {_RULES}"),
     "stream-enrich": _stream(start_enrich, "ledger fetches output"),
     "stream-draft": _stream(start_draft_outbox, "ledger completions profile output"),
     "stream-track": _stream(start_track, "ledger events"),
@@ -243,7 +267,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and show the start of what it returns. The exit status is 1 for a refused run."""
     args = build_parser().parse_args(argv)
     try:
-        args.command(SparkSession.getActiveSession() or build_session(), args).show(PREVIEW_ROWS, truncate=False)
+        rows = args.command(SparkSession.getActiveSession() or build_session(), args)
+        if rows is not None:
+            rows.show(PREVIEW_ROWS, truncate=False)
     except (AnalysisException, ConcurrentUpdate, FileNotFoundError, FileExistsError, ValueError) as refusal:
         print(f"leadloom: {refusal}", file=sys.stderr)
         return 1
@@ -254,6 +280,10 @@ def _given(args: argparse.Namespace, *names: str) -> dict:
     return {name: getattr(args, name) for name in names}
 
 
+def _rules(args: argparse.Namespace) -> scout.ScoutRules:
+    return scout.ScoutRules(**_given(args, *(rule.name for rule in fields(scout.ScoutRules) if rule.name in args)))
+
+
 def _reasons(version: Version, table: str) -> DataFrame:
     return version.read(table).groupBy("reason").count().toDF("set_aside_because", "rows")
 
@@ -261,11 +291,16 @@ def _reasons(version: Version, table: str) -> DataFrame:
 def _model(args: argparse.Namespace) -> Generator | None:
     if (args.model_url is None) != (args.model_name is None):
         raise ValueError("--model-url and --model-name go together.")
-    return row_by_row(chat_writer(args.model_url, args.model_name), args.model_tasks) if args.model_url else None
+    if args.model_url is None:
+        return None
+    return row_by_row(chat_writer(args.model_url, args.model_name), args.model_tasks, args.model_pause)
 
 
-def _drafter(spark: SparkSession, args: argparse.Namespace) -> Generator:
+def _drafter(spark: SparkSession, args: argparse.Namespace) -> dict:
     model = _model(args)
     if (model is None) == (args.completions is None):
         raise ValueError("Give either --model-url and --model-name, or --completions.")
-    return model or recorded_answers(read_parquet(spark, args.completions, schemas.COMPLETIONS))
+    if model is not None:
+        return dict(generator=model, allowed_loss=args.allowed_loss)
+    recorded = recorded_answers(read_parquet(spark, args.completions, schemas.COMPLETIONS))
+    return dict(generator=recorded, allowed_loss=draft.ONE_STEP)

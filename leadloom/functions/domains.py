@@ -8,13 +8,9 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.text import folded
 
-# Two-label endings under which companies register a third label. The last two lie under reserved
-# top-level names, for documentation and trial data.
+# Two-label endings under which companies register a third label.
 COMPOUND_SUFFIXES = tuple(
-    """
-    co.uk co.in co.nz co.za co.jp com.pk com.au com.br com.sg net.pk org.pk gov.pk edu.pk ac.uk
-    co.example com.test
-    """.split()
+    "co.uk co.in co.nz co.za co.jp com.pk com.au com.br com.sg net.pk org.pk gov.pk edu.pk ac.uk".split()
 )
 
 _LABEL = r"[^./:]*+"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom import vocabulary as V
-from leadloom.functions.domains import link_domain, root_domain
+from leadloom.functions.domains import COMPOUND_SUFFIXES, link_domain, root_domain
 from leadloom.functions.drafts import LONG_DASH, style_faults
 from leadloom.functions.emails import is_address, tier_sql
 from leadloom.functions.names import name_key, with_name_score
@@ -23,7 +23,9 @@ _LETTER_RUN = r"\p{L}+"
 _SIMILARITY_STEPS = (0.3, 0.5, 0.6, 0.7, 0.8, 0.9, 0.99)
 
 
-def result_examples(results: DataFrame, labels: DataFrame, blocklist: DataFrame) -> DataFrame:
+def result_examples(
+    results: DataFrame, labels: DataFrame, blocklist: DataFrame, suffixes: Sequence[str] = COMPOUND_SUFFIXES
+) -> DataFrame:
     """Is a search result a company's own page? Judged by its link, title and snippet, and the block list."""
     distinct = spread(results, *RESULT_KEY).dropDuplicates(RESULT_KEY).join(labels, RESULT_KEY, "left")
     href = F.col("href")
@@ -39,16 +41,16 @@ def result_examples(results: DataFrame, labels: DataFrame, blocklist: DataFrame)
         _terms("title"),
         _terms("body"),
     )
-    described = with_listed(distinct.withColumn("domain", link_domain(href)), blocklist)
+    described = with_listed(distinct.withColumn("domain", link_domain(href, suffixes)), blocklist)
     label = F.col("is_company").alias("label")
     return described.select(*RESULT_KEY, is_held_out("query_seq"), label, tokens.alias("tokens"))
 
 
-def pair_examples(pairs: DataFrame) -> DataFrame:
+def pair_examples(pairs: DataFrame, suffixes: Sequence[str] = COMPOUND_SUFFIXES) -> DataFrame:
     """Are the two sides of ``reviewed_pairs`` one company? Judged by how alike their names, sites and addresses are."""
     columns = {}
     for side, source in (("a", "request"), ("b", "lead")):
-        name, domain = F.col(f"{source}.company_name"), root_domain(F.col(f"{source}.domain"))
+        name, domain = F.col(f"{source}.company_name"), root_domain(F.col(f"{source}.domain"), suffixes)
         columns |= {
             f"key_{side}": name_key(name),
             f"letters_{side}": _letters(name),
@@ -101,7 +103,7 @@ def draft_examples(completions: DataFrame, leads: DataFrame) -> DataFrame:
     return drafts.select("completion_id", "lead_id", is_held_out("lead_id"), label, tokens.alias("tokens"))
 
 
-def reply_examples(leads: DataFrame) -> DataFrame:
+def reply_examples(leads: DataFrame, suffixes: Sequence[str] = COMPOUND_SUFFIXES) -> DataFrame:
     """Will a lead reply? Judged only by what is known before anything is sent."""
     email, status = folded(F.col("contact_email")), F.col("status")
     tokens = F.concat(
@@ -111,7 +113,7 @@ def reply_examples(leads: DataFrame) -> DataFrame:
             mode=F.col("processing_mode"),
             tier=F.when(is_address(F.col("contact_email")), F.expr(tier_sql("lower(contact_email)"))),
             mails_own_domain=F.substring_index(email, "@", -1) == folded(F.col("domain")),
-            ending=F.regexp_extract(root_domain(F.col("domain")), r"\..*", 0),
+            ending=F.regexp_extract(root_domain(F.col("domain"), suffixes), r"\..*", 0),
             search_wording=F.substring_index("source_query", " ", 2),
         ),
         _terms("company_name"),

@@ -1,10 +1,12 @@
 """Lookups and reports on the ledger as it stands."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom import vocabulary as V
-from leadloom.functions.domains import root_domain
+from leadloom.functions.domains import COMPOUND_SUFFIXES, root_domain
 from leadloom.functions.emails import TIER_NAMES, is_address, tier_sql
 from leadloom.functions.sql import literals
 from leadloom.functions.text import folded, strip
@@ -57,13 +59,13 @@ def listing(leads: DataFrame, status: str | None = None) -> DataFrame:
     return number_rows(queued, OLDEST_FIRST, "position").select("id", "status", "position", "status_position", "line")
 
 
-def audit(leads: DataFrame) -> DataFrame:
+def audit(leads: DataFrame, suffixes: Sequence[str] = COMPOUND_SUFFIXES) -> DataFrame:
     """One row per lead and broken rule that the table itself does not enforce."""
     email, status = F.col("contact_email"), F.col("status")
     rules = {
         "no_valid_email": (status != V.PENDING) & ~is_address(email),
         "email_without_source": (email != "") & F.isnull("email_source"),
-        "domain_not_root": root_domain(F.col("domain")) != F.col("domain"),
+        "domain_not_root": root_domain(F.col("domain"), suffixes) != F.col("domain"),
         "blank_name": strip(F.col("company_name")) == "",
         "missing_date_sent": status.isin(*V.OUTCOMES) & F.isnull("date_sent"),
         "sent_before_added": F.col("date_sent") < F.col("date_added"),

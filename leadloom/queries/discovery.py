@@ -9,21 +9,23 @@ from leadloom.functions.searches import search_string
 from leadloom.operators import discovery, search_yield, summaries
 from leadloom.operators.discovery import RESULT_KEY
 from leadloom.operators.generation import row_by_row
-from leadloom.plans.scout import admit_results, run_scout
-from leadloom.queries.trial import RUN_TIME, trial_ledger, written
+from leadloom.plans.scout import ScoutRules, decide_results, run_scout
+from leadloom.queries.trial import RULES, RUN_TIME, SUFFIXES, trial_ledger, written
 from leadloom.sources.ledger import LEADS
 from leadloom.sources.models import configured_writer
+from leadloom.sources.store import Version
 from leadloom.sources.tables import read_table, read_tables, table_path
 
 
 def described_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search result once, with its domain, listicle flag and first address."""
-    return discovery.describe_results(read_table(spark, data_dir, "search_results"))
+    return discovery.describe_results(read_table(spark, data_dir, "search_results"), SUFFIXES)
 
 
 def candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company candidates of every search, not yet computed or written."""
-    return discovery.find_candidates(*read_tables(spark, data_dir, "search_results", "directory_domains"))
+    tables = read_tables(spark, data_dir, "search_results", "directory_domains")
+    return discovery.find_candidates(*tables, suffixes=SUFFIXES)
 
 
 def search_queries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +67,8 @@ def snippet_email(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def result_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each result becomes a candidate, or which rule drops it."""
-    return discovery.triage_results(*read_tables(spark, data_dir, "search_results", "directory_domains"))
+    tables = read_tables(spark, data_dir, "search_results", "directory_domains")
+    return discovery.triage_results(*tables, suffixes=SUFFIXES)
 
 
 def lead_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +98,8 @@ def model_search_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return written(texts.withColumn("writer", F.lit(name)), "summaries")
 
 
-def scout_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """The ledger after adding every new company in the search results."""
+def scouted(spark: SparkSession, data_dir: str, run_time: datetime, rules: ScoutRules) -> Version:
+    """What scouting all search results publishes on a trial ledger."""
     return run_scout(
         spark,
         ledger=trial_ledger(spark, data_dir),
@@ -104,13 +107,20 @@ def scout_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME)
         searches=table_path(data_dir, "searches"),
         blocklist=table_path(data_dir, "directory_domains"),
         run_time=run_time,
-    ).read(LEADS)
+        rules=rules,
+    )
+
+
+def scout_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The ledger after adding every new company in the search results."""
+    return scouted(spark, data_dir, run_time, RULES).read(LEADS)
 
 
 def scout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per search, how many candidates scouting finds, inserts and skips."""
     searches, *inputs = read_tables(spark, data_dir, "searches", "search_results", "directory_domains", "leads")
-    return discovery.scout_counters(searches, *admit_results(*inputs))
+    decided = decide_results(*inputs, RULES)
+    return discovery.scout_counters(searches, decided.requests, decided.admitted())
 
 
 def search_saturation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.operators import crawl
-from leadloom.plans.enrich import run_enrich
-from leadloom.queries.trial import trial_ledger, written
+from leadloom.plans.enrich import run_backfill, run_enrich
+from leadloom.queries.trial import RULES, trial_ledger, written
 from leadloom.sources.ledger import LEADS
 from leadloom.sources.tables import read_table, read_tables, table_path
 
@@ -78,6 +78,17 @@ def enrich_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_enrich(spark, ledger=trial_ledger(spark, data_dir), fetches=table_path(data_dir, "fetches")).read(LEADS)
 
 
+def snippet_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger after giving pending leads the first address that a search result on their domain shows."""
+    return run_backfill(
+        spark,
+        ledger=trial_ledger(spark, data_dir),
+        results=table_path(data_dir, "search_results"),
+        blocklist=table_path(data_dir, "directory_domains"),
+        rules=RULES,
+    ).read(LEADS)
+
+
 def enrich_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pending leads enrichment attempts, finds and misses."""
     return crawl.enrich_counters(read_table(spark, data_dir, "leads"), first_email_per_domain(spark, data_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from leadloom.learning import examples
 from leadloom.learning.classifier import NO_OPINION, train_and_score
 from leadloom.queries.matching import reviewed_pairs
+from leadloom.queries.trial import SUFFIXES
 from leadloom.runtime import new_workspace
 from leadloom.sources.tables import read_table, read_tables
 
@@ -16,13 +17,13 @@ from leadloom.sources.tables import read_table, read_tables
 def learned_result_filter(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The chance that each search result is a company's own page."""
     tables = read_tables(spark, data_dir, "search_results", "result_labels", "directory_domains")
-    rows = examples.result_examples(*tables)
+    rows = examples.result_examples(*tables, SUFFIXES)
     return train_and_score(rows, output or new_workspace(spark, "result-filter"), penalty=10)
 
 
 def learned_duplicate_matcher(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The chance that each pair put up for review is one company."""
-    rows = examples.pair_examples(reviewed_pairs(spark, data_dir))
+    rows = examples.pair_examples(reviewed_pairs(spark, data_dir), SUFFIXES)
     return train_and_score(rows, output or new_workspace(spark, "duplicate-matcher"))
 
 
@@ -35,5 +36,5 @@ def learned_draft_approval(spark: SparkSession, data_dir: str, output: str | Non
 
 def learned_reply_propensity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The chance that each lead replies."""
-    rows = examples.reply_examples(read_table(spark, data_dir, "leads"))
+    rows = examples.reply_examples(read_table(spark, data_dir, "leads"), SUFFIXES)
     return train_and_score(rows, output or new_workspace(spark, "reply-propensity"), penalty=5)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadloom import vocabulary as V
 from leadloom.operators import reports
 from leadloom.plans.reports import run_listing, run_stats
-from leadloom.queries.trial import trial_ledger
+from leadloom.queries.trial import SUFFIXES, trial_ledger
 from leadloom.runtime import new_workspace
 from leadloom.sources.ledger import Ledger
 from leadloom.sources.tables import read_table, read_tables
@@ -44,7 +44,7 @@ def lead_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules that each lead breaks, mostly after hand edits."""
-    return reports.audit(read_table(spark, data_dir, "leads"))
+    return reports.audit(read_table(spark, data_dir, "leads"), SUFFIXES)
 
 
 def shared_recipients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from collections.abc import Iterable
 
 from leadloom import vocabulary as V
-from leadloom.functions.domains import COMPOUND_SUFFIXES
 from leadloom.functions.emails import ADDRESS
+from leadloom.queries.trial import SUFFIXES
 
 SPACE = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
 WORD = r"[^\t-\r\x1c-\x1f\x85\p{Z}]+"
@@ -32,7 +32,7 @@ def valid_address(text: str) -> str:
 def root_domain(text: str) -> str:
     host = f"split_part(split_part(regexp_replace(lower({stripped(text)}), '^https?://', ''), '/', 1), ':', 1)"
     labels = f"string_split(regexp_replace({host}, '^www[.]', ''), '.')"
-    kept = f"CASE WHEN array_to_string(l[-2:], '.') IN ({listed(COMPOUND_SUFFIXES)}) THEN 3 ELSE 2 END"
+    kept = f"CASE WHEN array_to_string(l[-2:], '.') IN ({listed(SUFFIXES)}) THEN 3 ELSE 2 END"
     root = f"list_transform([{labels}], lambda l: array_to_string(l[greatest(len(l) - {kept} + 1, 1):], '.'))[1]"
     return f"CASE WHEN {text} IS NOT NULL THEN {root} END"
 

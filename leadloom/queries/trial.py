@@ -1,9 +1,11 @@
-"""Trial locations on which queries run the jobs."""
+"""The settings and trial locations with which queries run the jobs."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadloom.functions.domains import COMPOUND_SUFFIXES
+from leadloom.plans.scout import ScoutRules
 from leadloom.runtime import new_workspace
 from leadloom.sources.exports import export_table
 from leadloom.sources.ledger import Ledger
@@ -12,6 +14,10 @@ from leadloom.sources.tables import read_table, table_path
 
 # The moment at which queries are answered unless they are given another.
 RUN_TIME = datetime(2025, 10, 1)
+# Trial data lies under reserved top-level names, which have compound suffixes of their own.
+SUFFIXES = (*COMPOUND_SUFFIXES, "co.example", "com.test")
+# For queries that ask which candidates become leads, but not what blocked the others.
+RULES = ScoutRules(suffixes=SUFFIXES, name_blockers=False)
 
 
 def trial_ledger(spark: SparkSession, data_dir: str) -> str:

@@ -3,14 +3,11 @@
 import os
 from pathlib import Path
 
-import duckdb
 import pytest
 
-from leadloom import schemas
 from leadloom.runtime import build_session
 from leadloom.sources.profile import save_profile
-from leadloom.sources.tables import table_path
-from tests.helpers import PROFILE, settings
+from tests.helpers import PROFILE, settings, sql_over
 
 
 @pytest.fixture(scope="session")
@@ -40,15 +37,7 @@ def data_dir():
 @pytest.fixture(scope="session")
 def sql(data_dir):
     """Runs DuckDB SQL over the sample tables and returns the rows as dicts."""
-    connection = duckdb.connect()
-    for name in schemas.BY_TABLE:
-        connection.read_parquet(table_path(data_dir, name)).create_view(name)
-
-    def run(statement):
-        result = connection.sql(statement)
-        return [dict(zip(result.columns, row)) for row in result.fetchall()]
-
-    return run
+    return sql_over(data_dir)
 
 
 @pytest.fixture

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ from leadloom import vocabulary as V
 from leadloom.runtime import small_table
 from leadloom.schemas import SenderProfile
 from leadloom.sources.ledger import Ledger
+from leadloom.sources.tables import table_path
 
 # A sender made up for the tests.
 PROFILE = SenderProfile(
@@ -111,6 +113,21 @@ def stored_ledger(spark, folder, leads):
     return str(folder / "ledger")
 
 
+def sql_over(data_dir, leads=None):
+    """A function that runs DuckDB SQL over a folder of tables, with other ``leads`` if given, and returns dicts."""
+    connection = duckdb.connect()
+    for name in schemas.BY_TABLE:
+        connection.read_parquet(table_path(data_dir, name)).create_view(name)
+    if leads is not None:
+        connection.from_arrow(pa.Table.from_pylist(leads, to_arrow_schema(schemas.LEADS))).create_view("leads")
+
+    def run(statement):
+        result = connection.sql(statement)
+        return [dict(zip(result.columns, row)) for row in result.fetchall()]
+
+    return run
+
+
 def records(rows):
     return rows.toArrow().to_pylist() if isinstance(rows, DataFrame) else list(rows)
 

@@ -1,4 +1,6 @@
-"""The whole cycle and the command line, on a handful of rows."""
+"""The whole cycle and the command line, on a handful of rows and on the sample tables."""
+
+from itertools import compress
 
 import pytest
 
@@ -6,9 +8,25 @@ from leadloom import cli, schemas
 from leadloom import vocabulary as V
 from leadloom.operators.generation import recorded_answers
 from leadloom.plans.cycle import run_cycle
+from leadloom.queries import drafting_sql, ledger_sql, tracking, tracking_sql
 from leadloom.sources.ledger import Ledger
 from leadloom.sources.tables import read_table, table_path
-from tests.helpers import completion, correction, day, event, fetch, land, lead, request, result, text_in, tuples
+from tests import brute_force
+from tests.helpers import (
+    completion,
+    correction,
+    day,
+    event,
+    fetch,
+    land,
+    lead,
+    request,
+    result,
+    sql_over,
+    text_in,
+    tuples,
+)
+from tests.test_admission import claims, grown_ledger, sample_candidates, sample_requests
 
 TABLES = {
     "leads": [lead(1), lead(2, status="Lost")],
@@ -58,6 +76,37 @@ def test_a_stopped_cycle_resumes_after_its_last_finished_stage(spark, tmp_path,
     assert text_in(tmp_path / "out/markdown").count("## Acme Labs (a.example)") == 1
 
 
+def test_the_sample_cycle_equals_its_stages_one_after_another(spark, data_dir, sql):
+    crawl = brute_force.Crawl(sql("SELECT * FROM fetches"))
+
+    def admit(leads, requests):
+        return grown_ledger(leads, compress(requests, brute_force.admitted(claims(leads), claims(requests))))
+
+    def enrich(leads):
+        finds = (row["status"] == V.PENDING and crawl.first_find(row["domain"]) for row in leads)
+        return [row | dict(status=V.READY, contact_email=find["email"]) if find else row for row, find in zip(leads, finds)]
+
+    def draft(leads):
+        statuses = dict(tuples(sql_over(data_dir, leads)(drafting_sql.DRAFT_RUN), "lead_id", "status"))
+        return [row | dict(status=statuses.get(row["id"], row["status"])) for row in leads]
+
+    stages = [
+        lambda leads: admit(leads, sample_candidates(sql)),
+        enrich,
+        lambda leads: admit(leads, sample_requests(sql)),
+        lambda leads: sql_over(data_dir, leads)(tracking_sql.EMAIL_UPDATE),
+        draft,
+        lambda leads: sql_over(data_dir, leads)(tracking_sql.OUTCOME_TRACK),
+    ]
+    leads, expected = sql("SELECT * FROM leads"), []
+    for stage_no, step in enumerate(stages, 1):
+        before = {row["id"]: row for row in leads}
+        leads = [before.get(row["id"], {}) | row for row in step(leads)]
+        funnel = sql_over(data_dir, leads)(ledger_sql.FUNNEL_STATS)
+        expected += [(stage_no, row["status"], row["lead_count"]) for row in funnel]
+    assert tuples(tracking.outreach_cycle(spark, data_dir), "stage_no", "status", "lead_count") == sorted(expected)
+
+
 def test_commands(spark, tmp_path, inputs, capsys):
     def run(command, **options):
         status = cli.main([*command.split(), *(f"--{name}={value}" for name, value in options.items())])
@@ -78,6 +127,8 @@ def test_commands(spark, tmp_path, inputs, capsys):
         ("mark --lead-id 7", dict(status="Replied"), 1, "no lead with id 7"),
         ("mark --lead-id 1", dict(status="Replied", notes="call"), 0, "|Replied|2025-07-09 00:00:00|call"),
         ("stats", {}, 0, "Total"),
+        ("leads", {}, 0, "[1] Firm1 (site1.example) - Replied - no email\n"),
+        ("backfill", dict(results=table_path(inputs, "search_results"), suffixes="co.example"), 0, "attempted"),
     ]
     for command, options, expected_status, expected_text in steps:
         status, shown = run(command, ledger=ledger, **options)

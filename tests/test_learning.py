@@ -1,20 +1,23 @@
 """Held-out accuracy of the classifiers, and that held-out labels stay out of training."""
 
+import os
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from leadloom.learning.classifier import train_and_score
 from leadloom.queries import learned
-from tests.helpers import records, tuples
+from tests.helpers import records, sql_over, tuples
 
 CLASSIFIERS = [
     (learned.learned_result_filter, "SELECT query_seq, result_rank, is_company FROM result_labels", 0.92),
     (learned.learned_duplicate_matcher, "SELECT request_seq, lead_id, same_company FROM pair_reviews", 0.88),
-    (learned.learned_draft_approval, "SELECT lead_id, completion_id, approved FROM completions", 0.75),
+    (learned.learned_draft_approval, "SELECT lead_id, completion_id, approved FROM completions", 0.8),
     (
         learned.learned_reply_propensity,
         "SELECT id, status <> 'No Response' FROM leads WHERE status IN ('Replied', 'Interview', 'No Response')",
-        0.6,
+        0.68,
     ),
 ]
 
@@ -25,8 +28,10 @@ def area_under_roc(scored):
 
 
 @pytest.mark.parametrize("query, labels, least_area", CLASSIFIERS, ids=[row[0].__name__ for row in CLASSIFIERS])
-def test_held_out_accuracy(spark, data_dir, sql, query, labels, least_area):
-    labelled = sql(labels)
+def test_held_out_accuracy(spark, query, labels, least_area):
+    """On the largest sample tables, which alone have enough held-out labels of each class."""
+    data_dir = Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
+    labelled = sql_over(data_dir)(labels)
     key = list(labelled[0])[:-1]
     label_of = {row[:-1]: row[-1] for row in tuples(labelled)}
     scores = tuples(query(spark, data_dir), *key, "held_out", "score")
