@@ -7,6 +7,7 @@ the fingerprints of either that overlap the other's boundary. Tasks hand on span
 
 import math
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from xxhash import xxh64_intdigest
 
 from leadloom.llm.arrays import owners_of, ranges
 from leadloom.llm.batches import annotate, unused_name
-from leadloom.llm.vantage import ShardTree, close_pairs
+from leadloom.llm.vantage import ShardTree, close_pairs, shard_trees
 from leadloom.llm.words import LOWER_CASED, Words
 from leadloom.operators.components import connected_components
 from leadloom.operators.joins import look_up
@@ -30,6 +31,7 @@ FINGERPRINTS_PER_SHARD = 100_000
 # The sample that places the shards' boundaries: so many fingerprints for each, and at most so many in all.
 _SAMPLED_PER_SHARD, _MAX_SAMPLED = 500, 4_000_000
 _ROUTED_AT_ONCE = 1_024
+_TASKS_PER_SHARD = 4
 _BITS_OF_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
 
 
@@ -89,16 +91,17 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, fingerprints_per_shard: int) -> DataFrame:
     """Links ``(node, root)`` that connect distinct ``fingerprints`` exactly as all their close pairs would."""
-    tree = _shard_tree(fingerprints, fingerprints_per_shard)
+    trees = _shard_trees(fingerprints, max_distance, fingerprints_per_shard)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), _ROUTED_AT_ONCE):
+            for start, (number, tree) in product(range(0, len(batch), _ROUTED_AT_ONCE), enumerate(trees)):
                 signed = batch["fingerprint"][start : start + _ROUTED_AT_ONCE].to_numpy()
                 _, homes = tree.shards_within(signed.view(np.uint64), 0)
                 which, shards = tree.shards_within(signed.view(np.uint64), max_distance)
-                low, high = np.minimum(homes[which], shards), np.maximum(homes[which], shards)
-                yield pa.record_batch({"low": low, "high": high, "upper": shards < high, "fingerprint": signed[which]})
+                low, high = np.sort([homes[which], shards], axis=0) + (number << tree.depth)
+                upper = shards < homes[which]
+                yield pa.record_batch({"low": low, "high": high, "upper": upper, "fingerprint": signed[which]})
 
     def search(meeting: pa.Table) -> pa.Table:
         meeting = meeting.sort_by("fingerprint")
@@ -114,8 +117,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, fingerprints_per_
 
     routed = fingerprints.mapInArrow(route, "low long, high long, upper boolean, fingerprint long")
     # Meetings are few bytes but much work, so their tasks must not be merged by size.
-    shards = 1 << tree.depth
-    tasks = shards * min(shards, 16)
+    tasks = _TASKS_PER_SHARD * len(trees) << trees[0].depth
     return routed.repartition(tasks, "low", "high").groupBy("low", "high").applyInArrow(search, "node long, root long")
 
 
@@ -124,12 +126,12 @@ def _identity() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def _shard_tree(fingerprints: DataFrame, fingerprints_per_shard: int) -> ShardTree:
+def _shard_trees(fingerprints: DataFrame, max_distance: int, fingerprints_per_shard: int) -> list[ShardTree]:
     count = max(1, fingerprints.count())
     depth = max(0, math.ceil(math.log2(count / fingerprints_per_shard)))
     stride = math.ceil(count / min(_MAX_SAMPLED, _SAMPLED_PER_SHARD << depth))
     sample = fingerprints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(stride)) == 0).toArrow()
-    return ShardTree.grow(np.sort(sample["fingerprint"].to_numpy()).view(np.uint64), depth)
+    return shard_trees(np.sort(sample["fingerprint"].to_numpy()).view(np.uint64), depth, max_distance)
 
 
 def _roots(parents: np.ndarray, nodes: np.ndarray) -> np.ndarray:

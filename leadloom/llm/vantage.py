@@ -11,39 +11,66 @@ from dataclasses import dataclass
 import numpy as np
 
 LEAF_PAIRS = 1 << 17
+ALL_BITS = np.uint64(2**64 - 1)
+
+_TOLERATED_IMBALANCE = 0.15
 
 
 @dataclass(frozen=True)
 class ShardTree:
-    """The top levels of a tree, whose leaves are shards. Node ``n`` has inner child ``2n`` and outer ``2n + 1``."""
+    """The top levels of a tree, whose leaves are shards. Node ``n`` has inner child ``2n`` and outer ``2n + 1``.
+
+    A tree may answer only for the pairs that agree in one ``block`` of bits. A node that measures distance on
+    that block alone then parts no such pair, and its children need not overlap. Where the block cannot halve
+    the fingerprints, as in a crowd of near copies, the node measures all bits.
+    """
 
     depth: int
     vantages: np.ndarray
     radii: np.ndarray
+    measured: np.ndarray
 
     @classmethod
-    def grow(cls, sample: np.ndarray, depth: int) -> "ShardTree":
+    def grow(cls, sample: np.ndarray, depth: int, block: np.uint64 = ALL_BITS) -> "ShardTree":
         """Halve a sample of distinct fingerprints ``depth`` times. The sample decides only the shards' balance."""
-        vantages, radii = np.zeros(1 << depth, np.uint64), np.full(1 << depth, 32, np.int16)
-        rng, members = np.random.default_rng(0), {1: sample}
-        for node in range(1, 1 << depth):
+        size, rng, members = 1 << depth, np.random.default_rng(0), {1: sample}
+        vantages, radii, measured = np.zeros(size, np.uint64), np.full(size, 32, np.int16), np.full(size, ALL_BITS)
+        for node in range(1, size):
             points = members.pop(node)
-            if len(points) > 1:
-                vantages[node], radii[node] = _choose_split(points, rng)
-            inner = _distances(points, vantages[node]) <= radii[node]
+            inner = np.ones(len(points), bool)
+            for bits in (block, block, block, ALL_BITS) if len(points) > 1 else ():
+                measured[node], (vantages[node], radii[node]) = bits, _choose_split(points & bits, rng)
+                inner = _distances(points & bits, vantages[node]) <= radii[node]
+                if abs(inner.mean() - 0.5) <= _TOLERATED_IMBALANCE:
+                    break
             members[2 * node], members[2 * node + 1] = points[inner], points[~inner]
-        return cls(depth, vantages, radii)
+        return cls(depth, vantages, radii, measured)
 
     def shards_within(self, points: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
         """``(point, shard)`` in point order, for each shard that may hold a partner. Reach 0 gives its own shard."""
         which, nodes = np.arange(len(points)), np.ones(len(points), np.int64)
         for _ in range(self.depth):
-            beyond = _distances(points[which], self.vantages[nodes]) - self.radii[nodes]
-            entered, side = np.nonzero(np.column_stack([beyond <= reach, beyond > -reach]))
+            bits = self.measured[nodes]
+            beyond = _distances(points[which] & bits, self.vantages[nodes]) - self.radii[nodes]
+            overlap = np.where(bits == ALL_BITS, reach, 0)
+            entered, side = np.nonzero(np.column_stack([beyond <= overlap, beyond > -overlap]))
             which, nodes = which[entered], 2 * nodes[entered] + side
         return which, nodes - (1 << self.depth)
 
 
+def shard_trees(sample: np.ndarray, depth: int, reach: int) -> list[ShardTree]:
+    """Trees that between them answer for every pair within ``reach``, with as few copies of a fingerprint as can be.
+
+    In one tree over all bits the overlaps multiply from level to level. A close pair agrees in one of any
+    ``reach + 1`` blocks, so when there are many shards, one tree for each block costs fewer copies.
+    """
+    whole, trial = ShardTree.grow(sample, depth), sample[:: len(sample) // 100 + 1]
+    if len(whole.shards_within(trial, reach)[0]) <= (reach + 1) * len(trial):
+        return [whole]
+    blocks = (sum(1 << bit for bit in range(first, 64, reach + 1)) for first in range(reach + 1))
+    return [ShardTree.grow(sample, depth, np.uint64(block)) for block in blocks]
+
+
 def close_pairs(left: np.ndarray, right: np.ndarray | None, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Every pair within ``reach``, once, in bounded blocks: between the sides, or within ``left`` if there is one.
 

@@ -8,7 +8,7 @@ from xxhash import xxh64_intdigest
 
 from leadloom.llm import queries
 from leadloom.llm.simhash import drop_near_duplicates, near_duplicate_groups, spanning_links
-from leadloom.llm.vantage import ShardTree, close_pairs
+from leadloom.llm.vantage import ShardTree, close_pairs, shard_trees
 from leadloom.runtime import small_table
 from tests.helpers import assert_same, records, tuples
 from tests.llm.corpora import ascii_lower, documents, odd_rows, split_at_white_space, with_clashing_columns
@@ -70,6 +70,19 @@ def test_shards_are_pruned_but_never_hide_a_partner():
     assert all((a, homes[b]) in visits for a, b in np.argwhere(np.bitwise_count(points[:, None] ^ points) <= 4))
 
 
+def test_many_shards_cost_few_copies_and_split_a_crowd():
+    crowd = clustered_fingerprints(1, 1, 1_500)
+    points = np.concatenate([clustered_fingerprints(0, 1_000, 3), crowd])
+    unmet, copies = set(map(tuple, np.argwhere(np.bitwise_count(points[::5, None] ^ points) <= 4) * [5, 1])), 0
+    for tree in shard_trees(points, 8, 4):
+        _, homes = tree.shards_within(points, 0)
+        visits = set(zip(*tree.shards_within(points, 4)))
+        unmet = {(a, b) for a, b in unmet if (a, homes[b]) not in visits or (b, homes[a]) not in visits}
+        copies += sum(point < len(points) - len(crowd) for point, _ in visits)
+        assert np.bincount(homes).max() < len(crowd) / 2
+    assert not unmet and copies < len(ShardTree.grow(points, 8).shards_within(points[: -len(crowd)], 4)[0]) / 2
+
+
 def test_a_crowd_is_linked_without_listing_its_pairs(spark):
     crowd = sorted({1 << a | 1 << b for a in range(50) for b in range(50)})
     links = spanning_links(small_table(spark, [(value,) for value in crowd], "fingerprint long"), 4, 400)
@@ -85,7 +98,8 @@ def test_groups_match_all_pairs(spark, as_if_large, fingerprints_per_shard):
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(5, "a b c"), (2, "A  b\nc"), (2, "A  b\nc"), (None, "a b c"), (7, None), (8, " "), (None, "alone"), (2, "x")]
+    rows = [(5, "a b c"), (2, "A  b\nc"), (2, "A  b\nc"), (None, "a b c")]
+    rows += [(7, None), (8, " "), (None, "alone"), (2, "x")]
     docs = with_clashing_columns(documents(spark, rows), "keeper")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
