@@ -2,12 +2,14 @@
 
 The automaton accepts every run of words of every test item. Documents are streamed through it, which gives
 the longest match that ends at each word. A match counts once it is long enough or covers enough of its item.
-The corpus is never shuffled; a benchmark too large for one automaton is met in several passes.
+
+The corpus is never shuffled. A benchmark too large for one automaton is met in several passes, but only by
+the documents that a table of window hashes, which misses nothing, cannot clear.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -16,14 +18,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.llm.arrays import run_starts
-from leadloom.llm.batches import annotate
+from leadloom.llm.arrays import ranges, rolling_hashes, run_starts
+from leadloom.llm.batches import annotate, expand, unused_name
 from leadloom.llm.words import SPANS, WITHOUT_PUNCTUATION, Words
 from leadloom.runtime import stage
 
 WORDS_PER_AUTOMATON = 250_000
 
-_FINDINGS = f"n_words long, longest_match long, item_ids array<string>, n_hit long, hit_spans {SPANS}, clean_text string"
+_SCREEN_BITS = 30
+_FINDINGS = (
+    f"n_words long, longest_match long, item_ids array<string>, n_hit long, hit_spans {SPANS}, clean_text string"
+)
 
 
 class SuffixAutomaton:
@@ -85,7 +90,7 @@ class BenchmarkIndex:
         words = Words.of(items["text"].combine_chunks(), WITHOUT_PUNCTUATION)
         tokens, self.vocabulary = words.encoded()
         sequences = [sequence.tolist() for sequence in np.split(tokens, words.bounds[1:])[:-1]]
-        widths = np.minimum(min_words, np.ceil(words.counts * min_coverage)).astype(np.int64)
+        widths = _window_widths(words, min_words, min_coverage)
         # For each word the narrowest window that holds it. The extra last entry stands for unknown words.
         self.narrowest = np.full(len(self.vocabulary) + 1, np.iinfo(np.int64).max)
         np.minimum.at(self.narrowest, tokens, np.repeat(widths, words.counts))
@@ -159,16 +164,24 @@ def find_contamination(
     """
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_words must be positive, and min_coverage above 0 and at most 1.")
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct()
+    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
+    items = items.dropna(subset="text").distinct()
     size = items.agg(F.sum(F.regexp_count("text", F.lit(r"[0-9A-Za-z\P{ASCII}]+")) + 1)).first()[0] or 1
-    passes, findings = math.ceil(size / words_per_automaton), docs
-    for number in range(passes):
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).dropna(subset="text")
-        scan = partial(_scan, BenchmarkIndex(share.toArrow(), min_words, min_coverage))
-        if number == 0:
-            findings = annotate(docs, _FINDINGS, scan)
-        else:
-            findings = annotate(stage(findings), _FINDINGS, scan, "longest_match", "item_ids", "hit_spans")
+    passes = math.ceil(size / words_per_automaton)
+
+    def scanner(number: int) -> Callable:
+        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
+        return partial(_scan, BenchmarkIndex(share.toArrow(), min_words, min_coverage))
+
+    if passes == 1:
+        findings = annotate(docs, _FINDINGS, scanner(0))
+    else:
+        suspects, cleared = _screen(docs, items, min_words, min_coverage)
+        findings = annotate(suspects, _FINDINGS, scanner(0))
+        for number in range(1, passes):
+            findings = annotate(stage(findings), _FINDINGS, scanner(number), "longest_match", "item_ids", "hit_spans")
+        no_items = BenchmarkIndex(items.limit(0).toArrow(), min_words, min_coverage)
+        findings = findings.union(annotate(cleared, _FINDINGS, partial(_scan, no_items)))
     return findings.withColumn("clean_text", F.coalesce("clean_text", "text"))
 
 
@@ -182,6 +195,45 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, max_hit_share: float =
     return kept.select(F.col("row").withField("text", F.col("clean_text")).alias("row")).select("row.*")
 
 
+def _window_widths(items: Words, min_words: int, min_coverage: float) -> np.ndarray:
+    return np.minimum(min_words, np.ceil(items.counts * min_coverage)).astype(np.int64)
+
+
+def _screen(docs: DataFrame, items: DataFrame, min_words: int, min_coverage: float) -> tuple[DataFrame, DataFrame]:
+    """The documents that may hold a window, and those that cannot, by a blocked Bloom filter of fixed size."""
+
+    def blocks_and_bits(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        windows = rolling_hashes(hashes, width)
+        bits = np.bitwise_or.reduce([np.uint64(1) << (windows >> shift & 63) for shift in range(0, 36, 6)])
+        return (windows >> (70 - _SCREEN_BITS)).view(np.int64), bits.view(np.int64)
+
+    def marks(texts: pa.Array) -> np.ndarray:
+        words, found = Words.of(texts, WITHOUT_PUNCTUATION), [np.zeros((3, 0), np.int64)]
+        hashes, widths = words.hashes(), _window_widths(words, min_words, min_coverage)
+        for width in np.unique(widths[widths > 0]):
+            firsts = ranges(words.bounds[:-1], np.where(widths == width, words.counts - width + 1, 0))
+            found.append([*(part[firsts] for part in blocks_and_bits(hashes, width)), np.full(len(firsts), width)])
+        return np.hstack(found)
+
+    marked = stage(expand(items.select("text"), "block long, bits long, width long", marks))
+    widths = [width for (width,) in marked.select("width").distinct().collect()]
+    filled = marked.groupBy("block").agg(F.bit_or("bits").alias("bits")).toArrow()
+    bloom = np.zeros(1 << (_SCREEN_BITS - 6), np.int64)
+    bloom[filled["block"].to_numpy()] = filled["bits"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(bloom)
+
+    def may_hold_window(texts: pa.Array) -> list[np.ndarray]:
+        words, suspect = Words.of(texts, WITHOUT_PUNCTUATION), np.zeros(len(texts), bool)
+        hashes = words.hashes()
+        for blocks, bits in (blocks_and_bits(hashes, width) for width in widths):
+            suspect[words.text_of(np.flatnonzero(shared.value[blocks] & bits == bits))] = True
+        return [suspect]
+
+    flag = unused_name()
+    screened = annotate(docs, f"{flag} boolean", may_hold_window)
+    return screened.where(flag).drop(flag), screened.where(f"NOT {flag}").drop(flag)
+
+
 def _scan(index: BenchmarkIndex, texts: pa.Array, *earlier: pa.Array) -> tuple:
     """The findings for a chunk, merged with those of ``earlier`` passes."""
     words = Words.of(texts, WITHOUT_PUNCTUATION)
