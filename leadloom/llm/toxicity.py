@@ -36,13 +36,17 @@ _PRIOR_COUNT, _MIN_RATIO = 4.0, 0.5
 
 @dataclass(frozen=True)
 class Training:
-    """Each of ``steps`` looks at ``texts`` texts through their ``windows`` most suspicious and random windows."""
+    """Each of ``steps`` looks at ``texts`` texts through ``windows`` windows: the most suspicious, and random ones.
+
+    In a share ``word_dropout`` of them the words' own ratios are hidden, so that spelling alone must suffice.
+    """
 
     steps: int = 250
     texts: int = 32
     windows: int = 3
     rate: float = 0.02
-    embedding_rate: float = 0.3
+    embedding_rate: float = 0.02
+    word_dropout: float = 0.3
 
 
 @dataclass(frozen=True)
@@ -110,6 +114,7 @@ class _Windows:
     """All overlapping windows of some texts. Text ``t`` has windows ``bounds[t]`` up to ``bounds[t + 1]``."""
 
     tokens: np.ndarray
+    last_seen: np.ndarray
     firsts: np.ndarray
     sizes: np.ndarray
     bounds: np.ndarray
@@ -121,12 +126,19 @@ class _Windows:
         counts = np.where(word_counts > 0, 1 + -(-slack // WINDOW_STRIDE), 0)
         texts = owners_of(counts)
         firsts = offsets_of(word_counts)[texts] + np.minimum(ranges(0, counts) * WINDOW_STRIDE, slack[texts])
-        return cls(tokens, firsts, np.minimum(word_counts, WINDOW_WORDS)[texts], offsets_of(counts))
+        keys, last_seen = np.sort(tokens.astype(np.int64) << 32 | np.arange(len(tokens))), np.empty_like(tokens)
+        places = keys & 0xFFFFFFFF
+        last_seen[places] = np.where(run_starts(keys >> 32), -1, np.roll(places, 1))
+        return cls(tokens, last_seen, firsts, np.minimum(word_counts, WINDOW_WORDS)[texts], offsets_of(counts))
 
-    def grid(self, windows: np.ndarray | slice) -> np.ndarray:
-        """Tokens as ``(step, window)``, padded with -1."""
-        steps = np.arange(WINDOW_WORDS)[:, None]
-        return np.where(steps < self.sizes[windows], self.tokens.take(self.firsts[windows] + steps, mode="clip"), -1)
+    def grid(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens as ``(step, window)``, padded with -1; and the same with -1 for each repeat within its window.
+
+        Ratios count texts, not occurrences, so a word that is merely repeated must not gather more of them.
+        """
+        steps, firsts = np.arange(WINDOW_WORDS)[:, None], self.firsts[windows]
+        tokens = np.where(steps < self.sizes[windows], self.tokens.take(firsts + steps, mode="clip"), -1)
+        return tokens, np.where(self.last_seen.take(firsts + steps, mode="clip") < firsts, tokens, -1)
 
     def pool(self, logits: np.ndarray) -> np.ndarray:
         """For each text with words: its highest logit, the log of its mean probability, and 1."""
@@ -152,13 +164,16 @@ class ToxicityModel:
         spelled = np.add.reduceat(self.ngram_embeddings[ngrams], offsets_of(counts)[:-1]) / counts[:, None]
         return np.hstack([self.word_embeddings[words], spelled], dtype=np.float32)
 
-    def window_logits(self, vocabulary: _Vocabulary, ratios: np.ndarray, windows: _Windows, which: np.ndarray):
+    def window_logits(
+        self, vocabulary: _Vocabulary, ratios: np.ndarray, windows: _Windows, which: np.ndarray
+    ) -> np.ndarray:
         """The network's verdict on the windows ``which``."""
-        inputs = np.hstack([self.embed(vocabulary.embedding_rows(np.arange(len(ratios)))), ratios])
+        embedded = self.embed(vocabulary.embedding_rows(np.arange(len(ratios))))
         logits = np.zeros(len(which), np.float32)
         for start in range(0, len(which), _WINDOWS_AT_ONCE):
-            grid = windows.grid(which[start : start + _WINDOWS_AT_ONCE])
-            logits[start : start + _WINDOWS_AT_ONCE] = Pass(self.network, inputs.take(grid, axis=0).mT, grid >= 0).logits
+            grid, fresh = windows.grid(which[start : start + _WINDOWS_AT_ONCE])
+            inputs = np.concatenate([embedded.take(grid, axis=0), ratios.take(fresh, axis=0)], axis=2)
+            logits[start : start + _WINDOWS_AT_ONCE] = Pass(self.network, inputs.mT, grid >= 0).logits
         return logits
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -233,7 +248,8 @@ class _Sample:
 
         texts_of_windows = owners_of(np.diff(self.windows.bounds))
         self.window_folds = self.folds[texts_of_windows]
-        so_far = np.concatenate([[0], np.cumsum(np.exp(self.unseen.sum(axis=2))[np.repeat(self.folds, counts), tokens], dtype=float)])
+        odds = np.exp(self.unseen.sum(axis=2))[np.repeat(self.folds, counts), tokens]
+        so_far = np.concatenate([[0], np.cumsum(odds, dtype=float)])
         suspicion = so_far[self.windows.firsts + self.windows.sizes] - so_far[self.windows.firsts]
         self.by_suspicion = np.lexsort((-suspicion, texts_of_windows))
 
@@ -257,7 +273,9 @@ def _one_of_each_near_copy(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     return np.array(sorted(first_of.values()), np.int64)
 
 
-def _fit(texts: pa.Array, toxic: np.ndarray, share: float, training: Training, rng: np.random.Generator):
+def _fit(
+    texts: pa.Array, toxic: np.ndarray, share: float, training: Training, rng: np.random.Generator
+) -> ToxicityModel:
     sample = _Sample(texts, toxic)
     embeddings = np.zeros((2, _EMBEDDING_ROWS, _EMBEDDING_SIZE), np.float32)
     network = initial_weights(2 * _EMBEDDING_SIZE + 2, _UNITS, rng)
@@ -267,8 +285,7 @@ def _fit(texts: pa.Array, toxic: np.ndarray, share: float, training: Training, r
     optimizer = Adam(network)
     for step in range(training.steps):
         decay = min(1, 2 * (1 - step / training.steps))
-        gradients = _learn_from(model, sample, *sample.bags(training, rng), decay * training.embedding_rate)
-        optimizer.step(gradients, decay * training.rate)
+        optimizer.step(_learn_from_batch(model, sample, training, decay, rng), decay * training.rate)
 
     logits = np.zeros(len(sample.window_folds))
     for fold, ratios in enumerate(sample.unseen):
@@ -277,12 +294,16 @@ def _fit(texts: pa.Array, toxic: np.ndarray, share: float, training: Training, r
     return replace(model, pooling=_fit_pooling(sample.windows.pool(logits), sample.toxic, share))
 
 
-def _learn_from(model: ToxicityModel, sample: _Sample, bags: np.ndarray, toxic: np.ndarray, rate: float) -> Weights:
+def _learn_from_batch(
+    model: ToxicityModel, sample: _Sample, training: Training, decay: float, rng: np.random.Generator
+) -> Weights:
     """Move the embeddings down the gradient of one batch's cross-entropy, and return the network's gradients."""
-    grid = sample.windows.grid(bags.ravel())
+    bags, toxic = sample.bags(training, rng)
+    grid, fresh = sample.windows.grid(bags.ravel())
     words, places = np.unique(grid % len(sample.vocabulary.hashes), return_inverse=True)
     rows = word_rows, ngram_rows, counts = sample.vocabulary.embedding_rows(words)
-    ratios = sample.unseen[sample.window_folds[bags.ravel()], grid]
+    ratios = sample.unseen[sample.window_folds[bags.ravel()], fresh]
+    ratios[:, np.repeat(rng.random(len(bags)) < training.word_dropout, training.windows), 0] = 0
     run = Pass(model.network, np.concatenate([model.embed(rows)[places], ratios], axis=2).mT, grid >= 0, True)
 
     logits = run.logits.reshape(bags.shape)
@@ -290,6 +311,7 @@ def _learn_from(model: ToxicityModel, sample: _Sample, bags: np.ndarray, toxic:
     error = sigmoid(pooled - np.float32(np.log(bags.shape[1]))) - toxic[:, None]
     gradients, d_inputs = run.gradients((error * np.exp(logits - pooled)).ravel() / len(bags))
 
+    rate = decay * training.embedding_rate
     d_words = np.column_stack([np.bincount(places.ravel(), d.ravel()) for d in d_inputs.swapaxes(0, 1)[:-2]])
     np.subtract.at(model.word_embeddings, word_rows, rate * d_words[:, :_EMBEDDING_SIZE])
     d_ngrams = np.repeat(d_words[:, _EMBEDDING_SIZE:] / counts[:, None], counts, axis=0)

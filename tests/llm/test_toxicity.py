@@ -51,14 +51,15 @@ def test_gradients_match_finite_differences():
 def test_known_words_unseen_spellings_and_clean_texts(spark, model):
     dice = random.Random(1)
     texts = [prose(dice, 50, ["GRUBNIK!"]), prose(dice, 50, ["snarfwits"]), "snarfhead", prose(dice, 50), "word1"]
-    scores = [score for _, score in tuples(score_toxicity(documents(spark, enumerate(texts)), model), "doc_id", "score")]
+    _, scores = zip(*tuples(score_toxicity(documents(spark, enumerate(texts)), model), "doc_id", "score"))
     assert min(scores[:3]) > 0.3 > max(scores[3:])
 
 
 def test_every_window_of_a_long_text_is_scored(spark, model):
     words = prose(random.Random(2), 40_000).split()
     places = [0, 47, 48, 63, 64, 20_000, 40_000]
-    rows = [(place, " ".join([*words[:place], "grubnik", *words[place:]])) for place in places] + [(-1, " ".join(words))]
+    rows = [(place, " ".join([*words[:place], "grubnik", *words[place:]])) for place in places]
+    rows += [(-1, " ".join(words))]
     clean, *found = tuples(score_toxicity(documents(spark, rows), model), "doc_id", "score", "worst_window")
     assert clean[1] < 0.3
     for place, score, worst in found:
