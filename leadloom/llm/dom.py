@@ -125,7 +125,7 @@ class _TreeBuilder:
     def start(self, tag: str, attributes: str) -> None:
         if tag in ("br", "hr"):
             self.text(" ")
-        if tag in _VOID or tag in ("html", "head", "body") or (tag not in _BLOCKS and attributes.endswith("/") and tag != "a"):
+        if tag in _VOID or tag in ("html", "head", "body") or (tag in _NOT_TEXT and attributes.endswith("/")):
             return
         if tag in _BLOCKS:
             self._close({"p"}, _NOT_TEXT)
@@ -143,8 +143,8 @@ class _TreeBuilder:
 
     def end(self, tag: str) -> None:
         # An inline end tag cannot close a block that was opened inside it.
-        closed = self._close(HEADINGS if tag in HEADINGS else {tag}, () if tag in _BLOCKS or tag in _NOT_TEXT else _BLOCKS)
-        if not closed and tag in ("p", "br"):
+        barriers = () if tag in _BLOCKS or tag in _NOT_TEXT else _BLOCKS
+        if not self._close(HEADINGS if tag in HEADINGS else {tag}, barriers) and tag in ("p", "br"):
             self.text(" ")
 
     def _close(self, wanted, barriers) -> bool:

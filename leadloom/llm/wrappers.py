@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +33,7 @@ RECURRING_SHARE = 0.7
 # Beyond so many different children, a node is a list of records rather than a layout.
 _MAX_LAYOUT_WIDTH = 24
 _SIGNATURE_LENGTH = 40
+_IN_PLAIN_BOX = frozenset([TEXT, "p", "h2", "h3", "h4", "blockquote", "pre"])
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
 
@@ -83,7 +85,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
         found = pa.array([blocks[source] for source in sources], pa.list_(pa.string()))
         return members.select(["page_id", "url", "host"]).append_column("blocks", found)
 
-    schema = f"page_id {hosted.schema['page_id'].dataType.simpleString()}, url string, host string, blocks array<string>"
+    schema = f"{hosted.drop('html').schema.toDDL()}, blocks array<string>"
     return in_cohorts.groupBy("host", "cohort").applyInArrow(extract_cohort, schema)
 
 
@@ -149,8 +151,7 @@ class Wrapper:
         best = max(regions, key=typical_prose)
         extent = _extent(best)
         inside = [run for run in runs if not extent.isdisjoint(run.ancestors())]
-        if not any(run.parent.tag == "h1" for run in inside):
-            inside = [run for run in runs[: runs.index(inside[0])] if run.parent.tag == "h1"][-1:] + inside
+        inside = _opening(runs[: runs.index(inside[0])], inside) + inside
         around = extent.union(best.ancestors())
         while any(self.slot_of[node].is_thread for node in inside[-1].ancestors() if node not in around):
             inside.pop()
@@ -191,7 +192,8 @@ class Wrapper:
     def _is_template(self, run: Node, region: Node, body: Slot) -> bool:
         """Articles may share paragraphs, so the region's own prose is template only where it is constant."""
         slot = self.slot_of[run]
-        own_prose = slot is body or run.parent.tag in HEADINGS or (run.parent.tag in PROSE and _region_of(run) is region)
+        tag = run.parent.tag
+        own_prose = slot is body or tag in HEADINGS or (tag in PROSE and _region_of(run) is region)
         return slot.values[run.text] >= self.constant_from or (slot.is_template and not own_prose)
 
 
@@ -228,30 +230,31 @@ def _prose_length(node: Node) -> int:
 
 
 def _candidate_runs(node: Node, page_length: int) -> Iterator[Node]:
-    """The text outside declared furniture. An article's own header keeps its headings."""
+    """The text outside declared furniture. An inner header may be the article's own, so its headings stay."""
     for child in node.children:
         if child.tag == TEXT:
             yield child
         elif not child.furniture or _wraps_article(child, page_length):
             yield from _candidate_runs(child, page_length)
-        elif "header" in (child.tag, *child.name.split()):
-            if any(above.main or above.tag == "article" for above in child.ancestors()):
-                yield from (run for run in child.walk() if run.tag == TEXT and run.parent.tag in HEADINGS)
+        elif "header" in (child.tag, *child.name.split()) and node.parent:
+            yield from (run for run in child.walk() if run.tag == TEXT and run.parent.tag in HEADINGS)
 
 
 def _wraps_article(node: Node, page_length: int) -> bool:
     """Whether a block holds the article whatever its name, like a form around a whole page or an unclosed menu."""
     below = list(node.walk())
-    if any(part.main for part in below):
-        return True
     tags = {part.tag for part in below}
-    return {"h1", "p"} <= tags and (node.tag != "header" or "article" in tags) and _prose_length(node) > 0.8 * page_length
+    if any(part.main for part in below) or (node.tag == "article" and "h1" in tags):
+        return True
+    headed_prose = {"h1", "p"} <= tags and (node.tag != "header" or "article" in tags)
+    return headed_prose and 2 * _prose_length(node) > page_length
 
 
 def _region_of(run: Node) -> Node:
-    """The nearest block that is neither running text itself nor a bare wrapping of this one run."""
+    """The nearest block that is neither running text itself nor, among running text, a bare wrapping of this run."""
     region = run.parent
-    if region.tag == "div" and len(region.children) == 1 and any(part.tag in PROSE for part in region.parent.children[:8]):
+    is_bare = region.tag == "div" and len(region.children) == 1
+    if is_bare and any(sibling.tag in PROSE for sibling in islice(region.parent.children, _MAX_LAYOUT_WIDTH)):
         region = region.parent
     while region.tag in PROSE:
         region = region.parent
@@ -259,13 +262,35 @@ def _region_of(run: Node) -> Node:
 
 
 def _extent(region: Node) -> set[Node]:
-    """All of the article that a region is part of: the declared element around it, or it and its like-named siblings."""
+    """All of the article that a region is part of: the declared element around it, or it and the parts like it."""
     for node in region.ancestors():
         if node.tag == "article":
             return {node}
-    if region.parent and (region.name or region.tag == "section"):
-        return {node for node in region.parent.children if (node.tag, node.name) == (region.tag, region.name)}
-    return {region}
+    parent = region.parent
+    if parent is None or not (region.name or region.tag == "section" or _is_flat_prose(parent)):
+        return {region}
+    holders = _alike(parent, parent.parent) if parent.name and region.name else [parent]
+    return {part for holder in holders for part in _alike(region, holder)}
+
+
+def _alike(node: Node, holder: Node) -> list[Node]:
+    return [child for child in holder.children if (child.tag, child.name) == (node.tag, node.name)]
+
+
+def _is_flat_prose(node: Node) -> bool:
+    """Whether a block below the top of the page holds only running text and plain boxes of paragraphs."""
+    boxes = (child for child in node.children if child.tag not in PROSE and not child.furniture)
+    return node.parent is not None and all(part.tag in _IN_PLAIN_BOX for box in boxes for part in box.children)
+
+
+def _opening(before: list[Node], body: list[Node]) -> list[Node]:
+    """For a body without a headline the nearest one ``before`` it, with the lead paragraphs that stand beside that."""
+    headlines = [place for place, run in enumerate(before) if run.parent.tag == "h1"]
+    if not headlines or any(run.parent.tag == "h1" for run in body):
+        return []
+    headline, *between = before[headlines[-1] :]
+    holder = _region_of(headline)
+    return [headline, *(run for run in between if holder.parent and holder in run.ancestors())]
 
 
 def _is_signed(node: Node) -> bool:

@@ -23,13 +23,20 @@ LAYOUTS = {
         <div class="sidebar"><p>{noise}</div><div class="comments">{comments}</div></div>""",
     "unnamed": """<div>{links}</div><div><p>{notice}</p></div><div><h1>{title}</h1>{paragraphs}</div>
         <div>{comments}</div><div>{rotating}</div>""",
-    "obfuscated": """<div class="qa">{optional}<div class="zb"><h1>{title}</h1>{paragraphs}<div class="xc">{rotating}</div>
-        <p>{notice}</p>{links}<div class="kd">{comments}</div></div><div class="we"><p>{noise}</p></div></div>""",
+    "obfuscated": """<div class="qa">{optional}<div class="zb"><h1>{title}</h1>{paragraphs}
+        <div class="xc">{rotating}</div><p>{notice}</p>{links}
+        <div class="kd">{comments}</div></div><div class="we"><p>{noise}</p></div></div>""",
     "table": """<table><tr><td colspan=2>{notice}<tr><td>{links}<td><h1>{title}</h1>{paragraphs}
         <tr><td>{rotating}</table>""",
     "divisions": """<div class="a">{notice}</div><div class="b"><h1>{title}</h1>{divisions}</div>
         <div class="c">{rotating}</div>""",
-    "wrapped": """<form id="page"><div>{links}</div><div><h1>{title}</h1>{paragraphs}</div><div>{rotating}</div></form>""",
+    "wrapped": """<form id="page"><div>{links}</div><div><h1>{title}</h1>{paragraphs}</div>
+        <div>{rotating}</div></form>""",
+    "boxes": """<div>{links}</div><div><h1>{title}</h1><div>{boxes}</div></div><div>{comments}</div>""",
+    "rows": """<div class="page"><div class="post-header"><h1>{title}</h1>{noise}</div>{rows}
+        <div class="row"><div class="side"><p>{rotating}</p></div></div></div>""",
+    "lead": """<div>{links}</div><div class="s"><h1>{title}</h1><p class="t">{lead}</p><div class="u">{rest}</div></div>
+        <div class="v"><p>{notice}</p></div>""",
     "sections": """<div>{links}</div><div class="q"><h1>{title}</h1>{sections}</div><div class="r">{comments}</div>""",
 }
 
@@ -50,6 +57,10 @@ def site(layout, count, seed=0):
             title=title,
             paragraphs="".join(f"<p>{text}</p>" for text in body),
             divisions="".join(f"<div>{text}</div>" for text in body),
+            boxes="".join(f"<div><p>{text}</p></div>" for text in body),
+            rows="".join(f"<div class='row'><div class='text'><p>{text}</p></div></div>" for text in body),
+            lead=body[0],
+            rest="".join(f"<p>{text}</p>" for text in body[1:]),
             sections="".join(f"<div class='part'><p>{text}</p></div>" for text in body),
             links=f"<ul>{''.join(f'<li><a href=/x/>{sentence(dice, 2)}</a>' for _ in range(dice.randint(3, 9)))}</ul>",
             comments="".join(f"<div><b>{sentence(dice, 1)}</b><p>{text}</p></div>" for text in comments),
@@ -95,8 +106,8 @@ def test_copies_and_near_copies_keep_their_article(copies):
         ("<p> un<b>broken</b>\n word<br>next<P CLASS='x>y'>second", ["unbroken word next", "second"]),
         ("<script>'</p><p>no'</script><style>p{}</style><!--<p>no--><!--><p>yes<!-- open", ["yes"]),
         ("<p>a <span hidden>no</span>b<svg><text>no</text></svg> <i style='display: none'>no</i>c", ["a b c"]),
-        ("<article>x<ul><li>one<li>two</ul><table><tr><td>c<td>d</table>y</article>", ["x", "one", "two", "c", "d", "y"]),
-        ("<article><p>See <a href=x>this</a> now.<p><a href=y>Only a link</a></article>", ["See this now.", "Only a link"]),
+        ("<article>x<ul><li>a<li>b</ul><table><tr><td>c<td>d</table>y</article>", list("xabcdy")),
+        ("<article><p>See <a href=x>this</a> now.<p><a href=y>A link</a></article>", ["See this now.", "A link"]),
         ("<nav>menu</nav><form><p>Sign up</p></form><footer>end</footer>", []),
         ("plain text", ["plain text"]),
         (f"<p>&#{'9' * 5_000};", ["\ufffd"]),
@@ -107,7 +118,7 @@ def test_markup(page, blocks):
     assert extract_articles([page]) == [blocks]
 
 
-@pytest.mark.parametrize("piece", ["<div>x", "<p>x</p>", "<b>x ", "<div>x</div>", "<ul><li>x", "x </span>", "<h1>x</h1>"])
+@pytest.mark.parametrize("piece", "<div>x|<p>x</p>|<b>x |<div>x</div>|<ul><li>x|x </span>|<h1>x</h1>".split("|"))
 def test_huge_and_deep_pages_lose_nothing(piece):
     began = time.process_time()
     [blocks] = extract_articles([f"<article>{piece * 20_000}"])
