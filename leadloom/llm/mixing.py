@@ -55,8 +55,8 @@ class Mix:
         readings = self.tape.where("taken > 0").selectExpr("*", "explode(sequence(0, (taken - 1) div size)) AS epoch")
         readings = readings.withColumn("offset", F.expr("offset + epoch * source_size"))
         readings = readings.withColumn("size", F.expr("least(size, taken - epoch * size)"))
-        cut = readings.selectExpr("*", f"explode(sequence(offset div {words}, (offset + size - 1) div {words})) AS block")
-        return cut.join(self.blocks, ["source_key", "block"]).selectExpr(
+        touched = F.expr(f"sequence(offset div {words}, (offset + size - 1) div {words})")
+        return readings.withColumn("block", F.explode(touched)).join(self.blocks, ["source_key", "block"]).selectExpr(
             "shard",
             "position",
             "source",
@@ -149,11 +149,8 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: float) -> tuple
     level, exhausted_before = 0.0, None
     while True:
         exhausted = (weight > 0) & (supply <= weight * level)
-        words, count, given, open_weight = sources.agg(
-            *(F.coalesce(F.sum(term), F.lit(0)) for term in (
-                F.col("source_size"), exhausted.cast("int"), F.when(exhausted, supply), F.when(~exhausted, weight)
-            ))
-        ).first()
+        terms = F.col("source_size"), exhausted.cast("int"), F.when(exhausted, supply), F.when(~exhausted, weight)
+        words, count, given, open_weight = (total or 0 for total in sources.agg(*map(F.sum, terms)).first())
         if count == exhausted_before or not open_weight:
             return sources.withColumn("target", F.least(supply, weight * level)), given + open_weight * level
         level, exhausted_before = max(level, (budget * words - given) / open_weight), count

@@ -27,7 +27,9 @@ _MAILBOX = frozenset(string.ascii_lowercase + string.digits + "._%+-")
 _DIGITS = frozenset(string.digits)
 # What may stand between a cue and its value, as in `account no.: 123` or `token = "abc"`.
 _LEAD_IN = r"""(?:[ _](?:number|no\.?|id))?["']?(?:\ is)?[ \t:=#]{1,8}["']?"""
-_PRIVATE_URL = re.compile(r"://[^/@]{1,256}@|[?&](?:e?mail|user(?:name|_?id)?|\w{0,16}token|password|session\w{0,3})=[^&]")
+_PRIVATE_FIELD = r"e?mail|user(?:name|_?id)?|\w{0,16}token|password|session\w{0,3}"
+_PRIVATE_URL = re.compile(rf"://[^/@]{{1,256}}@|[?&](?:{_PRIVATE_FIELD})=[^&]")
+_STREET = "street|st|avenue|ave|road|rd|lane|ln|drive|dr|boulevard|blvd|way"
 
 
 def _passes_luhn(number: str) -> bool:
@@ -128,7 +130,7 @@ PARSERS = (
     _cued(
         "street_address",
         ("address", "lives at", "ship to"),
-        r"[0-9]{1,5}[a-z]? (?:[\w.'-]{1,30} ){1,4}?(?:street|st|avenue|ave|road|rd|lane|ln|drive|dr|boulevard|blvd|way)",
+        r"[0-9]{1,5}[a-z]? (?:[\w.'-]{1,30} ){1,4}?" + f"(?:{_STREET})",
     ),
     _cued(
         "secret",

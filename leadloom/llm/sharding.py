@@ -52,8 +52,8 @@ def assign_shards(
     Placement depends on ``doc_id`` alone, so copies of a text spread evenly and rows with one id stay together.
     A row without an id is placed by its ``text``; rows with neither share a slot. Every row is kept.
     """
-    owners = lookup_table(shards, table_size)
-    table = docs.sparkSession.createDataFrame(pa.table({"slot": np.arange(table_size, dtype=np.int32), "shard": owners}))
+    slots = {"slot": np.arange(table_size, dtype=np.int32), "shard": lookup_table(shards, table_size)}
+    table = docs.sparkSession.createDataFrame(pa.table(slots))
     key = F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), "text"))
     unplaced = docs.drop("slot", "shard")
     slotted = unplaced.withColumn("slot", F.pmod(key, F.lit(table_size)).cast("int"))

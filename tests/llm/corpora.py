@@ -10,7 +10,8 @@ from leadloom.runtime import small_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 # Null, empty, blank, letterless, padded, non-ASCII, control characters, and very long.
-ODD_TEXTS = [None, "", " \t\r\n", "12 345 !?", "  one\x0btwo\x0c ", "ÉTÉ été\u00a0😀 a\u2003b İ", "a\x00b \x1f", "long text " * 150_000]
+ODD_TEXTS = [None, "", " \t\r\n", "12 345 !?", "  one\x0btwo\x0c ", "ÉTÉ été\u00a0😀 a\u2003b İ", "a\x00b \x1f"]
+ODD_TEXTS += ["long text " * 150_000]
 
 
 def documents(spark, rows):
@@ -27,7 +28,7 @@ def odd_rows(first_id):
 
 def with_clashing_columns(rows, *names):
     """``rows`` with extra columns under the given names, and under some that working columns are likely to have."""
-    likely = ["row", "key", "draw", "label", "size", "slice", "count", "root", "route", "start", "rank", "_salt", "a.b c"]
+    likely = [*"row key draw label size slice count root route start rank _salt".split(), "a.b c"]
     return rows.withColumns({name: F.lit("extra") for name in [*names, *likely]})
 
 

@@ -65,7 +65,8 @@ def test_matches_plain_windows(spark, min_words, min_coverage, words_per_automat
 
 def test_spans_are_cut_and_covered_documents_dropped(spark):
     benchmark = small_table(spark, [(1, "What is the capital of Atlantis?")], ITEMS)
-    rows = [(1, "Intro.\nwhat is THE capital, of Atlantis? Then more of my own words"), (2, "is the capital of"), (3, None)]
+    rows = [(1, "Intro.\nwhat is THE capital, of Atlantis? Then more of my own words")]
+    rows += [(2, "is the capital of"), (3, None)]
     docs = with_clashing_columns(documents(spark, rows), "n_words")
     found = find_contamination(docs, benchmark, min_words=4)
     assert tuples(found, "doc_id", "longest_match", "hit_spans")[0] == (1, 6, [{"start": 1, "end": 7}])
@@ -88,4 +89,4 @@ def test_sample_documents(spark, data_dir, sample):
         ids = row.pop("item_ids")
         row.update(n_items=len(ids), items_sha256=sha256(",".join(ids)), contaminated=row["n_hit"] > 0)
     assert any(row["contaminated"] for row in expected)
-    assert_same(queries.benchmark_contamination(spark, data_dir).drop("longest_match"), expected)
+    assert_same(queries.benchmark_contamination(spark, data_dir), expected)

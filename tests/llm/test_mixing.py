@@ -32,7 +32,8 @@ def check_usage(usage, rows, tolerance):
     for _, text, _, source in rows:
         sizes[source] += len(split_at_white_space(text))
     targets = exact_targets(sizes)
-    assert Counter(tuples(usage, "doc_id", "size")) == Counter((row[0], len(split_at_white_space(row[1]))) for row in rows)
+    counted = Counter((row[0], len(split_at_white_space(row[1]))) for row in rows)
+    assert Counter(tuples(usage, "doc_id", "size")) == counted
     for row in usage:
         assert (row["source_size"], row["target"]) == (sizes[row["source"]], pytest.approx(targets[row["source"]]))
         assert 0 <= row["taken"] <= 2 * row["size"]
@@ -86,7 +87,8 @@ def test_odd_rows_and_clashing_columns(spark):
 
 
 def test_named_weights_and_whole_documents(spark):
-    rows = [(number, "w " * 10, None, source) for number, source in enumerate(["a"] * 10 + [None] * 20 + ["unnamed"] * 10)]
+    sources = ["a"] * 10 + [None] * 20 + ["unnamed"] * 10
+    rows = [(number, "w " * 10, None, source) for number, source in enumerate(sources)]
     mixed = mix_sources(documents(spark, rows), {"a": 3, None: 1}, budget=0.5, max_epochs=3).documents()
     assert Counter(tuples(mixed, "source")) == {("a",): 15, (None,): 5}
     short = mix_sources(documents(spark, rows), {"a": 1}, budget=1, max_epochs=1.5).documents()

@@ -33,12 +33,13 @@ def digests(cleaned):
         yield row | {"kept_sha256": sha256(kept)}
 
 
-@pytest.mark.parametrize("window, vocabulary, crowded_segments", [(13, "aé", 2_000), (13, "aé", 3), (3, "abcdefgA", 2)])
-def test_matches_all_windows(spark, monkeypatch, as_if_large, window, vocabulary, crowded_segments):
+@pytest.mark.parametrize("window, letters, crowded_segments", [(13, "aé", 2_000), (13, "aé", 3), (3, "abcdefgA", 2)])
+def test_matches_all_windows(spark, monkeypatch, as_if_large, window, letters, crowded_segments):
     monkeypatch.setattr(passages, "SEGMENTS_PER_AUTOMATON", 40)
-    texts = random_texts(window, 120, vocabulary, 70)
+    texts = random_texts(window, 120, letters, 70)
     texts += [f"u{n} v{n} {STOCK_PHRASE} w{n}" for n in range(60)] + texts[:10] * 3 + ["long text " * 300]
-    rows = [*zip(range(len(texts) - 20, -20, -1), texts), *odd_rows(1_000), (None, STOCK_PHRASE), (2**63 - 1, STOCK_PHRASE)]
+    rows = [*zip(range(len(texts) - 20, -20, -1), texts), *odd_rows(1_000)]
+    rows += [(None, STOCK_PHRASE), (2**63 - 1, STOCK_PHRASE)]
     docs = with_clashing_columns(documents(spark, rows), "spans", "starts", "n_words", "clean_text").repartition(5)
     assert_same(digests(remove_repeated_passages(docs, window, crowded_segments)), by_all_windows(rows, window))
 
@@ -52,7 +53,8 @@ def test_layout_is_kept_and_windows_are_judged_on_the_input(spark):
 
 
 def test_a_passage_in_every_text_takes_its_route_once():
-    router, texts, ids = passages._Router(13, np.zeros(0, np.uint64)), pa.array([STOCK_PHRASE] * 500), pa.array(range(500))
+    router = passages._Router(13, np.zeros(0, np.uint64))
+    texts, ids = pa.array([STOCK_PHRASE] * 500), pa.array(range(500))
     routes, _, starts, shared = passages._census(router, texts, ids)
     assert shared.all() and len(set(routes)) == len(routes)
     routes, *_ = passages._cut_segments(router, texts, ids, ids, pa.array([sorted(set(starts))] * 500))

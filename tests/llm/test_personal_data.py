@@ -39,13 +39,15 @@ def by_search(text):
 
 def test_core_kinds_match_whole_text_searches(spark):
     dice = random.Random(0)
-    pieces = "@ @ . . . - + ( ) a Z é 😀 ٣ 0 1 25 255 256 007 x.y a@b.test 1.2.3.4 4111111111111111 +1 555-0100".split()
+    pieces = "@ @ . . . - + ( ) a Z é 😀 ٣ 0 1 25 255 256 007 x.y a@b.test 1.2.3.4 +1 555-0100".split()
+    pieces += ["4111111111111111"]
     texts = ["".join(dice.choices([*pieces, " ", " ", "\n"], k=dice.randint(0, 40))) for _ in range(6_000)]
     rows = [*enumerate(texts), *odd_rows(10_000)]
     found = records(find_personal_data(with_clashing_columns(documents(spark, rows), "pii_spans", "redacted_text")))
     assert len(found) == len(rows)
     for row in found:
-        assert [tuple(span.values()) for span in row["pii_spans"] if span["kind"] in CORE_KINDS] == by_search(row["text"])
+        core = [tuple(span.values()) for span in row["pii_spans"] if span["kind"] in CORE_KINDS]
+        assert core == by_search(row["text"])
         assert (row["redacted_text"] == row["text"]) == (not row["pii_spans"])
     assert {span["kind"] for row in found for span in row["pii_spans"]} == set(CORE_KINDS)
 
