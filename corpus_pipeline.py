@@ -11,7 +11,8 @@ from leadloom.llm.language import keep_identified
 from leadloom.llm.queries import production_language_model, production_mix, read_corpus_table
 from leadloom.llm.sharding import assign_shards, lay_out_shards
 from leadloom.llm.simhash import drop_near_duplicates
-from leadloom.runtime import stage
+from leadloom.runtime import new_workspace, stage, temporary_staging
+from leadloom.sources.exports import export_new_table
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +50,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each one's result is written to the shared folder and read from there."""
+    """Apply all stages to ``documents``. Each one's result is written to the shared folder and read from there.
+
+    Only the last result is left there.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir), release_shuffles=True)
-    return docs
+    *earlier, (_, last) = STAGES
+    with temporary_staging():
+        for _, step in earlier:
+            docs = stage(step(spark, docs, sf_dir), release_shuffles=True)
+        return export_new_table(last(spark, docs, sf_dir), new_workspace(spark, "corpus"))
