@@ -111,8 +111,8 @@ def first_sightings(
     """For each ``domain``, the first ``email`` in a usable result, even one that is not its search's candidate."""
     top = top_results(_described(results, suffixes), max_results)
     sightings = top.where("domain IS NOT NULL AND NOT is_listicle AND snippet_email IS NOT NULL")
-    first = F.min(F.struct(*RESULT_KEY, F.col("snippet_email").alias("email")))
-    return without_directories(sightings.groupBy("domain").agg(first.alias("first")), blocklist).select("domain", "first.*")
+    first = F.min(F.struct(*RESULT_KEY, F.col("snippet_email").alias("email"))).alias("first")
+    return without_directories(sightings.groupBy("domain").agg(first), blocklist).select("domain", "first.*")
 
 
 def candidates_as_requests(candidates: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def judge_outcomes(events: DataFrame) -> DataFrame:
 
 
 def judge_ledger_rows(leads: DataFrame) -> DataFrame:
-    """Check complete lead rows against the lists of allowed values. Of those that pass, a domain keeps its lowest id."""
+    """Check complete lead rows against the allowed values. Of those that pass, a domain keeps its lowest id."""
     reason = first_that_applies(
         bad_category=_outside("category", V.CATEGORIES),
         bad_mode=_outside("processing_mode", V.PROCESSING_MODES),
@@ -99,7 +99,8 @@ def judge_ledger_rows(leads: DataFrame) -> DataFrame:
     judged = leads.withColumn("reason", reason)
     holders = accepted(judged).groupBy("domain").agg(F.min("id").alias("first_id"), F.count("*").alias("holders"))
     contested = look_up(judged, holders.where("holders > 1"), "domain")
-    return contested.selectExpr(*leads.columns, "coalesce(reason, if(id > first_id, 'repeated_domain', NULL)) AS reason")
+    repeated = "if(id > first_id, 'repeated_domain', NULL)"
+    return contested.selectExpr(*leads.columns, f"coalesce(reason, {repeated}) AS reason")
 
 
 def check_ledger_keys(judged: DataFrame) -> None:

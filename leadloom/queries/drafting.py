@@ -89,7 +89,8 @@ def draft_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def draft_retry_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counters of successive drafting runs, each replaying the next recorded attempt, until one drafts nothing."""
     generators = partial(recorded_answers, read_table(spark, data_dir, "completions"))
-    return run_draft_with_retries(spark, generator_for_run=generators, series_id="retry", **_replay_options(spark, data_dir))
+    options = _replay_options(spark, data_dir)
+    return run_draft_with_retries(spark, generator_for_run=generators, series_id="retry", **options)
 
 
 def _profile(spark: SparkSession, data_dir: str) -> SenderProfile:

@@ -57,7 +57,7 @@ def test_parallel_passes_with_a_hot_name_and_a_hot_domain(spark, monkeypatch):
 
 def test_separate_components_are_decided_in_separate_tasks(spark, as_if_large):
     claims = spark.range(400).selectExpr("string(id) AS name_key", "string(id div 2) AS domain", "id AS rank")
-    links = spark.range(400).where("id % 4 IN (0, 2)").selectExpr("string(id) AS name_key", "string(id ^ 2) AS other_key")
+    links = spark.range(0, 400, 2).selectExpr("string(id) AS name_key", "string(id ^ 2) AS other_key")
     winners = admission._resolve(claims, links)
     assert tuples(winners, "rank") == [(n,) for n in range(400) if n % 4 in (0, 3)]
     assert len(winners.inputFiles()) == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -84,7 +84,8 @@ def test_the_sample_cycle_equals_its_stages_one_after_another(spark, data_dir, s
 
     def enrich(leads):
         finds = (row["status"] == V.PENDING and crawl.first_find(row["domain"]) for row in leads)
-        return [row | dict(status=V.READY, contact_email=find["email"]) if find else row for row, find in zip(leads, finds)]
+        news = (dict(status=V.READY, contact_email=find["email"]) if find else {} for find in finds)
+        return [row | new for row, new in zip(leads, news)]
 
     def draft(leads):
         statuses = dict(tuples(sql_over(data_dir, leads)(drafting_sql.DRAFT_RUN), "lead_id", "status"))
