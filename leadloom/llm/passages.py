@@ -14,7 +14,7 @@ Hashes decide only where words are compared, never whether they are equal, so th
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -89,15 +89,15 @@ def remove_repeated_passages(
     router = _Router(window, _crowded_routes(keyed, window, crowded_segments))
 
     census_schema = "route long, key long, start int, shared boolean"
-    census = expand(keyed.select("text", "key"), census_schema, partial(_census, router), _CHUNK_BYTES)
+    census = _expand_in_order(keyed.select("text", "key"), census_schema, partial(_census, router))
     is_shared = F.col("shared") | (F.count("*").over(Window.partitionBy("route")) > 1)
     shared = census.withColumn("shared", is_shared).where("shared")
     marks = stage(shared.groupBy("key").agg(F.collect_set("start").alias("starts")), release_shuffles=True)
 
-    # Both joins read one shuffle of the texts. Only the narrow side is hashed, so texts are never sorted.
+    # Both joins read one shuffle of the texts.
     marked = keyed.join(marks.hint("shuffle_hash"), "key").select("text", "doc_id", "key", "starts")
     segment_schema = f"route long, words string, seen_in long, places {_PLACES}"
-    segments = expand(marked, segment_schema, partial(_cut_segments, router), _CHUNK_BYTES)
+    segments = _expand_in_order(marked, segment_schema, partial(_cut_segments, router))
     in_shards = segments.repartition("route").sortWithinPartitions("route", "seen_in")
     repeats = in_shards.mapInArrow(partial(_search_shards, window), "key long, doc_id long, start int, end int")
     spans = repeats.groupBy("key").agg(F.collect_set(F.struct("doc_id", "start", "end")).alias("spans"))
@@ -108,6 +108,11 @@ def remove_repeated_passages(
     return cleaned.withColumn("clean_text", F.coalesce("clean_text", "text")).drop("key", "text", "spans")
 
 
+def _expand_in_order(rows: DataFrame, schema: str, derive: Callable) -> DataFrame:
+    """Where a row is sent depends on the others in its chunk, so a task that is run again must form the same chunks."""
+    return expand(rows.sortWithinPartitions("key"), schema, derive, _CHUNK_BYTES)
+
+
 def _crowded_routes(keyed: DataFrame, window: int, crowded_segments: int) -> np.ndarray:
     """The most crowded routes, as judged from a sample. They steer only how the work is spread."""
     router = _Router(window, np.zeros(0, np.uint64))
