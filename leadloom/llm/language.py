@@ -79,7 +79,7 @@ def train_language_model(
     labelled = docs.select("doc_id", "text", F.col("lang").cast("string").alias("label"))
     labelled = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
     idf = _inverse_document_frequencies(labelled)
-    texts, labels = collect_texts(draw_by_label(labelled, max_rows, seed)[0], max_bytes)
+    texts, labels = collect_texts(draw_by_label(labelled, max_rows, seed)[0], max_rows, max_bytes)
     return _fit(texts, labels, idf, ftrl, np.random.default_rng(seed))
 
 

@@ -1,16 +1,17 @@
 """Bounded, repeatable samples of labelled texts, for fitting classifiers."""
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.runtime import small_table
+from leadloom.runtime import small_table, stage
 
 MAX_LABELS = 1_000
 
 
 def draw_by_label(rows: DataFrame, max_rows: int, seed: int) -> tuple[DataFrame, dict]:
-    """Pick at most ``max_rows`` of ``rows`` (``doc_id``, ``label``, ...), about as many of every label.
+    """Pick about ``max_rows`` different ``rows`` by hash, about as many of every ``label``.
 
     A rare label is taken whole. Returns the picked rows with their ``draw``, any lowest few of which are a fair
     sample in turn, and how many of all ``rows`` have each label. Rows without a label are left out.
@@ -20,24 +21,25 @@ def draw_by_label(rows: DataFrame, max_rows: int, seed: int) -> tuple[DataFrame,
     sizes = dict(counts.take(MAX_LABELS + 1))
     if len(sizes) > MAX_LABELS:
         raise ValueError(f"A classifier can learn at most {MAX_LABELS} different labels.")
-    evenly = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / (1 << 52)
+    evenly = F.pmod(F.xxhash64(*rows.columns, F.lit(seed)), F.lit(1 << 52)) / (1 << 52)
     drawn = (
         labelled.join(F.broadcast(small_table(rows.sparkSession, list(sizes.items()), counts.schema)), "label")
         .select(*rows.columns, (evenly * F.col("count")).alias("draw"))
         .where(F.col("draw") < _rows_per_label(sorted(sizes.values()), max_rows))
     )
-    return drawn.orderBy("draw", *rows.columns).limit(max_rows), sizes
+    return drawn, sizes
 
 
-def collect_texts(drawn: DataFrame, max_bytes: int) -> tuple[pa.Array, list]:
-    """The ``text`` and ``label`` of the lowest of a bounded number of draws, up to ``max_bytes`` of whole texts.
+def collect_texts(drawn: DataFrame, max_rows: int, max_bytes: int) -> tuple[pa.Array, list]:
+    """The ``text`` and ``label`` of the lowest draws, once each, up to ``max_rows`` and ``max_bytes`` of whole texts.
 
     A text that alone would fill a tenth of the sample is passed over, so that it cannot crowd out the others.
     """
     size = F.octet_length("text")
-    so_far = F.sum(size).over(Window.orderBy("draw", "label", "text").rowsBetween(Window.unboundedPreceding, 0))
-    fitting = drawn.where(size <= max_bytes // 10).select("text", "label", so_far.alias("so_far"))
-    sample = fitting.where(F.col("so_far") <= max_bytes).toArrow().sort_by("so_far")
+    fitting = stage(drawn.where(size <= max_bytes // 10).groupBy("draw", "label").agg(F.min("text").alias("text")))
+    lowest = fitting.select("draw", size.alias("size")).orderBy("draw").limit(max_rows).toArrow()
+    within = lowest["draw"].to_numpy()[np.cumsum(lowest["size"].to_numpy()) <= max_bytes]
+    sample = fitting.where(F.col("draw") <= float(within.max(initial=-1))).toArrow().sort_by("draw")
     return sample["text"].combine_chunks(), sample["label"].to_pylist()
 
 

@@ -206,8 +206,9 @@ def train_toxicity_model(
     """
     toxic = F.max((F.col("toxic").cast("int") != 0).cast("int"))
     drawn, sizes = draw_by_label(labels.groupBy("doc_id").agg(toxic.alias("label")), max_rows, seed)
-    examples = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(drawn), "doc_id")
-    texts, marks = collect_texts(examples.groupBy(*drawn.columns).agg(F.min("text").alias("text")), max_bytes)
+    chosen = F.broadcast(drawn.orderBy("draw").limit(max_rows))
+    examples = docs.select("doc_id", F.col("text").cast("string")).join(chosen, "doc_id")
+    texts, marks = collect_texts(examples, max_rows, max_bytes)
     share = (sizes.get(1, 0) + 0.1) / (sum(sizes.values()) + 1)
     return _fit(texts, np.array(marks, bool), share, training, np.random.default_rng(seed))
 
