@@ -26,7 +26,7 @@ from leadloom.runtime import stage
 COHORT_PAGES = 64
 COHORT_BYTES = 8 << 20
 # A text is constant if this share of a cohort's different pages has it in the same slot, and at least so many.
-CONSTANT_SHARE, CONSTANT_PAGES = 0.8, 2
+CONSTANT_SHARE, CONSTANT_PAGES = 0.8, 3
 # A slot is template if this share of its text also fills it on other pages.
 RECURRING_SHARE = 0.7
 
@@ -153,7 +153,7 @@ class Wrapper:
         inside = [run for run in runs if not extent.isdisjoint(run.ancestors())]
         inside = _opening(runs[: runs.index(inside[0])], inside) + inside
         around = extent.union(best.ancestors())
-        while any(self.slot_of[node].is_thread for node in inside[-1].ancestors() if node not in around):
+        while len(inside) > 1 and any(self.slot_of[box].is_thread for box in set(inside[-1].ancestors()) - around):
             inside.pop()
         body = self.slot_of[max(inside, key=self._varying_length)]
         links = _link_lists(inside) - {best}
