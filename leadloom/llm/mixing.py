@@ -24,7 +24,7 @@ MAX_BLOCK_WORDS = 2_048
 MIN_BLOCKS = 50_000
 BLOCKS_PER_SHARD = 4_096
 
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 32 << 20
 _BIDS_PER_ROW = 4_096
 
 
@@ -98,7 +98,7 @@ def mix_sources(
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
     )
     # Draws are uniform, so their leading bits cut even the largest source into small slices, in order.
-    slice_bits = min(24, max(6, (estimated_bytes(docs) // _SLICE_BYTES).bit_length()))
+    slice_bits = min(22, max(8, (estimated_bytes(docs) // _SLICE_BYTES).bit_length()))
     sized = sized.withColumn("slice", F.shiftright("draw", 64 - slice_bits))
     slices = stage(sized.groupBy("source_key", "row.source", "slice").agg(F.sum("size").alias("words")))
 
