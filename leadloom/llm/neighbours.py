@@ -1,31 +1,33 @@
 """Approximate nearest neighbours by inner product, with forests of random-projection trees.
 
 The vectors are cut into shards and the queries into blocks, both of bounded size. A task grows one shard's
-forest and searches it for one block: all trees share one priority queue, so the search enters whichever leaf is
-most promising in any tree, and the vectors of those leaves are then reranked exactly. How many leaves to enter
+forest and searches it for one block: all trees share one priority queue, so the search enters whichever leaves
+are most promising in any tree, and the vectors in them are then reranked exactly. How many leaves to enter
 is measured for each shard, against brute force on a few of its own vectors. Spark merges the shards' answers.
 """
 
-import heapq
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadloom.llm.arrays import offsets_of, ranges
+from leadloom.llm.arrays import offsets_of, ranges, run_starts
 from leadloom.operators.joins import look_up
 from leadloom.runtime import stage
 
 # A shard, or a block of queries, holds about this many components: 16,384 vectors of length 64.
 COMPONENTS_PER_SHARD = 1 << 20
 
-_Candidates = Callable[[np.ndarray], np.ndarray]
+_SCORES_AT_ONCE = 1 << 23
+
+# Given scaled points and queries and the number wanted, yields each query's rough scores: -inf for no candidate.
+_Scorer = Callable[[np.ndarray, np.ndarray, int], Iterator[np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -47,58 +49,75 @@ class Forest:
     """
 
     def __init__(self, vectors: np.ndarray, settings: ForestSettings):
-        rng = np.random.default_rng(settings.seed)
-        points = vectors / np.abs(vectors).max()
-        squares = np.square(points).sum(axis=1)
-        points = np.column_stack([points, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
-        points = points.astype(np.float32)
-        self.size = len(points)
-        self.first_leaf = 1 << max(0, math.ceil(math.log2(self.size / max(2, settings.leaf_size))))
+        rng, squares = np.random.default_rng(settings.seed), np.square(vectors).sum(axis=1)
+        points = np.column_stack([vectors, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
+        self.vectors, self.trees = vectors, settings.trees
+        self.first_leaf = 1 << max(0, math.ceil(math.log2(len(points) / max(2, settings.leaf_size))))
         # A plane's last entry is its offset. Queries have 0 in the added component, so that weight is not kept.
-        self.planes = np.zeros((settings.trees, self.first_leaf, points.shape[1]))
-        self.members = [self._grow(points, planes, rng) for planes in self.planes]
-
-    def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The members of all trees' leaves, by rising sum of squared distances to the planes crossed to reach them."""
-        direction = query / np.abs(query).max()
-        direction = np.append(direction / np.linalg.norm(direction), -1)
-        queue = [(0.0, tree, 1) for tree in range(len(self.planes))]
-        while queue:
-            crossed, tree, node = heapq.heappop(queue)
-            planes = self.planes[tree]
-            while node < self.first_leaf:
-                margin = float(planes[node].dot(direction))
-                node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (crossed + margin * margin, tree, node ^ 1))
-            yield self.members[tree][node]
-
-    def candidates(self, query: np.ndarray, leaves: int) -> np.ndarray:
-        """The vectors in the query's best ``leaves``."""
-        found = np.zeros(self.size, bool)
-        found[np.concatenate(list(islice(self.leaves(query), leaves)))] = True
-        return np.flatnonzero(found)
-
-    def leaves_needed(self, query: np.ndarray, wanted: np.ndarray) -> list[int]:
-        """How many leaves the search has entered when it meets each of the ``wanted`` vectors."""
-        missing, needed = np.zeros(self.size, bool), []
-        missing[wanted] = True
-        for entered, members in enumerate(self.leaves(query), 1):
-            needed += [entered] * np.count_nonzero(missing[members])
-            missing[members] = False
-            if len(needed) == len(wanted):
+        self.planes = np.zeros((self.trees, self.first_leaf, points.shape[1]), np.float32)
+        self.members = np.concatenate([self._grow(points, planes, rng) for planes in self.planes])
+
+    def leaves(self, queries: np.ndarray) -> Iterator[np.ndarray]:
+        """Search for all queries at once. A step pops as many branches as there are trees, and yields their leaves.
+
+        Row ``q`` of ``crossed``, ``trees`` and ``nodes`` is the priority queue of query ``q``. A branch's priority
+        is the sum of the squared distances to the planes that must be crossed to reach it.
+        """
+        directions = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+        directions = np.pad(directions, ((0, 0), (0, 1)), constant_values=-1)
+        trees = np.tile(np.arange(self.trees, dtype=np.int32), (len(queries), 1))
+        queue = np.zeros(trees.shape, np.float32), trees, np.ones_like(trees)
+        while waiting := np.isfinite(queue[0]).sum(axis=1).max():
+            order = np.argsort(queue[0], axis=1)
+            crossed, trees, nodes = (np.take_along_axis(part, order[:, : self.trees], 1) for part in queue)
+            entries = [[np.take_along_axis(part, order[:, self.trees : waiting], 1) for part in queue]]
+            while (inner := nodes < self.first_leaf).any():
+                margins = np.full(nodes.shape, np.inf, np.float32)
+                margins[inner] = np.vecdot(self.planes[trees[inner], nodes[inner]], directions[inner.nonzero()[0]])
+                nodes = np.where(inner, 2 * nodes + (margins > 0), nodes)
+                entries.append([crossed + margins * margins, trees, nodes ^ 1])
+            queue = [np.hstack(parts) for parts in zip(*entries)]
+            yield (trees - 1) * self.first_leaf + nodes
+
+    def leaves_needed(self, probes: np.ndarray, wanted: int, target_recall: float) -> int:
+        """How many leaves the vectors ``probes`` must enter to meet that share of their nearest others."""
+        rows, queries = np.arange(len(probes))[:, None], _scaled(self.vectors[probes], axis=1)
+        missing = np.zeros((len(probes), len(self.vectors)), bool)
+        missing[rows, np.argpartition(queries @ self.vectors.T, -wanted)[:, -wanted:]] = True
+        missing[rows, probes[:, None]] = False
+        allowed, entered = (1 - target_recall) * np.count_nonzero(missing), 0
+        for leaves in (column for popped in self.leaves(queries) for column in popped.T):
+            missing[rows, self.members[leaves]], entered = False, entered + 1
+            if entered >= self.trees and np.count_nonzero(missing) <= allowed:
                 break
-        return needed
-
-    def _grow(self, points: np.ndarray, planes: np.ndarray, rng: np.random.Generator) -> dict[int, np.ndarray]:
-        members = {1: np.arange(self.size)}
-        for node in range(1, self.first_leaf):
-            own = members.pop(node)
-            first, second = points[rng.choice(own, 2, replace=False)]
-            normal = (first - second) / (np.linalg.norm(first - second) or 1)
-            heights, half = points[own] @ normal, len(own) // 2
-            order = np.argpartition(heights, half)
-            planes[node, :-1], planes[node, -1] = normal[:-1], heights[order[half]]
-            members[2 * node], members[2 * node + 1] = own[order[:half]], own[order[half:]]
+        return entered
+
+    def scores(self, queries: np.ndarray, leaves: int) -> Iterator[np.ndarray]:
+        """Each query's products with the vectors in its best ``leaves``. A leaf serves all its visitors at once."""
+        entered = np.hstack(list(islice(self.leaves(queries), math.ceil(leaves / self.trees))))[:, :leaves]
+        visitors, turns = np.unravel_index(np.argsort(entered, axis=None), entered.shape)
+        visited, products = entered[visitors, turns], np.empty((*entered.shape, self.members.shape[1]), np.float32)
+        for start, end in pairwise([*np.flatnonzero(run_starts(visited)), len(visited)]):
+            members = self.vectors.take(self.members[visited[start]], axis=0)
+            products[visitors[start:end], turns[start:end]] = queries.take(visitors[start:end], axis=0) @ members.T
+        for own_leaves, own_products in zip(entered, products):
+            row = np.full(len(self.vectors), -np.inf, np.float32)
+            row[self.members[own_leaves].ravel()] = own_products.ravel()
+            yield row
+
+    def _grow(self, points: np.ndarray, planes: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+        """Fill in one tree's planes, a level at a time. Returns its leaves, evened out by repeating a few points."""
+        members = np.resize(rng.permutation(len(points)), (1, -(-len(points) // self.first_leaf) * self.first_leaf))
+        while len(members) < self.first_leaf:
+            count, size = members.shape
+            ends = np.take_along_axis(members, rng.integers(size // 2, size=(count, 2)) + [0, size // 2], 1)
+            normals = points[ends[:, 0]] - points[ends[:, 1]]
+            normals /= np.linalg.norm(normals, axis=1, keepdims=True) + np.finfo(np.float32).tiny
+            heights = (points.take(members, axis=0) @ normals[..., None])[..., 0]
+            order = np.argpartition(heights, size // 2, axis=1)
+            planes[count : 2 * count, :-1] = normals[:, :-1]
+            planes[count : 2 * count, -1] = heights[np.arange(count), order[:, size // 2]]
+            members = np.take_along_axis(members, order, 1).reshape(2 * count, -1)
         return members
 
 
@@ -117,12 +136,12 @@ def nearest_neighbours(
     A row takes no part if its id is null, or its vector is null, empty or zero or has a null or non-finite
     component. Only vectors of equal length are compared. An id that repeats counts once, with its least vector.
     """
-    return _search(vectors, queries, k, partial(_forest_candidates, settings), components_per_shard)
+    return _search(vectors, queries, k, partial(_forest_scores, settings), components_per_shard)
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The true answer to ``nearest_neighbours``, by brute force over the same shards and blocks."""
-    return _search(vectors, queries, k, lambda shard, _: lambda query: np.arange(len(shard)), COMPONENTS_PER_SHARD)
+    return _search(vectors, queries, k, _all_scores, COMPONENTS_PER_SHARD)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -132,9 +151,7 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return met.agg(F.coalesce(F.try_divide(F.count("hit"), F.count("*")), F.lit(1.0))).first()[0]
 
 
-def _search(
-    vectors: DataFrame, queries: DataFrame, k: int, index: Callable[[np.ndarray, int], _Candidates], components: int
-) -> DataFrame:
+def _search(vectors: DataFrame, queries: DataFrame, k: int, scorer: _Scorer, components: int) -> DataFrame:
     if k < 1:
         raise ValueError("Ask for at least one neighbour.")
     vectors, queries = _usable(vectors), _usable(queries)
@@ -152,7 +169,7 @@ def _search(
         return narrow.repartition(4 * tasks, *cell).groupBy(*cell)
 
     def answer(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _answer(shard, block, k, index)
+        return _answer(shard, block, k, scorer)
 
     cells = dealt(vectors, "shard", "block").cogroup(dealt(queries, "block", "shard"))
     answers = cells.applyInArrow(answer, "query_id long, vec_id long, score double")
@@ -173,40 +190,43 @@ def _as_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return rows["vec_id"].to_numpy(), components.reshape(len(rows), -1)
 
 
-def _answer(shard: pa.Table, block: pa.Table, k: int, index: Callable[[np.ndarray, int], _Candidates]) -> pa.Table:
+def _answer(shard: pa.Table, block: pa.Table, k: int, scorer: _Scorer) -> pa.Table:
     """Each query's best ``k`` in one shard. Copies of a vector are one point of the index, with all their ids."""
     answers = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(shard) and len(block):
         ids, vectors = _as_matrix(shard)
         points, point_of, copies = np.unique(vectors, axis=0, return_inverse=True, return_counts=True)
         ids, first_ids = ids[np.argsort(point_of, kind="stable")], offsets_of(copies)
-        candidates_of = index(points, min(k + 1, len(points)))
-        for query_id, query in zip(*_as_matrix(block)):
-            candidates = candidates_of(query)
-            # Unlike a matrix product, this adds up every row in the same way, so equal vectors tie exactly.
-            scores = np.einsum("ij,j->i", points.take(candidates, axis=0), query)
-            place = min(k + 1, len(scores))
-            best = np.flatnonzero(~(scores < np.partition(scores, -place)[-place]))
-            counts = np.minimum(copies[candidates[best]], k + 1)
-            found, scores = ids[ranges(first_ids[candidates[best]], counts)], np.repeat(scores[best], counts)
+        wanted, (query_ids, queries) = min(k + 1, len(points)), _as_matrix(block)
+        # Whatever single precision leaves within its worst rounding error of the best is scored exactly.
+        error = 2 * (points.shape[1] + 2) * points.shape[1] * np.finfo(np.float32).eps
+        for query_id, query, rough in zip(query_ids, queries, scorer(_scaled(points), _scaled(queries, 1), wanted)):
+            best = np.flatnonzero(rough >= np.partition(rough, -wanted)[-wanted] - error)
+            # Unlike a matrix product, this adds up every row in the same order, so equal vectors tie exactly.
+            scores, counts = np.cumsum(points[best] * query, axis=1)[:, -1], np.minimum(copies[best], k + 1)
+            found, scores = ids[ranges(first_ids[best], counts)], np.repeat(scores, counts)
             order = np.lexsort((found, -scores))
             order = order[found[order] != query_id][:k]
             answers.append((np.full(len(order), query_id), found[order], scores[order]))
     return pa.table([np.concatenate(column) for column in zip(*answers)], ["query_id", "vec_id", "score"])
 
 
-def _forest_candidates(settings: ForestSettings, points: np.ndarray, wanted: int) -> _Candidates:
-    """Grow a shard's forest, and measure how far it must be searched."""
-    forest, needed = Forest(points, settings), []
-    for probe in np.random.default_rng(settings.seed).permutation(len(points))[: settings.probes]:
-        nearest = np.argpartition(points @ points[probe], -wanted)[-wanted:]
-        needed += forest.leaves_needed(points[probe], nearest[nearest != probe])
-    budget = math.ceil(np.quantile(needed or [1], settings.target_recall))
+def _scaled(values: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """In single precision, with a largest component of 1 overall or along ``axis``."""
+    return (values / np.abs(values).max(axis, keepdims=True)).astype(np.float32)
+
+
+def _all_scores(points: np.ndarray, queries: np.ndarray, wanted: int) -> Iterator[np.ndarray]:
+    return (points @ query for query in queries)
 
-    def candidates(query: np.ndarray) -> np.ndarray:
-        leaves = max(budget, settings.trees)
-        while len(found := forest.candidates(query, leaves)) < wanted:
-            leaves *= 2
-        return found
 
-    return candidates
+def _forest_scores(
+    settings: ForestSettings, points: np.ndarray, queries: np.ndarray, wanted: int
+) -> Iterator[np.ndarray]:
+    """Grow a shard's forest, measure how far it must be searched, and search it that far."""
+    forest = Forest(points, settings)
+    probes = np.random.default_rng(settings.seed).permutation(np.flatnonzero(points.any(axis=1)))[: settings.probes]
+    leaves = forest.leaves_needed(probes, wanted, settings.target_recall)
+    batch = max(1, _SCORES_AT_ONCE // (leaves * forest.members.shape[1]))
+    for start in range(0, len(queries), batch):
+        yield from forest.scores(queries[start : start + batch], leaves)

@@ -48,9 +48,9 @@ def test_clustered_vectors_need_few_candidates():
     rng = np.random.default_rng(0)
     points = np.repeat(rng.normal(size=(200, 32)), 40, axis=0) + rng.normal(0, 0.1, (8_000, 32))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    candidates_of = neighbours._forest_candidates(ForestSettings(), points, 21)
-    for query in points[::400]:
-        candidates = candidates_of(query)
+    points = points.astype(np.float32)
+    for query, scores in zip(points[::400], neighbours._forest_scores(ForestSettings(), points, points[::400], 21)):
+        candidates = np.flatnonzero(np.isfinite(scores))
         assert len(candidates) < 0.2 * len(points) and set(np.argsort(points @ query)[-21:]) <= set(candidates)
 
 
