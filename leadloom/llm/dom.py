@@ -53,7 +53,8 @@ _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 class Node:
     """A block, or a run of ``text`` between blocks of which ``linked`` characters lie in links.
 
-    ``name`` holds the words of its class and id. ``furniture`` and ``main`` are what the markup says that it is.
+    ``name`` holds the words of its class and id, or for the root the page's title. ``furniture`` and ``main``
+    are what the markup says that it is.
     """
 
     tag: str
@@ -92,6 +93,8 @@ def parse(page: str) -> Node:
             builder.end(tag)
         elif tag in _RAW_END:
             position = _RAW_END[tag].search(page, position).start()
+            if tag == "title" and not builder.root.name:
+                builder.root.name = " ".join(_decoded(page[markup.end() : position]).split())
         elif tag:
             builder.start(tag, attributes)
     builder.text(page[position:])
@@ -112,7 +115,7 @@ class _TreeBuilder:
 
     def text(self, raw: str) -> None:
         if raw and self.blocks[-1]:
-            self.run.append(html.unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw)
+            self.run.append(_decoded(raw))
             self.run_block = self.blocks[-1]
             if "a" in self.tags:
                 self.linked += len(self.run[-1])
@@ -159,6 +162,10 @@ class _TreeBuilder:
         return False
 
 
+def _decoded(raw: str) -> str:
+    return html.unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw
+
+
 def _element(tag: str, attributes: str, parent: Node) -> Node | None:
     """The block that takes an element's text: a new one, its ``parent`` if it is inline, or None if it is hidden."""
     if tag in _NOT_TEXT:

@@ -2,18 +2,18 @@
 
 Pages of one host are aligned, one after another, with a growing *wrapper* by simple tree matching (Yang, 1991);
 what does not align is inserted (Zhai and Liu, 2005). Each *slot* of the wrapper so gathers what all pages have
-in one place. Slots whose text is constant, or rotates among a few values, are template. The article is the
-region with the most varying prose. Adverts and comments vary too, so markup that names them is believed.
+in one place. Slots whose text is constant, or rotates among a few values, are template. Comments and teasers
+vary too, so the article is the varying text around the headline, and markup that names a part is believed.
 
 Every page takes part in induction. A host is cut into cohorts of bounded size, each with a wrapper of its own,
 so pages are shuffled once and parsed once, and a large host is spread over many tasks.
 """
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,7 +33,14 @@ RECURRING_SHARE = 0.7
 # Beyond so many different children, a node is a list of records rather than a layout.
 _MAX_LAYOUT_WIDTH = 24
 _SIGNATURE_LENGTH = 40
-_IN_PLAIN_BOX = frozenset([TEXT, "p", "h2", "h3", "h4", "blockquote", "pre"])
+# A headline's block holds the article once it has so many varying paragraphs, and not merely a byline or a lead.
+_LEAST_PARAGRAPHS = 2
+# Without a headline, it takes this share of the page's varying text. A declared article counts so many times.
+_BODY_SHARE, _DECLARED_WEIGHT = 0.8, 8
+# Headings under which the rest of a block is no longer the article.
+_AFTERWORD = re.compile(
+    r"\W*(?:\d+ |no |reader |user )?(?:comments?|repl(?:y|ies)|responses|leave a \w+|related \w+s)[\W\d]*", re.I
+)
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
 
@@ -60,8 +67,10 @@ class Slot:
 
     @cached_property
     def is_thread(self) -> bool:
-        """Whether pages keep a list of signed records here, as they do readers' comments."""
-        return any(sum(map(_is_signed, node.children)) > max(1, len(node.children) / 2) for node in self.nodes)
+        """Whether most of what pages keep here are signed records, as readers' comments are."""
+        records = [child for node in self.nodes for child in node.children if child.tag not in HEADINGS]
+        repeats = any(sum(map(_is_signed, node.children)) > 1 for node in self.nodes)
+        return repeats and sum(map(_is_signed, records)) > RECURRING_SHARE * len(records)
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
@@ -123,41 +132,33 @@ class Wrapper:
             layout = _layout([tree])
             _merge(root, layout, simple_tree_match(root, layout)[1])
         self.slot_of = {node: slot for slot in root.walk() for node in slot.nodes}
-        self.runs = {tree: list(_candidate_runs(tree, _prose_length(tree))) for tree in trees}
+        self.runs = {tree: self._without_threads(tree) for tree in trees}
 
         different = self._different_pages()
         self.constant_from = max(CONSTANT_PAGES, CONSTANT_SHARE * len(different))
         for runs in different:
             for slot, text in {(self.slot_of[run], run.text) for run in runs}:
                 slot.values[text] += 1
-        self.prose: dict[Slot, list[float]] = defaultdict(list)
-        for runs in different:
-            # Only a slot's fullest region on a page counts, so that many short comments cannot outweigh an article.
-            ascending = sorted(self._regions(runs).items(), key=lambda region: region[1])
-            for slot, weight in {self.slot_of[region]: weight for region, weight in ascending}.items():
-                self.prose[slot].append(weight)
 
     def article(self, tree: Node) -> list[str]:
-        """The varying text in the page's best region, after its headline."""
+        """The varying text in the part of the page that holds its article."""
         runs = self.runs[tree]
-        regions = self._regions(runs)
-        if not regions:
+        if not runs:
             return []
-
-        def typical_prose(region: Node) -> float:
-            on_pages = self.prose.get(self.slot_of[region]) or [regions[region]]
-            return sum(on_pages) / (len(on_pages) + 1)
-
-        best = max(regions, key=typical_prose)
-        extent = _extent(best)
-        inside = [run for run in runs if not extent.isdisjoint(run.ancestors())]
-        inside = _opening(runs[: runs.index(inside[0])], inside) + inside
-        around = extent.union(best.ancestors())
-        while len(inside) > 1 and any(self.slot_of[box].is_thread for box in set(inside[-1].ancestors()) - around):
-            inside.pop()
-        body = self.slot_of[max(inside, key=self._varying_length)]
-        links = _link_lists(inside) - {best}
-        return [run.text for run in inside if not self._is_template(run, best, body) and _list_of(run) not in links]
+        weights = Counter()
+        for run in runs:
+            weights.update(dict.fromkeys(run.ancestors(), self._varying_length(run)))
+        varying = [run for run in runs if self.slot_of[run].values[run.text] < self.constant_from]
+        inside = _article_runs(runs, weights, _headline(varying, tree.name))
+        body, links = max(inside, key=weights.get), _link_lists(inside)
+        return [run.text for run in inside if not self._is_template(run, body) and _list_of(run) not in links]
+
+    def _without_threads(self, tree: Node) -> list[Node]:
+        """The candidate runs outside threads, unless a thread is all that the page has."""
+        runs = list(_candidate_runs(tree, _prose_length(tree)))
+        threads = {node for node in tree.walk() if self.slot_of[node].is_thread}
+        threads -= {node for run in runs if run.parent.tag == "h1" for node in run.ancestors()}
+        return [run for run in runs if threads.isdisjoint(run.ancestors())] or runs
 
     def _different_pages(self) -> list[list[Node]]:
         """One page for each article, lest copies make it look constant.
@@ -175,26 +176,15 @@ class Wrapper:
         return different
 
     def _varying_length(self, run: Node) -> float:
-        return (len(run.text) - run.linked) / max(1, self.slot_of[run].values[run.text]) ** 2
-
-    def _regions(self, runs: list[Node]) -> dict[Node, float]:
-        """The varying prose that each block holds directly. A declared article, or a headline, multiplies it."""
-        regions: dict[Node, float] = defaultdict(float)
-        for run in runs:
-            regions[_region_of(run)] += self._varying_length(run)
-        headlines = (place for place, run in enumerate(runs[:-1]) if run.parent.tag == "h1")
-        headed = {_region_of(runs[place + 1]) for place in headlines if not self.slot_of[runs[place]].is_template}
-        for region in regions:
-            declared = any(node.main or node.tag == "article" for node in region.ancestors())
-            regions[region] *= (8 if declared else 1) * (4 if region in headed else 1)
-        return regions
-
-    def _is_template(self, run: Node, region: Node, body: Slot) -> bool:
-        """Articles may share paragraphs, so the region's own prose is template only where it is constant."""
         slot = self.slot_of[run]
-        tag = run.parent.tag
-        own_prose = slot is body or tag in HEADINGS or (tag in PROSE and _region_of(run) is region)
-        return slot.values[run.text] >= self.constant_from or (slot.is_template and not own_prose)
+        return (len(run.text) - run.linked) / max(1, slot.values[run.text], 3 * slot.is_template) ** 2
+
+    def _is_template(self, run: Node, body: Node) -> bool:
+        """Articles may share paragraphs, so the prose around the ``body`` is template only where it is constant."""
+        slot, tag = self.slot_of[run], run.parent.tag
+        beside_body = slot is self.slot_of[body] or (tag in PROSE and _region_of(run) is _region_of(body))
+        rotates = slot.is_template and not beside_body and tag not in HEADINGS
+        return rotates or slot.values[run.text] >= self.constant_from
 
 
 def _layout(nodes: list[Node]) -> Slot:
@@ -234,6 +224,8 @@ def _candidate_runs(node: Node, page_length: int) -> Iterator[Node]:
     for child in node.children:
         if child.tag == TEXT:
             yield child
+        elif child.tag in HEADINGS - {"h1"} and _AFTERWORD.fullmatch("".join(run.text for run in child.children)):
+            return
         elif not child.furniture or _wraps_article(child, page_length):
             yield from _candidate_runs(child, page_length)
         elif "header" in (child.tag, *child.name.split()) and node.parent:
@@ -251,54 +243,59 @@ def _wraps_article(node: Node, page_length: int) -> bool:
 
 
 def _region_of(run: Node) -> Node:
-    """The nearest block that is neither running text itself nor, among running text, a bare wrapping of this run."""
-    region = run.parent
-    is_bare = region.tag == "div" and len(region.children) == 1
-    if is_bare and any(sibling.tag in PROSE for sibling in islice(region.parent.children, _MAX_LAYOUT_WIDTH)):
-        region = region.parent
-    while region.tag in PROSE:
-        region = region.parent
-    return region
-
+    """The nearest block that is not running text itself."""
+    return next(node for node in run.parent.ancestors() if node.tag not in PROSE)
 
-def _extent(region: Node) -> set[Node]:
-    """All of the article that a region is part of: the declared element around it, or it and the parts like it."""
-    for node in region.ancestors():
-        if node.tag == "article":
-            return {node}
-    parent = region.parent
-    if parent is None or not (region.name or region.tag == "section" or _is_flat_prose(parent)):
-        return {region}
-    holders = _alike(parent, parent.parent) if parent.name and region.name else [parent]
-    return {part for holder in holders for part in _alike(region, holder)}
 
+def _is_declared(node: Node) -> bool:
+    return any(above.main or above.tag == "article" for above in node.ancestors())
 
-def _alike(node: Node, holder: Node) -> list[Node]:
-    return [child for child in holder.children if (child.tag, child.name) == (node.tag, node.name)]
 
+def _headline(runs: list[Node], title: str) -> Node | None:
+    """The first top-level heading or heading that the page's title quotes, by choice in a declared article."""
+    headings = [run for run in runs if run.parent.tag == "h1" or (run.parent.tag in HEADINGS and run.text in title)]
+    return max(headings, key=lambda run: (_is_declared(run), len(run.text) * (run.text in title)), default=None)
 
-def _is_flat_prose(node: Node) -> bool:
-    """Whether a block below the top of the page holds only running text and plain boxes of paragraphs."""
-    boxes = (child for child in node.children if child.tag not in PROSE and not child.furniture)
-    return node.parent is not None and all(part.tag in _IN_PLAIN_BOX for box in boxes for part in box.children)
 
+def _article_runs(runs: list[Node], weights: Counter, headline: Node | None) -> list[Node]:
+    """Widen from the headline, or else from the fullest region, to the first block that holds enough varying text.
 
-def _opening(before: list[Node], body: list[Node]) -> list[Node]:
-    """For a body without a headline the nearest one ``before`` it, with the lead paragraphs that stand beside that."""
-    headlines = [place for place, run in enumerate(before) if run.parent.tag == "h1"]
-    if not headlines or any(run.parent.tag == "h1" for run in body):
-        return []
-    headline, *between = before[headlines[-1] :]
-    holder = _region_of(headline)
-    return [headline, *(run for run in between if holder.parent and holder in run.ancestors())]
+    If only the whole page does, the article is the part where its body begins, and the parts named like that.
+    """
+    direct = Counter()
+    for run in runs:
+        direct[_region_of(run)] += weights[run]
+    body = max(direct, key=lambda region: direct[region] * (_DECLARED_WEIGHT if _is_declared(region) else 1))
+    *around, page = (headline or body).ancestors()
+    holders = [node for node in around if node.tag == "article"]
+    if headline:
+        paragraphs = (run for run in runs if run is not headline and weights[run] > _SIGNATURE_LENGTH)
+        held = Counter(node for run in paragraphs for node in run.ancestors())
+        holders += [node for node in around if held[node] >= _LEAST_PARAGRAPHS or node.main]
+    else:
+        holders += [node for node in around if weights[node] > _BODY_SHARE * weights[page] or node.main]
+    inside = [run for run in runs if holders and holders[0] in run.ancestors()]
+    if inside and (len(inside) < len(runs) or runs[0] is headline or _is_declared(holders[0])):
+        return inside
+    if headline:
+        runs = runs[runs.index(headline) :]
+        body = next((_region_of(run) for run in runs[1:] if weights[run] > _SIGNATURE_LENGTH), body)
+    holder = holders[0] if holders else page
+    kinds = {(node.tag, node.name) for node in body.ancestors() if node.parent is holder}
+    parts = {node for node in holder.children if not kinds or (node.tag, node.name) in kinds or node.tag in PROSE}
+    return [run for run in runs if run is headline or not parts.isdisjoint(run.ancestors())]
 
 
 def _is_signed(node: Node) -> bool:
-    """Whether a box opens with a short line that is no heading, such as an author and a date, and goes on in prose."""
-    if node.tag not in ("div", "article") or len(node.children) < 2:
+    """Whether a record opens with a short line, such as an author and a date, and goes on in prose."""
+    if node.tag not in ("div", "article", "li") or len(node.children) < 2:
+        return False
+    opening, following = node.children[:2]
+    if following.tag not in ("p", "div", TEXT) or (opening.tag, opening.name) == (following.tag, following.name):
         return False
-    opening = node.children[0]
-    return opening.tag not in HEADINGS and 0 < sum(len(part.text) for part in opening.walk()) <= _SIGNATURE_LENGTH
+    parts = list(opening.walk())
+    is_title = any(part.tag in ("h1", "h2", "h3") for part in parts)
+    return not is_title and 0 < sum(len(part.text) for part in parts) <= _SIGNATURE_LENGTH
 
 
 def _list_of(run: Node) -> Node:
@@ -307,8 +304,9 @@ def _list_of(run: Node) -> Node:
 
 
 def _link_lists(runs: list[Node]) -> set[Node]:
-    """The lists and blocks that consist almost wholly of links."""
+    """The lists and blocks that consist almost wholly of links, unless all do."""
     unlinked: dict[Node, float] = defaultdict(float)
     for run in runs:
         unlinked[_list_of(run)] += 0.7 * len(run.text) - run.linked
-    return {node for node, balance in unlinked.items() if balance < 0}
+    lists = {node for node, balance in unlinked.items() if balance < 0}
+    return lists if len(lists) < len(unlinked) else set()

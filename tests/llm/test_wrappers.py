@@ -12,6 +12,7 @@ from leadloom.llm.wrappers import Slot, extract_articles, extract_main_text, sim
 from leadloom.runtime import small_table
 from tests.helpers import records, tuples
 from tests.llm.corpora import with_clashing_columns
+from tests.llm.sites import random_site, sentence
 
 PAGES = "page_id long, url string, html string"
 LAYOUTS = {
@@ -35,16 +36,14 @@ LAYOUTS = {
     "boxes": """<div>{links}</div><div><h1>{title}</h1><div>{boxes}</div></div><div>{comments}</div>""",
     "rows": """<div class="page"><div class="post-header"><h1>{title}</h1>{noise}</div>{rows}
         <div class="row"><div class="side"><p>{rotating}</p></div></div></div>""",
+    "standfirst": """<div>{links}</div><div class="s"><div class="t"><h1>{title}</h1><p>{lead}</p></div>
+        <div class="u">{rest}</div></div><div class="v"><p>{noise}</p></div>""",
     "lead": """<div>{links}</div><div class="s"><h1>{title}</h1><p class="t">{lead}</p><div class="u">{rest}</div></div>
         <div class="v"><p>{notice}</p></div>""",
     "sections": """<div>{links}</div><div class="q"><h1>{title}</h1>{sections}</div><div class="r">{comments}</div>""",
 }
 
 
-def sentence(dice, words):
-    return " ".join("".join(dice.choices("abcdeéfghi", k=dice.randint(2, 8))) for _ in range(words)) + "."
-
-
 def site(layout, count, seed=0):
     """Pages in one of the layouts, and the blocks of their articles."""
     dice = random.Random(seed)
@@ -85,6 +84,16 @@ def test_a_page_alone_on_its_host(layout):
         assert extract_articles([page]) == [article]
 
 
+def test_accuracy_on_random_layouts():
+    right = found = wanted = 0
+    for seed in range(1_000, 1_100):
+        pages, articles = zip(*random_site(seed, 10))
+        for blocks, article in zip(extract_articles(list(pages)), articles):
+            right += sum(map(len, set(blocks) & set(article)))
+            found, wanted = found + sum(map(len, blocks)), wanted + sum(map(len, article))
+    assert right >= 0.97 * found and right >= 0.97 * wanted
+
+
 def test_constant_text_is_found_by_alignment_alone():
     pages, articles = zip(*site("obfuscated", 25))
     assert len(extract_articles([pages[0]])[0]) > len(articles[0])
