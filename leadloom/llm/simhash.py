@@ -66,27 +66,29 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """For each row its ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that it can reach.
 
-    Fingerprints link at ``max_distance`` differing bits or fewer. ``keeper`` identifies the row that stands for
-    the group. Null and blank texts share fingerprint 0, so they form a group. A repeated row appears as often
-    as it came. A row without an id links like any other; a group of only such rows has a null ``component_id``.
+    Fingerprints link at ``max_distance`` differing bits or fewer. Null and blank texts share fingerprint 0, so
+    they form a group. A repeated row appears as often as it came. A row without an id links like any other; a
+    group of only such rows has a null ``component_id``. An empty table gives an empty result.
     """
-    described = add_fingerprints(docs.select("doc_id", "text"), shingle_words)
-    rows = stage(described.select("fingerprint", _identity().alias("identity")))
-    distinct = stage(rows.groupBy("fingerprint").agg(F.min("identity").alias("identity")))
-    links = spanning_links(distinct.select("fingerprint"), max_distance, fingerprints_per_shard)
-    roots = connected_components(links).toDF("fingerprint", "root")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    keepers = rooted.groupBy("root").agg(F.min("identity").alias("keeper"))
-    grouped = look_up(rows, look_up(rooted.drop("identity"), keepers, "root").drop("root"), "fingerprint")
-    return grouped.select("identity.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"), "keeper")
+    rows, rooted = _link(docs, shingle_words, max_distance, fingerprints_per_shard)
+    lowest = rooted.groupBy("root").agg(F.min("identity.doc_id").alias("component_id"))
+    groups = stage(look_up(rooted.drop("identity"), lowest, "root").drop("root"))
+    return look_up(rows, groups, "fingerprint").select("identity.doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    fingerprints_per_shard: int = FINGERPRINTS_PER_SHARD,
+) -> DataFrame:
     """Keep one row of each of the ``near_duplicate_groups``: that with the smallest id, and one of its repeats."""
+    _, rooted = _link(docs, shingle_words, max_distance, fingerprints_per_shard)
     identity = unused_name()
-    keepers = near_duplicate_groups(docs, **options).select(F.col("keeper").alias(identity)).distinct()
-    once_each = docs.withColumn(identity, _identity()).dropDuplicates([identity])
-    return once_each.join(keepers, identity, "left_semi").drop(identity)
+    keepers = rooted.groupBy("root").agg(F.min("identity").alias(identity)).drop("root")
+    # Repeats are dropped on the join's own key, in its very type, so the texts are shuffled only once.
+    identified = docs.withColumn(identity, _identity().cast(keepers.schema[identity].dataType))
+    return identified.dropDuplicates([identity]).join(keepers, identity).drop(identity)
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, fingerprints_per_shard: int) -> DataFrame:
@@ -121,6 +123,18 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, fingerprints_per_
     return routed.repartition(tasks, "low", "high").groupBy("low", "high").applyInArrow(search, "node long, root long")
 
 
+def _link(
+    docs: DataFrame, shingle_words: int, max_distance: int, fingerprints_per_shard: int
+) -> tuple[DataFrame, DataFrame]:
+    """Every row's ``fingerprint`` and ``identity``; and each fingerprint's first identity and its group's ``root``."""
+    described = add_fingerprints(docs.select("doc_id", "text"), shingle_words)
+    rows = stage(described.select("fingerprint", _identity().alias("identity")))
+    distinct = stage(rows.groupBy("fingerprint").agg(F.min("identity").alias("identity")))
+    links = spanning_links(distinct.select("fingerprint"), max_distance, fingerprints_per_shard)
+    roots = connected_components(links).toDF("fingerprint", "root")
+    return rows, distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def _identity() -> Column:
     """Tells rows apart even if ids repeat or are missing, and orders them by id with the missing last."""
     return F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", F.xxhash64("text").alias("text_hash"))
