@@ -26,7 +26,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadloom.llm.arrays import offsets_of, owners_of, ranges, rolling_hashes, run_starts, scramble, struct_lists
+from leadloom.llm.arrays import owners_of, ranges, rolling_hashes, run_starts, scramble, struct_lists
 from leadloom.llm.batches import annotate, expand
 from leadloom.llm.words import AS_WRITTEN, SPANS, Words, hash_each
 from leadloom.runtime import stage

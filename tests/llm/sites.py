@@ -34,7 +34,8 @@ def random_site(seed, count):
     column = sometimes(element("div", "main"), "{}").format(article + ("" if inner_thread else sometimes(thread)))
     sidebar = sometimes(box("<p>{about}</p>{links}" + sometimes("<p>{teaser}</p>")))
     columns = sometimes(element("div"), "{}").format(sometimes(sidebar + column, column + sidebar))
-    layout = sometimes(element("div"), "{}").format(box("{links}") + sometimes(box("{notice}")) + columns + box("{end}"))
+    top = box("{links}") + sometimes(box("{notice}"))
+    layout = sometimes(element("div"), "{}").format(top + columns + box("{end}"))
 
     constants = {name: sentence(dice, dice.randint(8, 60)) for name in ("about", "notice", "end")}
     adverts = [sentence(dice, 14) for _ in range(3)]
