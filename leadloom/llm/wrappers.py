@@ -37,6 +37,8 @@ _SIGNATURE_LENGTH = 40
 _LEAST_PARAGRAPHS = 2
 # Without a headline, it takes this share of the page's varying text. A declared article counts so many times.
 _BODY_SHARE, _DECLARED_WEIGHT = 0.8, 8
+# An earlier part of the page is preferred to the fullest if it has this share of that one's varying text.
+_RIVAL_SHARE = 0.3
 # Headings under which the rest of a block is no longer the article.
 _AFTERWORD = re.compile(
     r"\W*(?:\d+ |no |reader |user )?(?:comments?|repl(?:y|ies)|responses|leave a \w+|related \w+s)[\W\d]*", re.I
@@ -156,7 +158,7 @@ class Wrapper:
     def _without_threads(self, tree: Node) -> list[Node]:
         """The candidate runs outside threads, unless a thread is all that the page has."""
         runs = list(_candidate_runs(tree, _prose_length(tree)))
-        threads = {node for node in tree.walk() if self.slot_of[node].is_thread}
+        threads = {box for box in tree.walk() if self.slot_of[box].is_thread and any(map(_is_signed, box.children))}
         threads -= {node for run in runs if run.parent.tag == "h1" for node in run.ancestors()}
         return [run for run in runs if threads.isdisjoint(run.ancestors())] or runs
 
@@ -260,30 +262,39 @@ def _headline(runs: list[Node], title: str) -> Node | None:
 def _article_runs(runs: list[Node], weights: Counter, headline: Node | None) -> list[Node]:
     """Widen from the headline, or else from the fullest region, to the first block that holds enough varying text.
 
-    If only the whole page does, the article is the part where its body begins, and the parts named like that.
+    Unless a headline or the markup sets that block apart from the rest of the page, only its leading parts count.
     """
-    direct = Counter()
+    direct, paragraphs = Counter(), Counter()
     for run in runs:
-        direct[_region_of(run)] += weights[run]
-    body = max(direct, key=lambda region: direct[region] * (_DECLARED_WEIGHT if _is_declared(region) else 1))
-    *around, page = (headline or body).ancestors()
-    holders = [node for node in around if node.tag == "article"]
-    if headline:
-        paragraphs = (run for run in runs if run is not headline and weights[run] > _SIGNATURE_LENGTH)
-        held = Counter(node for run in paragraphs for node in run.ancestors())
-        holders += [node for node in around if held[node] >= _LEAST_PARAGRAPHS or node.main]
-    else:
-        holders += [node for node in around if weights[node] > _BODY_SHARE * weights[page] or node.main]
-    inside = [run for run in runs if holders and holders[0] in run.ancestors()]
-    if inside and (len(inside) < len(runs) or runs[0] is headline or _is_declared(holders[0])):
+        direct[_region_of(run)] += weights[run] * (_DECLARED_WEIGHT if _is_declared(run) else 1)
+        if run is not headline and weights[run] > _SIGNATURE_LENGTH:
+            paragraphs.update(run.ancestors())
+    *around, page = (headline or max(direct, key=direct.get)).ancestors()
+
+    def holds_enough(node: Node) -> bool:
+        return paragraphs[node] >= _LEAST_PARAGRAPHS if headline else weights[node] > _BODY_SHARE * weights[page]
+
+    holders = [node for node in around if node.tag == "article"] + [n for n in around if n.main or holds_enough(n)]
+    holder = next(iter(holders), page)
+    inside = [run for run in runs if holder in run.ancestors()]
+    is_set_apart = headline and holder is not page and (holder.main or runs[0] is headline or len(inside) < len(runs))
+    if is_set_apart or holder.tag == "article":
         return inside
-    if headline:
-        runs = runs[runs.index(headline) :]
-        body = next((_region_of(run) for run in runs[1:] if weights[run] > _SIGNATURE_LENGTH), body)
-    holder = holders[0] if holders else page
-    kinds = {(node.tag, node.name) for node in body.ancestors() if node.parent is holder}
-    parts = {node for node in holder.children if not kinds or (node.tag, node.name) in kinds or node.tag in PROSE}
-    return [run for run in runs if run is headline or not parts.isdisjoint(run.ancestors())]
+    inside = inside[inside.index(headline) :] if headline else inside
+    parts = _leading_parts(holder, [run for run in inside if run is not headline], weights, paragraphs)
+    return [run for run in inside if run is headline or not parts.isdisjoint(run.ancestors())]
+
+
+def _leading_parts(holder: Node, runs: list[Node], weights: Counter, paragraphs: Counter) -> set[Node]:
+    """A block's own prose, and the first kind of part with several paragraphs: articles precede their comments."""
+    kinds: dict[tuple | None, set[Node]] = defaultdict(set)
+    for part in (node for run in runs for node in run.ancestors() if node.parent is holder):
+        kinds[None if part.tag in PROSE or part.tag == TEXT else (part.tag, part.name)].add(part)
+    weight = {kind: sum(weights[part] for part in parts) for kind, parts in kinds.items()}
+    fullest = max(weight, key=weight.get, default=None)
+    rivals = (kind for kind in kinds if _RIVAL_SHARE * weight[fullest] <= weight[kind])
+    leading = next((kind for kind in rivals if sum(paragraphs[p] for p in kinds[kind]) >= _LEAST_PARAGRAPHS), fullest)
+    return kinds[leading] | kinds[None]
 
 
 def _is_signed(node: Node) -> bool:

@@ -134,6 +134,22 @@ def test_huge_and_deep_pages_lose_nothing(piece):
     assert " ".join(blocks).count("x") == 20_000 and time.process_time() - began < 20
 
 
+def test_tag_soup_gives_only_visible_words_in_order():
+    # Deliberately corrupted markup, made up for the test.
+    tags = "div p h1 h2 h4 li ul article main section nav header form table td a b template svg".split()
+    markup = [f"<{slash}{tag}>" for tag in tags for slash in ("", "/")]
+    markup += ["<div class=ad>", "<h3>Comments</h3>", "<br>"]
+    dice = random.Random(0)
+    for _ in range(300):
+        pages = [
+            "".join(dice.choice([f" w{n:02} " * dice.choice([1, 15]), *dice.choices(markup, k=2)]) for n in range(size))
+            for size in dice.choices(range(60), k=dice.randint(1, 5))
+        ]
+        for page, blocks in zip(pages, extract_articles(pages), strict=True):
+            words = [word for block in blocks for word in block.split() if word != "Comments"]
+            assert words == sorted(words) and set(words) <= set(page.split())
+
+
 def test_simple_tree_matching_keeps_order():
     def tree(tag, *children):
         return Slot(tag, "", [], [tree(child) if isinstance(child, str) else child for child in children])
