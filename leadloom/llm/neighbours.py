@@ -1,9 +1,12 @@
 """Approximate nearest neighbours by inner product, with forests of random-projection trees.
 
-The vectors are cut into shards and the queries into blocks, both of bounded size. A task grows one shard's
+One tree at the top deals the vectors into regions, and sends each query to the regions that it ranks first. A
+region's vectors are cut into shards and its visitors into blocks, both of bounded size. A task grows one shard's
 forest and searches it for one block: all trees share one priority queue, so the search enters whichever leaves
-are most promising in any tree, and the vectors in them are then reranked exactly. How many leaves to enter
-is measured for each shard, against brute force on a few of its own vectors. Spark merges the shards' answers.
+are most promising in any tree, and the vectors in them are then reranked exactly. Spark merges the answers.
+
+How far to search is measured against brute force: among the regions with a few of the queries, and within each
+shard with a few of its own vectors. Vectors with structure are so searched narrowly, and those without it widely.
 """
 
 import math
@@ -18,13 +21,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.llm.arrays import offsets_of, ranges, run_starts
+from leadloom.llm.regions import Regions
 from leadloom.operators.joins import look_up
+from leadloom.operators.ordering import first_rows
 from leadloom.runtime import stage
 
 # A shard, or a block of queries, holds about this many components: 16,384 vectors of length 64.
 COMPONENTS_PER_SHARD = 1 << 20
+# The regions are fitted to a sample: about so many vectors for each, and at most about so many components in all.
+SAMPLED_PER_REGION, MAX_SAMPLED_COMPONENTS = 64, 1 << 23
 
 _SCORES_AT_ONCE = 1 << 23
+_ROUTED_AT_ONCE = 1_024
 
 # Given scaled points and queries and the number wanted, yields each query's rough scores: -inf for no candidate.
 _Scorer = Callable[[np.ndarray, np.ndarray, int], Iterator[np.ndarray]]
@@ -32,12 +40,17 @@ _Scorer = Callable[[np.ndarray, np.ndarray, int], Iterator[np.ndarray]]
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """``probes`` vectors of each shard decide how many leaves it takes to find ``target_recall`` of the nearest."""
+    """``probes`` vectors of each shard decide how many leaves it takes to find ``target_recall`` of the nearest.
+
+    Likewise ``region_probes`` queries decide how far to go to be in the regions of ``region_recall`` of them.
+    """
 
     trees: int = 32
     leaf_size: int = 96
     target_recall: float = 0.95
     probes: int = 64
+    region_recall: float = 0.99
+    region_probes: int = 256
     seed: int = 0
 
 
@@ -136,12 +149,13 @@ def nearest_neighbours(
     A row takes no part if its id is null, or its vector is null, empty or zero or has a null or non-finite
     component. Only vectors of equal length are compared. An id that repeats counts once, with its least vector.
     """
+    vectors, queries = _in_regions(_contenders(vectors, k), stage(_usable(queries)), k, settings, components_per_shard)
     return _search(vectors, queries, k, partial(_forest_scores, settings), components_per_shard)
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """The true answer to ``nearest_neighbours``, by brute force over the same shards and blocks."""
-    return _search(vectors, queries, k, _all_scores, COMPONENTS_PER_SHARD)
+    """The true answer to ``nearest_neighbours``, by brute force: every block of queries visits every shard."""
+    return _search(_contenders(vectors, k), stage(_usable(queries)), k, _all_scores, COMPONENTS_PER_SHARD)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -151,19 +165,65 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return met.agg(F.coalesce(F.try_divide(F.count("hit"), F.count("*")), F.lit(1.0))).first()[0]
 
 
+def _in_regions(
+    vectors: DataFrame, queries: DataFrame, k: int, settings: ForestSettings, components: int
+) -> tuple[DataFrame, DataFrame]:
+    """Give each vector its ``region``, and each query a row for every region that it visits.
+
+    This is done for the length that has most components. Any other length stays one region.
+    """
+    counts = vectors.groupBy("length").count().orderBy(-F.col("length") * F.col("count"), "length")
+    length, count = counts.first() or (1, 1)
+    needed = min(count * length / components, MAX_SAMPLED_COMPONENTS / (length * SAMPLED_PER_REGION))
+    depth = math.ceil(math.log2(needed))
+    if depth < 1:
+        return vectors, queries
+    is_usual, draw = F.col("length") == length, F.xxhash64("vec_id", F.lit(settings.seed))
+    stride = math.ceil(count / min(SAMPLED_PER_REGION << depth, MAX_SAMPLED_COMPONENTS / length))
+    sample = vectors.where(is_usual & (F.pmod(draw, F.lit(stride)) == 0)).toArrow().sort_by("vec_id")
+    regions = Regions.grow(_stacked(sample["embedding"].combine_chunks(), length), depth, settings.seed)
+
+    at_home = _placed(vectors, length, regions.homes)
+    probes = stage(queries.where(is_usual).orderBy(draw).limit(settings.region_probes))
+    nearest = stage(_search(vectors, probes, k, _all_scores, components), release_shuffles=True)
+    sought = nearest.join(at_home, "vec_id").select("query_id", "region")
+    reach = _reach_needed(regions, probes.toArrow(), sought.toArrow(), settings.region_recall)
+    return at_home, _placed(queries, length, partial(regions.visits, reach=reach, wanted=k + 1))
+
+
+def _reach_needed(regions: Regions, probes: pa.Table, sought: pa.Table, share: float) -> float:
+    """The priority by which ``probes`` have been to that share of the regions ``sought``. Without any, no limit."""
+    if not len(sought):
+        return math.inf
+    ids, queries = _as_matrix(probes)
+    priorities = regions.priorities(queries)[np.searchsorted(ids, sought["query_id"]), sought["region"].to_numpy()]
+    return np.quantile(priorities, share, method="higher")
+
+
+def _placed(rows: DataFrame, length: int, route: Callable) -> DataFrame:
+    """Each row of that ``length`` once for every region that ``route`` pairs it with, and the others as they are."""
+
+    def listed(embeddings: pa.Array) -> pa.Array:
+        lists = []
+        for part in np.array_split(_stacked(embeddings, length), len(embeddings) // _ROUTED_AT_ONCE + 1):
+            owners, regions = route(part)
+            lists.append(pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(part) + 1)), regions))
+        return pa.concat_arrays(lists)
+
+    is_usual, region = F.col("length") == length, F.explode(F.arrow_udf(listed, "array<long>")("embedding"))
+    return rows.where(is_usual).withColumn("region", region).union(rows.where(~is_usual))
+
+
 def _search(vectors: DataFrame, queries: DataFrame, k: int, scorer: _Scorer, components: int) -> DataFrame:
-    if k < 1:
-        raise ValueError("Ask for at least one neighbour.")
-    vectors, queries = _usable(vectors), _usable(queries)
     parts = F.ceil(F.sum("length") / components)
-    grid = vectors.groupBy("length").agg(parts.alias("shards"))
-    grid = stage(grid.join(queries.groupBy("length").agg(parts.alias("blocks")), "length"))
+    grid = vectors.groupBy("region").agg(parts.alias("shards"))
+    grid = stage(grid.join(queries.groupBy("region").agg(parts.alias("blocks")), "region"))
     tasks = grid.agg(F.sum(F.col("shards") * F.col("blocks"))).first()[0] or 1
 
     def dealt(rows: DataFrame, one: str, every: str):
-        placed = look_up(rows, grid, "length", "inner").withColumn(one, F.pmod(F.xxhash64("vec_id"), f"{one}s"))
+        placed = look_up(rows, grid, "region", "inner").withColumn(one, F.pmod(F.xxhash64("vec_id"), f"{one}s"))
         copied = placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)))
-        cell = ["length", "shard", "block"]
+        cell = ["region", "shard", "block"]
         # Cells are few bytes but much work, so their tasks must not be merged by size.
         narrow = copied.select(*(F.col(name).alias(name) for name in (*cell, "vec_id", "embedding")))
         return narrow.repartition(4 * tasks, *cell).groupBy(*cell)
@@ -177,17 +237,28 @@ def _search(vectors: DataFrame, queries: DataFrame, k: int, scorer: _Scorer, com
     return answers.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _contenders(vectors: DataFrame, k: int) -> DataFrame:
+    """Copies of a vector tie for every query, so only their ``k + 1`` smallest ids can ever be among the nearest."""
+    if k < 1:
+        raise ValueError("Ask for at least one neighbour.")
+    return stage(first_rows(_usable(vectors), "embedding", "vec_id", k + 1), release_shuffles=True)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
+    """The rows that take part. At first each ``length`` is one ``region``, numbered below those of the tree."""
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
     once_each = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
-    return stage(once_each.withColumn("length", F.size("embedding")))
+    return once_each.selectExpr("*", "size(embedding) AS length", "bigint(-size(embedding)) AS region")
 
 
 def _as_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     rows = rows.sort_by("vec_id")
-    components = rows["embedding"].combine_chunks().flatten().cast(pa.float64()).to_numpy()
-    return rows["vec_id"].to_numpy(), components.reshape(len(rows), -1)
+    return rows["vec_id"].to_numpy(), _stacked(rows["embedding"].combine_chunks(), len(rows["embedding"][0]))
+
+
+def _stacked(embeddings: pa.Array, length: int) -> np.ndarray:
+    return embeddings.flatten().cast(pa.float64()).to_numpy().reshape(-1, length)
 
 
 def _answer(shard: pa.Table, block: pa.Table, k: int, scorer: _Scorer) -> pa.Table:

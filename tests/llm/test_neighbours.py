@@ -7,6 +7,7 @@ import pytest
 
 from leadloom.llm import neighbours, queries
 from leadloom.llm.neighbours import ForestSettings, exact_neighbours, nearest_neighbours, recall
+from leadloom.llm.regions import Regions
 from leadloom.runtime import small_table
 from tests.helpers import assert_same, records, tuples
 from tests.llm.corpora import with_clashing_columns
@@ -54,17 +55,49 @@ def test_clustered_vectors_need_few_candidates():
         assert len(candidates) < 0.2 * len(points) and set(np.argsort(points @ query)[-21:]) <= set(candidates)
 
 
-def test_ties_odd_vectors_and_few_candidates(spark):
+def test_clustered_queries_visit_few_regions(spark):
+    rng = np.random.default_rng(0)
+    vectors = np.repeat(rng.normal(size=(160, 16)), 40, axis=0) + rng.normal(0, 0.1, (6_400, 16))
+    rows = list(enumerate((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32).tolist()))
+    table, settings, components = small_table(spark, rows, VECTORS), ForestSettings(trees=8, leaf_size=16), 6_400
+    asking = table.where("vec_id % 20 = 0")
+    homes, visits = neighbours._in_regions(*map(neighbours._usable, (table, asking)), 20, settings, components)
+    assert homes.count() == len(rows) and homes.select("region").distinct().count() == 16
+    assert visits.count() < 3 * asking.count()
+    found = records(nearest_neighbours(table, asking, 20, settings, components))
+    assert share_found(found, list(by_all_products(rows, 20))) >= 0.9
+
+
+def test_a_vector_has_the_same_regions_in_any_batch():
+    vectors = np.random.default_rng(0).normal(size=(300, 33)) * np.geomspace(1e-300, 1e300, 300)[:, None]
+    regions = Regions.grow(vectors[:101], 4, seed=0)
+    priorities = regions.priorities(vectors)
+    assert (priorities == np.vstack([regions.priorities(vector[None]) for vector in vectors])).all()
+    assert not priorities[regions.homes(vectors)].any()
+
+
+def test_a_query_passes_through_empty_regions():
+    regions = Regions.grow(np.repeat([[1.0, 0], [0, 1], [-1, 0]], [30, 2, 2], axis=0), 3, seed=0)
+    query = np.array([[-1.0, 0]])
+    assert regions.sampled[regions.visits(query, reach=0, wanted=21)[1]].max() >= 21
+    assert len(regions.visits(query, reach=0, wanted=99)[1]) == 8
+
+
+@pytest.mark.parametrize("components_per_shard", [1_000, 4], ids=["one region", "several"])
+def test_ties_odd_vectors_and_few_candidates(spark, components_per_shard):
     rows = [(0, [1, 0]), (7, [2, 1]), (3, [2, -1]), (3, [2, -1]), (-4, [-1, 0]), (20, [1, 1, 1]), (21, [0, 0, 2])]
     rows += [(40, None), (60, []), (80, [0, 0]), (1, [None, 1]), (2, [math.nan, 1]), (5, [math.inf, 0]), (None, [9, 9])]
-    table = with_clashing_columns(small_table(spark, [*rows, (100, [1])], VECTORS), "length", "shard", "score")
-    found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), 20)
+    rows += [(100, [1])]
+    table = with_clashing_columns(small_table(spark, rows, VECTORS), "length", "region", "shard", "score")
+    found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), 20, components_per_shard=components_per_shard)
     assert tuples(found) == [(0, 1, 3, 2.0), (0, 2, 7, 2.0), (0, 3, -4, -1.0), (20, 1, 21, 2.0)]
 
 
 def test_empty_tables(spark):
     none, one = small_table(spark, [], VECTORS), small_table(spark, [(1, [1.0])], VECTORS)
     assert records(nearest_neighbours(none, one, 5)) == records(nearest_neighbours(one, none, 5)) == []
+    several = small_table(spark, [(number, [number + 1.0]) for number in range(4)], VECTORS)
+    assert records(nearest_neighbours(several, none, 5, components_per_shard=2)) == []
 
 
 def test_sample_embeddings(spark, data_dir, sample):
