@@ -17,10 +17,13 @@ _LAYOUT = frozenset("article center details div fieldset hgroup main section tab
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    copyright disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    related replies reply share sidebar social sponsor sponsored subscribe""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist
+    comments consent cookie cookies copyright disqus footer gdpr header masthead menu modal nav navbar navigation
+    newsletter notice pager pagination popup promo related replies reply responses share sidebar signup social sponsor
+    sponsored subscribe toolbar topbar""".split()
 )
+# These count only as a whole name: as a word of a longer one, page builders put them on every paragraph.
+_FURNITURE_NAMES = frozenset("widget widget-area widgets".split())
 _NOT_TEXT = frozenset("audio button canvas datalist object select svg template video".split())
 _RAW = "iframe noembed noframes noscript script style textarea title".split()
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -53,7 +56,7 @@ _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 class Node:
     """A block, or a run of ``text`` between blocks of which ``linked`` characters lie in links.
 
-    ``name`` holds the words of its class and id, or for the root the page's title. ``furniture`` and ``main``
+    ``name`` holds the words that it is called by, or for the root the page's title. ``furniture`` and ``main``
     are what the markup says that it is.
     """
 
@@ -91,7 +94,7 @@ def parse(page: str) -> Node:
         position, tag = markup.end(), tag and tag.lower()
         if closing:
             builder.end(tag)
-        elif tag in _RAW_END:
+        elif tag in _RAW_END and "svg" not in builder.tags:
             position = _RAW_END[tag].search(page, position).start()
             if tag == "title" and not builder.root.name:
                 builder.root.name = " ".join(_decoded(page[markup.end() : position]).split())
@@ -173,13 +176,27 @@ def _element(tag: str, attributes: str, parent: Node) -> Node | None:
     values = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
         return None
-    names = f"{values.get('class', '')} {values.get('id', '')}".split()
-    # Names such as "has-sidebar" or "tag-cookies" describe a block's surroundings or topic, not the block.
-    own_names = " ".join(name for name in names if not name.startswith(("has-", "with-", "no-", "tag-", "category-")))
-    words = [word.lower() for word in _NAME_WORD.findall(own_names)]
-    role = values.get("role")
-    furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(words)
+    names, role = _own_names(tag, values), values.get("role")
+    words = [word.lower() for word in _NAME_WORD.findall(" ".join(names))]
+    is_named_so = not (_FURNITURE_WORDS.isdisjoint(words) and _FURNITURE_NAMES.isdisjoint(names))
+    furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or is_named_so
     if tag not in _BLOCKS and not furniture:
         return parent
     main = tag == "main" or role == "main" or values.get("itemprop") == "articleBody"
     return Node(tag, parent, " ".join(words), furniture, main)
+
+
+def _own_names(tag: str, values: dict[str, str]) -> list[str]:
+    """What an element is called by its classes, id, item property, custom tag and short label.
+
+    A heading's id and a longer label repeat content. Names such as "has-sidebar" or "tag-cookies" describe a
+    block's surroundings or topic. Neither says what the block is.
+    """
+    names, label = f"{values.get('class', '')} {values.get('itemprop', '')}".split(), values.get("aria-label", "")
+    if tag not in HEADINGS:
+        names += values.get("id", "").split()
+    if "-" in tag:
+        names.append(tag)
+    if tag in _LAYOUT and len(label.split()) <= 2:
+        names.append(label)
+    return [name for name in names if not name.startswith(("has-", "with-", "no-", "tag-", "category-"))]

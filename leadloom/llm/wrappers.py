@@ -240,8 +240,24 @@ def _wraps_article(node: Node, page_length: int) -> bool:
     tags = {part.tag for part in below}
     if any(part.main for part in below) or (node.tag == "article" and "h1" in tags):
         return True
-    headed_prose = {"h1", "p"} <= tags and (node.tag != "header" or "article" in tags)
-    return headed_prose and 2 * _prose_length(node) > page_length
+    if 2 * _prose_length(node) <= page_length:
+        return False
+    *_, page = node.ancestors()
+    if node.tag == "header" and "article" not in tags and node is not page.children[-1]:
+        return False
+    has_prose = any(len(part.text) > _SIGNATURE_LENGTH and part.parent.tag not in HEADINGS for part in below)
+    return {"h1", "p"} <= tags or (has_prose and _holds_all_landmarks(node, page))
+
+
+def _holds_all_landmarks(node: Node, page: Node) -> bool:
+    """Whether a block has the heading that the title quotes, or the only article, and no sign of one lies outside."""
+
+    def is_title(part: Node) -> bool:
+        return part.tag == TEXT and part.parent.tag in HEADINGS and part.text in page.name
+
+    landmarks = [part for part in page.walk() if part.main or part.tag == "article" or is_title(part)]
+    is_lone_article = len(landmarks) == 1 and node.tag != "aside" and "comment" not in node.name
+    return (any(map(is_title, landmarks)) or is_lone_article) and set(landmarks) <= set(node.walk())
 
 
 def _region_of(run: Node) -> Node:

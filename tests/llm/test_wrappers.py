@@ -42,6 +42,20 @@ LAYOUTS = {
         <div class="v"><p>{notice}</p></div>""",
     "sections": """<div>{links}</div><div class="q"><h1>{title}</h1>{sections}</div><div class="r">{comments}</div>""",
 }
+# Articles inside blocks that look like furniture, and furniture that is declared in less usual ways.
+MISLEADING_LAYOUTS = {
+    "layout class": """<div class="layout sidebar-left"><div><h2>{title}</h2>{paragraphs}</div><aside>{noise}</div>""",
+    "state class": """<article class="post comments-open"><h2>{title}</h2>{paragraphs}</article><footer>{noise}""",
+    "page form": """<form>{links}<div><h1>{title}</h1>{divisions}</div></form>""",
+    "open header": """<header>{links}<div><h1>{title}</h1>{paragraphs}</div>""",
+    "open menu": """<nav>{links}<article><p>{title}</p>{paragraphs}</article>""",
+    "icon": """<svg><title/><style/></svg><article><h1 id="market-share">{title}</h1>{paragraphs}</article>""",
+    "custom tags": """<site-header>{noise}</site-header><h1>{title}</h1>{paragraphs}<amp-ad>{noise}</amp-ad>""",
+    "labels": """<article><h1>{title}</h1>{paragraphs}<ins class="adsbygoogle">{noise}</ins>
+        <p itemprop="comment">{noise}<div class="widget">{noise}</div><section aria-label="Reader comments">{noise}""",
+    "long comment": """<div><p>{title}</p>{paragraphs}</div>
+        <div id="comments"><article><p>{notice} {notice} {notice} {notice} {notice} {noise}</article></div>""",
+}
 
 
 def site(layout, count, seed=0):
@@ -52,7 +66,7 @@ def site(layout, count, seed=0):
         title, body = sentence(dice, 5), [sentence(dice, dice.randint(15, 50)) for _ in range(dice.randint(2, 6))]
         body += [shared] * (dice.random() < 0.3)
         comments = [sentence(dice, 25) for _ in range(dice.randint(0, 12))]
-        page = LAYOUTS[layout].format(
+        page = (LAYOUTS | MISLEADING_LAYOUTS)[layout].format(
             title=title,
             paragraphs="".join(f"<p>{text}</p>" for text in body),
             divisions="".join(f"<div>{text}</div>" for text in body),
@@ -84,6 +98,13 @@ def test_a_page_alone_on_its_host(layout):
         assert extract_articles([page]) == [article]
 
 
+@pytest.mark.parametrize("count", [1, 25])
+@pytest.mark.parametrize("layout", MISLEADING_LAYOUTS)
+def test_misleading_markup(layout, count):
+    pages, articles = zip(*site(layout, count))
+    assert extract_articles(list(pages)) == list(articles)
+
+
 def test_accuracy_on_random_layouts():
     right = found = wanted = 0
     for seed in range(1_000, 1_100):
