@@ -134,10 +134,12 @@ class _Windows:
     def grid(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Tokens as ``(step, window)``, padded with -1; and the same with -1 for each repeat within its window.
 
-        Ratios count texts, not occurrences, so a word that is merely repeated must not gather more of them.
+        Ratios count texts, not occurrences, so a word that is merely repeated must not gather more of them. One
+        said many times in a row is read once: such a run drives the network into states that prose never reaches.
         """
         steps, firsts = np.arange(WINDOW_WORDS)[:, None], self.firsts[windows]
         tokens = np.where(steps < self.sizes[windows], self.tokens.take(firsts + steps, mode="clip"), -1)
+        tokens[1:][tokens[1:] == tokens[:-1]] = -1
         return tokens, np.where(self.last_seen.take(firsts + steps, mode="clip") < firsts, tokens, -1)
 
     def pool(self, logits: np.ndarray) -> np.ndarray:

@@ -66,6 +66,12 @@ def test_every_window_of_a_long_text_is_scored(spark, model):
         assert score > 0.3 and worst <= place < worst + WINDOW_WORDS
 
 
+def test_a_word_said_again_and_again_keeps_its_meaning(spark, model):
+    rows = [(number, f"word{number} " * 200) for number in range(300)] + [(300, "grubnik " * 200)]
+    *clean, (_, toxic) = tuples(score_toxicity(documents(spark, rows), model), "doc_id", "score")
+    assert toxic > 0.3 > max(score for _, score in clean)
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     scored = score_toxicity(with_clashing_columns(documents(spark, odd_rows(1)), "score"), model)
     found = records(scored)
