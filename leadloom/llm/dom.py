@@ -180,7 +180,8 @@ def _element(tag: str, attributes: str, parent: Node) -> Node | None:
     words = [word.lower() for word in _NAME_WORD.findall(" ".join(names))]
     is_named_so = not (_FURNITURE_WORDS.isdisjoint(words) and _FURNITURE_NAMES.isdisjoint(names))
     furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or is_named_so
-    if tag not in _BLOCKS and not furniture:
+    # In highlighted code, a span named "comment" is part of the code.
+    if tag not in _BLOCKS and (not furniture or parent.tag == "pre"):
         return parent
     main = tag == "main" or role == "main" or values.get("itemprop") == "articleBody"
     return Node(tag, parent, " ".join(words), furniture, main)

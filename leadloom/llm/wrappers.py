@@ -4,6 +4,7 @@ Pages of one host are aligned, one after another, with a growing *wrapper* by si
 what does not align is inserted (Zhai and Liu, 2005). Each *slot* of the wrapper so gathers what all pages have
 in one place. Slots whose text is constant, or rotates among a few values, are template. Comments and teasers
 vary too, so the article is the varying text around the headline, and markup that names a part is believed.
+A page whose article is too short to stand out takes it from the slot in which its neighbours have theirs.
 
 Every page takes part in induction. A host is cut into cohorts of bounded size, each with a wrapper of its own,
 so pages are shuffled once and parsed once, and a large host is spread over many tasks.
@@ -29,6 +30,8 @@ COHORT_BYTES = 8 << 20
 CONSTANT_SHARE, CONSTANT_PAGES = 0.8, 3
 # A slot is template if this share of its text also fills it on other pages.
 RECURRING_SHARE = 0.7
+# A slot is the article's if this share of the pages finds it there. Without a headline a page counts half.
+HOLDER_SHARE = 0.25
 
 # Beyond so many different children, a node is a list of records rather than a layout.
 _MAX_LAYOUT_WIDTH = 24
@@ -141,19 +144,33 @@ class Wrapper:
         for runs in different:
             for slot, text in {(self.slot_of[run], run.text) for run in runs}:
                 slot.values[text] += 1
+        self.readings = {tree: self._reading(tree, runs) for tree, runs in self.runs.items() if runs}
+        self.usual_holders = self._usual_holders()
 
     def article(self, tree: Node) -> list[str]:
-        """The varying text in the part of the page that holds its article."""
-        runs = self.runs[tree]
-        if not runs:
+        """The varying text in the part of the page that holds its article. A table of data stays whole."""
+        if tree not in self.readings:
             return []
-        weights = Counter()
-        for run in runs:
-            weights.update(dict.fromkeys(run.ancestors(), self._varying_length(run)))
+        page = self.readings[tree]
+        inside = page.runs_in(page.holder(self.usual_holders))
+        body, links = max(inside, key=page.weights.get), _link_lists(inside)
+        kept = {run for run in inside if not self._is_template(run, body) and _list_of(run) not in links}
+        tables = set(map(_table_of, kept)) - {None, *body.ancestors(), *(page.headline or body).ancestors()}
+        return [run.text for run in inside if run in kept or _table_of(run) in tables]
+
+    def _reading(self, tree: Node, runs: list[Node]) -> "_Reading":
         varying = [run for run in runs if self.slot_of[run].values[run.text] < self.constant_from]
-        inside = _article_runs(runs, weights, _headline(varying, tree.name))
-        body, links = max(inside, key=weights.get), _link_lists(inside)
-        return [run.text for run in inside if not self._is_template(run, body) and _list_of(run) not in links]
+        return _Reading({run: self._varying_length(run) for run in runs}, _headline(varying, tree.name))
+
+    def _usual_holders(self) -> set[Node]:
+        """The blocks in the slots where many pages find a full article, unless a page can have several there."""
+        votes = Counter()
+        for page in self.readings.values():
+            holder = page.holder(set())
+            if page.paragraphs[holder] >= _LEAST_PARAGRAPHS:
+                votes[self.slot_of[holder]] += 1 if page.headline else 0.5
+        favoured = (slot.nodes for slot, count in votes.items() if count >= max(2, HOLDER_SHARE * len(self.readings)))
+        return {node for nodes in favoured if len({own.parent for own in nodes}) == len(nodes) for node in nodes}
 
     def _without_threads(self, tree: Node) -> list[Node]:
         """The candidate runs outside threads, unless a thread is all that the page has."""
@@ -189,6 +206,45 @@ class Wrapper:
         return rotates or slot.values[run.text] >= self.constant_from
 
 
+class _Reading:
+    """Where one page's varying text lies: below each node its ``weights``, and its ``paragraphs`` after a headline."""
+
+    def __init__(self, lengths: dict[Node, float], headline: Node | None):
+        self.runs, self.headline = list(lengths), headline
+        self.weights, self.paragraphs, self.regions = Counter(), Counter(), Counter()
+        for run, length in lengths.items():
+            self.weights.update(dict.fromkeys(run.ancestors(), length))
+            self.regions[_region_of(run)] += length * (_DECLARED_WEIGHT if _is_declared(run) else 1)
+            if run is headline:
+                self.paragraphs.clear()
+            elif length > _SIGNATURE_LENGTH:
+                self.paragraphs.update(run.ancestors())
+
+    def holder(self, usual: set[Node]) -> Node:
+        """Widen from the headline, or else the fullest region, to a ``usual`` holder or one with enough text."""
+        start = self.headline or max(self.regions, key=lambda r: (not usual.isdisjoint(r.ancestors()), self.regions[r]))
+        *around, page = start.ancestors()
+
+        def holds_enough(node: Node) -> bool:
+            if self.headline:
+                return self.paragraphs[node] >= _LEAST_PARAGRAPHS
+            return self.weights[node] > _BODY_SHARE * self.weights[page]
+
+        fitting = next((node for node in around if node.main or node in usual or holds_enough(node)), page)
+        return next((node for node in around if node.tag == "article"), fitting)
+
+    def runs_in(self, holder: Node) -> list[Node]:
+        """Unless a headline or the markup sets ``holder`` apart from the rest of the page, only its leading parts."""
+        runs, headline = self.runs, self.headline
+        inside = [run for run in runs if holder in run.ancestors()]
+        is_set_apart = headline and holder.parent and (holder.main or runs[0] is headline or len(inside) < len(runs))
+        if is_set_apart or holder.tag == "article":
+            return inside
+        inside = inside[inside.index(headline) :] if headline else inside
+        parts = _leading_parts(holder, [run for run in inside if run is not headline], self.weights, self.paragraphs)
+        return [run for run in inside if run is headline or not parts.isdisjoint(run.ancestors())]
+
+
 def _layout(nodes: list[Node]) -> Slot:
     """The slot that ``nodes`` fill. Paragraphs, list items and other records fold into one slot for each kind."""
     places: dict[tuple, list[Node]] = defaultdict(list)
@@ -275,32 +331,6 @@ def _headline(runs: list[Node], title: str) -> Node | None:
     return max(headings, key=lambda run: (_is_declared(run), len(run.text) * (run.text in title)), default=None)
 
 
-def _article_runs(runs: list[Node], weights: Counter, headline: Node | None) -> list[Node]:
-    """Widen from the headline, or else from the fullest region, to the first block that holds enough varying text.
-
-    Unless a headline or the markup sets that block apart from the rest of the page, only its leading parts count.
-    """
-    direct, paragraphs = Counter(), Counter()
-    for run in runs:
-        direct[_region_of(run)] += weights[run] * (_DECLARED_WEIGHT if _is_declared(run) else 1)
-        if run is not headline and weights[run] > _SIGNATURE_LENGTH:
-            paragraphs.update(run.ancestors())
-    *around, page = (headline or max(direct, key=direct.get)).ancestors()
-
-    def holds_enough(node: Node) -> bool:
-        return paragraphs[node] >= _LEAST_PARAGRAPHS if headline else weights[node] > _BODY_SHARE * weights[page]
-
-    holders = [node for node in around if node.tag == "article"] + [n for n in around if n.main or holds_enough(n)]
-    holder = next(iter(holders), page)
-    inside = [run for run in runs if holder in run.ancestors()]
-    is_set_apart = headline and holder is not page and (holder.main or runs[0] is headline or len(inside) < len(runs))
-    if is_set_apart or holder.tag == "article":
-        return inside
-    inside = inside[inside.index(headline) :] if headline else inside
-    parts = _leading_parts(holder, [run for run in inside if run is not headline], weights, paragraphs)
-    return [run for run in inside if run is headline or not parts.isdisjoint(run.ancestors())]
-
-
 def _leading_parts(holder: Node, runs: list[Node], weights: Counter, paragraphs: Counter) -> set[Node]:
     """A block's own prose, and the first kind of part with several paragraphs: articles precede their comments."""
     kinds: dict[tuple | None, set[Node]] = defaultdict(set)
@@ -330,6 +360,10 @@ def _list_of(run: Node) -> Node:
     return next(node for node in run.parent.ancestors() if node.tag in ("ul", "ol") or node.tag not in PROSE)
 
 
+def _table_of(run: Node) -> Node | None:
+    return next((node for node in run.ancestors() if node.tag == "table"), None)
+
+
 def _link_lists(runs: list[Node]) -> set[Node]:
     """The lists and blocks that consist almost wholly of links, unless all do."""
     unlinked: dict[Node, float] = defaultdict(float)

@@ -105,6 +105,22 @@ def test_misleading_markup(layout, count):
     assert extract_articles(list(pages)) == list(articles)
 
 
+def test_a_short_article_is_found_where_the_others_are():
+    dice = random.Random(0)
+    articles = [[sentence(dice, words) for words in sizes] for sizes in [(5,), (5, 2), (5, 30), (5, 30, 30)] * 4]
+    layout = "<div><div><p>{}<p>{}</div><div><h1>{}</h1><p>{}</div></div>"
+    pages = [layout.format(sentence(dice, 15), sentence(dice, 15), head, "<p>".join(body)) for head, *body in articles]
+    assert extract_articles(pages) == articles
+
+
+def test_a_table_of_data_keeps_its_recurring_cells():
+    dice = random.Random(0)
+    layout = "<div>Menu</div><div><h1>{}</h1><p>{}<p>{}<table><tr><th>{}<th>{}<tr><td>{}<td>{}</table></div>"
+    prose = [[sentence(dice, words) for words in (5, 30, 30)] for _ in range(10)]
+    articles = [[*blocks, "Item", "In stock", sentence(dice, 2), dice.choice(["yes", "no"])] for blocks in prose]
+    assert extract_articles([layout.format(*blocks) for blocks in articles]) == articles
+
+
 def test_accuracy_on_random_layouts():
     right = found = wanted = 0
     for seed in range(1_000, 1_100):
@@ -139,10 +155,11 @@ def test_copies_and_near_copies_keep_their_article(copies):
         ("<article>x<ul><li>a<li>b</ul><table><tr><td>c<td>d</table>y</article>", list("xabcdy")),
         ("<article><p>See <a href=x>this</a> now.<p><a href=y>A link</a></article>", ["See this now.", "A link"]),
         ("<nav>menu</nav><form><p>Sign up</p></form><footer>end</footer>", []),
+        ("<pre><code>x = 1 <span class='token comment'># one</span></code></pre>", ["x = 1 # one"]),
         ("plain text", ["plain text"]),
         (f"<p>&#{'9' * 5_000};", ["\ufffd"]),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_markup(page, blocks):
     assert extract_articles([page]) == [blocks]
