@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +34,8 @@ RECURRING_SHARE = 0.7
 # A slot is the article's if this share of the pages finds it there. Without a headline a page counts half.
 HOLDER_SHARE = 0.25
 
-# Beyond so many different children, a node is a list of records rather than a layout.
-_MAX_LAYOUT_WIDTH = 24
+# From so many pairs of children on, arrays find the same match sooner than a loop does.
+_ARRAY_PAIRS = 100
 _SIGNATURE_LENGTH = 40
 # A headline's block holds the article once it has so many varying paragraphs, and not merely a byline or a lead.
 _LEAST_PARAGRAPHS = 2
@@ -117,15 +118,9 @@ def simple_tree_match(first: Slot, second: Slot) -> tuple[int, list]:
     """
     if first.tag != second.tag:
         return 0, []
-    best = [(0, [])] * (len(second.children) + 1)
-    for i, left in enumerate(first.children):
-        above, best = best, [(0, [])]
-        for j, right in enumerate(second.children):
-            weight, below = simple_tree_match(left, right)
-            without = above[j + 1] if above[j + 1][0] >= best[j][0] else best[j]
-            total = above[j][0] + weight
-            best.append((total, [*above[j][1], (i, j, below)]) if total > without[0] else without)
-    return best[-1][0] + 1 + (first.name == second.name), best[-1][1]
+    match = _match_in_loop if len(first.children) * len(second.children) < _ARRAY_PAIRS else _match_in_arrays
+    weight, matches = match(first.children, second.children)
+    return weight + 1 + (first.name == second.name), matches
 
 
 class Wrapper:
@@ -134,7 +129,7 @@ class Wrapper:
     def __init__(self, trees: list[Node]):
         root = Slot("body", "", [], [])
         for tree in trees:
-            layout = _layout([tree])
+            layout = _layout([tree], _shapes(tree))
             _merge(root, layout, simple_tree_match(root, layout)[1])
         self.slot_of = {node: slot for slot in root.walk() for node in slot.nodes}
         self.runs = {tree: self._without_threads(tree) for tree in trees}
@@ -245,21 +240,81 @@ class _Reading:
         return [run for run in inside if run is headline or not parts.isdisjoint(run.ancestors())]
 
 
-def _layout(nodes: list[Node]) -> Slot:
-    """The slot that ``nodes`` fill. Paragraphs, list items and other records fold into one slot for each kind."""
+def _match_in_loop(lefts: list[Slot], rights: list[Slot]) -> tuple[int, list]:
+    best = [(0, [])] * (len(rights) + 1)
+    for i, left in enumerate(lefts):
+        above, best = best, [(0, [])]
+        for j, right in enumerate(rights):
+            weight, below = simple_tree_match(left, right)
+            without = above[j + 1] if above[j + 1][0] >= best[j][0] else best[j]
+            total = above[j][0] + weight
+            best.append((total, [*above[j][1], (i, j, below)]) if total > without[0] else without)
+    return best[-1]
+
+
+def _match_in_arrays(lefts: list[Slot], rights: list[Slot]) -> tuple[int, list]:
+    """What ``_match_in_loop`` gives, a row at a time. Slots that differ only in their own name are weighed once."""
+    (left_forms, left_numbers), (right_forms, right_numbers) = _forms(lefts, "left"), _forms(rights, "right")
+    weights = [np.array([simple_tree_match(left, right)[0] for right in right_forms]) for left in left_forms]
+    namesakes = defaultdict(list)
+    for j, right in enumerate(rights):
+        namesakes[right.tag, right.name].append(j)
+    namesakes = {kind: np.array(places) for kind, places in namesakes.items()}
+
+    best, gains = np.zeros(len(rights) + 1, int), []
+    for left, number in zip(lefts, left_numbers):
+        above, totals = best, best[:-1] + weights[number][right_numbers]
+        totals[namesakes.get((left.tag, left.name), [])] += 1
+        best = np.maximum.accumulate(np.maximum(above, np.append(0, totals)))
+        gains.append(np.packbits([best[1:] > above[1:], best[1:] > best[:-1]], axis=1, bitorder="little"))
+
+    matches, i, j = [], len(lefts) - 1, len(rights) - 1
+    while i >= 0 and j >= 0:
+        needs_left, needs_right = gains[i][:, j // 8] >> j % 8 & 1
+        if not needs_left:
+            i -= 1
+        elif not needs_right:
+            j -= 1
+        else:
+            matches.append((i, j, simple_tree_match(lefts[i], rights[j])[1]))
+            i, j = i - 1, j - 1
+    return int(best[-1]), matches[::-1]
+
+
+def _forms(slots: list[Slot], name: str) -> tuple[list[Slot], np.ndarray]:
+    """The different trees that ``slots`` are once all bear ``name``, and for each slot the number of its own."""
+
+    def form(slot: Slot) -> tuple:
+        return slot.tag, *[(child.name, form(child)) for child in slot.children]
+
+    known: dict[tuple, tuple[int, Slot]] = {}
+    numbers = [known.setdefault(form(slot), (len(known), slot))[0] for slot in slots]
+    return [Slot(slot.tag, name, [], slot.children) for _, slot in known.values()], np.array(numbers)
+
+
+def _shapes(tree: Node) -> dict[Node, int]:
+    """Numbers that are equal for nodes of one tag and name with the same shapes of children, however many of each."""
+    shapes, known = {}, {}
+    for node in reversed(list(tree.walk())):
+        shapes[node] = known.setdefault((node.tag, node.name, frozenset(map(shapes.get, node.children))), len(known))
+    return shapes
+
+
+def _layout(nodes: list[Node], shapes: dict[Node, int]) -> Slot:
+    """The slot that ``nodes`` fill. Paragraphs, list items and other records fold into one slot for each kind.
+
+    Unnamed layout blocks are records only in a run of one shape. Different tags or names never fold together.
+    """
     places: dict[tuple, list[Node]] = defaultdict(list)
     for node in nodes:
-        seen = Counter()
+        seen, previous = {}, None
         for child in node.children:
             kind = child.tag, child.name
+            is_record = child.name or child.tag in PROSE or child.tag in (TEXT, "tr") or shapes[child] == previous
+            seen[kind] = seen[kind] + (not is_record) if kind in seen else 0
             places[*kind, seen[kind]].append(child)
-            seen[kind] += not (child.name or child.tag in PROSE or child.tag in (TEXT, "tr"))
-    if len(places) > _MAX_LAYOUT_WIDTH:
-        records = defaultdict(list)
-        for (tag, *_), members in places.items():
-            records[tag] += members
-        places = records
-    return Slot(nodes[0].tag, nodes[0].name, nodes, [_layout(members) for members in places.values()])
+            previous = shapes[child]
+    return Slot(nodes[0].tag, nodes[0].name, nodes, [_layout(members, shapes) for members in places.values()])
 
 
 def _merge(slot: Slot, other: Slot, matches: list) -> None:

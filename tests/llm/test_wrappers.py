@@ -113,6 +113,30 @@ def test_a_short_article_is_found_where_the_others_are():
     assert extract_articles(pages) == articles
 
 
+@pytest.mark.parametrize("paragraph", ["<div>{1}</div>", "<div id='{0}'>{1}</div>"])
+@pytest.mark.parametrize("width", [10, 22, 23, 40])
+def test_an_advert_is_dropped_from_an_article_of_any_width(width, paragraph):
+    dice = random.Random(0)
+    adverts = [sentence(dice, 12) for _ in range(3)]
+    articles = [[sentence(dice, words) for words in (5, *[20] * width)] for _ in range(12)]
+    layout, pages = "<div class='zb'><h1>{}</h1>{}<div class='xc'>{}</div></div>", []
+    for title, *body in articles:
+        divisions = "".join(paragraph.format("".join(dice.choices("qwxyz", k=8)), text) for text in body)
+        pages.append(layout.format(title, divisions, dice.choice(adverts)))
+    assert extract_articles(pages) == articles
+
+
+def test_wide_pages_of_unlike_blocks_are_aligned_quickly():
+    dice = random.Random(0)
+    articles = [[sentence(dice, 8) for _ in range(3_000)] for _ in range(3)]
+    pages = [
+        "<article>" + "".join(f"<div id={''.join(dice.choices('qwxyz', k=12))}>{text}</div>" for text in article)
+        for article in articles
+    ]
+    began = time.process_time()
+    assert extract_articles(pages) == articles and time.process_time() - began < 20
+
+
 def test_a_table_of_data_keeps_its_recurring_cells():
     dice = random.Random(0)
     layout = "<div>Menu</div><div><h1>{}</h1><p>{}<p>{}<table><tr><th>{}<th>{}<tr><td>{}<td>{}</table></div>"
@@ -197,6 +221,20 @@ def test_simple_tree_matching_keeps_order():
     assert simple_tree_match(first, tree("other")) == (0, [])
 
 
+def test_arrays_and_the_loop_find_the_same_match(monkeypatch):
+    dice = random.Random(0)
+
+    def tree(tag, widths):
+        children = [tree(dice.choice("ab"), widths[1:]) for _ in range(dice.randint(0, widths[0]))] if widths else []
+        return Slot(tag, dice.choice(["", "x", "y"]), [], children)
+
+    pairs, found = [(tree("r", (20, 3, 2)), tree("r", (20, 3, 2))) for _ in range(60)], []
+    for least in (1, 10**9):
+        monkeypatch.setattr("leadloom.llm.wrappers._ARRAY_PAIRS", least)
+        found.append([simple_tree_match(*pair) for pair in pairs])
+    assert found[0] == found[1]
+
+
 def test_hosts_cohorts_and_odd_rows(spark, as_if_large):
     known = [(f"https://Big.example:80/{n}", *page) for n, page in enumerate(site("obfuscated", 90))]
     known += [(f"small.example/{n}", *page) for n, page in enumerate(site("table", 8, seed=1))]
