@@ -6,18 +6,21 @@ in one place. Slots whose text is constant, or rotates among a few values, are t
 vary too, so the article is the varying text around the headline, and markup that names a part is believed.
 A page whose article is too short to stand out takes it from the slot in which its neighbours have theirs.
 
-Every page takes part in induction. A host is cut into cohorts of bounded size, each with a wrapper of its own,
-so pages are shuffled once and parsed once, and a large host is spread over many tasks.
+Every page takes part in induction. A large host is aligned in cohorts of bounded size, and so spread over many
+tasks. What is template is decided by the whole host: slots go by paths that mean the same in every cohort, and the
+pages that have a text there are counted across cohorts. Such a host is parsed twice, to count and to extract.
 """
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import cached_property
+from statistics import mode
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +30,7 @@ from leadloom.runtime import stage
 
 COHORT_PAGES = 64
 COHORT_BYTES = 8 << 20
-# A text is constant if this share of a cohort's different pages has it in the same slot, and at least so many.
+# A text is constant if this share of a host's different pages of one layout has it in a slot, and at least so many.
 CONSTANT_SHARE, CONSTANT_PAGES = 0.8, 3
 # A slot is template if this share of its text also fills it on other pages.
 RECURRING_SHARE = 0.7
@@ -48,6 +51,7 @@ _AFTERWORD = re.compile(
     r"\W*(?:\d+ |no |reader |user )?(?:comments?|repl(?:y|ies)|responses|leave a \w+|related \w+s)[\W\d]*", re.I
 )
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
+_TALLY = "host string, cohort long, page long, headlined boolean, passage long, text long, size long, paths array<long>"
 
 
 @dataclass(eq=False)
@@ -58,19 +62,12 @@ class Slot:
     name: str
     nodes: list[Node]
     children: list["Slot"]
-    values: Counter = field(default_factory=Counter)
 
     def walk(self) -> Iterator["Slot"]:
         yield self
         for child in self.children:
             yield from child.walk()
 
-    @cached_property
-    def is_template(self) -> bool:
-        """Whether the text here is the same few values again and again."""
-        recurring = sum(len(text) * pages for text, pages in self.values.items() if pages > 1)
-        return recurring > RECURRING_SHARE * sum(len(text) * pages for text, pages in self.values.items())
-
     @cached_property
     def is_thread(self) -> bool:
         """Whether most of what pages keep here are signed records, as readers' comments are."""
@@ -79,6 +76,18 @@ class Slot:
         return repeats and sum(map(_is_signed, records)) > RECURRING_SHARE * len(records)
 
 
+@dataclass(frozen=True)
+class HostCounts:
+    """What the different pages of a host have in common.
+
+    ``pages`` tells how many have a ``path``, and under ``path ^ text`` how many have that text there; a count of
+    one may be left out. ``templates`` are the paths whose text is the same few values again and again.
+    """
+
+    pages: Counter
+    templates: set[int]
+
+
 def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
     """For each row its ``page_id``, ``url``, ``host`` and ``blocks``: the article's runs of text, in page order.
 
@@ -91,24 +100,81 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     load = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / COHORT_BYTES)
     large_hosts = stage(hosted.groupBy("host").agg(F.ceil(load).alias("cohorts")).where("cohorts > 1"))
     cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
-    in_cohorts = look_up(hosted, large_hosts, "host").select(*hosted.columns, cohort.alias("cohort"))
-
-    def extract_cohort(members: pa.Table) -> pa.Table:
-        sources = [source or "" for source in members["html"].to_pylist()]
+    in_cohorts = look_up(hosted, large_hosts, "host").select(*hosted.columns, "cohorts", cohort.alias("cohort"))
+
+    def tally_cohort(key: tuple, members: pa.Table) -> pa.Table:
+        distinct = sorted(set(members["html"].fill_null("").to_pylist()))
+        rows = list(Wrapper(map(parse, distinct), key[0].as_py()).tally())
+        types = pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())
+        columns = [pa.array([row[place] for row in rows], kind) for place, kind in enumerate(types)]
+        names = [column.split()[0] for column in _TALLY.split(",")]
+        return pa.table([*(pa.repeat(part, len(rows)) for part in key), *columns], names)
+
+    def extract_cohort(key: tuple, members: pa.Table, known: pa.Table) -> pa.Table:
+        sources = members["html"].fill_null("").to_pylist()
         distinct = sorted(set(sources))
-        blocks = dict(zip(distinct, extract_articles(distinct)))
+        wrapper = Wrapper(map(parse, distinct), key[0].as_py())
+        if members["cohorts"][0].is_valid:
+            totals = Counter(dict(zip(known["key"].to_pylist(), known["pages"].to_pylist())))
+            counts = HostCounts(totals, set(known["key"].filter(known["is_template"]).to_pylist()))
+        else:
+            counts = _count_in_memory(list(wrapper.tally()))
+        blocks = dict(zip(distinct, _Extraction(wrapper, counts).articles()))
         found = pa.array([blocks[source] for source in sources], pa.list_(pa.string()))
         return members.select(["page_id", "url", "host"]).append_column("blocks", found)
 
+    divided = in_cohorts.where("cohorts > 1").select("host", "cohort", "html")
+    tally = stage(divided.groupBy("host", "cohort").applyInArrow(tally_cohort, _TALLY), release_shuffles=True)
+    known = _count_across_cohorts(tally).groupBy("host", "cohort")
     schema = f"{hosted.drop('html').schema.toDDL()}, blocks array<string>"
-    return in_cohorts.groupBy("host", "cohort").applyInArrow(extract_cohort, schema)
+    return in_cohorts.groupBy("host", "cohort").cogroup(known).applyInArrow(extract_cohort, schema)
 
 
 def extract_articles(sources: list[str]) -> list[list[str]]:
-    """Induce a wrapper from pages of one host, and apply it to each of them."""
-    trees = [parse(source) for source in sources]
-    wrapper = Wrapper(trees)
-    return [wrapper.article(tree) for tree in trees]
+    """Induce a wrapper from all pages of one host, and apply it to each of them."""
+    wrapper = Wrapper(map(parse, sources))
+    return _Extraction(wrapper, _count_in_memory(list(wrapper.tally()))).articles()
+
+
+def _count_in_memory(tally: list[tuple]) -> HostCounts:
+    """Sum up a whole host's tally, with one page for each article, lest copies make it look constant.
+
+    A page is a copy if earlier ones with the same headlines hold most of its text; without any, nearly all.
+    """
+    firsts, novelty = {}, Counter()
+    for page, headlined, passage, _, size, _ in tally:
+        novelty[page] += size * (1 if headlined else 4) if firsts.setdefault(passage, page) == page else -size
+    values = Counter(
+        (path, text, size) for page, _, _, text, size, paths in tally if novelty[page] >= 0 for path in paths
+    )
+    pages, filled, recurring = Counter(), Counter(), Counter()
+    for (path, text, size), count in values.items():
+        pages[path ^ text] = count
+        filled[path] += size * count
+        recurring[path] += size * count * (count > 1)
+    return HostCounts(pages, {path for path in filled if recurring[path] > RECURRING_SHARE * filled[path]})
+
+
+def _count_across_cohorts(tally: DataFrame) -> DataFrame:
+    """``_count_in_memory`` for hosts of any size. Each cohort gets the counts of its own paths and texts."""
+    page = F.struct("cohort", "page")
+    passages = tally.where("size > 0").groupBy("passage").agg(F.min(page).alias("first"), F.count("*").alias("pages"))
+    repeated = stage(passages.where("pages > 1").drop("pages"), release_shuffles=True)
+    novelty = F.when(page > F.col("first"), -F.col("size")).otherwise(F.expr("size * if(headlined, 1, 4)"))
+    tally = tally.withColumn("page_key", F.xxhash64("host", page))
+    judged = look_up(tally, repeated, "passage").groupBy("page_key").agg(F.sum(novelty).alias("novelty"))
+    copies = stage(judged.where("novelty < 0").select("page_key"), release_shuffles=True)
+
+    placed = look_up(tally, copies, "page_key", "left_anti").withColumn("path", F.explode("paths"))
+    values = placed.groupBy("path", "text", "size").agg(F.count("*").alias("pages"))
+    values = stage(values, release_shuffles=True)
+    is_template = F.expr("sum(if(pages > 1, size * pages, 0))") > RECURRING_SHARE * F.expr("sum(size * pages)")
+    paths = values.groupBy("path").agg(F.max("pages").alias("pages"), is_template)
+    texts = values.where("size > 0").selectExpr("path ^ text AS key", "pages", "false AS is_template")
+    shared = stage(texts.union(paths).where("pages > 1"), release_shuffles=True)
+
+    asked = tally.withColumn("path", F.explode("paths")).selectExpr("host", "cohort", "path ^ text AS key")
+    return stage(look_up(asked, shared, "key", "inner").distinct(), release_shuffles=True)
 
 
 def simple_tree_match(first: Slot, second: Slot) -> tuple[int, list]:
@@ -124,24 +190,95 @@ def simple_tree_match(first: Slot, second: Slot) -> tuple[int, list]:
 
 
 class Wrapper:
-    """The common layout of some pages, with what fills each of its slots."""
+    """The common layout of some pages of a ``host``, with what fills each of its slots.
 
-    def __init__(self, trees: list[Node]):
-        root = Slot("body", "", [], [])
+    Every node has two ``paths`` by which other cohorts know its place. The *named* one follows the page's own
+    names, and so keeps layouts apart. The *aligned* one follows the slots, and so bears names that change from page
+    to page. In both, unnamed blocks are numbered as most pages have them, whatever optional ones come before.
+    Text in a series of like blocks also has ``positions``, counted from either end, each mapped to the path it refines.
+    """
+
+    def __init__(self, trees: Iterable[Node], host: str = ""):
+        root, self.ordinals = Slot("body", "", [], []), {}
         for tree in trees:
-            layout = _layout([tree], _shapes(tree))
+            layout = _layout([tree], _shapes(tree), self.ordinals)
             _merge(root, layout, simple_tree_match(root, layout)[1])
+        self.host = _digest(host)
         self.slot_of = {node: slot for slot in root.walk() for node in slot.nodes}
-        self.runs = {tree: self._without_threads(tree) for tree in trees}
-
-        different = self._different_pages()
-        self.constant_from = max(CONSTANT_PAGES, CONSTANT_SHARE * len(different))
-        for runs in different:
-            for slot, text in {(self.slot_of[run], run.text) for run in runs}:
-                slot.values[text] += 1
-        self.readings = {tree: self._reading(tree, runs) for tree, runs in self.runs.items() if runs}
+        self.runs = {tree: self._without_threads(tree) for tree in root.nodes}
+        self.texts = {run: _digest(run.text) for runs in self.runs.values() for run in runs}
+        self.paths = dict.fromkeys(root.nodes, (_digest("named", self.host), _digest("aligned", self.host)))
+        for slot in root.walk():
+            self._trace_children(slot)
+        self.positions = {run: found for tree in root.nodes for run, found in self._positions(tree, "", "")}
+
+    def tally(self) -> Iterator[tuple]:
+        """For each text of each page: ``page, headlined, passage, text, size, paths``.
+
+        ``text`` is its digest, and ``passage`` a digest that includes the page's headlines. A further row, of text
+        and size 0, lists all paths that the page has text in.
+        """
+        for page, runs in enumerate(filter(None, self.runs.values())):
+            headlines = "\n".join(run.text for run in runs if run.parent.tag in ("h1", "h2"))
+            story, places = _digest(f"\n{headlines}", self.host), defaultdict(set)
+            for run in runs:
+                paths = *self.paths[run], *self.positions.get(run, ())
+                places[self.texts[run], len(run.text)].update(paths)
+                places[0, 0].update(paths, self.paths[_region_of(run)])
+            for (text, size), paths in places.items():
+                yield page, bool(headlines), story ^ text, text, size, list(paths)
+
+    def _trace_children(self, parent: Slot) -> None:
+        """Extend the paths by one step. Of slots that would get the same path, the most used one keeps it."""
+        taken = Counter()
+
+        def step(above: int, name: str, nodes: list[Node]) -> int:
+            place = f"{nodes[0].tag} {mode(map(self.ordinals.get, nodes))} {name}"
+            taken[above, place] += 1
+            return _digest(f"{taken[above, place]} {place}", above)
+
+        for slot in sorted(parent.children, key=lambda slot: -len({node.parent for node in slot.nodes})):
+            namesakes = defaultdict(list)
+            for node in slot.nodes:
+                namesakes[self.paths[node.parent][0], node.name].append(node)
+            [(usual, count)] = Counter(node.name for node in slot.nodes).most_common(1)
+            aligned = step(self.paths[parent.nodes[0]][1], usual if 2 * count > len(slot.nodes) else "*", slot.nodes)
+            for (above, name), nodes in namesakes.items():
+                named = _digest(f"{slot.tag} {name}", above) if _is_record(nodes[0]) else step(above, name, nodes)
+                self.paths.update(dict.fromkeys(nodes, (named, aligned)))
+
+    def _positions(self, node: Node, forward: str, backward: str) -> Iterator[tuple[Node, dict[int, int]]]:
+        if forward and node in self.texts:
+            yield node, {_digest(way, path): path for way in (forward, backward) for path in self.paths[node]}
+        series = defaultdict(list)
+        for child in node.children:
+            series[child if _is_record(child) else self.slot_of[child]].append(child)
+        for members in series.values():
+            for number, child in enumerate(members):
+                ahead, back = (f"+{number}", str(number - len(members))) if len(members) > 1 else ("", "")
+                yield from self._positions(child, forward + ahead, backward + back)
+
+    def _without_threads(self, tree: Node) -> list[Node]:
+        """The candidate runs outside threads, unless a thread is all that the page has."""
+        runs = list(_candidate_runs(tree, _prose_length(tree)))
+        threads = {box for box in tree.walk() if self.slot_of[box].is_thread and any(map(_is_signed, box.children))}
+        threads -= {node for run in runs if run.parent.tag == "h1" for node in run.ancestors()}
+        return [run for run in runs if threads.isdisjoint(run.ancestors())] or runs
+
+
+class _Extraction:
+    """A wrapper applied to its pages, in the light of their whole host's counts."""
+
+    def __init__(self, wrapper: Wrapper, counts: HostCounts):
+        self.wrapper, self.slot_of, self.counts = wrapper, wrapper.slot_of, counts
+        self.inserts = set(filter(self._is_insert, wrapper.positions))
+        self.rotating, self.constant = self.inserts.union(filter(self._rotates, wrapper.texts)), set()
+        self.readings = {tree: self._reading(tree, runs) for tree, runs in wrapper.runs.items() if runs}
         self.usual_holders = self._usual_holders()
 
+    def articles(self) -> list[list[str]]:
+        return [self.article(tree) for tree in self.wrapper.runs]
+
     def article(self, tree: Node) -> list[str]:
         """The varying text in the part of the page that holds its article. A table of data stays whole."""
         if tree not in self.readings:
@@ -154,8 +291,10 @@ class Wrapper:
         return [run.text for run in inside if run in kept or _table_of(run) in tables]
 
     def _reading(self, tree: Node, runs: list[Node]) -> "_Reading":
-        varying = [run for run in runs if self.slot_of[run].values[run.text] < self.constant_from]
-        return _Reading({run: self._varying_length(run) for run in runs}, _headline(varying, tree.name))
+        lengths = {run: self._varying_length(run) for run in runs}
+        body = _region_of(max(lengths, key=lengths.get))
+        self.constant.update(run for run in runs if self._is_constant(run, body))
+        return _Reading(lengths, _headline([run for run in runs if run not in self.constant], tree.name))
 
     def _usual_holders(self) -> set[Node]:
         """The blocks in the slots where many pages find a full article, unless a page can have several there."""
@@ -167,38 +306,44 @@ class Wrapper:
         favoured = (slot.nodes for slot, count in votes.items() if count >= max(2, HOLDER_SHARE * len(self.readings)))
         return {node for nodes in favoured if len({own.parent for own in nodes}) == len(nodes) for node in nodes}
 
-    def _without_threads(self, tree: Node) -> list[Node]:
-        """The candidate runs outside threads, unless a thread is all that the page has."""
-        runs = list(_candidate_runs(tree, _prose_length(tree)))
-        threads = {box for box in tree.walk() if self.slot_of[box].is_thread and any(map(_is_signed, box.children))}
-        threads -= {node for run in runs if run.parent.tag == "h1" for node in run.ancestors()}
-        return [run for run in runs if threads.isdisjoint(run.ancestors())] or runs
-
-    def _different_pages(self) -> list[list[Node]]:
-        """One page for each article, lest copies make it look constant.
-
-        A page is a copy if earlier ones with the same headlines hold most of its text; without any, nearly all.
-        """
-        seen, different = defaultdict(set), []
-        for runs in filter(None, self.runs.values()):
-            headlines = tuple(run.text for run in runs if run.parent.tag in ("h1", "h2"))
-            own = {run.text for run in runs}
-            new, old = (sum(map(len, part)) for part in (own - seen[headlines], own & seen[headlines]))
-            if new >= (old if headlines else old / 4):
-                different.append(runs)
-            seen[headlines] |= own
-        return different
+    def _recurrences(self, run: Node) -> list[int]:
+        """How many pages have a run's text at its named path, and how many at its aligned one."""
+        return [self.counts.pages.get(path ^ self.wrapper.texts[run], 1) for path in self.wrapper.paths[run]]
+
+    def _rotates(self, run: Node) -> bool:
+        """Whether a run's slot is template. Text of its own is not, merely for aligning with another layout's."""
+        (named, aligned), templates = self.wrapper.paths[run], self.counts.templates
+        if self.counts.pages[named] < CONSTANT_PAGES:
+            return aligned in templates
+        return named in templates or (aligned in templates and self._recurrences(run)[1] > 1)
+
+    def _is_insert(self, run: Node) -> bool:
+        """Whether a run stands in a series at a position that nearly all pages have, and fill with template."""
+        pages, templates = self.counts.pages, self.counts.templates
+        return any(
+            position in templates and pages[position] >= CONSTANT_SHARE * pages[path]
+            for position, path in self.wrapper.positions[run].items()
+        )
+
+    def _is_constant(self, run: Node, body: Node) -> bool:
+        """The pages of a run's layout are those that have its region, or the ``body``'s if more have that."""
+        paths, pages = self.wrapper.paths, self.counts.pages
+        return any(
+            count >= CONSTANT_SHARE * max(pages[paths[_region_of(run)][way]], pages[paths[body][way]])
+            for way, count in enumerate(self._recurrences(run))
+            if count >= CONSTANT_PAGES
+        )
 
     def _varying_length(self, run: Node) -> float:
-        slot = self.slot_of[run]
-        return (len(run.text) - run.linked) / max(1, slot.values[run.text], 3 * slot.is_template) ** 2
+        return (len(run.text) - run.linked) / max(*self._recurrences(run), 3 * (run in self.rotating)) ** 2
 
     def _is_template(self, run: Node, body: Node) -> bool:
         """Articles may share paragraphs, so the prose around the ``body`` is template only where it is constant."""
         slot, tag = self.slot_of[run], run.parent.tag
-        beside_body = slot is self.slot_of[body] or (tag in PROSE and _region_of(run) is _region_of(body))
-        rotates = slot.is_template and not beside_body and tag not in HEADINGS
-        return rotates or slot.values[run.text] >= self.constant_from
+        like_body = slot is self.slot_of[body] and (run not in self.inserts or body in self.inserts)
+        beside_body = like_body or (tag in PROSE and _region_of(run) is _region_of(body))
+        rotates = run in self.rotating and not beside_body and tag not in HEADINGS
+        return rotates or run in self.constant
 
 
 class _Reading:
@@ -300,21 +445,30 @@ def _shapes(tree: Node) -> dict[Node, int]:
     return shapes
 
 
-def _layout(nodes: list[Node], shapes: dict[Node, int]) -> Slot:
+def _layout(nodes: list[Node], shapes: dict[Node, int], ordinals: dict[Node, int]) -> Slot:
     """The slot that ``nodes`` fill. Paragraphs, list items and other records fold into one slot for each kind.
 
-    Unnamed layout blocks are records only in a run of one shape. Different tags or names never fold together.
+    Unnamed layout blocks fold only in a run of one shape, whose number is noted in ``ordinals``. Different tags or
+    names never fold together.
     """
     places: dict[tuple, list[Node]] = defaultdict(list)
     for node in nodes:
         seen, previous = {}, None
         for child in node.children:
             kind = child.tag, child.name
-            is_record = child.name or child.tag in PROSE or child.tag in (TEXT, "tr") or shapes[child] == previous
-            seen[kind] = seen[kind] + (not is_record) if kind in seen else 0
+            seen[kind] = seen[kind] + (shapes[child] != previous and not _is_record(child)) if kind in seen else 0
             places[*kind, seen[kind]].append(child)
-            previous = shapes[child]
-    return Slot(nodes[0].tag, nodes[0].name, nodes, [_layout(members, shapes) for members in places.values()])
+            ordinals[child], previous = seen[kind], shapes[child]
+    children = [_layout(members, shapes, ordinals) for members in places.values()]
+    return Slot(nodes[0].tag, nodes[0].name, nodes, children)
+
+
+def _is_record(node: Node) -> bool:
+    return bool(node.name) or node.tag in PROSE or node.tag in (TEXT, "tr")
+
+
+def _digest(text: str, seed: int = 0) -> int:
+    return xxhash.xxh64_intdigest(text.encode(errors="surrogatepass"), seed) >> 1
 
 
 def _merge(slot: Slot, other: Slot, matches: list) -> None:

@@ -126,6 +126,17 @@ def test_an_advert_is_dropped_from_an_article_of_any_width(width, paragraph):
     assert extract_articles(pages) == articles
 
 
+@pytest.mark.parametrize("widths, place", [([10], 3), ([10], 10), ([40], 3), ([40], 40), (range(5, 40), 40)])
+def test_an_advert_marked_up_like_the_paragraphs_is_known_by_its_position(widths, place):
+    dice = random.Random(0)
+    adverts, pages = [sentence(dice, 12) for _ in range(3)], []
+    articles = [[sentence(dice, words) for words in (5, *[20] * dice.choice(widths))] for _ in range(12)]
+    for title, *body in articles:
+        body.insert(place, dice.choice(adverts))
+        pages.append(f"<div><h1>{title}</h1>" + "".join(f"<div>{text}</div>" for text in body))
+    assert extract_articles(pages) == articles
+
+
 def test_wide_pages_of_unlike_blocks_are_aligned_quickly():
     dice = random.Random(0)
     articles = [[sentence(dice, 8) for _ in range(3_000)] for _ in range(3)]
@@ -248,6 +259,42 @@ def test_hosts_cohorts_and_odd_rows(spark, as_if_large):
     assert records(extract_main_text(small_table(spark, [], PAGES))) == []
 
 
+def stories(layout, count, extras, seed=0):
+    """Pages with a headline, three paragraphs and each of ``extras`` in turn, and the blocks of their articles."""
+    dice = random.Random(seed)
+    for number in range(count):
+        title, *body = article = [sentence(dice, words) for words in (5, 30, 30, 30)]
+        name, extra = "".join(dice.choices("qwxyz", k=10)), extras[number % len(extras)]
+        yield layout.format(story=f"<h1>{title}</h1><p>{'<p>'.join(body)}</p>", extra=extra, name=name), article
+
+
+def assert_host_gives_its_articles(spark, known, **options):
+    rows = [(number, f"http://big.example/{number}", page) for number, (page, _) in enumerate(known)]
+    found = extract_main_text(small_table(spark, rows, PAGES), **options).orderBy("page_id").collect()
+    wrong = sum(row.blocks != article for row, (_, article) in zip(found, known, strict=True))
+    assert wrong == 0
+    assert extract_articles([page for page, _ in known]) == [article for _, article in known]
+
+
+@pytest.mark.parametrize("box", ["<div class='zb'>", "<div>", "<div id='{name}'>"])
+def test_adverts_that_recur_only_across_cohorts_are_dropped(spark, box):
+    adverts = [sentence(random.Random(-number), 12) for number in range(1, 201)]
+    layout = box + "{story}<div class='xc'>{extra}</div></div>"
+    assert_host_gives_its_articles(spark, list(stories(layout, 1_000, adverts)))
+
+
+@pytest.mark.parametrize("notice", ["<p>{extra}</p>", "<div class='kd'>{extra}</div>"])
+def test_a_section_scattered_over_cohorts_loses_its_notice(spark, notice):
+    section = stories("<div class='we'>{story}" + notice + "</div>", 10, [sentence(random.Random(2), 20)], seed=1)
+    assert_host_gives_its_articles(spark, [*stories("<div class='zb'>{story}</div>", 1_000, [""]), *section])
+
+
+def test_copies_in_different_cohorts_keep_their_article(spark, as_if_large):
+    known = [(f"{page}<footer>{copy % 3}", article) for page, article in site("lead", 20) for copy in range(5)]
+    assert_host_gives_its_articles(spark, known, cohort_pages=8)
+    assert_host_gives_its_articles(spark, known[:5] * 10, cohort_pages=8)
+
+
 def test_sample_pages_give_their_article_element(spark, data_dir, sample):
     expected = []
     for page in sample("pages"):
