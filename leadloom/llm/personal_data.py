@@ -135,9 +135,9 @@ PARSERS = (
     _cued(
         "secret",
         ("token", "secret", "password", "passwd", "api_key", "api key", "apikey", "access_key"),
-        r"[\w+/=.~!@#$%^&*-]{7,2048}[\w=]",
+        r"[\w+/=.~!@#$%^&*-]{7,}[\w=]",
         lead_in=r"""["']?[ \t]{0,4}[:=][ \t]{0,4}["']?""",
-        valid=partial(_has_digits, 1, 2048),
+        valid=re.compile("[0-9]").search,
     ),
 )
 

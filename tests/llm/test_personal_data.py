@@ -75,6 +75,13 @@ def test_schemes_and_cues_add_spans_and_leave_clean_text_alone(spark):
     assert dict(tuples(find_personal_data(documents(spark, enumerate(expected))), "text", "redacted_text")) == expected
 
 
+def test_a_secret_of_any_length_is_redacted_whole(spark):
+    # Tokens made up for the test.
+    values = ["a1" * 1_025, "madeup1." * 1_000 + "end", "a" * 5_000 + "1", "a1" * 100_000]
+    docs = documents(spark, enumerate(f"token={value}. Next" for value in values))
+    assert tuples(find_personal_data(docs), "redacted_text") == [("token=[SECRET]. Next",)] * len(values)
+
+
 def test_hostile_texts_take_linear_time(spark):
     texts = [piece * 200_000 for piece in ("a", "@", "a@", "1", "1.", "1 ", "+1", "a:", "://", "iban ", "token=")]
     texts += ["+1" + " " * 200_000, "1" * 200_000 + ".1.1.1", "a" * 200_000 + "@b", "x://" + "." * 200_000]
