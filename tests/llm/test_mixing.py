@@ -97,6 +97,16 @@ def test_named_weights_and_whole_documents(spark):
         mix_sources(documents(spark, rows), [1, -1])
 
 
+@pytest.mark.parametrize("words, block_words, taken", [(10_000, 1, (4, 6)), (500_000, 10, (0, 10))])
+def test_blocks_grow_with_the_mix_and_a_target_under_half_a_block_gets_none(spark, words, block_words, taken):
+    sizes = {"large": words, "under": 4, "over": 6}
+    rows = [(number, "w " * size, None, source) for number, (source, size) in enumerate(sizes.items())]
+    mix = mix_sources(documents(spark, rows), sizes, max_epochs=2)
+    usage = dict(tuples(mix.usage(), "source", "taken"))
+    assert mix.block_words == block_words and (usage["under"], usage["over"]) == taken
+    assert (("under",) in tuples(mix.documents(), "source")) == bool(usage["under"])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_no_words_at_all(spark, rows):
     mix = queries.production_mix(documents(spark, rows))
