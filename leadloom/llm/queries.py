@@ -5,13 +5,18 @@ from pyspark.sql import functions as F
 
 from leadloom.llm.decontamination import find_contamination
 from leadloom.llm.language import LanguageModel, identify_language, train_language_model
+from leadloom.llm.license_rules import RULES
+from leadloom.llm.licenses import scan_licenses
 from leadloom.llm.mixing import Mix, mix_sources
+from leadloom.llm.negatives import mine_hard_negatives
 from leadloom.llm.neighbours import nearest_neighbours
 from leadloom.llm.passages import remove_repeated_passages
 from leadloom.llm.personal_data import CORE_KINDS, find_personal_data
+from leadloom.llm.quantising import Quantiser
 from leadloom.llm.sharding import assign_shards, write_shards
 from leadloom.llm.simhash import near_duplicate_groups
 from leadloom.llm.toxicity import score_toxicity, train_toxicity_model
+from leadloom.llm.whitening import fit_whitening, identity_error, whiten
 from leadloom.llm.words import WHITESPACE_CLASS
 from leadloom.llm.wrappers import extract_main_text
 from leadloom.runtime import new_workspace, spread
@@ -20,6 +25,9 @@ from leadloom.sources.tables import table_path
 SOURCE_WEIGHTS, MIX_BUDGET, MAX_EPOCHS = (5, 2, 1), 1.5, 2
 TOXIC_FROM = 0.3
 NEIGHBOURS, QUERY_STRIDE = 20, 20
+WHITENING_CODES, WHITENED_COMPONENTS = Quantiser(scale=64, offset=1_000_000), 32
+ANCHOR_STRIDE = 100
+BASE_LICENSE_PHRASES = ("mit license", "apache license", "general public license")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -126,6 +134,48 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), NEIGHBOURS)
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along each of the 32 leading principal axes, scaled to unit variance, and how well that went."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(vectors, WHITENING_CODES, WHITENED_COMPONENTS)
+    whitened = whiten(vectors, model)
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened")).select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(explained, "axis").alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+        # From some tens of millions of rows on, a deviation outgrows a long and only this column holds it.
+        F.col("deviation").alias("wide_deviation"),
+    )
+
+
+def hard_negatives_of(vectors: DataFrame) -> DataFrame:
+    """Ten hard negatives for each of the five positives of every vector whose id is divisible by a hundred."""
+    return mine_hard_negatives(vectors, vectors.where(F.col("vec_id") % ANCHOR_STRIDE == 0))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences, beside the places where it names the three best-known ones, suppressed or not."""
+    base_rules = [number for number, rule in enumerate(RULES) if rule.pattern in BASE_LICENSE_PHRASES]
+    base = F.filter("license_matches", lambda match: match["rule"].isin(base_rules))
+    scanned = scan_licenses(_texts(spark, data_dir)).withColumn("base", base)
+    return scanned.selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "bigint(array_min(base.start)) AS first_word",
+        "bigint(array_max(base.start)) AS last_word",
+        "array_join(array_sort(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(array_sort(array_union(base.label, licenses)), ',') AS labels",
+        "license_score AS score",
+        "license_terms AS terms",
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
 
