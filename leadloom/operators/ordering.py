@@ -6,11 +6,11 @@ summary per slice carries what is needed across the cuts.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions.sql import long_array
-from leadloom.runtime import materialize
+from leadloom.runtime import fits_one_task, materialize
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
@@ -18,6 +18,9 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first
 
     The result is also laid out in that order, from partition to partition.
     """
+    if fits_one_task(rows):
+        place = F.row_number().over(Window.partitionBy("_slice").orderBy(*order)).cast("long") + (first - 1)
+        return rows.coalesce(1).withColumn("_slice", F.spark_partition_id()).withColumn(name, place).drop("_slice")
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = ranged.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial")
     sliced = materialize(tagged)

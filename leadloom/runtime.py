@@ -24,6 +24,8 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 # For work that is costly per row: the least that is worth a task, and the most that one should get.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 1_000, 200_000
 MIN_TASK_BYTES = 64 * 1024
+# For work that is cheap per row: the most that is not worth sharing out.
+ONE_TASK_BYTES = 2 * 1024 * 1024
 # Spark does not split files more finely than this by default.
 _SMALLEST_FILE_SPLIT = 4 * 1024 * 1024
 
@@ -92,9 +94,15 @@ def stage(rows: DataFrame, spark: SparkSession | None = None, *, release_shuffle
 
 def stage_counted(rows: DataFrame, *conditions: str) -> tuple[DataFrame, *tuple[int, ...]]:
     """``stage`` rows, and learn from the write itself how many there are and how many meet each SQL condition."""
+    staged, *counts = stage_observed(rows, *(f"count_if({condition})" for condition in ("true", *conditions)))
+    return staged, *(count or 0 for count in counts)
+
+
+def stage_observed(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, *tuple[object, ...]]:
+    """``stage`` rows, and learn these SQL aggregates from the write itself. Without rows they may be None."""
     seen = Observation()
-    counts = [F.expr(f"count_if({condition}) AS n{n}") for n, condition in enumerate(["true", *conditions])]
-    return stage(rows.observe(seen, *counts)), *(seen.get.get(f"n{n}", 0) for n in range(len(counts)))
+    named = [F.expr(f"{aggregate} AS n{n}") for n, aggregate in enumerate(aggregates)]
+    return stage(rows.observe(seen, *named)), *(seen.get.get(f"n{n}") for n in range(len(named)))
 
 
 @contextmanager
@@ -145,6 +153,16 @@ def for_reuse(rows: DataFrame) -> DataFrame:
     return rows if is_broadcast_size(rows) else stage(rows)
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether ``rows`` are so few that one task is done with them before a shuffle could be."""
+    return estimated_bytes(rows) <= ONE_TASK_BYTES and is_broadcast_size(rows)
+
+
+def gathered(rows: DataFrame) -> DataFrame:
+    """``rows`` in one partition if they fit one task, so that grouping them takes no shuffle; else as they are."""
+    return rows.coalesce(1) if fits_one_task(rows) else rows
+
+
 def task_count(spark: SparkSession, row_count: int) -> int:
     """How many tasks to use for rows that are small in bytes but costly to process."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / MIN_TASK_ROWS))
