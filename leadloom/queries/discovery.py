@@ -1,5 +1,6 @@
 """Searches, their results, and the companies found in them."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,7 +120,7 @@ def scout_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME)
 def scout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per search, how many candidates scouting finds, inserts and skips."""
     searches, *inputs = read_tables(spark, data_dir, "searches", "search_results", "directory_domains", "leads")
-    decided = decide_results(*inputs, RULES)
+    decided = decide_results(*inputs, replace(RULES, name_blockers=False))
     return discovery.scout_counters(searches, decided.requests, decided.admitted())
 
 

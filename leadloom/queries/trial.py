@@ -16,8 +16,7 @@ from leadloom.sources.tables import read_table, table_path
 RUN_TIME = datetime(2025, 10, 1)
 # Trial data lies under reserved top-level names, which have compound suffixes of their own.
 SUFFIXES = (*COMPOUND_SUFFIXES, "co.example", "com.test")
-# For queries that ask which candidates become leads, but not what blocked the others.
-RULES = ScoutRules(suffixes=SUFFIXES, name_blockers=False)
+RULES = ScoutRules(suffixes=SUFFIXES)
 
 
 def trial_ledger(spark: SparkSession, data_dir: str) -> str:

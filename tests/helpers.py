@@ -4,6 +4,7 @@ import base64
 import email
 import email.policy
 import random
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -168,6 +169,17 @@ def text_in(folder):
     return "".join(file.read_bytes().decode() for file in files)
 
 
+@contextmanager
+def count_jobs(spark):
+    """Gives a function that tells how many Spark jobs the block has run."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        yield lambda: len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setJobGroup("uncounted", "uncounted")
+
+
 @contextmanager
 def settings(spark, **values):
     """Change ``spark.sql`` settings for the length of a block."""
