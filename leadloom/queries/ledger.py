@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadloom import vocabulary as V
 from leadloom.operators import reports
+from leadloom.plans.repair import run_repair
 from leadloom.plans.reports import run_listing, run_stats
 from leadloom.queries.trial import SUFFIXES, trial_ledger
 from leadloom.runtime import new_workspace
-from leadloom.sources.ledger import Ledger
+from leadloom.sources.ledger import LEADS, Ledger
 from leadloom.sources.tables import read_table, read_tables
 
 
@@ -20,6 +21,11 @@ def ledger_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.leads()
 
 
+def ledger_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger with unique root domains, and with ready leads that lack a valid address pending again."""
+    return run_repair(spark, ledger=trial_ledger(spark, data_dir), suffixes=SUFFIXES).read(LEADS)
+
+
 def funnel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many leads stand in each status, and the total."""
     return run_stats(spark, ledger=trial_ledger(spark, data_dir))

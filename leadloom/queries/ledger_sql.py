@@ -19,6 +19,18 @@ WHERE category IN ('AI Engineer', 'Python Developer') AND processing_mode IN ('A
   AND coalesce(email_source IN ({EMAIL_SOURCES}), true) AND status IN ({STATUSES})
 """
 
+LEDGER_REPAIR = f"""
+SELECT * EXCLUDE (demoted) REPLACE (
+    if(demoted AND contact_email <> '', NULL, contact_email) AS contact_email,
+    if(demoted AND contact_email <> '', NULL, email_source) AS email_source,
+    if(demoted, 'Pending Email', status) AS status)
+FROM (
+    SELECT * REPLACE ({root_domain("domain")} AS domain),
+           status = 'Ready for Draft' AND NOT {valid_address("contact_email")} AS demoted
+    FROM leads)
+QUALIFY id = min(id) OVER (PARTITION BY domain)
+"""
+
 FUNNEL_STATS = funnel("leads")
 
 LEAD_LISTING = """
