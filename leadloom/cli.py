@@ -17,7 +17,7 @@ from leadloom.functions.domains import COMPOUND_SUFFIXES
 from leadloom.functions.names import DUPLICATE_THRESHOLD
 from leadloom.operators.discovery import MAX_RESULTS
 from leadloom.operators.generation import Generator, recorded_answers, row_by_row
-from leadloom.plans import cycle, draft, enrich, insert, reports, scout, updates
+from leadloom.plans import cycle, draft, enrich, insert, repair, reports, scout, updates
 from leadloom.runtime import build_session, small_table
 from leadloom.sources.exports import export_new_table
 from leadloom.sources.ledger import LEADS, Ledger
@@ -91,6 +91,19 @@ def _draft(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return draft.run_draft(spark, **_drafter(spark, args), **options).counters
 
 
+def _import_drafts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load a Markdown backup of drafts into a table, and set aside text that forms no complete block."""
+    drafts = draft.run_markdown_import(spark, **_given(args, "backup", "ledger", "output", "run_id"))
+    return drafts.selectExpr("count(*) AS drafts", "count(lead_id) AS with_lead")
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Reduce domains to unique root domains, and make ready leads without a valid address pending again."""
+    version = repair.run_repair(spark, **_given(args, "ledger", "suffixes", "run_id"))
+    duplicates = version.read("repair_duplicates").selectExpr("'repeated_domain' AS set_aside", "count(*) AS rows")
+    return duplicates.union(version.read("repair_addresses").selectExpr("'invalid_address'", "count(*)"))
+
+
 def _track(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Record a table of outreach outcomes."""
     return _reasons(updates.run_track(spark, **_given(args, "ledger", "events", "run_id")), "track_rejects")
@@ -176,6 +189,7 @@ _OPTIONS: dict[str, dict] = {
     "leads": dict(help="Parquet table of complete lead rows"),
     "results": dict(help="Parquet table of search results"),
     "landed": dict(help="folder of search results as JSON lines"),
+    "backup": dict(help="Markdown file or folder of drafts"),
     "searches": dict(help="Parquet table of the searches made"),
     "blocklist": dict(help="Parquet table of directory domains; without it a built-in list applies"),
     "requests": dict(help="Parquet table of lead requests"),
@@ -228,6 +242,8 @@ _COMMANDS: dict[str, tuple[Command, str, str]] = {
     "backfill": (_backfill, "ledger results", "blocklist max-results suffixes run-id"),
     "correct": (_correct, "ledger updates", "strict run-id"),
     "draft": (_draft, "ledger profile output", f"completions allowed-loss run-id {_MODEL}"),
+    "import-drafts": (_import_drafts, "backup ledger output", "run-id"),
+    "repair": (_repair, "ledger", "suffixes run-id"),
     "track": (_track, "ledger events", "run-id"),
     "mark": (_mark, "ledger lead-id status", "notes run-time"),
     "set-status": (_set_status, "ledger events", "strict run-id"),
@@ -300,7 +316,5 @@ def _drafter(spark: SparkSession, args: argparse.Namespace) -> dict:
     model = _model(args)
     if (model is None) == (args.completions is None):
         raise ValueError("Give either --model-url and --model-name, or --completions.")
-    if model is not None:
-        return dict(generator=model, allowed_loss=args.allowed_loss)
-    recorded = recorded_answers(read_parquet(spark, args.completions, schemas.COMPLETIONS))
-    return dict(generator=recorded, allowed_loss=draft.ONE_STEP)
+    generator = model or recorded_answers(read_parquet(spark, args.completions, schemas.COMPLETIONS))
+    return dict(generator=generator, allowed_loss=args.allowed_loss)

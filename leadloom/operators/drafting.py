@@ -13,6 +13,7 @@ from leadloom.functions.sql import built_once
 from leadloom.functions.text import or_else, render, strip, word_count
 from leadloom.functions.times import now, to_the_minute
 from leadloom.operators.generation import SUCCEEDED, Generator
+from leadloom.operators.joins import look_up
 from leadloom.operators.reports import COMPANY_LABEL, with_status
 from leadloom.runtime import small_table, spread
 from leadloom.schemas import SenderProfile
@@ -134,6 +135,12 @@ def markdown_blocks(drafts: DataFrame) -> DataFrame:
     return drafts.select("lead_id", block.alias("block"))
 
 
+def with_addressed_lead(drafts: DataFrame, leads: DataFrame) -> DataFrame:
+    """Put before each draft the lowest ``lead_id``, of any status, that has exactly its ``addressee``, or null."""
+    addressed = leads.groupBy(F.expr(f"{COMPANY_LABEL} AS addressee")).agg(F.min("id").alias("lead_id"))
+    return look_up(drafts, addressed, "addressee").select("lead_id", *drafts.columns)
+
+
 def compose_messages(drafts: DataFrame, profile: SenderProfile) -> DataFrame:
     """The ``recipient``, ``subject`` and ``full_body``, with its link footer, of each draft that has an address."""
     links = {"LinkedIn": profile.linkedin_url, "GitHub": profile.github_url}

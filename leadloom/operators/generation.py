@@ -1,7 +1,8 @@
 """Generators: the swappable step that turns a table of prompts into a table of answers."""
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -21,38 +22,60 @@ Writer = Callable[[dict], str]
 SUCCEEDED = "error IS NULL AND text IS NOT NULL"
 
 
-def row_by_row(write: Writer, tasks: int | None = None, pause_seconds: float = 0.0) -> Generator:
-    """A generator that calls ``write`` on the executors. A failure is recorded and affects no other row.
+@dataclass(frozen=True)
+class Model:
+    """A generator that answers inside Python tasks, so that a job can store each answer soon after it is made.
 
-    ``tasks`` bounds the number of concurrent calls, by default to one per core, and ``pause_seconds``
-    paces each task. Spark may compute a plan twice, so store the answers before using them.
+    ``answer`` gives the ``ANSWER_COLUMNS`` for a batch of prompts, to which ``inform`` may first add columns.
+    ``tasks`` bounds how many batches are answered at a time, by default to one per core.
     """
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, errors, times = [], [], []
-            for row in batch.to_pylist():
-                try:
-                    text, error = write(row).encode(), None
-                except Exception as failure:
-                    text, error = None, ascii(failure)
-                texts.append(text)
-                errors.append(error)
-                times.append(datetime.now(timezone.utc).replace(tzinfo=None))
-                if pause_seconds:
-                    time.sleep(pause_seconds)
-            yield (
-                batch.append_column("text", pa.array(texts, pa.string()))
-                .append_column("error", pa.array(errors, pa.string()))
-                .append_column("answered_at", pa.array(times, pa.timestamp("us")))
-            )
+    answer: Callable[[pa.RecordBatch], Sequence[pa.Array]]
+    tasks: int | None = None
+    inform: Callable[[DataFrame], DataFrame] = lambda prompts: prompts
 
-    def generate(prompts: DataFrame) -> DataFrame:
-        schema = T.StructType([*prompts.schema, *(schemas.COMPLETIONS[name] for name in ANSWER_COLUMNS)])
-        width = tasks or prompts.sparkSession.sparkContext.defaultParallelism
-        return prompts.repartition(width, F.xxhash64(*prompts.columns)).mapInArrow(answer, schema)
+    @classmethod
+    def of(cls, generator: Generator) -> "Model":
+        """Any other generator has answered as a table already, and its answers are only passed on."""
+        if isinstance(generator, Model):
+            return generator
+        return cls(lambda answered: answered.select(ANSWER_COLUMNS).columns, inform=generator)
 
-    return generate
+    def __call__(self, prompts: DataFrame) -> DataFrame:
+        """Answer without storing. Spark may compute a plan twice, so store the result before using it."""
+        answer, kept = self.answer, prompts.columns
+
+        def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch([*batch.select(kept).columns, *answer(batch)], names=[*kept, *ANSWER_COLUMNS])
+
+        width = self.tasks or prompts.sparkSession.sparkContext.defaultParallelism
+        return self.inform(prompts).repartition(width, F.xxhash64(*kept)).mapInArrow(answer_all, answer_schema(prompts))
+
+
+def answer_schema(prompts: DataFrame) -> T.StructType:
+    """The columns of ``prompts``, followed by the ``ANSWER_COLUMNS``."""
+    return T.StructType([*prompts.schema, *(schemas.COMPLETIONS[name] for name in ANSWER_COLUMNS)])
+
+
+def row_by_row(write: Writer, tasks: int | None = None, pause_seconds: float = 0.0) -> Model:
+    """A model that calls ``write`` for each row, and pauses after each call. A failure affects no other row."""
+
+    def answer(batch: pa.RecordBatch) -> list[pa.Array]:
+        texts, errors, times = [], [], []
+        for row in batch.to_pylist():
+            try:
+                text, error = write(row).encode(), None
+            except Exception as failure:
+                text, error = None, ascii(failure)
+            texts.append(text)
+            errors.append(error)
+            times.append(datetime.now(timezone.utc).replace(tzinfo=None))
+            if pause_seconds:
+                time.sleep(pause_seconds)
+        return [pa.array(texts, pa.string()), pa.array(errors, pa.string()), pa.array(times, pa.timestamp("us"))]
+
+    return Model(answer, tasks)
 
 
 def recorded_answers(completions: DataFrame, attempt: int = 1) -> Generator:

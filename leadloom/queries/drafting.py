@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadloom.operators import drafting
 from leadloom.operators.generation import recorded_answers, row_by_row
-from leadloom.plans.draft import ONE_STEP, export_markdown, export_outbox, run_draft, run_draft_with_retries
+from leadloom.plans.draft import export_markdown, export_outbox, run_draft, run_draft_with_retries
 from leadloom.queries.trial import trial_ledger, trial_profile, written
 from leadloom.runtime import materialize, new_workspace
 from leadloom.schemas import SenderProfile
@@ -59,8 +59,13 @@ def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def draft_markdown_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Markdown block of every new draft, as added to the backup folder."""
-    drafts = _first_drafts(spark, data_dir, _profile(spark, data_dir))
-    return export_markdown(materialize(drafting.markdown_blocks(drafts)), new_workspace(spark, "drafts"), run="first")
+    blocks = materialize(first_markdown_blocks(spark, data_dir))
+    return export_markdown(blocks, new_workspace(spark, "drafts"), run="first")
+
+
+def first_markdown_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Markdown block of every ready lead whose first recorded answer succeeds."""
+    return drafting.markdown_blocks(_first_drafts(spark, data_dir, _profile(spark, data_dir)))
 
 
 def message_compose(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +107,6 @@ def _replay_options(spark: SparkSession, data_dir: str) -> dict[str, object]:
         "ledger": trial_ledger(spark, data_dir),
         "profile": trial_profile(spark, data_dir),
         "output": new_workspace(spark, "drafts"),
-        "allowed_loss": ONE_STEP,
     }
 
 

@@ -26,6 +26,14 @@ class Location:
         """The full URI, which means the same from any working directory."""
         return self.hadoop[1].toString()
 
+    def url(self) -> str:
+        """The full URI with its special characters escaped, as libraries other than Hadoop take it."""
+        return self.hadoop[1].toUri().toASCIIString()
+
+    def make_folder(self) -> None:
+        system, path = self.hadoop
+        system.mkdirs(path)
+
     def exists(self) -> bool:
         system, path = self.hadoop
         return system.exists(path)
