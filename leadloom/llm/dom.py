@@ -2,12 +2,13 @@
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 TEXT = "#text"
-# Elements nested more deeply than this become siblings, as in browsers. No text is lost.
-MAX_DEPTH = 120
+# A block with more levels than this below it is dissolved, if one around it is already marked up the same way.
+TALL = 80
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Blocks that make up running text, and blocks that lay out a page.
@@ -17,16 +18,25 @@ _LAYOUT = frozenset("article center details div fieldset hgroup main section tab
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist
-    comments consent cookie cookies copyright disqus footer gdpr header masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo related replies reply responses share sidebar signup social sponsor
-    sponsored subscribe toolbar topbar""".split()
+    """ad ads adsbygoogle advert advertisement adverts breadcrumb breadcrumbs comment commentlist comments disqus footer
+    masthead nav navbar pager pagination popup sidebar signup sponsored toolbar topbar""".split()
+)
+# These are topics too, as in "market-share". They name furniture only beside each other and the words for parts.
+_EVERYDAY_WORDS = frozenset(
+    """advertising banner consent cookie cookies copyright gdpr header menu modal navigation newsletter notice promo
+    related replies reply responses share sharing social sponsor subscribe""".split()
+)
+_PART_WORDS = frozenset(
+    """area article articles bar block body bottom box btn button buttons container content entry form global icon icons
+    inner item items js left link links list main mobile outer page panel post posts primary reader right secondary
+    section site slot sticky stories tools top unit user widget wrap wrapper""".split()
 )
 # These count only as a whole name: as a word of a longer one, page builders put them on every paragraph.
 _FURNITURE_NAMES = frozenset("widget widget-area widgets".split())
 _NOT_TEXT = frozenset("audio button canvas datalist object select svg template video".split())
 _RAW = "iframe noembed noframes noscript script style textarea title".split()
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_TABLE_PARTS = frozenset("caption tbody td tfoot th thead tr".split())
 _BLOCKS = PROSE | _LAYOUT | _FURNITURE_TAGS
 # For elements whose end tag is optional: what a new one closes, and the parents at which the search for that stops.
 _CLOSES = {
@@ -57,7 +67,7 @@ class Node:
     """A block, or a run of ``text`` between blocks of which ``linked`` characters lie in links.
 
     ``name`` holds the words that it is called by, or for the root the page's title. ``furniture`` and ``main``
-    are what the markup says that it is.
+    are what the markup says that it is. A ``suspect`` has a name that may mean furniture, or just as well a topic.
     """
 
     tag: str
@@ -65,6 +75,7 @@ class Node:
     name: str = ""
     furniture: bool = False
     main: bool = False
+    suspect: bool = False
     text: str = ""
     linked: int = 0
     children: list["Node"] = field(default_factory=list)
@@ -94,7 +105,7 @@ def parse(page: str) -> Node:
         position, tag = markup.end(), tag and tag.lower()
         if closing:
             builder.end(tag)
-        elif tag in _RAW_END and "svg" not in builder.tags:
+        elif tag in _RAW_END and not builder.depths["svg"]:
             position = _RAW_END[tag].search(page, position).start()
             if tag == "title" and not builder.root.name:
                 builder.root.name = " ".join(_decoded(page[markup.end() : position]).split())
@@ -102,16 +113,41 @@ def parse(page: str) -> Node:
             builder.start(tag, attributes)
     builder.text(page[position:])
     builder.end_run()
+    if builder.deepest > TALL:
+        _dissolve_tall_blocks(builder.root)
     return builder.root
 
 
+def _dissolve_tall_blocks(root: Node) -> None:
+    """Bound the depth of a tree, as unclosed tags pile it up. Every text stays inside the same kinds of block."""
+    heights = {}
+    for node in reversed(list(root.walk())):
+        heights[node] = 1 + max(map(heights.get, node.children), default=0)
+    pending = [(root, None, frozenset())]
+    while pending:
+        node, parent, around = pending.pop()
+        kind = node.tag if node.tag in _BLOCKS else "", node.furniture, node.main
+        if heights[node] <= TALL or kind not in around:
+            node.parent, parent, around = parent, node, around | {kind}
+            if node.parent:
+                node.parent.children.append(node)
+        if heights[node] > TALL:
+            pending += ((child, parent, around) for child in reversed(node.children))
+            node.children = []
+
+
 class _TreeBuilder:
-    """``tags`` are the open elements; ``blocks`` holds for each the block that takes its text, or None if hidden."""
+    """``tags`` are the open elements; ``blocks`` holds for each the block that takes its text, or None if hidden.
+
+    ``depths`` has the places in ``tags`` of each tag, so that closing one takes no search however many are open.
+    """
 
     def __init__(self) -> None:
         self.root = Node("body")
         self.tags: list[str] = [""]
         self.blocks: list[Node | None] = [self.root]
+        self.depths: dict[str, list[int]] = defaultdict(list)
+        self.deepest = 0
         self.run: list[str] = []
         self.run_block = self.root
         self.linked = 0
@@ -120,7 +156,7 @@ class _TreeBuilder:
         if raw and self.blocks[-1]:
             self.run.append(_decoded(raw))
             self.run_block = self.blocks[-1]
-            if "a" in self.tags:
+            if self.depths["a"]:
                 self.linked += len(self.run[-1])
 
     def end_run(self) -> None:
@@ -137,13 +173,13 @@ class _TreeBuilder:
             self._close({"p"}, _NOT_TEXT)
         if tag in _CLOSES:
             self._close(*_CLOSES[tag])
-        if len(self.tags) > MAX_DEPTH:
-            self._close({self.tags[-1]}, ())
         parent = self.blocks[-1]
         block = _element(tag, attributes, parent) if parent else None
         if block and block is not parent:
             self.end_run()
             parent.children.append(block)
+        self.depths[tag].append(len(self.tags))
+        self.deepest = max(self.deepest, len(self.tags))
         self.tags.append(tag)
         self.blocks.append(block)
 
@@ -154,15 +190,22 @@ class _TreeBuilder:
             self.text(" ")
 
     def _close(self, wanted, barriers) -> bool:
-        for depth in range(len(self.tags) - 1, 0, -1):
-            if self.tags[depth] in wanted:
-                del self.tags[depth:], self.blocks[depth:]
-                if self.run and self.blocks[-1] and self.blocks[-1] is not self.run_block:
-                    self.end_run()
-                return True
-            if self.tags[depth] in barriers:
-                break
-        return False
+        depth = self._innermost(wanted)
+        if not depth or (depth < len(self.tags) - 1 and depth < self._innermost(barriers)):
+            return False
+        for tag in self.tags[depth:]:
+            self.depths[tag].pop()
+        del self.tags[depth:], self.blocks[depth:]
+        if self.run and self.blocks[-1] and self.blocks[-1] is not self.run_block:
+            self.end_run()
+        return True
+
+    def _innermost(self, tags) -> int:
+        innermost = 0
+        for tag in tags:
+            if (depths := self.depths.get(tag)) and depths[-1] > innermost:
+                innermost = depths[-1]
+        return innermost
 
 
 def _decoded(raw: str) -> str:
@@ -171,33 +214,51 @@ def _decoded(raw: str) -> str:
 
 def _element(tag: str, attributes: str, parent: Node) -> Node | None:
     """The block that takes an element's text: a new one, its ``parent`` if it is inline, or None if it is hidden."""
-    if tag in _NOT_TEXT:
+    marks = _marks(tag, attributes) if attributes or "-" in tag else ("", tag in _FURNITURE_TAGS, tag == "main")
+    if marks is None or tag in _NOT_TEXT:
         return None
+    block = Node(tag, parent, *marks)
+    # In highlighted code, a span named "comment" is part of the code.
+    return block if tag in _BLOCKS or (block.furniture and parent.tag != "pre") else parent
+
+
+def _marks(tag: str, attributes: str) -> tuple[str, bool, bool, bool] | None:
+    """An element's ``name``, and whether it is ``furniture``, ``main`` and a ``suspect``; None if it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
         return None
-    names, role = _own_names(tag, values), values.get("role")
-    words = [word.lower() for word in _NAME_WORD.findall(" ".join(names))]
-    is_named_so = not (_FURNITURE_WORDS.isdisjoint(words) and _FURNITURE_NAMES.isdisjoint(names))
-    furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or is_named_so
-    # In highlighted code, a span named "comment" is part of the code.
-    if tag not in _BLOCKS and (not furniture or parent.tag == "pre"):
-        return parent
-    main = tag == "main" or role == "main" or values.get("itemprop") == "articleBody"
-    return Node(tag, parent, " ".join(words), furniture, main)
+    role, all_words = values.get("role"), []
+    furniture, suspect = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES, False
+    for name, is_class in _own_names(tag, values):
+        words = [word.lower() for word in _NAME_WORD.findall(name)]
+        all_words += words
+        if name in _FURNITURE_NAMES or not (_FURNITURE_WORDS.isdisjoint(words) and _EVERYDAY_WORDS.isdisjoint(words)):
+            furniture, suspect = furniture or _is_declared(tag, set(words), is_class), True
+    return " ".join(all_words), furniture, "main" in (tag, role) or values.get("itemprop") == "articleBody", suspect
+
+
+def _is_declared(tag: str, words: set[str], is_class: bool) -> bool:
+    """Whether a name that may mean furniture leaves no doubt. The parts of a table are named for their data."""
+    if tag in _TABLE_PARTS:
+        return False
+    has_topic = bool(words - _FURNITURE_WORDS - _EVERYDAY_WORDS - _PART_WORDS)
+    if words & _FURNITURE_WORDS:
+        return is_class or not has_topic
+    # A section's id often repeats its heading, and an inline element is part of a sentence.
+    return not has_topic and (is_class or tag != "section") and (tag in _BLOCKS or "-" in tag)
 
 
-def _own_names(tag: str, values: dict[str, str]) -> list[str]:
-    """What an element is called by its classes, id, item property, custom tag and short label.
+def _own_names(tag: str, values: dict[str, str]) -> list[tuple[str, bool]]:
+    """What an element is called, and whether as one of a class: by classes, item property or custom tag.
 
-    A heading's id and a longer label repeat content. Names such as "has-sidebar" or "tag-cookies" describe a
-    block's surroundings or topic. Neither says what the block is.
+    It is called on its own by its id and short label. A heading's id and a longer label repeat content. Names such
+    as "has-sidebar" or "tag-cookies" describe a block's surroundings or topic. Neither says what the block is.
     """
-    names, label = f"{values.get('class', '')} {values.get('itemprop', '')}".split(), values.get("aria-label", "")
+    names = [(name, True) for name in f"{values.get('class', '')} {values.get('itemprop', '')}".split()]
     if tag not in HEADINGS:
-        names += values.get("id", "").split()
+        names += [(name, False) for name in values.get("id", "").split()]
     if "-" in tag:
-        names.append(tag)
-    if tag in _LAYOUT and len(label.split()) <= 2:
-        names.append(label)
-    return [name for name in names if not name.startswith(("has-", "with-", "no-", "tag-", "category-"))]
+        names.append((tag, True))
+    if tag in _LAYOUT and len((label := values.get("aria-label", "")).split()) <= 2:
+        names.append((label, False))
+    return [name for name in names if not name[0].startswith(("has-", "with-", "no-", "tag-", "category-"))]

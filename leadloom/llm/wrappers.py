@@ -3,7 +3,8 @@
 Pages of one host are aligned, one after another, with a growing *wrapper* by simple tree matching (Yang, 1991);
 what does not align is inserted (Zhai and Liu, 2005). Each *slot* of the wrapper so gathers what all pages have
 in one place. Slots whose text is constant, or rotates among a few values, are template. Comments and teasers
-vary too, so the article is the varying text around the headline, and markup that names a part is believed.
+vary too, so the article is the varying text around the headline, and markup that plainly names a part is
+believed. A name or heading that may as well be a topic removes only what has the shape of comments or links.
 A page whose article is too short to stand out takes it from the slot in which its neighbours have theirs.
 
 Every page takes part in induction. A large host is aligned in cohorts of bounded size, and so spread over many
@@ -16,6 +17,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import dropwhile, pairwise
 from statistics import mode
 
 import numpy as np
@@ -46,10 +48,11 @@ _LEAST_PARAGRAPHS = 2
 _BODY_SHARE, _DECLARED_WEIGHT = 0.8, 8
 # An earlier part of the page is preferred to the fullest if it has this share of that one's varying text.
 _RIVAL_SHARE = 0.3
-# Headings under which the rest of a block is no longer the article.
+# Headings that may open an afterword, and those among them that no article gives to a last section of its own.
 _AFTERWORD = re.compile(
     r"\W*(?:\d+ |no |reader |user )?(?:comments?|repl(?:y|ies)|responses|leave a \w+|related \w+s)[\W\d]*", re.I
 )
+_FOR_READERS = re.compile(r"\W*(?:\d+ |no |reader |user |comments|leave a (?:comment|reply)|.*\(\d+\))", re.I)
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _TALLY = "host string, cohort long, page long, headlined boolean, passage long, text long, size long, paths array<long>"
 
@@ -280,7 +283,10 @@ class _Extraction:
         return [self.article(tree) for tree in self.wrapper.runs]
 
     def article(self, tree: Node) -> list[str]:
-        """The varying text in the part of the page that holds its article. A table of data stays whole."""
+        """The varying text in the part of the page that holds its article.
+
+        A table of data stays whole, and a heading stays with the text under it even if every article has it.
+        """
         if tree not in self.readings:
             return []
         page = self.readings[tree]
@@ -288,7 +294,11 @@ class _Extraction:
         body, links = max(inside, key=page.weights.get), _link_lists(inside)
         kept = {run for run in inside if not self._is_template(run, body) and _list_of(run) not in links}
         tables = set(map(_table_of, kept)) - {None, *body.ancestors(), *(page.headline or body).ancestors()}
-        return [run.text for run in inside if run in kept or _table_of(run) in tables]
+        kept.update(run for run in inside if tables and _table_of(run) in tables)
+        for run, below in pairwise(dropwhile(lambda run: run not in kept, inside)):
+            if run not in kept and below in kept and _is_heading_of(run, below):
+                kept.add(run)
+        return [run.text for run in inside if run in kept]
 
     def _reading(self, tree: Node, runs: list[Node]) -> "_Reading":
         lengths = {run: self._varying_length(run) for run in runs}
@@ -488,17 +498,48 @@ def _prose_length(node: Node) -> int:
 
 def _candidate_runs(node: Node, page_length: int) -> Iterator[Node]:
     """The text outside declared furniture. An inner header may be the article's own, so its headings stay."""
+    afterwords = _afterwords(node.children) if len(node.children) > 1 else ()
     for child in node.children:
+        if child in afterwords:
+            continue
         if child.tag == TEXT:
             yield child
-        elif child.tag in HEADINGS - {"h1"} and _AFTERWORD.fullmatch("".join(run.text for run in child.children)):
-            return
-        elif not child.furniture or _wraps_article(child, page_length):
+        elif not _is_furniture(child) or _wraps_article(child, page_length):
             yield from _candidate_runs(child, page_length)
         elif "header" in (child.tag, *child.name.split()) and node.parent:
             yield from (run for run in child.walk() if run.tag == TEXT and run.parent.tag in HEADINGS)
 
 
+def _is_furniture(node: Node) -> bool:
+    return node.furniture or (node.suspect and _is_beside_the_point([node]))
+
+
+def _afterwords(siblings: list[Node]) -> set[Node]:
+    """The comments and lists of links under their headings, each up to the next heading of at least its rank."""
+    found, ends = set(), dict.fromkeys(HEADINGS, len(siblings))
+    for start in reversed([place for place, node in enumerate(siblings) if node.tag in HEADINGS]):
+        tag, title = siblings[start].tag, "".join(run.text for run in siblings[start].children)
+        if tag != "h1" and _AFTERWORD.fullmatch(title):
+            is_last = ends[tag] == len(siblings) or siblings[ends[tag]] in found
+            if (is_last and _FOR_READERS.match(title)) or _is_beside_the_point(siblings[start + 1 : ends[tag]]):
+                found.update(siblings[start : ends[tag]])
+        ends.update((rank, start) for rank in HEADINGS if rank >= tag)
+    return found
+
+
+def _is_beside_the_point(blocks: list[Node]) -> bool:
+    """Whether at least half the text of some blocks lies in links, furniture and signed records."""
+    balance, pending = 0, list(blocks)
+    while pending:
+        node = pending.pop()
+        if node.furniture or _is_signed(node):
+            balance -= sum(len(part.text) for part in node.walk())
+        else:
+            balance += len(node.text) - 2 * node.linked * (node.parent.tag != "th")
+            pending += node.children
+    return balance <= 0
+
+
 def _wraps_article(node: Node, page_length: int) -> bool:
     """Whether a block holds the article whatever its name, like a form around a whole page or an unclosed menu."""
     below = list(node.walk())
@@ -564,6 +605,12 @@ def _is_signed(node: Node) -> bool:
     return not is_title and 0 < sum(len(part.text) for part in parts) <= _SIGNATURE_LENGTH
 
 
+def _is_heading_of(run: Node, below: Node) -> bool:
+    heading, tag = run.parent, below.parent.tag
+    outranks = heading.tag in HEADINGS and (tag not in HEADINGS or tag > heading.tag)
+    return outranks and heading.parent in below.ancestors()
+
+
 def _list_of(run: Node) -> Node:
     """The list that a run is an item of, or else the layout block that it stands in."""
     return next(node for node in run.parent.ancestors() if node.tag in ("ul", "ol") or node.tag not in PROSE)

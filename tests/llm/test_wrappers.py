@@ -4,6 +4,7 @@ import html
 import random
 import re
 import time
+from itertools import combinations
 
 import pytest
 
@@ -105,6 +106,49 @@ def test_misleading_markup(layout, count):
     assert extract_articles(list(pages)) == list(articles)
 
 
+# Parts of an article that are named or headed like furniture. Every text in them is to be kept.
+TOPICS = [
+    "<h2>Related works</h2><p>{0}</p><h2>Results</h2><p>{1}</p>",
+    "<h2>Responses</h2><p>{0}</p><h3>Comments</h3><p>{1}</p><h2>Results</h2><p>{2}</p>",
+    "<p>{0}</p><h2>Related works</h2><p>{1}</p>",
+    "<section id='market-share'><h2>Market share</h2><p>{0}</p></section><section id='social-impact'>{1}</section>",
+    "<section id='responses'><p>{0}</p></section><div id='ad-hoc-networks' class='cookie-recipe'><p>{1}</p></div>",
+    "<p>{0} <span class='share-price'>12.50 a share</span> {1} <b class='notice'>mind this</b></p>",
+    "<table><tr class='header'><th>Item<th>Note<tr><td>{0}<td class='comment'>{1}</table>",
+]
+# Furniture under much the same names and headings. No text in it is to be kept.
+FURNITURE = [
+    "<div class='share-bar'>Share {0}</div><div class='acme-social'><a href=x>{1}</a> or <a href=y>{2}</a></div>",
+    "<h2>Related works</h2><ul><li><a href=x>{0}</a><li><a href=y>{1}</a></ul>",
+    "<h2>Responses</h2><div><b>Kim</b><p>{0}</p></div><h2>Leave a reply</h2><p>{1}</p>",
+    "<h3>2 comments</h3><p>{0}</p><p>{1}</p><h3>Leave a comment</h3><form>{2}</form>",
+    "<section id='acme-responses'><div><b>Kim</b><p>{0}</p></div></section><div class='acme-ad'>{1}</div>",
+]
+
+
+def test_topics_stay_and_furniture_goes(spark, tmp_path):
+    dice, rows, expected = random.Random(0), [], []
+    for host, part in enumerate(TOPICS + FURNITURE):
+        for page in range(11):
+            story = f"<h1>{sentence(dice, 5)}</h1><p>{sentence(dice, 40)}</p><p>{sentence(dice, 40)}</p>"
+            added = part.format(*(sentence(dice, 20) for _ in range(3)))
+            url = f"http://{'big' if page else 'single'}{host}.example/{page}"
+            rows.append((len(rows), url, f"<nav>Home</nav><article>{story}{added}</article><footer>End</footer>"))
+            expected.append(" ".join(re.sub("<[^>]*>", " ", story + added * (part in TOPICS)).split()))
+    small_table(spark, rows, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    assert tuples(queries.page_main_text(spark, tmp_path), "page_id", "text") == list(enumerate(expected))
+
+
+@pytest.mark.parametrize("unclosed", ["<font>", "<div>", "<section><b>"])
+@pytest.mark.parametrize("count", [0, 125, 1_000])
+def test_unclosed_tags_change_nothing(unclosed, count):
+    dice = random.Random(0)
+    title, first, second, side = (sentence(dice, words) for words in (5, 30, 30, 20))
+    rest = f"<p>{first}</p><aside><div><p>{side}</p></div></aside><p>{second}</p><form><p><b>{side}</b></p></form>"
+    for page in f"{unclosed * count}<h1>{title}</h1>{rest}", f"<article><h1>{title}</h1>{unclosed * count}{rest}":
+        assert extract_articles([page]) == [[title, first, second]]
+
+
 def test_a_short_article_is_found_where_the_others_are():
     dice = random.Random(0)
     articles = [[sentence(dice, words) for words in sizes] for sizes in [(5,), (5, 2), (5, 30), (5, 30, 30)] * 4]
@@ -232,6 +276,23 @@ def test_simple_tree_matching_keeps_order():
     assert simple_tree_match(first, tree("other")) == (0, [])
 
 
+def test_tree_matching_equals_an_exhaustive_search():
+    dice = random.Random(1)
+
+    def tree(depth):
+        children = [tree(depth - 1) for _ in range(dice.randint(0, 4) if depth else 0)]
+        return Slot(dice.choice("aab"), dice.choice(["", "x"]), [], children)
+
+    def best(first, second):
+        lefts, rights = first.children, second.children
+        choices = ((a, b) for n in range(5) for a in combinations(lefts, n) for b in combinations(rights, n))
+        below = max(sum(map(best, *chosen)) for chosen in choices)
+        return 1 + (first.name == second.name) + below if first.tag == second.tag else 0
+
+    for first, second in ((tree(2), tree(2)) for _ in range(60)):
+        assert simple_tree_match(first, second)[0] == best(first, second)
+
+
 def test_arrays_and_the_loop_find_the_same_match(monkeypatch):
     dice = random.Random(0)
 
