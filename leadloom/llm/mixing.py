@@ -1,10 +1,11 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment, in DataFrame operations alone.
 
 The mix consists of blocks of equally many words. A source with target ``t`` bids ``t/1, t/3, t/5, ...`` for its
-first, second and third block, and the highest quotients win. The method is house-monotone, so cutting the
-winners, in order, into shards gives every shard whole quotas while every run of first shards is itself a
-Sainte-Laguë apportionment. Each source's documents are then laid end to end in seeded order, once per epoch, and
-its quota of blocks is cut from the start of that tape.
+first, second and third block until its target is met, and each place in the mix goes to the highest quotient left.
+Cutting the places, in order, into shards gives every shard whole quotas, and every run of first shards is itself a
+Sainte-Laguë apportionment. A source's last block holds only what is left of its target, so that a source smaller
+than a block is not rounded away. Each source's documents are then laid end to end in seeded order, once per
+epoch, and its blocks are cut from the start of that tape.
 """
 
 import math
@@ -19,10 +20,7 @@ from leadloom.operators.joins import look_up
 from leadloom.operators.ordering import number_rows
 from leadloom.runtime import estimated_bytes, stage
 
-MAX_BLOCK_WORDS = 2_048
-# Blocks shrink until a mix has this many, so that rounding to whole blocks stays negligible in a small one.
-MIN_BLOCKS = 50_000
-BLOCKS_PER_SHARD = 4_096
+BLOCK_WORDS, BLOCKS_PER_SHARD = 2_048, 128
 
 _SLICE_BYTES = 32 << 20
 _BIDS_PER_ROW = 4_096
@@ -34,7 +32,7 @@ class Mix:
 
     ``tape`` has each input ``row`` with its ``size``, its ``offset`` in words into its source's seeded order, the
     words ``taken`` from it, and its source's ``source_size`` and ``target``. ``blocks`` has each block's source,
-    its number ``block`` within that source, its ``position`` in the mix and its ``shard``.
+    its number ``block`` within that source, its ``words``, its ``position`` in the mix and its ``shard``.
     """
 
     tape: DataFrame
@@ -42,8 +40,15 @@ class Mix:
     block_words: int
 
     def usage(self) -> DataFrame:
-        """For each input row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``taken``."""
-        return self.tape.select("row.doc_id", "size", "source_size", "target", "taken", "row.source")
+        """For each input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``source``.
+
+        ``taken`` is the sum of the row's ``pieces``: the ``epoch``, ``shard`` and ``words`` of each block it fills.
+        """
+        piece = "if(shard IS NULL, NULL, struct(epoch, shard, end - start AS words))"
+        by_row = self._cut().groupBy("source_key", "slice", "place", "row.doc_id", "size", "source_size", "target")
+        listed = by_row.agg(F.expr(f"sort_array(collect_list({piece})) AS pieces"), F.min("row.source").alias("source"))
+        taken = "aggregate(pieces.words, 0L, (total, words) -> total + words) AS taken"
+        return listed.selectExpr("doc_id", "size", "source_size", "target", taken, "source", "pieces")
 
     def quotas(self) -> DataFrame:
         """The number of ``blocks`` that each ``source`` has in each ``shard``."""
@@ -51,26 +56,25 @@ class Mix:
 
     def pieces(self) -> DataFrame:
         """What fills each block: words ``start`` up to ``end`` of ``doc_id``, in that ``epoch`` of its source."""
-        words = self.block_words
-        readings = self.tape.where("taken > 0").selectExpr("*", "explode(sequence(0, (taken - 1) div size)) AS epoch")
-        readings = readings.withColumn("offset", F.expr("offset + epoch * source_size"))
-        readings = readings.withColumn("size", F.expr("least(size, taken - epoch * size)"))
-        touched = F.expr(f"sequence(offset div {words}, (offset + size - 1) div {words})")
-        return readings.withColumn("block", F.explode(touched)).join(self.blocks, ["source_key", "block"]).selectExpr(
-            "shard",
-            "position",
-            "source",
-            "row.doc_id",
-            "epoch",
-            f"greatest(0, block * {words} - offset) AS start",
-            f"least(size, (block + 1) * {words} - offset) AS end",
-        )
+        filled = self._cut().where("shard IS NOT NULL")
+        return filled.select("shard", "position", "source", "row.doc_id", "epoch", "start", "end")
 
     def documents(self) -> DataFrame:
         """The input rows, each as often as the mix takes it. One that is taken in part is rounded to whole times."""
         times = F.round(F.try_divide("taken", "size")).cast("int")
         return self.tape.select(F.inline(F.array_repeat("row", times)))
 
+    def _cut(self) -> DataFrame:
+        """The tape, cut at the edges of the blocks. A row that is not taken stays whole, and meets no block."""
+        words = self.block_words
+        epochs = "explode(if(taken > 0, sequence(0, (taken - 1) div size), array(0L))) AS epoch"
+        reading = "offset + epoch * source_size AS begins", "least(size, taken - epoch * size) AS read"
+        touched = f"sequence(begins div {words}, (begins + read - 1) div {words})"
+        blocks = f"explode(if(read > 0, {touched}, array(-1 - pmod(xxhash64(slice, place), {2**31})))) AS block"
+        cut = self.tape.selectExpr("*", epochs).selectExpr("*", *reading).selectExpr("*", blocks)
+        ends = f"greatest(0, block * {words} - begins) AS start", f"least(read, (block + 1) * {words} - begins) AS end"
+        return cut.join(self.blocks, ["source_key", "block"], "left").selectExpr("*", *ends)
+
 
 def mix_sources(
     docs: DataFrame,
@@ -78,7 +82,7 @@ def mix_sources(
     budget: float = 1.0,
     max_epochs: float = 1.0,
     *,
-    block_words: int | None = None,
+    block_words: int = BLOCK_WORDS,
     blocks_per_shard: int = BLOCKS_PER_SHARD,
     seed: int = 0,
 ) -> Mix:
@@ -86,10 +90,11 @@ def mix_sources(
 
     ``weights`` are by ``source``, with 0 for any not named, or a cycle dealt to the sources in code-point order
     with null last. What a source cannot supply is shared by weight among the others. Each source's words come
-    within about a block of its target, and the same input and ``seed`` give the same mix in any partitioning.
+    within one of its target, and the same input and ``seed`` give the same mix in any partitioning.
 
     Null is a source of its own. A null or blank text has size 0 and is never taken. Repeated rows and rows
-    without an id are documents like any other. Equal quotients go to the source that sorts first.
+    without an id are documents like any other. Equal quotients go to the source that sorts first. A long text
+    spans many blocks, other columns ride along untouched, and an empty table gives an empty mix.
     """
     sized = docs.select(
         F.struct("*").alias("row"),
@@ -103,21 +108,21 @@ def mix_sources(
     slices = stage(sized.groupBy("source_key", "row.source", "slice").agg(F.sum("size").alias("words")))
 
     sources = slices.groupBy("source_key", "source").agg(F.sum("words").alias("source_size"))
-    sources, total = _with_targets(_with_weights(sources, weights), budget, max_epochs)
-    block_words = block_words or min(MAX_BLOCK_WORDS, max(1, int(total // MIN_BLOCKS)))
-    blocks = _apportion(sources, round(total / block_words), block_words)
+    sources, total = _with_targets(stage(_with_weights(sources, weights)), budget, max_epochs)
+    due = F.least(F.round("target"), F.floor(max_epochs * F.col("source_size"))).cast("long")
+    blocks = _apportion(sources.withColumn("due", due), total, block_words)
     blocks = blocks.withColumn("shard", F.expr(f"position div {int(blocks_per_shard)}"))
 
-    won = blocks.groupBy("source_key").agg((F.count("*") * block_words).alias("quota"))
-    quota = F.least(F.coalesce("quota", F.lit(0)), F.floor(max_epochs * F.col("source_size")))
-    quotas = sources.join(won, "source_key", "left").select("source_key", "source_size", "target", quota.alias("quota"))
+    won = blocks.groupBy("source_key").agg(F.sum("words").alias("quota"))
+    quotas = sources.join(won, "source_key", "left").select("source_key", "source_size", "target", "quota").fillna(0)
     starts = slices.select("source_key", "slice", _sum_before("words", ["source_key"], "slice").alias("slice_start"))
     starts = look_up(stage(starts), stage(quotas), "source_key")
 
     offset = F.col("slice_start") + _sum_before("size", ["source_key", "slice"], "draw")
     whole_epochs = F.expr("quota div nullif(source_size, 0)")
     in_last_epoch = F.least("size", F.greatest(F.lit(0), F.try_mod("quota", "source_size") - F.col("offset")))
-    tape = sized.join(starts, ["source_key", "slice"]).withColumn("offset", offset)
+    place = F.row_number().over(Window.partitionBy("source_key", "slice").orderBy("draw"))
+    tape = sized.join(starts, ["source_key", "slice"]).withColumns({"offset": offset, "place": place})
     taken = F.coalesce(whole_epochs * F.col("size") + in_last_epoch, F.lit(0))
     return Mix(tape.withColumn("taken", taken), blocks, block_words)
 
@@ -138,7 +143,7 @@ def _with_weights(sources: DataFrame, weights: Sequence[float] | Mapping[str | N
     if isinstance(weights, Mapping):
         keys = ["1" if source is None else f"0{source}" for source in weights]
         weight = F.try_element_at(F.map_from_arrays(F.lit(keys), F.lit(values)), "source_key")
-        return stage(sources.withColumn("weight", F.coalesce(weight, F.lit(0.0))))
+        return sources.withColumn("weight", F.coalesce(weight, F.lit(0.0)))
     ranked = number_rows(sources, ["source_key"], "rank", first=0)
     return ranked.withColumn("weight", F.get(F.lit(values), (F.col("rank") % len(values)).cast("int")))
 
@@ -156,19 +161,13 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: float) -> tuple
         level, exhausted_before = max(level, (budget * words - given) / open_weight), count
 
 
-def _apportion(sources: DataFrame, house: int, block_words: int) -> DataFrame:
-    """The ``house`` highest quotients, numbered by ``position``.
-
-    Were every source to round ``target / divisor``, each would lose at most half a block. So a divisor that
-    yields half a block more per source than the house has room for admits every bid that can win.
-    """
-    bidders = sources.where("target > 0")
-    divisor = block_words * max(house - 0.5, 0.5) / (house + bidders.count() / 2 + 1)
-    last_bid = F.floor(F.col("target") / divisor + 0.5)
+def _apportion(sources: DataFrame, total: float, block_words: int) -> DataFrame:
+    """The blocks that hold each source's ``due`` words, given their ``position`` by falling quotient."""
+    bidders, last_bid = sources.where("due > 0"), F.expr(f"(due - 1) div {int(block_words)}")
     firsts = bidders.withColumn("first", F.explode(F.sequence(F.lit(0), last_bid, F.lit(_BIDS_PER_ROW))))
     following = F.sequence("first", F.least(last_bid, F.col("first") + _BIDS_PER_ROW - 1))
-    tasks = math.ceil((house + 1) / (1_000 * _BIDS_PER_ROW))
+    tasks = math.ceil((total / block_words + 1) / (1_000 * _BIDS_PER_ROW))
     bids = firsts.repartition(tasks, "source_key", "first").withColumn("block", F.explode(following))
-    quotients = bids.selectExpr("source_key", "source", "block", "target / (2 * block + 1) AS quotient")
-    ranked = number_rows(quotients, [F.desc("quotient"), "source_key"], "position", first=0)
-    return ranked.where(F.col("position") < house).drop("quotient")
+    words = f"least({int(block_words)}, due - block * {int(block_words)}) AS words"
+    quotients = stage(bids.selectExpr("source_key", "source", "block", words, "target / (2 * block + 1) AS quotient"))
+    return number_rows(quotients, [F.desc("quotient"), "source_key"], "position", first=0).drop("quotient")

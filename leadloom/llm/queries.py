@@ -110,8 +110,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the production mix takes from each document, beside its source's size and target."""
-    return production_mix(read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", "text")).usage()
+    """How many words the production mix takes from each document, beside its source's size and target.
+
+    ``pieces`` lists where those words go, as ``epoch:shard:words`` for each block.
+    """
+    usage = production_mix(read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", "text")).usage()
+    return usage.withColumn("pieces", _listed(F.col("pieces"), ("epoch", "shard", "words")))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,6 +184,5 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
 
 
-def _listed(spans: Column) -> Column:
-    described = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
-    return F.array_join(described, ",")
+def _listed(items: Column, fields: tuple[str, ...] = ("kind", "start", "end")) -> Column:
+    return F.array_join(F.transform(items, lambda item: F.concat_ws(":", *(item[field] for field in fields))), ",")

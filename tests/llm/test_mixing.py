@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 
 from leadloom.llm import queries
-from leadloom.llm.mixing import mix_sources
+from leadloom.llm.mixing import BLOCK_WORDS, BLOCKS_PER_SHARD, mix_sources
 from tests.helpers import records, tuples
 from tests.llm.corpora import documents, odd_rows, plan_of, split_at_white_space, with_clashing_columns
 
@@ -27,7 +27,21 @@ def exact_targets(sizes):
     return targets | {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
 
 
-def check_usage(usage, rows, tolerance):
+def one_block_at_a_time(targets, block_words, blocks_per_shard):
+    """The blocks, and the words, that each shard takes from each source."""
+    left = {source: int(target + 0.5) for source, target in targets.items()}
+    won, blocks, words = Counter(), Counter(), Counter()
+    while bidders := [source for source in in_order(targets) if left[source] > 0]:
+        winner = max(bidders, key=lambda source: targets[source] / (2 * won[source] + 1))
+        shard = won.total() // blocks_per_shard
+        won[winner] += 1
+        blocks[shard, winner] += 1
+        words[shard, winner] += min(block_words, left[winner])
+        left[winner] -= block_words
+    return blocks, words
+
+
+def check_usage(usage, rows):
     sizes, taken = Counter(), Counter()
     for _, text, _, source in rows:
         sizes[source] += len(split_at_white_space(text))
@@ -38,7 +52,7 @@ def check_usage(usage, rows, tolerance):
         assert (row["source_size"], row["target"]) == (sizes[row["source"]], pytest.approx(targets[row["source"]]))
         assert 0 <= row["taken"] <= 2 * row["size"]
         taken[row["source"]] += row["taken"]
-    assert all(abs(taken[source] - target) <= tolerance for source, target in targets.items())
+    assert all(abs(taken[source] - target) <= 1 for source, target in targets.items())
     return targets
 
 
@@ -52,13 +66,9 @@ def rows():
 def test_every_shard_follows_the_highest_quotients(spark, rows, as_if_large):
     mix = mix_sources(documents(spark, rows), (5, 2, 1), 1.5, 2, block_words=25, blocks_per_shard=40)
     usage = records(mix.usage())
-    check_usage(usage, rows, tolerance=25)
+    check_usage(usage, rows)
     targets = {row["source"]: row["target"] for row in usage}
-    won, quotas = Counter(), Counter()
-    for position in range(round(sum(targets.values()) / 25)):
-        winner = max(in_order(targets), key=lambda source: targets[source] / (2 * won[source] + 1))
-        won[winner] += 1
-        quotas[position // 40, winner] += 1
+    quotas, _ = one_block_at_a_time(targets, 25, 40)
     assert {(shard, source): blocks for shard, source, blocks in tuples(mix.quotas())} == quotas
 
     by_document, by_block = Counter(), Counter()
@@ -82,7 +92,7 @@ def test_odd_rows_and_clashing_columns(spark):
     rows = [(*row, None, source) for row, source in zip(odd_rows(1), ["blank"] * 3 + ["x", None] * 9)]
     docs = with_clashing_columns(documents(spark, rows), "taken", "target", "source_key", "offset")
     mix = queries.production_mix(docs)
-    check_usage(records(mix.usage()), rows, tolerance=mix.block_words)
+    check_usage(records(mix.usage()), rows)
     assert mix.documents().columns == docs.columns
 
 
@@ -97,14 +107,13 @@ def test_named_weights_and_whole_documents(spark):
         mix_sources(documents(spark, rows), [1, -1])
 
 
-@pytest.mark.parametrize("words, block_words, taken", [(10_000, 1, (4, 6)), (500_000, 10, (0, 10))])
-def test_blocks_grow_with_the_mix_and_a_target_under_half_a_block_gets_none(spark, words, block_words, taken):
-    sizes = {"large": words, "under": 4, "over": 6}
-    rows = [(number, "w " * size, None, source) for number, (source, size) in enumerate(sizes.items())]
-    mix = mix_sources(documents(spark, rows), sizes, max_epochs=2)
-    usage = dict(tuples(mix.usage(), "source", "taken"))
-    assert mix.block_words == block_words and (usage["under"], usage["over"]) == taken
-    assert (("under",) in tuples(mix.documents(), "source")) == bool(usage["under"])
+@pytest.mark.parametrize("other_words", [12_000, 4_000_000])
+def test_tiny_sources_get_their_targets_beside_any_corpus(spark, other_words):
+    rows = [(number, "w " * 20, None, f"tiny {number}") for number in range(300)]
+    rows += [(-1 - number, "w " * (other_words // 100), None, "large") for number in range(100)]
+    mix = queries.production_mix(documents(spark, rows))
+    assert check_usage(records(mix.usage()), rows)["tiny 0"] == 40
+    assert mix.documents().where("source != 'large'").count() == 600
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
@@ -117,5 +126,8 @@ def test_sample_documents_are_mixed_without_python(spark, data_dir, sample):
     usage = queries.source_mix(spark, data_dir)
     assert not any(word in plan_of(usage) for word in ("Python", "Arrow", "Pandas"))
     rows = [(row["doc_id"], row["text"], None, row["source"]) for row in sample("documents")]
-    words = sum(len(split_at_white_space(row[1])) for row in rows)
-    check_usage(records(usage), rows, tolerance=1 + words / 20_000)
+    targets, shown = check_usage(records(usage), rows), Counter()
+    for source, pieces in tuples(usage.where("taken > 0"), "source", "pieces"):
+        for _, shard, words in (map(int, piece.split(":")) for piece in pieces.split(",")):
+            shown[shard, source] += words
+    assert shown == one_block_at_a_time(targets, BLOCK_WORDS, BLOCKS_PER_SHARD)[1] and max(shown)[0] > 0
