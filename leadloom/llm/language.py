@@ -74,7 +74,8 @@ def train_language_model(
     """Learn the ``lang`` of ``docs`` from their ``text``; ``doc_id`` only draws the sample.
 
     The weights see at most ``max_rows`` whole texts and ``max_bytes``, shared evenly among the languages. Rows
-    without a language or without a letter teach nothing; if no others exist, the model knows no language.
+    without a language or without a letter teach nothing; if no others exist, the model knows no language. Of more
+    than ``max_rows`` languages, the most frequent are learned.
     """
     labelled = docs.select("doc_id", "text", F.col("lang").cast("string").alias("label"))
     labelled = labelled.where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
@@ -87,13 +88,19 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its probability ``score``, from the whole ``text`` alone.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no language.
-    Ties go to the language that sorts first. Every row is kept, repeated or not.
+    Ties go to the language that sorts first. Every row is kept, repeated or not, and an empty table stays empty.
+    A text of any length is read whole. Columns with the added names are replaced.
     """
     return annotate(docs, "lang_pred string, score double", model.predict)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """``docs``, with their own columns, less the rows that get ``und`` or whose language is below ``min_score``."""
+    """``docs``, with their own columns, less the rows that get ``und`` or whose language is below ``min_score``.
+
+    A model that knows no language, as one from an unlabelled corpus, rejects only the texts without a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(_LETTER))
     identified = identify_language(docs.select(F.struct("*").alias("row"), "text"), model)
     return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
 

@@ -7,20 +7,17 @@ from pyspark.sql import functions as F
 
 from leadloom.runtime import small_table, stage
 
-MAX_LABELS = 1_000
-
 
 def draw_by_label(rows: DataFrame, max_rows: int, seed: int) -> tuple[DataFrame, dict]:
     """Pick about ``max_rows`` different ``rows`` by hash, about as many of every ``label``.
 
     A rare label is taken whole. Returns the picked rows with their ``draw``, any lowest few of which are a fair
-    sample in turn, and how many of all ``rows`` have each label. Rows without a label are left out.
+    sample in turn, and how many of all ``rows`` have each label. Rows without a label are left out. A sample
+    cannot hold more labels than rows, so beyond ``max_rows`` labels only that many of the most frequent take part.
     """
     labelled = rows.where("label IS NOT NULL")
     counts = labelled.groupBy("label").count()
-    sizes = dict(counts.take(MAX_LABELS + 1))
-    if len(sizes) > MAX_LABELS:
-        raise ValueError(f"A classifier can learn at most {MAX_LABELS} different labels.")
+    sizes = dict(counts.orderBy(F.desc("count"), "label").take(max_rows))
     evenly = F.pmod(F.xxhash64(*rows.columns, F.lit(seed)), F.lit(1 << 52)) / (1 << 52)
     drawn = (
         labelled.join(F.broadcast(small_table(rows.sparkSession, list(sizes.items()), counts.schema)), "label")
