@@ -1,4 +1,4 @@
-"""A bidirectional gated recurrent network (Cho et al., 2014) with attention pooling, and Adam, in NumPy.
+"""A bidirectional gated recurrent network (Cho et al., 2014) with attention pooling, and its optimisers, in NumPy.
 
 Arrays are laid out ``(step, direction, unit, window)``, so both directions of many windows advance in one call.
 """
@@ -11,13 +11,18 @@ Weights = dict[str, np.ndarray]
 
 
 def initial_weights(inputs: int, units: int, rng: np.random.Generator) -> Weights:
-    """Rows of ``input``, ``state`` and ``bias`` are the update gate, the reset gate and the candidate, in turn."""
+    """Rows of ``input``, ``state`` and ``bias`` are the update gate, the reset gate and the candidate, in turn.
+
+    The network starts with a short memory, and with attention on whatever raises its output. So it looks for telling
+    words from the first step, rather than for a faint sum over all words.
+    """
+    output = rng.normal(0, 1, 2 * units)
     weights = {
         "input": rng.normal(0, inputs**-0.5, (2, 3 * units, inputs)),
         "state": rng.normal(0, 0.5 * units**-0.5, (2, 3 * units, units)),
-        "bias": np.zeros((2, 3 * units, 1)),
-        "attention": rng.normal(0, 0.1, 2 * units),
-        "output": rng.normal(0, 0.1, 2 * units),
+        "bias": np.tile(np.repeat([-2.0, 0.0, 0.0], units)[:, None], (2, 1, 1)),
+        "attention": output,
+        "output": output,
         "output_bias": np.zeros(1),
     }
     return {name: values.astype(np.float32) for name, values in weights.items()}
@@ -105,3 +110,27 @@ class Adam:
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient * gradient - square)
             self.weights[name] -= rate * mean / (np.sqrt(square) + 1e-8)
+
+
+class SparseAdagrad:
+    """Updates rows of ``table`` in place by adaptive dual averaging with a group-lasso penalty (Duchi et al., 2011).
+
+    A row leaves its starting value only once its summed gradient is ``shrinkage`` times what chance would give.
+    ``prior`` counts as gradient that every row has seen already, which keeps the steps of rare rows small.
+    """
+
+    def __init__(self, table: np.ndarray, shrinkage: float, prior: float):
+        self.table, self._start, self._shrinkage = table, table.copy(), shrinkage
+        self._sums, self._squares = np.zeros_like(table), np.full((len(table), 1), prior**2, table.dtype)
+
+    def step(self, rows: np.ndarray, gradients: np.ndarray, rate: float) -> None:
+        """Take in the ``gradients`` of these distinct ``rows``."""
+        self._sums[rows] = sums = self._sums.take(rows, axis=0) + gradients
+        self._squares[rows] = squares = self._squares.take(rows, axis=0) + _squared_lengths(gradients)
+        spread = np.sqrt(squares)
+        surplus = np.maximum(0, 1 - self._shrinkage * spread / np.sqrt(_squared_lengths(sums) + 1e-30))
+        self.table[rows] = self._start.take(rows, axis=0) - rate * surplus / spread * sums
+
+
+def _squared_lengths(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("rc,rc->r", rows, rows)[:, None]

@@ -1,9 +1,8 @@
 """Toxicity scoring with a bidirectional GRU over character and word inputs.
 
-A word enters the network as its embedding, the mean embedding of its character n-grams, and two log-count
-ratios (Wang and Manning, 2012): how much more often the word, and its most telling n-gram, occur in toxic
-texts. The network scores every overlapping window of a text, and a logistic layer turns the highest and the
-mean window score into the text's. Labels are per text, so training pools a few windows of each by soft maximum.
+A word enters the network as its own embedding and the sum of the embeddings of its character n-grams, and as
+nothing else. The network scores every overlapping window of a text, and a logistic layer turns the highest and
+the mean window score into the text's. Labels are per text, so training pools a few windows of each by soft maximum.
 
 The model is fitted on a bounded sample. Scoring is one pass over whole texts, with no shuffle.
 """
@@ -16,37 +15,41 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.llm.arrays import offsets_of, owners_of, ranges, rolling_hashes, run_starts, scramble
+from leadloom.llm.arrays import offsets_of, owners_of, ranges, rolling_hashes
 from leadloom.llm.batches import annotate, chunks
-from leadloom.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
+from leadloom.llm.recurrent import Adam, Pass, SparseAdagrad, Weights, initial_weights, sigmoid
 from leadloom.llm.sampling import collect_texts, draw_by_label
 from leadloom.llm.words import WITHOUT_PUNCTUATION, Words, hash_each
 
 WINDOW_WORDS, WINDOW_STRIDE = 64, 48
-# Character n-grams, in UTF-8 bytes of the word between spaces. The first size is embedded; all are counted.
+# Character n-grams, in UTF-8 bytes of the word between spaces.
 NGRAM_BYTES = (4, 6, 8)
 
-_EMBEDDING_ROWS, _EMBEDDING_SIZE, _UNITS = 1 << 15, 6, 12
-_FOLDS = 5
+_EMBEDDING_SIZE, _UNITS = 4, 8
+# A word has many n-grams, whose embeddings move together in training and would drown out its own.
+_NGRAM_WEIGHT = 0.5
 _WINDOWS_AT_ONCE = 512
 _CHUNK_BYTES = 2 << 20
-# Counts are smoothed by this many occurrences of an unremarkable word, and smaller ratios are not worth storing.
-_PRIOR_COUNT, _MIN_RATIO = 4.0, 0.5
 
 
 @dataclass(frozen=True)
 class Training:
-    """Each of ``steps`` looks at ``texts`` texts through ``windows`` windows: the most suspicious, and random ones.
+    """Each of ``steps`` looks at ``texts`` texts through ``windows`` random windows, or one that was worst before.
 
-    In a share ``word_dropout`` of them the words' own ratios are hidden, so that spelling alone must suffice.
+    A word or n-gram gets an embedding if ``min_texts`` texts hold it; ``SparseAdagrad`` explains how those are trained.
+    The two dropouts are the shares of texts read by spelling alone and by words alone, so that both inputs learn.
     """
 
     steps: int = 250
     texts: int = 32
-    windows: int = 3
-    rate: float = 0.02
-    embedding_rate: float = 0.02
+    windows: int = 4
+    rate: float = 0.003
+    embedding_rate: float = 0.3
+    shrinkage: float = 0.2
+    prior: float = 0.1
+    min_texts: int = 3
     word_dropout: float = 0.3
+    spelling_dropout: float = 0.1
 
 
 @dataclass(frozen=True)
@@ -74,39 +77,40 @@ class _Vocabulary:
         """Keys and offsets per word: first of the words themselves, then of each size of n-gram."""
         return [(self.hashes, np.arange(len(self.hashes) + 1)), *self.ngrams]
 
-    def embedding_rows(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For some words: their own rows, their n-grams' rows end to end, and how many n-grams each has."""
-        keys, offsets = self.ngrams[0]
-        counts = offsets[words + 1] - offsets[words]
-        ngrams = scramble(keys[ranges(offsets[words], counts)]) >> np.uint64(32)
-        return (self.hashes[words] % _EMBEDDING_ROWS).astype(int), (ngrams % _EMBEDDING_ROWS).astype(int), counts
+    def rows_in(self, known: list[np.ndarray]) -> "_Rows":
+        """Look up all ``features``. The ``known`` keys of each kind take the rows from 1 on, and any other row 0."""
+        firsts = 1 + offsets_of([len(keys) for keys in known])
+        return _Rows(
+            [
+                (pc.add(pc.index_in(keys, pa.array(among)), first).fill_null(0).to_numpy(), offsets)
+                for (keys, offsets), among, first in zip(self.features(), known, firsts)
+            ]
+        )
 
 
 @dataclass(frozen=True)
-class _Ratios:
-    """For words and each size of n-gram, the keys that lean toward toxic texts and their log-count ratios."""
+class _Rows:
+    """The embedding rows of some words, with offsets per word: first their own, then those of each size of n-gram."""
 
-    tables: list[tuple[np.ndarray, np.ndarray]]
+    kinds: list[tuple[np.ndarray, np.ndarray]]
 
-    @classmethod
-    def learn(cls, vocabulary: _Vocabulary, clean: np.ndarray, toxic: np.ndarray) -> "_Ratios":
-        """From the number of ``clean`` and ``toxic`` texts that hold each word."""
-        share, tables = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2), []
-        for keys, offsets in vocabulary.features():
-            encoded = pa.array(keys).dictionary_encode()
-            in_clean, in_toxic = (np.bincount(encoded.indices, np.repeat(n, np.diff(offsets))) for n in (clean, toxic))
-            ratios = np.log((in_toxic / share + _PRIOR_COUNT) / (in_clean / (1 - share) + _PRIOR_COUNT))
-            telling = (ratios >= _MIN_RATIO) & (in_toxic > 1)
-            tables.append((encoded.dictionary.to_numpy()[telling], np.append(ratios[telling], 0).astype(np.float32)))
-        return cls(tables)
-
-    def of(self, vocabulary: _Vocabulary) -> np.ndarray:
-        """For each word its own ratio, and the highest among its n-grams."""
-        own, *ngrams = (
-            np.maximum.reduceat(ratios[pc.index_in(keys, pa.array(known)).fill_null(-1).to_numpy()], offsets[:-1])
-            for (known, ratios), (keys, offsets) in zip(self.tables, vocabulary.features())
-        )
-        return np.column_stack([own, np.max(ngrams, axis=0)])
+    def of(self, words: np.ndarray) -> "_Rows":
+        """The rows of only these words."""
+        sized = ((rows, offsets[words], offsets[words + 1] - offsets[words]) for rows, offsets in self.kinds)
+        return _Rows([(rows[ranges(firsts, counts)], offsets_of(counts)) for rows, firsts, counts in sized])
+
+    def embed(self, table: np.ndarray) -> np.ndarray:
+        """For each word its own embedding, followed by the weighted sum of its n-grams'."""
+        (own, _), *ngrams = self.kinds
+        spelled = sum(np.add.reduceat(table.take(rows, axis=0), offsets[:-1]) for rows, offsets in ngrams)
+        return np.hstack([table.take(own, axis=0), _NGRAM_WEIGHT * spelled])
+
+    def gradients(self, d_embedded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct rows that ``embed`` reads, other than row 0, and the gradient of each."""
+        d_own, d_spelled = d_embedded[:, :_EMBEDDING_SIZE], _NGRAM_WEIGHT * d_embedded[:, _EMBEDDING_SIZE:]
+        spread = np.vstack([d_own, *(np.repeat(d_spelled, np.diff(offsets), axis=0) for _, offsets in self.kinds[1:])])
+        rows, places = np.unique(np.concatenate([rows for rows, _ in self.kinds]), return_inverse=True)
+        return rows[rows > 0], np.column_stack([np.bincount(places, column) for column in spread.T])[rows > 0]
 
 
 @dataclass(frozen=True)
@@ -114,7 +118,6 @@ class _Windows:
     """All overlapping windows of some texts. Text ``t`` has windows ``bounds[t]`` up to ``bounds[t + 1]``."""
 
     tokens: np.ndarray
-    last_seen: np.ndarray
     firsts: np.ndarray
     sizes: np.ndarray
     bounds: np.ndarray
@@ -126,21 +129,17 @@ class _Windows:
         counts = np.where(word_counts > 0, 1 + -(-slack // WINDOW_STRIDE), 0)
         texts = owners_of(counts)
         firsts = offsets_of(word_counts)[texts] + np.minimum(ranges(0, counts) * WINDOW_STRIDE, slack[texts])
-        keys, last_seen = np.sort(tokens.astype(np.int64) << 32 | np.arange(len(tokens))), np.empty_like(tokens)
-        places = keys & 0xFFFFFFFF
-        last_seen[places] = np.where(run_starts(keys >> 32), -1, np.roll(places, 1))
-        return cls(tokens, last_seen, firsts, np.minimum(word_counts, WINDOW_WORDS)[texts], offsets_of(counts))
+        return cls(tokens, firsts, np.minimum(word_counts, WINDOW_WORDS)[texts], offsets_of(counts))
 
-    def grid(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens as ``(step, window)``, padded with -1; and the same with -1 for each repeat within its window.
+    def grid(self, windows: np.ndarray | slice) -> np.ndarray:
+        """Tokens as ``(step, window)``, padded with -1.
 
-        Ratios count texts, not occurrences, so a word that is merely repeated must not gather more of them. One
-        said many times in a row is read once: such a run drives the network into states that prose never reaches.
+        A word said many times in a row is read once: such a run drives the network into states that prose never does.
         """
-        steps, firsts = np.arange(WINDOW_WORDS)[:, None], self.firsts[windows]
-        tokens = np.where(steps < self.sizes[windows], self.tokens.take(firsts + steps, mode="clip"), -1)
+        steps = np.arange(WINDOW_WORDS)[:, None]
+        tokens = np.where(steps < self.sizes[windows], self.tokens.take(self.firsts[windows] + steps, mode="clip"), -1)
         tokens[1:][tokens[1:] == tokens[:-1]] = -1
-        return tokens, np.where(self.last_seen.take(firsts + steps, mode="clip") < firsts, tokens, -1)
+        return tokens
 
     def pool(self, logits: np.ndarray) -> np.ndarray:
         """For each text with words: its highest logit, the log of its mean probability, and 1."""
@@ -152,38 +151,28 @@ class _Windows:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``pooling`` weighs a text's pooled window scores."""
+    """``embeddings`` has a row for each ``known`` word and n-gram; ``pooling`` weighs a text's window scores."""
 
-    ratios: _Ratios
-    word_embeddings: np.ndarray
-    ngram_embeddings: np.ndarray
+    known: list[np.ndarray]
+    embeddings: np.ndarray
     network: Weights
     pooling: np.ndarray
 
-    def embed(self, rows: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
-        """The word and character embeddings of the words that have these ``embedding_rows``."""
-        words, ngrams, counts = rows
-        spelled = np.add.reduceat(self.ngram_embeddings[ngrams], offsets_of(counts)[:-1]) / counts[:, None]
-        return np.hstack([self.word_embeddings[words], spelled], dtype=np.float32)
-
-    def window_logits(
-        self, vocabulary: _Vocabulary, ratios: np.ndarray, windows: _Windows, which: np.ndarray
-    ) -> np.ndarray:
-        """The network's verdict on the windows ``which``."""
-        embedded = self.embed(vocabulary.embedding_rows(np.arange(len(ratios))))
-        logits = np.zeros(len(which), np.float32)
-        for start in range(0, len(which), _WINDOWS_AT_ONCE):
-            grid, fresh = windows.grid(which[start : start + _WINDOWS_AT_ONCE])
-            inputs = np.concatenate([embedded.take(grid, axis=0), ratios.take(fresh, axis=0)], axis=2)
-            logits[start : start + _WINDOWS_AT_ONCE] = Pass(self.network, inputs.mT, grid >= 0).logits
+    def window_logits(self, rows: _Rows, windows: _Windows) -> np.ndarray:
+        """The network's verdict on all ``windows``, whose tokens have these ``rows``."""
+        embedded, logits = rows.embed(self.embeddings), np.zeros(len(windows.firsts), np.float32)
+        for start in range(0, len(logits), _WINDOWS_AT_ONCE):
+            some = slice(start, start + _WINDOWS_AT_ONCE)
+            grid = windows.grid(some)
+            logits[some] = Pass(self.network, embedded.take(grid, axis=0).mT, grid >= 0).logits
         return logits
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each text of a chunk: its score, its number of windows, and the word at which the worst one starts."""
         words = _split(texts)
         tokens, distinct = words.encoded()
-        vocabulary, windows = _Vocabulary.of(distinct), _Windows.over(tokens, words.counts)
-        logits = self.window_logits(vocabulary, self.ratios.of(vocabulary), windows, np.arange(len(windows.firsts)))
+        windows = _Windows.over(tokens, words.counts)
+        logits = self.window_logits(_Vocabulary.of(distinct).rows_in(self.known), windows)
         counts, worded = np.diff(windows.bounds), words.counts > 0
         scores, worst = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
         scores[worded] = sigmoid(windows.pool(logits) @ self.pooling)
@@ -219,7 +208,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` from 0 to 1, ``n_windows``, and ``worst_window``: the word at which the most toxic one starts.
 
     Only the whole ``text`` is read. A text that is null or has no words scores 0 and has no windows. Ties go to
-    the earlier window. Every row is judged alone and kept, repeated or not.
+    the earlier window. Every row is judged alone and kept, repeated or not, and an empty table stays empty. A text of
+    any length is scored a few hundred windows at a time. Columns with the added names are replaced.
     """
     return annotate(docs, "score double, n_windows long, worst_window long", model.score, max_bytes=_CHUNK_BYTES)
 
@@ -229,40 +219,35 @@ def _split(texts: pa.Array) -> Words:
 
 
 class _Sample:
-    """Labelled texts as windows. Each text meets the ratios learned from the other folds, as new texts will."""
+    """Labelled texts as windows, the words and n-grams that enough of them hold, and each one's ``worst`` window."""
 
-    def __init__(self, texts: pa.Array, toxic: np.ndarray):
+    def __init__(self, texts: pa.Array, toxic: np.ndarray, min_texts: int):
         kept = _one_of_each_near_copy(texts, toxic)
         texts, self.toxic = texts.take(kept), toxic[kept]
         split = (_split(texts[part]) for part in chunks(texts) or [slice(0)])
         spelled, counts = zip(*((words.as_array().dictionary_encode(), words.counts) for words in split))
         encoded, counts = pa.chunked_array(spelled).combine_chunks(), np.concatenate(counts)
         tokens = encoded.indices.to_numpy()
-        self.vocabulary, self.windows = _Vocabulary.of(encoded.dictionary), _Windows.over(tokens, counts)
-        self.folds = np.arange(len(kept)) % _FOLDS
-
-        size = len(self.vocabulary.hashes)
-        holders = np.zeros((_FOLDS, 2, size), np.int32)
-        for fold, label, own in zip(self.folds, self.toxic, np.split(tokens, np.cumsum(counts)[:-1])):
-            holders[fold, int(label), own] += 1
-        total = holders.sum(axis=0)
-        self.ratios = _Ratios.learn(self.vocabulary, *total)
-        self.unseen = np.stack([_Ratios.learn(self.vocabulary, *(total - own)).of(self.vocabulary) for own in holders])
-
-        texts_of_windows = owners_of(np.diff(self.windows.bounds))
-        self.window_folds = self.folds[texts_of_windows]
-        odds = np.exp(self.unseen.sum(axis=2))[np.repeat(self.folds, counts), tokens]
-        so_far = np.concatenate([[0], np.cumsum(odds, dtype=float)])
-        suspicion = so_far[self.windows.firsts + self.windows.sizes] - so_far[self.windows.firsts]
-        self.by_suspicion = np.lexsort((-suspicion, texts_of_windows))
+        vocabulary, self.windows = _Vocabulary.of(encoded.dictionary), _Windows.over(tokens, counts)
+        self.worst = self.windows.bounds[:-1].copy()
+
+        holders, self.known = np.zeros(len(vocabulary.hashes), np.int32), []
+        for own in np.split(tokens, np.cumsum(counts)[:-1]):
+            holders[own] += 1
+        for keys, offsets in vocabulary.features():
+            distinct = pa.array(keys).dictionary_encode()
+            held = np.bincount(distinct.indices, np.repeat(holders, np.diff(offsets)))
+            self.known.append(distinct.dictionary.to_numpy()[held >= min_texts])
+        self.rows = vocabulary.rows_in(self.known)
 
     def bags(self, training: Training, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        """Windows ``(text, window)`` of as many toxic as clean texts, and the texts' labels."""
+        """As many toxic as clean texts, and windows ``(text, window)`` of them."""
         kinds = (np.flatnonzero(self.toxic == label) for label in (False, True))
         texts = np.concatenate([rng.choice(kind, training.texts // 2) for kind in kinds])
-        ranks = rng.integers(np.diff(self.windows.bounds)[texts, None], size=(len(texts), training.windows))
-        ranks[:, 0] = 0
-        return self.by_suspicion[self.windows.bounds[texts, None] + ranks], self.toxic[texts]
+        bounds = self.windows.bounds
+        bags = rng.integers(bounds[texts, None], bounds[texts + 1, None], (len(texts), training.windows))
+        bags[::2, 0] = self.worst[texts[::2]]
+        return texts, bags
 
 
 def _one_of_each_near_copy(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
@@ -279,47 +264,40 @@ def _one_of_each_near_copy(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
 def _fit(
     texts: pa.Array, toxic: np.ndarray, share: float, training: Training, rng: np.random.Generator
 ) -> ToxicityModel:
-    sample = _Sample(texts, toxic)
-    embeddings = np.zeros((2, _EMBEDDING_ROWS, _EMBEDDING_SIZE), np.float32)
-    network = initial_weights(2 * _EMBEDDING_SIZE + 2, _UNITS, rng)
-    model = ToxicityModel(sample.ratios, *embeddings, network, np.array([0, 0, np.log(share / (1 - share))]))
+    sample = _Sample(texts, toxic, training.min_texts)
+    embeddings = rng.normal(0, 0.01, (1 + sum(map(len, sample.known)), _EMBEDDING_SIZE)).astype(np.float32)
+    embeddings[0] = 0
+    network = initial_weights(2 * _EMBEDDING_SIZE, _UNITS, rng)
+    model = ToxicityModel(sample.known, embeddings, network, np.array([0, 0, np.log(share / (1 - share))]))
     if sample.toxic.all() or not sample.toxic.any():
         return model
-    optimizer = Adam(network)
+    dense, sparse = Adam(network), SparseAdagrad(embeddings, training.shrinkage, training.prior)
     for step in range(training.steps):
-        decay = min(1, 2 * (1 - step / training.steps))
-        optimizer.step(_learn_from_batch(model, sample, training, decay, rng), decay * training.rate)
-
-    logits = np.zeros(len(sample.window_folds))
-    for fold, ratios in enumerate(sample.unseen):
-        own = np.flatnonzero(sample.window_folds == fold)
-        logits[own] = model.window_logits(sample.vocabulary, ratios, sample.windows, own)
-    return replace(model, pooling=_fit_pooling(sample.windows.pool(logits), sample.toxic, share))
-
-
-def _learn_from_batch(
-    model: ToxicityModel, sample: _Sample, training: Training, decay: float, rng: np.random.Generator
-) -> Weights:
-    """Move the embeddings down the gradient of one batch's cross-entropy, and return the network's gradients."""
-    bags, toxic = sample.bags(training, rng)
-    grid, fresh = sample.windows.grid(bags.ravel())
-    words, places = np.unique(grid % len(sample.vocabulary.hashes), return_inverse=True)
-    rows = word_rows, ngram_rows, counts = sample.vocabulary.embedding_rows(words)
-    ratios = sample.unseen[sample.window_folds[bags.ravel()], fresh]
-    ratios[:, np.repeat(rng.random(len(bags)) < training.word_dropout, training.windows), 0] = 0
-    run = Pass(model.network, np.concatenate([model.embed(rows)[places], ratios], axis=2).mT, grid >= 0, True)
+        gradients, row_gradients = _batch_gradients(model, sample, training, rng)
+        dense.step(gradients, min(1, 2 * (1 - step / training.steps)) * training.rate)
+        sparse.step(*row_gradients, training.embedding_rate)
+    pooled = sample.windows.pool(model.window_logits(sample.rows, sample.windows))
+    return replace(model, pooling=_fit_pooling(pooled, sample.toxic, share))
+
+
+def _batch_gradients(
+    model: ToxicityModel, sample: _Sample, training: Training, rng: np.random.Generator
+) -> tuple[Weights, tuple[np.ndarray, np.ndarray]]:
+    """The gradients of one batch's cross-entropy: of the network, and of the embedding rows that it read."""
+    texts, bags = sample.bags(training, rng)
+    grid = sample.windows.grid(bags.ravel())
+    words, places = np.unique(grid % len(sample.rows.kinds[0][0]), return_inverse=True)
+    rows, draws = sample.rows.of(words), np.repeat(rng.random(len(bags)), training.windows)
+    shown = np.repeat([draws >= training.word_dropout, draws < 1 - training.spelling_dropout], _EMBEDDING_SIZE, axis=0)
+    run = Pass(model.network, rows.embed(model.embeddings)[places].mT * shown, grid >= 0, for_training=True)
 
     logits = run.logits.reshape(bags.shape)
+    sample.worst[texts] = bags[np.arange(len(bags)), logits.argmax(axis=1)]
     pooled = np.logaddexp.reduce(logits, axis=1, keepdims=True)
-    error = sigmoid(pooled - np.float32(np.log(bags.shape[1]))) - toxic[:, None]
+    error = sigmoid(pooled - np.float32(np.log(bags.shape[1]))) - sample.toxic[texts, None]
     gradients, d_inputs = run.gradients((error * np.exp(logits - pooled)).ravel() / len(bags))
-
-    rate = decay * training.embedding_rate
-    d_words = np.column_stack([np.bincount(places.ravel(), d.ravel()) for d in d_inputs.swapaxes(0, 1)[:-2]])
-    np.subtract.at(model.word_embeddings, word_rows, rate * d_words[:, :_EMBEDDING_SIZE])
-    d_ngrams = np.repeat(d_words[:, _EMBEDDING_SIZE:] / counts[:, None], counts, axis=0)
-    np.subtract.at(model.ngram_embeddings, ngram_rows, rate * d_ngrams)
-    return gradients
+    d_embedded = [np.bincount(places.ravel(), feature.ravel()) for feature in (d_inputs * shown).swapaxes(0, 1)]
+    return gradients, rows.gradients(np.column_stack(d_embedded))
 
 
 def _fit_pooling(pooled: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:

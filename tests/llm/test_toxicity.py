@@ -1,8 +1,10 @@
 """Toxicity: the network's gradients, held-out accuracy and odd rows. The insults are made up for the tests."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from leadloom.llm import queries
@@ -48,6 +50,37 @@ def test_gradients_match_finite_differences():
             assert gradient[place] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-6)
 
 
+def test_the_forward_pass_equals_a_plain_loop():
+    rng, units = np.random.default_rng(1), 2
+    weights = {name: rng.normal(0, 0.5, values.shape) for name, values in initial_weights(3, units, rng).items()}
+    inputs, lengths = rng.normal(size=(5, 3, 4)), [5, 1, 3, 5]
+
+    def states(direction, words):
+        feeds, recalls, biases = (np.split(weights[name][direction], 3) for name in ("input", "state", "bias"))
+        state = np.zeros(units)
+        for word in words:
+            fed = [feed @ word + bias[:, 0] for feed, bias in zip(feeds, biases)]
+            update, reset = (1 / (1 + np.exp(-fed[gate] - recalls[gate] @ state)) for gate in (0, 1))
+            state = update * state + (1 - update) * np.tanh(fed[2] + reset * (recalls[2] @ state))
+            yield state
+
+    logits = Pass(weights, inputs, np.arange(5)[:, None] < lengths).logits
+    for words, length, logit in zip(inputs.transpose(2, 0, 1), lengths, logits):
+        both = np.hstack([list(states(0, words)), list(states(1, words[::-1]))[::-1]])[:length]
+        attention = np.exp(both @ weights["attention"])
+        pooled = attention @ both / attention.sum()
+        assert logit == pytest.approx(pooled @ weights["output"] + weights["output_bias"][0])
+
+
+@pytest.mark.parametrize("kept", ["words", "characters", "nothing"])
+def test_word_and_character_embeddings_each_carry_the_signal(model, kept):
+    dice, is_word = random.Random(3), np.arange(len(model.embeddings))[:, None] <= len(model.known[0])
+    texts = pa.array([prose(dice, 70, insults) for insults in [[insult] for insult in INSULTS] * 5 + [[]] * 20])
+    embeddings = model.embeddings * {"words": is_word, "characters": ~is_word, "nothing": 0}[kept]
+    toxic, clean = np.split(replace(model, embeddings=embeddings).score(texts)[0], 2)
+    assert np.ptp([*toxic, *clean]) < 1e-3 if kept == "nothing" else (toxic[:, None] > clean).mean() > 0.9
+
+
 def test_known_words_unseen_spellings_and_clean_texts(spark, model):
     dice = random.Random(1)
     texts = [prose(dice, 50, ["GRUBNIK!"]), prose(dice, 50, ["snarfwits"]), "snarfhead", prose(dice, 50), "word1"]
