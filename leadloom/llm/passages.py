@@ -10,6 +10,9 @@ Neighbouring windows mostly share a route and travel together as a *segment*. Th
 3. Each shard confirms word for word which phrases recur, compiles them into an automaton, and streams its
    segments through it to locate every occurrence.
 
+The windows of a crowded route go by a hash of all their words instead. A sample finds the most crowded routes
+beforehand. Any other that proves too full for its shard is passed on, window by window, to a second set of shards.
+
 Hashes decide only where words are compared, never whether they are equal, so the result is exact.
 """
 
@@ -39,9 +42,13 @@ MAX_CROWDED_ROUTES = 500_000
 SEGMENTS_PER_AUTOMATON = 1_000
 
 _SAMPLED_PER_CROWD = 20
+# Texts longer than this are the likelier to be sampled, and give the fewer of their segments, the longer they are.
+_SAMPLED_BYTES = 4_096
 _MAX_SEGMENT_WINDOWS = 64
 _CHUNK_BYTES = 2 << 20
 _PLACES = "array<struct<key: long, doc_id: long, start: int>>"
+_REPEATS = "key long, doc_id long, start int, end int"
+_REPEAT_SCHEMA = pa.schema({"key": pa.int64(), "doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32()})
 
 
 @dataclass(frozen=True)
@@ -81,6 +88,7 @@ def remove_repeated_passages(
 
     Null has no words and stays null. A text shorter than a window loses nothing, and neither do repeats within
     one id. A row without an id neither loses words nor takes any. A repeated row appears as often as it came.
+    A text of any length is read whole, other columns are ignored, and an empty table gives no rows.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
@@ -98,8 +106,9 @@ def remove_repeated_passages(
     marked = keyed.join(marks.hint("shuffle_hash"), "key").select("text", "doc_id", "key", "starts")
     segment_schema = f"route long, words string, seen_in long, places {_PLACES}"
     segments = _expand_in_order(marked, segment_schema, partial(_cut_segments, router))
-    in_shards = segments.repartition("route").sortWithinPartitions("route", "seen_in")
-    repeats = in_shards.mapInArrow(partial(_search_shards, window), "key long, doc_id long, start int, end int")
+    search = partial(_search_or_pass_on, window, 2 * crowded_segments)
+    searched = _in_shards(segments).mapInArrow(search, f"{segment_schema}, {_REPEATS}")
+    repeats = _in_shards(searched).mapInArrow(partial(_search_passed_on, window), _REPEATS)
     spans = repeats.groupBy("key").agg(F.collect_set(F.struct("doc_id", "start", "end")).alias("spans"))
 
     own_spans = F.filter("spans", lambda span: span["doc_id"] == F.col("doc_id"))
@@ -114,16 +123,18 @@ def _expand_in_order(rows: DataFrame, schema: str, derive: Callable) -> DataFram
 
 
 def _crowded_routes(keyed: DataFrame, window: int, crowded_segments: int) -> np.ndarray:
-    """The most crowded routes, as judged from a sample. They steer only how the work is spread."""
-    router = _Router(window, np.zeros(0, np.uint64))
+    """The most crowded routes, by an even sample of the segments. They steer only how the work is spread."""
+    router, stride = _Router(window, np.zeros(0, np.uint64)), math.ceil(crowded_segments / _SAMPLED_PER_CROWD)
 
     def contexts(texts: pa.Array) -> tuple:
         words = Words.of(texts, AS_WRITTEN)
-        routes, _, firsts, ends = router.segments(words)
-        return routes, hash_each(pa.array(words.phrases(firsts, ends), pa.binary())).view(np.int64)
+        routes, owners, firsts, ends = router.segments(words)
+        odds = np.clip(np.diff(words.source_bounds), _SAMPLED_BYTES, stride * _SAMPLED_BYTES)[owners]
+        kept = _salted(routes, firsts - words.bounds[owners]) % odds < _SAMPLED_BYTES
+        return routes[kept], hash_each(pa.array(words.phrases(firsts[kept], ends[kept]), pa.binary())).view(np.int64)
 
-    stride = math.ceil(crowded_segments / _SAMPLED_PER_CROWD)
-    sample = expand(keyed.where(F.pmod("key", F.lit(stride)) == 0).select("text"), "route long, context long", contexts)
+    is_drawn = F.expr(f"pmod(key, {stride * _SAMPLED_BYTES}) < greatest(octet_length(text), {_SAMPLED_BYTES})")
+    sample = expand(keyed.where(is_drawn).select("text"), "route long, context long", contexts)
     crowds = sample.distinct().groupBy("route").count().where(F.col("count") * stride >= crowded_segments)
     routes = crowds.orderBy(F.desc("count"), "route").limit(MAX_CROWDED_ROUTES).toArrow()["route"]
     return np.sort(routes.to_numpy().view(np.uint64))
@@ -170,16 +181,77 @@ def _salted(routes: np.ndarray, salts: np.ndarray) -> np.ndarray:
     return scramble(routes.view(np.uint64) + scramble(salts.view(np.uint64))).view(np.int64)
 
 
-def _search_shards(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut segments, ordered by route and id, into shards. A route that spans a cut carries its texts across."""
-    carried: list[pa.RecordBatch] = []
+def _in_shards(segments: DataFrame) -> DataFrame:
+    return segments.repartition("route").sortWithinPartitions("route", "seen_in")
+
+
+def _shards(batches: Iterator[pa.RecordBatch], most_texts: int) -> Iterator[tuple[pa.RecordBatch, bool]]:
+    """Cut segments, ordered by route and id, into shards, and tell of each whether it is to be searched here.
+
+    A route that spans a cut carries its texts across. Once those exceed ``most_texts``, they and the rest of the
+    route are not.
+    """
+    carried, given_up = [], None
     for batch in batches:
         for start in range(0, len(batch), SEGMENTS_PER_AUTOMATON):
-            shard = pa.concat_batches([*carried, batch.slice(start, SEGMENTS_PER_AUTOMATON)])
+            arrived = batch.slice(start, SEGMENTS_PER_AUTOMATON)
+            if surplus := np.count_nonzero(arrived["route"].to_numpy() == given_up):
+                yield arrived[:surplus], False
+            if surplus == len(arrived):
+                continue
+            shard = pa.concat_batches([*carried, arrived[surplus:]])
+            yield shard, True
+            carried = [_last_route(shard)]
+            if len(carried[0]) > most_texts:
+                given_up = shard["route"][-1].as_py()
+                yield carried.pop(), False
+
+
+def _search_or_pass_on(window: int, most_texts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows that hold either a repeat, routed by its key, or a single window of a route that was too full."""
+    for shard, is_searched in _shards(batches, most_texts):
+        schema = pa.schema([*shard.schema, *_REPEAT_SCHEMA])
+        if is_searched:
+            rows = _locate_repeats(shard, window)
+            rows = rows.append_column("route", rows["key"])
+        else:
+            rows = _single_windows(shard, window)
+        columns = [rows[f.name] if f.name in rows.schema.names else pa.nulls(len(rows), f.type) for f in schema]
+        yield pa.record_batch(columns, schema=schema)
+
+
+def _search_passed_on(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The repeats that were found already, and those of the single windows, whose routes each hold one text."""
+    carried = []
+    for batch in batches:
+        yield batch.filter(batch["words"].is_null()).select(_REPEAT_SCHEMA.names)
+        windows = batch.filter(batch["words"].is_valid())
+        for start in range(0, len(windows), SEGMENTS_PER_AUTOMATON):
+            shard = pa.concat_batches([*carried, windows.slice(start, SEGMENTS_PER_AUTOMATON)])
             yield _locate_repeats(shard, window)
-            last_route = shard.filter(pc.equal(shard["route"], shard["route"][-1]))
-            _, earliest = np.unique(last_route["words"].dictionary_encode().indices, return_index=True)
-            carried = [last_route.take(earliest)]
+            carried = [_last_route(shard)]
+
+
+def _last_route(shard: pa.RecordBatch) -> pa.RecordBatch:
+    """The first row of each text on the shard's last route."""
+    rows = shard.filter(pc.equal(shard["route"], shard["route"][-1]))
+    return rows.take(np.unique(rows["words"].dictionary_encode().indices, return_index=True)[1])
+
+
+def _single_windows(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """Each window of the segments as a segment of its own, routed by all its words."""
+    words = Words.of(segments["words"], AS_WRITTEN)
+    counts = words.counts - window + 1
+    firsts, rows = ranges(words.bounds[:-1], counts), segments.select(["seen_in", "places"]).take(owners_of(counts))
+    sizes, (keys, doc_ids, starts) = rows["places"].value_lengths().to_numpy(), rows["places"].flatten().flatten()
+    starts = starts.to_numpy() + np.repeat(ranges(0, counts), sizes)
+    columns = (
+        pa.array(rolling_hashes(words.hashes(), window)[firsts].view(np.int64)),
+        pa.array(words.phrases(firsts, firsts + window), pa.binary()).view(pa.string()),
+        rows["seen_in"],
+        struct_lists(sizes, key=keys, doc_id=doc_ids, start=starts),
+    )
+    return pa.record_batch(list(columns), names=segments.schema.names).cast(segments.schema)
 
 
 def _locate_repeats(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:

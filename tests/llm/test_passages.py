@@ -3,10 +3,11 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from leadloom.llm import passages, queries
 from leadloom.llm.passages import remove_repeated_passages
-from tests.helpers import assert_same, records, tuples
+from tests.helpers import assert_same, records, settings, tuples
 from tests.llm.corpora import documents, odd_rows, random_texts, sha256, split_at_white_space, with_clashing_columns
 
 STOCK_PHRASE = "all rights are reserved by the makers of this page and of every page like it"
@@ -44,6 +45,32 @@ def test_matches_all_windows(spark, monkeypatch, as_if_large, window, letters, c
     assert_same(digests(remove_repeated_passages(docs, window, crowded_segments)), by_all_windows(rows, window))
 
 
+def templated(first, count):
+    return " ".join(f"id{n} request handled by the main server without any error" for n in range(first, first + count))
+
+
+def test_a_crowd_within_one_long_text_is_found_by_the_sample(spark):
+    keyed = documents(spark, [(1, templated(0, 20_000))]).withColumn("key", F.xxhash64("doc_id"))
+    assert len(passages._crowded_routes(keyed, 13, passages.CROWDED_SEGMENTS)) > 0
+
+
+@pytest.mark.parametrize("window", [13, 6])
+def test_crowded_routes_that_the_sample_missed_are_passed_on(spark, monkeypatch, window):
+    monkeypatch.setattr(passages, "MAX_CROWDED_ROUTES", 0)
+    monkeypatch.setattr(passages, "SEGMENTS_PER_AUTOMATON", 40)
+    rows = [(n * 7 % 60, templated(5 * n, 12)) for n in range(60)] + list(enumerate(random_texts(1, 80, "ab", 60), 100))
+    with settings(spark, **{"execution.arrow.maxRecordsPerBatch": "53"}):
+        cleaned = remove_repeated_passages(documents(spark, rows).repartition(5), window, crowded_segments=3)
+        assert_same(digests(cleaned), by_all_windows(rows, window))
+
+
+def test_no_shard_holds_a_whole_crowded_route():
+    segments = pa.record_batch({"route": [1] * 50_000 + [2], "words": list(map(str, range(50_001)))})
+    shards = list(passages._shards(iter([segments]), most_texts=4_000))
+    assert max(len(shard) for shard, _ in shards) <= 5_000 and shards[-1] == (segments[-1:], True)
+    assert sum(len(shard) for shard, is_searched in shards if not is_searched) == 50_000
+
+
 def test_layout_is_kept_and_windows_are_judged_on_the_input(spark):
     rows = [(1, "a b c a b c"), (2, "Start:\na b c d\n\nend"), (3, "b c d"), (4, "a B c"), (5, None)]
     cleaned = remove_repeated_passages(documents(spark, rows), window=3)
