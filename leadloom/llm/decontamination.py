@@ -3,13 +3,14 @@
 The automaton accepts every run of words of every test item. Documents are streamed through it, which gives
 the longest match that ends at each word. A match counts once it is long enough or covers enough of its item.
 
-The corpus is never shuffled. A benchmark too large for one automaton is met in several passes, but only by
-the documents that a table of window hashes, which misses nothing, cannot clear.
+With one automaton the corpus is never shuffled. A benchmark too large for that is dealt to several, each built
+where it is used. A Bloom filter of window hashes, which misses nothing, then cuts out the *stretches* of text that
+may match. Each distinct stretch goes only to the automata that its hashes point to, and only spans come back.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -18,14 +19,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.llm.arrays import ranges, rolling_hashes, run_starts
-from leadloom.llm.batches import annotate, expand, unused_name
+from leadloom.llm.arrays import owners_of, ranges, rolling_hashes, run_starts
+from leadloom.llm.batches import annotate, chunks, expand, unused_name
 from leadloom.llm.words import SPANS, WITHOUT_PUNCTUATION, Words
+from leadloom.operators.joins import look_up
 from leadloom.runtime import stage
 
 WORDS_PER_AUTOMATON = 250_000
 
 _SCREEN_BITS = 30
+# An automaton is built once more for every so many bytes of stretches that are sent to it.
+_BYTES_PER_TASK = 16 << 20
+_ARROW_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _FINDINGS = (
     f"n_words long, longest_match long, item_ids array<string>, n_hit long, hit_spans {SPANS}, clean_text string"
 )
@@ -90,7 +95,7 @@ class BenchmarkIndex:
         words = Words.of(items["text"].combine_chunks(), WITHOUT_PUNCTUATION)
         tokens, self.vocabulary = words.encoded()
         sequences = [sequence.tolist() for sequence in np.split(tokens, words.bounds[1:])[:-1]]
-        widths = _window_widths(words, min_words, min_coverage)
+        self.min_words, widths = min_words, _window_widths(words, min_words, min_coverage)
         # For each word the narrowest window that holds it. The extra last entry stands for unknown words.
         self.narrowest = np.full(len(self.vocabulary) + 1, np.iinfo(np.int64).max)
         np.minimum.at(self.narrowest, tokens, np.repeat(widths, words.counts))
@@ -104,7 +109,10 @@ class BenchmarkIndex:
         self.windows = self._windows_ending_at_states()
 
     def match(self, words: Words) -> tuple[np.ndarray, list[set], np.ndarray]:
-        """Each text's longest counting match and its items, and the ``(first, end)`` of every window found."""
+        """Each text's longest counting match and its items, and the ``(first, end)`` of every window found.
+
+        A match of under ``min_words`` may be of another item than the window that it ends in, so only that counts.
+        """
         tokens = pc.index_in(words.as_array(), self.vocabulary).fill_null(-1).to_numpy()
         longest, found, spans = np.zeros(len(words.counts), np.int64), defaultdict(set), []
         for text, first, end in self._promising_runs(words, tokens):
@@ -113,7 +121,7 @@ class BenchmarkIndex:
                     if window[0] <= length:
                         spans.append((after - window[0], after))
                         found[text].add(window)
-                        longest[text] = max(longest[text], length)
+                        longest[text] = max(longest[text], length if length >= self.min_words else window[0])
         items = [set().union(*map(self.holders.get, found.get(text, ()))) - {None} for text in range(len(longest))]
         return longest, items, np.array(spans, np.int64).reshape(-1, 2)
 
@@ -160,28 +168,20 @@ def find_contamination(
     sorted strings), ``n_hit``, ``hit_spans`` (word positions, end exclusive) and ``clean_text``.
 
     A null or empty text has no words, and an item without words matches nothing; nor does an empty benchmark.
-    An item without an id causes hits but is not listed. Every row is judged alone and kept, repeated or not.
+    An item without an id causes hits but is not listed. Every row is judged alone and kept, repeated or not, and an
+    empty table stays empty. A text of any length is read whole. Columns with the added names are replaced.
     """
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_words must be positive, and min_coverage above 0 and at most 1.")
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
     items = items.dropna(subset="text").distinct()
     size = items.agg(F.sum(F.regexp_count("text", F.lit(r"[0-9A-Za-z\P{ASCII}]+")) + 1)).first()[0] or 1
-    passes = math.ceil(size / words_per_automaton)
-
-    def scanner(number: int) -> Callable:
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        return partial(_scan, BenchmarkIndex(share.toArrow(), min_words, min_coverage))
-
-    if passes == 1:
-        findings = annotate(docs, _FINDINGS, scanner(0))
+    automata, limits = math.ceil(size / words_per_automaton), (min_words, min_coverage)
+    if automata == 1:
+        findings = annotate(docs, _FINDINGS, partial(_scan, BenchmarkIndex(items.toArrow(), *limits)))
     else:
-        suspects, cleared = _screen(docs, items, min_words, min_coverage)
-        findings = annotate(suspects, _FINDINGS, scanner(0))
-        for number in range(1, passes):
-            findings = annotate(stage(findings), _FINDINGS, scanner(number), "longest_match", "item_ids", "hit_spans")
-        no_items = BenchmarkIndex(items.limit(0).toArrow(), min_words, min_coverage)
-        findings = findings.union(annotate(cleared, _FINDINGS, partial(_scan, no_items)))
+        dealt = stage(items.withColumn("automaton", F.pmod(F.xxhash64("item_id", "text"), F.lit(automata))))
+        findings = _scan_in_stretches(docs, dealt, limits)
     return findings.withColumn("clean_text", F.coalesce("clean_text", "text"))
 
 
@@ -199,48 +199,99 @@ def _window_widths(items: Words, min_words: int, min_coverage: float) -> np.ndar
     return np.minimum(min_words, np.ceil(items.counts * min_coverage)).astype(np.int64)
 
 
-def _screen(docs: DataFrame, items: DataFrame, min_words: int, min_coverage: float) -> tuple[DataFrame, DataFrame]:
-    """The documents that may hold a window, and those that cannot, by a blocked Bloom filter of fixed size."""
-
-    def blocks_and_bits(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        windows = rolling_hashes(hashes, width)
-        bits = np.bitwise_or.reduce([np.uint64(1) << (windows >> shift & 63) for shift in range(0, 36, 6)])
-        return (windows >> (70 - _SCREEN_BITS)).view(np.int64), bits.view(np.int64)
+def _scan(index: BenchmarkIndex, texts: pa.Array) -> tuple:
+    """The findings for a chunk."""
+    words = Words.of(texts, WITHOUT_PUNCTUATION)
+    longest, items, spans = index.match(words)
+    return words.counts, longest, list(map(sorted, items)), *words.remove(*spans.T)
 
-    def marks(texts: pa.Array) -> np.ndarray:
-        words, found = Words.of(texts, WITHOUT_PUNCTUATION), [np.zeros((3, 0), np.int64)]
-        hashes, widths = words.hashes(), _window_widths(words, min_words, min_coverage)
-        for width in np.unique(widths[widths > 0]):
-            firsts = ranges(words.bounds[:-1], np.where(widths == width, words.counts - width + 1, 0))
-            found.append([*(part[firsts] for part in blocks_and_bits(hashes, width)), np.full(len(firsts), width)])
-        return np.hstack(found)
 
-    marked = stage(expand(items.select("text"), "block long, bits long, width long", marks))
-    widths = [width for (width,) in marked.select("width").distinct().collect()]
-    filled = marked.groupBy("block").agg(F.bit_or("bits").alias("bits")).toArrow()
+def _scan_in_stretches(docs: DataFrame, items: DataFrame, limits: tuple[int, float]) -> DataFrame:
+    """The findings of ``docs`` under ``items`` that each name their ``automaton``."""
+
+    def windows_of(texts: pa.Array, automata: pa.Array) -> tuple:
+        words = Words.of(texts, WITHOUT_PUNCTUATION)
+        widths = _window_widths(words, *limits)
+        hashes, owners, firsts, ends = _hashed_windows(words, np.unique(widths[widths > 0]))
+        own = ends - firsts == widths[owners]
+        return hashes[own], automata.take(owners[own]), widths[owners[own]], *_bloom_marks(hashes[own])
+
+    def merged(texts: pa.Array, longest: pa.Array, item_ids: pa.Array, spans: pa.Array) -> tuple:
+        words = Words.of(texts, WITHOUT_PUNCTUATION)
+        return words.counts, longest.fill_null(0), item_ids.fill_null([]), *words.remove(*words.positions(spans))
+
+    schema = "window long, automaton long, width long, block long, bits long"
+    windows = stage(expand(items.select("text", "automaton"), schema, windows_of).distinct())
+    widths = [width for (width,) in windows.select("width").distinct().collect()]
+    digest, key, found = F.unhex(F.sha1(F.col("text").cast("string"))), unused_name(), unused_name()
+    places = stage(_stretches(docs.select(F.col("text").cast("string"), digest), windows, widths))
+    verdicts = stage(_judge_stretches(stage(places.select("stretch").distinct()), items, windows, widths, limits))
+    by_text = look_up(places.distinct(), verdicts, "stretch", "inner").groupBy(F.col("digest").alias(key))
+    spans = "transform(hit_spans, span -> named_struct('start', first + span.start, 'end', first + span.end))"
+    summed = f"""struct(max(longest_match) AS longest, flatten(collect_list({spans})) AS spans,
+        sort_array(array_distinct(flatten(collect_set(item_ids)))) AS ids) AS {found}"""
+    keyed = docs.select(F.struct("*").alias("row"), digest.alias(key))
+    judged = look_up(keyed, stage(by_text.agg(F.expr(summed))), key).select("row.*", found)
+    return annotate(judged, _FINDINGS, merged, *(f"{found}.{part}" for part in ("longest", "ids", "spans"))).drop(found)
+
+
+def _stretches(texts: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
+    """Each ``stretch`` of overlapping windows that pass a blocked Bloom filter, with its ``first`` word's place."""
+    filled = windows.groupBy("block").agg(F.bit_or("bits").alias("bits")).toArrow()
     bloom = np.zeros(1 << (_SCREEN_BITS - 6), np.int64)
     bloom[filled["block"].to_numpy()] = filled["bits"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(bloom)
+    shared = texts.sparkSession.sparkContext.broadcast(bloom)
 
-    def may_hold_window(texts: pa.Array) -> list[np.ndarray]:
-        words, suspect = Words.of(texts, WITHOUT_PUNCTUATION), np.zeros(len(texts), bool)
-        hashes = words.hashes()
-        for blocks, bits in (blocks_and_bits(hashes, width) for width in widths):
-            suspect[words.text_of(np.flatnonzero(shared.value[blocks] & bits == bits))] = True
-        return [suspect]
+    def cut(texts: pa.Array, digests: pa.Array) -> tuple:
+        words = Words.of(texts, WITHOUT_PUNCTUATION)
+        hashes, _, firsts, ends = _hashed_windows(words, widths)
+        blocks, bits = _bloom_marks(hashes)
+        passes = shared.value[blocks] & bits == bits
+        firsts, ends = words.positions(words.remove(firsts[passes], ends[passes])[1])
+        owners = words.text_of(firsts)
+        return digests.take(owners), firsts - words.bounds[owners], words.phrases(firsts, ends)
 
-    flag = unused_name()
-    screened = annotate(docs, f"{flag} boolean", may_hold_window)
-    return screened.where(flag).drop(flag), screened.where(f"NOT {flag}").drop(flag)
+    return expand(texts, "digest binary, first int, stretch string", cut)
 
 
-def _scan(index: BenchmarkIndex, texts: pa.Array, *earlier: pa.Array) -> tuple:
-    """The findings for a chunk, merged with those of ``earlier`` passes."""
-    words = Words.of(texts, WITHOUT_PUNCTUATION)
-    longest, items, spans = index.match(words)
-    if earlier:
-        earlier_longest, earlier_items, earlier_spans = earlier
-        longest = np.maximum(longest, earlier_longest.to_numpy())
-        items = [own.union(others) for own, others in zip(items, earlier_items.to_pylist())]
-        spans = np.vstack([spans, np.column_stack(words.positions(earlier_spans))])
-    return words.counts, longest, list(map(sorted, items)), *words.remove(*spans.T)
+def _judge_stretches(
+    stretches: DataFrame, items: DataFrame, windows: DataFrame, widths: list[int], limits: tuple[int, float]
+) -> DataFrame:
+    """The findings of each stretch in each automaton that has one of its windows."""
+
+    def windows_of(texts: pa.Array, numbers: pa.Array) -> tuple:
+        hashes, owners, _, _ = _hashed_windows(Words.of(texts, WITHOUT_PUNCTUATION), widths)
+        return hashes, numbers.take(owners)
+
+    def judge(own_items: pa.Table, sent: pa.Table) -> pa.Table:
+        index, texts, parts = BenchmarkIndex(own_items, *limits), sent["stretch"].combine_chunks(), []
+        for some in chunks(texts) or [slice(0)]:
+            _, longest, ids, _, spans, _ = _scan(index, texts[some])
+            columns = texts[some], longest, pa.array(ids, pa.list_(pa.string())), spans.cast(_ARROW_SPANS)
+            parts.append(pa.table(list(columns), ["stretch", "longest_match", "item_ids", "hit_spans"]))
+        return pa.concat_tables(parts)
+
+    numbered = stretches.withColumn("number", F.xxhash64("stretch"))
+    pointed = look_up(stage(expand(numbered, "window long, number long", windows_of)), windows, "window", "inner")
+    sent = stage(pointed.select("number", "automaton").distinct().join(numbered, "number"))
+    copies = stage(sent.groupBy("automaton").agg(F.ceil(F.sum(F.octet_length("stretch")) / _BYTES_PER_TASK).alias("n")))
+    sent = look_up(sent, copies, "automaton").selectExpr("automaton AS to", "pmod(number, n) AS copy", "stretch")
+    built = items.join(copies, "automaton").selectExpr("*", "explode(sequence(0L, n - 1)) AS copy")
+    tasks = built.groupBy("automaton", "copy").cogroup(sent.groupBy("to", "copy"))
+    return tasks.applyInArrow(judge, f"stretch string, longest_match long, item_ids array<string>, hit_spans {SPANS}")
+
+
+def _hashed_windows(words: Words, widths: Iterable[int]) -> np.ndarray:
+    """The hash, the text, the first word and the end of every run of each of ``widths``."""
+    hashes, found = words.hashes(), [np.zeros((4, 0), np.int64)]
+    for width in widths:
+        counts = np.maximum(0, words.counts - width + 1)
+        firsts = ranges(words.bounds[:-1], counts)
+        found.append([rolling_hashes(hashes, width)[firsts].view(np.int64), owners_of(counts), firsts, firsts + width])
+    return np.hstack(found)
+
+
+def _bloom_marks(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The filter's block for each hash, and six bits in it."""
+    bits = np.bitwise_or.reduce([1 << (hashes >> shift & 63) for shift in range(0, 36, 6)])
+    return (hashes.view(np.uint64) >> (70 - _SCREEN_BITS)).view(np.int64), bits

@@ -4,10 +4,11 @@ import math
 import random
 import re
 from collections import defaultdict
+from statistics import mode
 
 import pytest
 
-from leadloom.llm import queries
+from leadloom.llm import decontamination, queries
 from leadloom.llm.decontamination import SuffixAutomaton, decontaminate, find_contamination
 from leadloom.runtime import small_table
 from tests.helpers import assert_same, records, tuples
@@ -77,6 +78,18 @@ def test_spans_are_cut_and_covered_documents_dropped(spark):
     assert tuples(decontaminate(docs, benchmark), "doc_id") == [(2,), (3,)]
 
 
+def test_forty_automata_find_what_one_finds_and_no_text_is_written(spark, data_dir, sample, monkeypatch, as_if_large):
+    written, stage = [], decontamination.stage
+    monkeypatch.setattr(decontamination, "stage", lambda rows: written.append(rows.columns) or stage(rows))
+    monkeypatch.setattr(decontamination, "_BYTES_PER_TASK", 200)
+    commonest = mode(word for row in sample("documents") for word in words_of(row["text"]))
+    items = [*tuples(sample("benchmark"), "item_id", "text"), (-1, commonest)]
+    inputs = queries.read_corpus_table(spark, data_dir, "documents"), small_table(spark, items, ITEMS)
+    share = sum(len(words_of(text)) for _, text in items) // 40
+    assert tuples(find_contamination(*inputs, words_per_automaton=share)) == tuples(find_contamination(*inputs))
+    assert [columns for columns in written if "text" in columns] == [["item_id", "text", "automaton"]]
+
+
 def test_empty_tables(spark):
     assert tuples(find_contamination(documents(spark, [(1, "a b")]), small_table(spark, [], ITEMS)), "n_hit") == [(0,)]
     assert records(find_contamination(documents(spark, []), small_table(spark, [(1, "a")], ITEMS))) == []
