@@ -1,7 +1,9 @@
 """Approximate nearest neighbours by inner product, with forests of random-projection trees.
 
-One tree at the top deals the vectors into regions, and sends each query to the regions that it ranks first. A
-region's vectors are cut into shards and its visitors into blocks, both of bounded size. A task grows one shard's
+One tree at the top deals the vectors into regions, and sends each query to the regions that it ranks first.
+Where that tree cannot be large enough, ``subregions`` splits its regions further.
+
+A region's vectors are cut into shards and its visitors into blocks, both of bounded size. A task grows one shard's
 forest and searches it for one block: all trees share one priority queue, so the search enters whichever leaves
 are most promising in any tree, and the vectors in them are then reranked exactly. Spark merges the answers.
 
@@ -22,12 +24,15 @@ from pyspark.sql import functions as F
 
 from leadloom.llm.arrays import offsets_of, ranges, run_starts
 from leadloom.llm.regions import Regions
+from leadloom.llm.subregions import Level
 from leadloom.operators.joins import look_up
 from leadloom.operators.ordering import first_rows
 from leadloom.runtime import stage
 
-# A shard, or a block of queries, holds about this many components: 16,384 vectors of length 64.
+# A shard holds about this many components: 16,384 vectors of length 64.
 COMPONENTS_PER_SHARD = 1 << 20
+# A block of queries may be so many times as large, so that growing a forest is a small part of searching it.
+SHARDS_PER_BLOCK = 4
 # The regions are fitted to a sample: about so many vectors for each, and at most about so many components in all.
 SAMPLED_PER_REGION, MAX_SAMPLED_COMPONENTS = 64, 1 << 23
 
@@ -148,6 +153,7 @@ def nearest_neighbours(
 
     A row takes no part if its id is null, or its vector is null, empty or zero or has a null or non-finite
     component. Only vectors of equal length are compared. An id that repeats counts once, with its least vector.
+    Other columns are ignored, and if either table is empty so is the result.
     """
     vectors, queries = _in_regions(_contenders(vectors, k), stage(_usable(queries)), k, settings, components_per_shard)
     return _search(vectors, queries, k, partial(_forest_scores, settings), components_per_shard)
@@ -186,18 +192,36 @@ def _in_regions(
     at_home = _placed(vectors, length, regions.homes)
     probes = stage(queries.where(is_usual).orderBy(draw).limit(settings.region_probes))
     nearest = stage(_search(vectors, probes, k, _all_scores, components), release_shuffles=True)
-    sought = nearest.join(at_home, "vec_id").select("query_id", "region")
-    reach = _reach_needed(regions, probes.toArrow(), sought.toArrow(), settings.region_recall)
-    return at_home, _placed(queries, length, partial(regions.visits, reach=reach, wanted=k + 1))
-
-
-def _reach_needed(regions: Regions, probes: pa.Table, sought: pa.Table, share: float) -> float:
-    """The priority by which ``probes`` have been to that share of the regions ``sought``. Without any, no limit."""
-    if not len(sought):
-        return math.inf
-    ids, queries = _as_matrix(probes)
-    priorities = regions.priorities(queries)[np.searchsorted(ids, sought["query_id"]), sought["region"].to_numpy()]
-    return np.quantile(priorities, share, method="higher")
+    asked = probes.selectExpr("vec_id AS query_id", "embedding AS query")
+    sought = nearest.select("query_id", "vec_id").join(at_home, "vec_id").join(asked, "query_id")
+    sought, levels = _with_crossed(sought, "query", regions), []
+    if count * length > components << depth:
+        at_home, others = stage(at_home.where(is_usual).withColumn("crossed", F.lit(0.0))), vectors.where(~is_usual)
+        while level := Level.grow(at_home, components, settings.seed):
+            at_home, sought, levels = level.homes(at_home), level.homes(sought), [*levels, level]
+        at_home = at_home.drop("crossed").unionByName(others)
+
+    needed = sought.select("crossed").toArrow()["crossed"].to_numpy()
+    reach = np.quantile(needed, settings.region_recall, method="higher") if len(needed) else math.inf
+    visits = _placed(queries, length, partial(regions.visits, reach=reach, wanted=k + 1))
+    if not levels:
+        return at_home, visits
+    visits = stage(_with_crossed(visits.where(is_usual), "embedding", regions))
+    for level in levels:
+        visits = level.visits(visits, reach, k + 1)
+    return at_home, visits.drop("crossed").unionByName(queries.where(~is_usual))
+
+
+def _with_crossed(rows: DataFrame, query: str, regions: Regions) -> DataFrame:
+    """Add the priority at which the vector in the column ``query`` gets to the row's ``region``."""
+
+    def priorities(queries: pa.Array, places: pa.Array) -> pa.Array:
+        vectors, places, found = _stacked(queries, regions.normals.shape[1]), places.to_numpy(), []
+        for some in np.array_split(np.arange(len(places)), len(places) // _ROUTED_AT_ONCE + 1):
+            found.append(regions.priorities(vectors[some])[np.arange(len(some)), places[some]])
+        return pa.array(np.concatenate(found))
+
+    return rows.withColumn("crossed", F.arrow_udf(priorities, "double").asNondeterministic()(query, "region"))
 
 
 def _placed(rows: DataFrame, length: int, route: Callable) -> DataFrame:
@@ -217,7 +241,7 @@ def _placed(rows: DataFrame, length: int, route: Callable) -> DataFrame:
 def _search(vectors: DataFrame, queries: DataFrame, k: int, scorer: _Scorer, components: int) -> DataFrame:
     parts = F.ceil(F.sum("length") / components)
     grid = vectors.groupBy("region").agg(parts.alias("shards"))
-    grid = stage(grid.join(queries.groupBy("region").agg(parts.alias("blocks")), "region"))
+    grid = stage(grid.join(queries.groupBy("region").agg(F.ceil(parts / SHARDS_PER_BLOCK).alias("blocks")), "region"))
     tasks = grid.agg(F.sum(F.col("shards") * F.col("blocks"))).first()[0] or 1
 
     def dealt(rows: DataFrame, one: str, every: str):

@@ -1,6 +1,7 @@
 """Nearest neighbours, against all inner products."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from leadloom.llm import neighbours, queries
 from leadloom.llm.neighbours import ForestSettings, exact_neighbours, nearest_neighbours, recall
 from leadloom.llm.regions import Regions
-from leadloom.runtime import small_table
+from leadloom.runtime import small_table, stage
 from tests.helpers import assert_same, records, tuples
 from tests.llm.corpora import with_clashing_columns
 
@@ -68,6 +69,22 @@ def test_clustered_queries_visit_few_regions(spark):
     assert share_found(found, list(by_all_products(rows, 20))) >= 0.9
 
 
+def test_regions_beyond_the_top_tree_are_split_on_the_executors(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_SAMPLED_COMPONENTS", 2 * 16 * neighbours.SAMPLED_PER_REGION)
+    monkeypatch.setattr("leadloom.llm.subregions.MAX_DEPTH", 2)
+    rng, settings, components = np.random.default_rng(0), ForestSettings(trees=8, leaf_size=16), 6_400
+    vectors = np.repeat(rng.normal(size=(320, 16)), 40, axis=0) + rng.normal(0, 0.1, (12_800, 16))
+    rows = list(enumerate((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32).tolist()))
+    table = stage(neighbours._usable(small_table(spark, [*rows, (-20, [1.0]), (-1, [2.0])], VECTORS)))
+    homes, visits = neighbours._in_regions(table, table.where("vec_id % 20 = 0"), 20, settings, components)
+    sizes = dict(tuples(homes.groupBy("region").count()))
+    assert sum(sizes.values()) == len(rows) + 2 and max(sizes.values()) <= 2 * components / 16
+    assert sum(sizes.get(region, 0) for (region,) in tuples(visits, "region")) < 0.15 * len(rows) ** 2 / 20
+    found = neighbours._search(homes, visits, 20, partial(neighbours._forest_scores, settings), components)
+    odd_one, *usual = sorted(records(found), key=lambda row: row["query_id"])
+    assert odd_one["vec_id"] == -1 and share_found(usual, list(by_all_products(rows, 20))) >= 0.9
+
+
 def test_a_vector_has_the_same_regions_in_any_batch():
     vectors = np.random.default_rng(0).normal(size=(300, 33)) * np.geomspace(1e-300, 1e300, 300)[:, None]
     regions = Regions.grow(vectors[:101], 4, seed=0)
