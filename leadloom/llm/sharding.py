@@ -44,17 +44,31 @@ def lookup_table(shards: int | Sequence[int] = SHARDS, table_size: int = TABLE_S
     return np.array(table, np.int32)
 
 
+def number_epochs(docs: DataFrame) -> DataFrame:
+    """Add ``epoch``, which counts the copies of each row from 0, as a mix that reads a document twice leaves them.
+
+    Copies are folded before the shuffle, so a row may be repeated any number of times. Null equals null here.
+    """
+    copies = docs.drop("epoch").select(F.struct("*").alias("row")).groupBy("row").count()
+    return copies.select("row.*", F.explode(F.expr("sequence(0L, count - 1)")).alias("epoch"))
+
+
 def assign_shards(
-    docs: DataFrame, shards: int | Sequence[int] = SHARDS, table_size: int = TABLE_SIZE, seed: int = 0
+    docs: DataFrame,
+    shards: int | Sequence[int] = SHARDS,
+    table_size: int = TABLE_SIZE,
+    seed: int = 0,
+    apart_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add each row's ``slot`` and ``shard``, without a shuffle. Keep ``table_size`` and ``seed`` when resharding.
 
-    Placement depends on ``doc_id`` alone, so copies of a text spread evenly and rows with one id stay together.
-    A row without an id is placed by its ``text``; rows with neither share a slot. Every row is kept.
+    Placement depends on ``doc_id`` and the columns ``apart_by`` alone, so copies of a text spread evenly, whatever
+    their length, and repeated rows stay together. A row without an id is placed by its ``text``; rows with neither
+    share a slot. Every row is kept, an empty table stays empty, and columns with the added names are replaced.
     """
     slots = {"slot": np.arange(table_size, dtype=np.int32), "shard": lookup_table(shards, table_size)}
     table = docs.sparkSession.createDataFrame(pa.table(slots))
-    key = F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), "text"))
+    key = F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), "text"), *apart_by)
     unplaced = docs.drop("slot", "shard")
     slotted = unplaced.withColumn("slot", F.pmod(key, F.lit(table_size)).cast("int"))
     return slotted.join(F.broadcast(table), slotted["slot"] == table["slot"]).drop(table["slot"])

@@ -1,6 +1,7 @@
 """The corpus pipeline, stage by stage."""
 
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -43,6 +44,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir, sample):
         longest = max(len(split_at_white_space(row["text"])) for row in clean if row["source"] == source)
         assert abs(taken[source] - target) <= longest
     assert tuples(sharded, *tables[0].columns) == tuples(mixed) and len({row["shard"] for row in sharded}) > 1
+    seconds = sum(row["epoch"] == 1 for row in sharded)
+    assert seconds == len(mixed) - len(set(tuples(mixed)))
+    assert sum(row["doc_id"] == after["doc_id"] for row, after in pairwise(sharded)) <= 0.01 * seconds
 
 
 @pytest.mark.parametrize("rows", [[], odd_rows(1)], ids=["empty", "odd"])
@@ -51,6 +55,7 @@ def test_odd_tables(spark, tmp_path, rows):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     small_table(spark, [(1, "other text")], ITEMS).write.parquet(str(tmp_path / "benchmark.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == [*docs.columns, "slot", "shard"]
+    assert result.columns == [*docs.columns, "epoch", "slot", "shard"]
+    assert all("/shard=" in file for file in result.inputFiles())
     expected = {row for row in rows if any(map(str.isalpha, row[1] or "")) and "other text" not in row[1]}
     assert set(tuples(result, "doc_id", "text")) == expected
