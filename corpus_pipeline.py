@@ -1,7 +1,8 @@
 """From raw documents to training shards: language filter, near-dedup, decontamination, mixing and sharding.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works on all
-that the stage before it kept. All but the last return the columns of ``docs``. An empty table stays empty.
+that the stage before it kept. All but the last return the columns of ``docs``. An empty table stays empty,
+texts of any length are read whole, and other columns ride along whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,35 +10,49 @@ from pyspark.sql import DataFrame, SparkSession
 from leadloom.llm.decontamination import decontaminate
 from leadloom.llm.language import keep_identified
 from leadloom.llm.queries import production_language_model, production_mix, read_corpus_table
-from leadloom.llm.sharding import assign_shards, lay_out_shards
+from leadloom.llm.sharding import assign_shards, lay_out_shards, number_epochs, write_shards
 from leadloom.llm.simhash import drop_near_duplicates
 from leadloom.runtime import new_workspace, stage, temporary_staging
-from leadloom.sources.exports import export_new_table
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that no language is likely for, among them those that are null or have no letter."""
+    """Drop the documents that no language is likely for, among them those that are null or have no letter.
+
+    If no document has a ``lang`` to learn from, all texts with a letter stay. Repeated rows are judged alike.
+    """
     return keep_identified(docs, production_language_model(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates, once even if its row repeats."""
+    """Keep the document with the smallest id of each group of near-duplicates, once even if its row repeats.
+
+    Null and blank texts have one fingerprint, and so form one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark: ten words in a row, or all of a shorter item."""
+    """Drop the documents that quote the benchmark: ten words in a row, or all of a shorter item.
+
+    A null or empty text quotes nothing and stays, and a null item matches nothing. Repeated rows are judged alike.
+    """
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring each source to its target: a document appears twice, once or not at all. Null is a source too."""
+    """Bring each source to its target: a document appears twice, once or not at all. Null is a source too.
+
+    A null or blank text is never taken. Each of several repeated rows is a document of its own.
+    """
     return production_mix(docs).documents()
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``slot`` and ``shard``, and lay the rows out shard by shard."""
-    return lay_out_shards(assign_shards(docs))
+    """Add each row's ``epoch``, ``slot`` and ``shard``, in place of such columns, and lay the rows out by shard.
+
+    Every row stays, null texts included. Repeated rows get successive epochs, which are placed independently.
+    """
+    return lay_out_shards(assign_shards(number_epochs(docs), apart_by=["epoch"]))
 
 
 STAGES = [
@@ -52,11 +67,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each one's result is written to the shared folder and read from there.
 
-    Only the last result is left there.
+    Only the last result is left there, as one folder per shard.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
     with temporary_staging():
         for _, step in earlier:
             docs = stage(step(spark, docs, sf_dir), release_shuffles=True)
-        return export_new_table(last(spark, docs, sf_dir), new_workspace(spark, "corpus"))
+        return write_shards(last(spark, docs, sf_dir), new_workspace(spark, "corpus"))
