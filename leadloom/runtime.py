@@ -25,7 +25,7 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 MIN_TASK_ROWS, MAX_TASK_ROWS = 1_000, 200_000
 MIN_TASK_BYTES = 64 * 1024
 # For work that is cheap per row: the most that is not worth sharing out.
-ONE_TASK_BYTES = 2 * 1024 * 1024
+ONE_TASK_BYTES = 4 * 1024 * 1024
 # Spark does not split files more finely than this by default.
 _SMALLEST_FILE_SPLIT = 4 * 1024 * 1024
 

@@ -8,7 +8,6 @@ next block's heading. Each piece then hands that heading on to the piece after i
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.functions.sql import literal
 from leadloom.functions.text import NON_SPACE
 from leadloom.operators.ordering import sliced_window
 
