@@ -147,7 +147,8 @@ def find_personal_data(docs: DataFrame, parsers: tuple[Parser, ...] = PARSERS) -
 
     Spans are ``(kind, start, end)`` in code points, end exclusive, ordered by start and then as ``parsers`` are.
     Those of one kind never overlap; where kinds do, the redaction ``[KIND]`` is named after the first. A null or
-    empty text has no spans and stays as it is. Every row is judged alone and kept, repeated or not.
+    empty text has no spans and stays as it is. Every row is judged alone and kept, repeated or not, and an empty
+    table stays empty. A text of any length is read whole. Columns with the added names are replaced.
     """
     served = defaultdict(list)
     for number, parser in enumerate(parsers):
