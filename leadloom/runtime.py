@@ -169,6 +169,13 @@ def task_count(spark: SparkSession, row_count: int) -> int:
     return max(1, busy_cores, math.ceil(row_count / MAX_TASK_ROWS))
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks can run at the same time, which a configured default parallelism may overstate."""
+    context = spark.sparkContext._jsc.sc()
+    running = context.maxNumConcurrentTasks(context.resourceProfileManager().defaultResourceProfile())
+    return max(1, min(running, context.defaultParallelism()))
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Share out, by a near-unique ``key``, an input too small for Spark to split across the cores.
 
