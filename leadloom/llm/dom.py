@@ -62,7 +62,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Node:
     """A block, or a run of ``text`` between blocks of which ``linked`` characters lie in links.
 
@@ -86,7 +86,8 @@ class Node:
         while pending:
             node = pending.pop()
             yield node
-            pending += reversed(node.children)
+            if node.children:
+                pending += node.children[::-1]
 
     def ancestors(self) -> Iterator["Node"]:
         """This node and all above it, innermost first."""
@@ -100,7 +101,8 @@ def parse(page: str) -> Node:
     """The visible blocks of ``page``, with references decoded and white space collapsed, in linear time."""
     builder, position = _TreeBuilder(), 0
     while markup := _MARKUP.search(page, position):
-        builder.text(page[position : markup.start()])
+        if position < markup.start():
+            builder.text(page[position : markup.start()])
         closing, tag, attributes = markup.groups()
         position, tag = markup.end(), tag and tag.lower()
         if closing:
@@ -160,7 +162,7 @@ class _TreeBuilder:
                 self.linked += len(self.run[-1])
 
     def end_run(self) -> None:
-        if text := " ".join("".join(self.run).split()):
+        if self.run and (text := " ".join("".join(self.run).split())):
             self.run_block.children.append(Node(TEXT, self.run_block, text=text, linked=min(self.linked, len(text))))
         self.run, self.linked = [], 0
 
@@ -169,7 +171,7 @@ class _TreeBuilder:
             self.text(" ")
         if tag in _VOID or tag in ("html", "head", "body") or (tag in _NOT_TEXT and attributes.endswith("/")):
             return
-        if tag in _BLOCKS:
+        if tag in _BLOCKS and self.depths["p"]:
             self._close({"p"}, _NOT_TEXT)
         if tag in _CLOSES:
             self._close(*_CLOSES[tag])
@@ -190,12 +192,14 @@ class _TreeBuilder:
             self.text(" ")
 
     def _close(self, wanted, barriers) -> bool:
-        depth = self._innermost(wanted)
-        if not depth or (depth < len(self.tags) - 1 and depth < self._innermost(barriers)):
-            return False
-        for tag in self.tags[depth:]:
-            self.depths[tag].pop()
-        del self.tags[depth:], self.blocks[depth:]
+        if self.tags[-1] not in wanted:
+            depth = self._innermost(wanted)
+            if not depth or depth < self._innermost(barriers):
+                return False
+            while len(self.tags) > depth + 1:
+                self.depths[self.tags.pop()].pop()
+        self.depths[self.tags.pop()].pop()
+        del self.blocks[len(self.tags) :]
         if self.run and self.blocks[-1] and self.blocks[-1] is not self.run_block:
             self.end_run()
         return True

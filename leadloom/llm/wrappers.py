@@ -16,7 +16,6 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import dropwhile, pairwise
 from statistics import mode
 
@@ -71,12 +70,13 @@ class Slot:
         for child in self.children:
             yield from child.walk()
 
-    @cached_property
+    @property
     def is_thread(self) -> bool:
         """Whether most of what pages keep here are signed records, as readers' comments are."""
+        if not any(sum(map(_is_signed, node.children)) > 1 for node in self.nodes if len(node.children) > 1):
+            return False
         records = [child for node in self.nodes for child in node.children if child.tag not in HEADINGS]
-        repeats = any(sum(map(_is_signed, node.children)) > 1 for node in self.nodes)
-        return repeats and sum(map(_is_signed, records)) > RECURRING_SHARE * len(records)
+        return sum(map(_is_signed, records)) > RECURRING_SHARE * len(records)
 
 
 @dataclass(frozen=True)
@@ -97,6 +97,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     Null or empty ``html`` has no blocks. Pages without a host form one of their own. A page alone on its host,
     or among only copies of itself, has nothing constant, and is judged by its markup and prose. Ties go to the
     earlier region. A repeated row appears as often as it came. The result does not depend on partitioning.
+    A page of any length or depth is read whole, other columns are ignored, and an empty table gives no rows.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))
     hosted = pages.select("page_id", F.col("url").cast("string"), host.alias("host"), F.col("html").cast("string"))
@@ -208,11 +209,14 @@ class Wrapper:
             _merge(root, layout, simple_tree_match(root, layout)[1])
         self.host = _digest(host)
         self.slot_of = {node: slot for slot in root.walk() for node in slot.nodes}
-        self.runs = {tree: self._without_threads(tree) for tree in root.nodes}
+        boxes = (box for slot in root.walk() if slot.is_thread for box in slot.nodes)
+        threads = {box for box in boxes if any(map(_is_signed, box.children))}
+        self.runs = {tree: self._without_threads(tree, threads) for tree in root.nodes}
         self.texts = {run: _digest(run.text) for runs in self.runs.values() for run in runs}
         self.paths = dict.fromkeys(root.nodes, (_digest("named", self.host), _digest("aligned", self.host)))
         for slot in root.walk():
             self._trace_children(slot)
+        self._holding = {node for run in self.texts for node in run.ancestors()}
         self.positions = {run: found for tree in root.nodes for run, found in self._positions(tree, "", "")}
 
     def tally(self) -> Iterator[tuple]:
@@ -258,14 +262,16 @@ class Wrapper:
             series[child if _is_record(child) else self.slot_of[child]].append(child)
         for members in series.values():
             for number, child in enumerate(members):
-                ahead, back = (f"+{number}", str(number - len(members))) if len(members) > 1 else ("", "")
-                yield from self._positions(child, forward + ahead, backward + back)
+                if child in self._holding:
+                    ahead, back = (f"+{number}", str(number - len(members))) if len(members) > 1 else ("", "")
+                    yield from self._positions(child, forward + ahead, backward + back)
 
-    def _without_threads(self, tree: Node) -> list[Node]:
+    def _without_threads(self, tree: Node, threads: set[Node]) -> list[Node]:
         """The candidate runs outside threads, unless a thread is all that the page has."""
-        runs = list(_candidate_runs(tree, _prose_length(tree)))
-        threads = {box for box in tree.walk() if self.slot_of[box].is_thread and any(map(_is_signed, box.children))}
-        threads -= {node for run in runs if run.parent.tag == "h1" for node in run.ancestors()}
+        runs = list(_candidate_runs(tree, _prose_length(tree.walk())))
+        if not threads:
+            return runs
+        threads = threads - {node for run in runs if run.parent.tag == "h1" for node in run.ancestors()}
         return [run for run in runs if threads.isdisjoint(run.ancestors())] or runs
 
 
@@ -451,7 +457,8 @@ def _shapes(tree: Node) -> dict[Node, int]:
     """Numbers that are equal for nodes of one tag and name with the same shapes of children, however many of each."""
     shapes, known = {}, {}
     for node in reversed(list(tree.walk())):
-        shapes[node] = known.setdefault((node.tag, node.name, frozenset(map(shapes.get, node.children))), len(known))
+        below = frozenset(map(shapes.get, node.children)) if node.children else None
+        shapes[node] = known.setdefault((node.tag, node.name, below), len(known))
     return shapes
 
 
@@ -492,8 +499,8 @@ def _merge(slot: Slot, other: Slot, matches: list) -> None:
     slot.children = [*merged, *slot.children[next_i:], *other.children[next_j:]]
 
 
-def _prose_length(node: Node) -> int:
-    return sum(len(below.text) - below.linked for below in node.walk())
+def _prose_length(nodes: Iterable[Node]) -> int:
+    return sum([len(node.text) - node.linked for node in nodes])
 
 
 def _candidate_runs(node: Node, page_length: int) -> Iterator[Node]:
@@ -546,7 +553,7 @@ def _wraps_article(node: Node, page_length: int) -> bool:
     tags = {part.tag for part in below}
     if any(part.main for part in below) or (node.tag == "article" and "h1" in tags):
         return True
-    if 2 * _prose_length(node) <= page_length:
+    if 2 * _prose_length(below) <= page_length:
         return False
     *_, page = node.ancestors()
     if node.tag == "header" and "article" not in tags and node is not page.children[-1]:
