@@ -30,12 +30,13 @@ _BIDS_PER_ROW = 4_096
 class Mix:
     """A planned mix.
 
-    ``tape`` has each input ``row`` with its ``size``, its ``offset`` in words into its source's seeded order, the
-    words ``taken`` from it, and its source's ``source_size`` and ``target``. ``blocks`` has each block's source,
-    its number ``block`` within that source, its ``words``, its ``position`` in the mix and its ``shard``.
+    ``sized`` has each input ``row`` with its ``size`` and its ``slice`` of its source's seeded order. ``starts`` has
+    where each slice begins, with its source's ``source_size``, ``target`` and ``quota``. ``blocks`` has each block's
+    source, its number ``block`` within that source, its ``words``, its ``position`` in the mix and its ``shard``.
     """
 
-    tape: DataFrame
+    sized: DataFrame
+    starts: DataFrame
     blocks: DataFrame
     block_words: int
 
@@ -45,8 +46,9 @@ class Mix:
         ``taken`` is the sum of the row's ``pieces``: the ``epoch``, ``shard`` and ``words`` of each block it fills.
         """
         piece = "if(shard IS NULL, NULL, struct(epoch, shard, end - start AS words))"
-        by_row = self._cut().groupBy("source_key", "slice", "place", "row.doc_id", "size", "source_size", "target")
-        listed = by_row.agg(F.expr(f"sort_array(collect_list({piece})) AS pieces"), F.min("row.source").alias("source"))
+        row = "source_key", "slice", "place"
+        by_row = self._cut().groupBy(*row, "doc_id", "source", "size", "source_size", "target")
+        listed = by_row.agg(F.expr(f"sort_array(collect_list({piece})) AS pieces"))
         taken = "aggregate(pieces.words, 0L, (total, words) -> total + words) AS taken"
         return listed.selectExpr("doc_id", "size", "source_size", "target", taken, "source", "pieces")
 
@@ -57,12 +59,21 @@ class Mix:
     def pieces(self) -> DataFrame:
         """What fills each block: words ``start`` up to ``end`` of ``doc_id``, in that ``epoch`` of its source."""
         filled = self._cut().where("shard IS NOT NULL")
-        return filled.select("shard", "position", "source", "row.doc_id", "epoch", "start", "end")
+        return filled.select("shard", "position", "source", "doc_id", "epoch", "start", "end")
 
     def documents(self) -> DataFrame:
         """The input rows, each as often as the mix takes it. One that is taken in part is rounded to whole times."""
         times = F.round(F.try_divide("taken", "size")).cast("int")
-        return self.tape.select(F.inline(F.array_repeat("row", times)))
+        return self._tape(self.sized).select(F.inline(F.array_repeat("row", times)))
+
+    def _tape(self, sized: DataFrame) -> DataFrame:
+        """Add each row's ``place`` in its slice, its ``offset`` in its source's words, and the words ``taken``."""
+        offset = F.col("slice_start") + _sum_before("size", ["source_key", "slice"], "draw")
+        place = F.row_number().over(Window.partitionBy("source_key", "slice").orderBy("draw"))
+        tape = sized.join(self.starts, ["source_key", "slice"]).withColumns({"offset": offset, "place": place})
+        whole_epochs = F.expr("quota div nullif(source_size, 0)")
+        in_last_epoch = F.least("size", F.greatest(F.lit(0), F.try_mod("quota", "source_size") - F.col("offset")))
+        return tape.withColumn("taken", F.coalesce(whole_epochs * F.col("size") + in_last_epoch, F.lit(0)))
 
     def _cut(self) -> DataFrame:
         """The tape, cut at the edges of the blocks. A row that is not taken stays whole, and meets no block."""
@@ -71,9 +82,10 @@ class Mix:
         reading = "offset + epoch * source_size AS begins", "least(size, taken - epoch * size) AS read"
         touched = f"sequence(begins div {words}, (begins + read - 1) div {words})"
         blocks = f"explode(if(read > 0, {touched}, array(-1 - pmod(xxhash64(slice, place), {2**31})))) AS block"
-        cut = self.tape.selectExpr("*", epochs).selectExpr("*", *reading).selectExpr("*", blocks)
+        without_texts = self._tape(self.sized.selectExpr("* EXCEPT (row)", "row.doc_id", "row.source"))
+        cut = without_texts.selectExpr("*", epochs).selectExpr("*", *reading).selectExpr("*", blocks)
         ends = f"greatest(0, block * {words} - begins) AS start", f"least(read, (block + 1) * {words} - begins) AS end"
-        return cut.join(self.blocks, ["source_key", "block"], "left").selectExpr("*", *ends)
+        return cut.join(self.blocks.drop("source"), ["source_key", "block"], "left").selectExpr("*", *ends)
 
 
 def mix_sources(
@@ -116,15 +128,7 @@ def mix_sources(
     won = blocks.groupBy("source_key").agg(F.sum("words").alias("quota"))
     quotas = sources.join(won, "source_key", "left").select("source_key", "source_size", "target", "quota").fillna(0)
     starts = slices.select("source_key", "slice", _sum_before("words", ["source_key"], "slice").alias("slice_start"))
-    starts = look_up(stage(starts), stage(quotas), "source_key")
-
-    offset = F.col("slice_start") + _sum_before("size", ["source_key", "slice"], "draw")
-    whole_epochs = F.expr("quota div nullif(source_size, 0)")
-    in_last_epoch = F.least("size", F.greatest(F.lit(0), F.try_mod("quota", "source_size") - F.col("offset")))
-    place = F.row_number().over(Window.partitionBy("source_key", "slice").orderBy("draw"))
-    tape = sized.join(starts, ["source_key", "slice"]).withColumns({"offset": offset, "place": place})
-    taken = F.coalesce(whole_epochs * F.col("size") + in_last_epoch, F.lit(0))
-    return Mix(tape.withColumn("taken", taken), blocks, block_words)
+    return Mix(sized, look_up(stage(starts), stage(quotas), "source_key"), blocks, block_words)
 
 
 def _word_count(text: Column) -> Column:

@@ -1,6 +1,7 @@
 """Source mixing, against targets in fractions and blocks handed out one at a time."""
 
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 
@@ -122,6 +123,12 @@ def test_no_words_at_all(spark, rows):
     assert tuples(mix.usage(), "target", "taken") == [(0, 0)] * len(rows) and records(mix.documents()) == []
 
 
+def test_the_usage_is_found_without_shuffling_texts(spark, data_dir, capsys):
+    queries.source_mix(spark, data_dir).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any(re.search(r"\b(row|text)#", columns) for columns in shuffled)
+
+
 def test_sample_documents_are_mixed_without_python(spark, data_dir, sample):
     usage = queries.source_mix(spark, data_dir)
     assert not any(word in plan_of(usage) for word in ("Python", "Arrow", "Pandas"))
