@@ -3,7 +3,7 @@
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 TEXT = "#text"
@@ -38,6 +38,7 @@ _RAW = "iframe noembed noframes noscript script style textarea title".split()
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _TABLE_PARTS = frozenset("caption tbody td tfoot th thead tr".split())
 _BLOCKS = PROSE | _LAYOUT | _FURNITURE_TAGS
+_NEVER_OPEN = _VOID | {"html", "head", "body"}
 # For elements whose end tag is optional: what a new one closes, and the parents at which the search for that stops.
 _CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -61,6 +62,9 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
+# An element's name, and whether it is furniture, main and a suspect; None if it is hidden.
+_Marks = tuple[str, bool, bool, bool] | None
+
 
 @dataclass(eq=False, slots=True)
 class Node:
@@ -99,18 +103,29 @@ class Node:
 
 def parse(page: str) -> Node:
     """The visible blocks of ``page``, with references decoded and white space collapsed, in linear time."""
-    builder, position = _TreeBuilder(), 0
+    return _parse(page, {})
+
+
+def parse_all(pages: Iterable[str]) -> Iterator[Node]:
+    """``parse`` each page. Pages of one host repeat their start tags, so each different one is interpreted once."""
+    marks: dict[tuple[str, str], _Marks] = {}
+    return (_parse(page, marks) for page in pages)
+
+
+def _parse(page: str, marks: dict[tuple[str, str], _Marks]) -> Node:
+    builder, position = _TreeBuilder(marks), 0
     while markup := _MARKUP.search(page, position):
-        if position < markup.start():
-            builder.text(page[position : markup.start()])
+        start, end = markup.span()
+        if position < start:
+            builder.text(page[position:start])
         closing, tag, attributes = markup.groups()
-        position, tag = markup.end(), tag and tag.lower()
+        position, tag = end, tag and tag.lower()
         if closing:
             builder.end(tag)
         elif tag in _RAW_END and not builder.depths["svg"]:
             position = _RAW_END[tag].search(page, position).start()
             if tag == "title" and not builder.root.name:
-                builder.root.name = " ".join(_decoded(page[markup.end() : position]).split())
+                builder.root.name = _collapsed(_decoded(page[end:position]))
         elif tag:
             builder.start(tag, attributes)
     builder.text(page[position:])
@@ -144,7 +159,8 @@ class _TreeBuilder:
     ``depths`` has the places in ``tags`` of each tag, so that closing one takes no search however many are open.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, marks: dict[tuple[str, str], _Marks]) -> None:
+        self.marks = marks
         self.root = Node("body")
         self.tags: list[str] = [""]
         self.blocks: list[Node | None] = [self.root]
@@ -155,42 +171,60 @@ class _TreeBuilder:
         self.linked = 0
 
     def text(self, raw: str) -> None:
-        if raw and self.blocks[-1]:
+        if raw and (block := self.blocks[-1]):
             self.run.append(_decoded(raw))
-            self.run_block = self.blocks[-1]
+            self.run_block = block
             if self.depths["a"]:
                 self.linked += len(self.run[-1])
 
     def end_run(self) -> None:
-        if self.run and (text := " ".join("".join(self.run).split())):
+        if text := _collapsed("".join(self.run)):
             self.run_block.children.append(Node(TEXT, self.run_block, text=text, linked=min(self.linked, len(text))))
         self.run, self.linked = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
-        if tag in ("br", "hr"):
-            self.text(" ")
-        if tag in _VOID or tag in ("html", "head", "body") or (tag in _NOT_TEXT and attributes.endswith("/")):
+        if tag in _NEVER_OPEN or (tag in _NOT_TEXT and attributes.endswith("/")):
+            if tag in ("br", "hr"):
+                self.text(" ")
             return
         if tag in _BLOCKS and self.depths["p"]:
             self._close({"p"}, _NOT_TEXT)
         if tag in _CLOSES:
             self._close(*_CLOSES[tag])
         parent = self.blocks[-1]
-        block = _element(tag, attributes, parent) if parent else None
+        block = self._element(tag, attributes, parent) if parent else None
         if block and block is not parent:
-            self.end_run()
+            if self.run:
+                self.end_run()
             parent.children.append(block)
-        self.depths[tag].append(len(self.tags))
-        self.deepest = max(self.deepest, len(self.tags))
+        depth = len(self.tags)
+        self.depths[tag].append(depth)
+        if depth > self.deepest:
+            self.deepest = depth
         self.tags.append(tag)
         self.blocks.append(block)
 
     def end(self, tag: str) -> None:
+        if self.tags[-1] == tag:
+            return self._close_innermost()
         # An inline end tag cannot close a block that was opened inside it.
         barriers = () if tag in _BLOCKS or tag in _NOT_TEXT else _BLOCKS
         if not self._close(HEADINGS if tag in HEADINGS else {tag}, barriers) and tag in ("p", "br"):
             self.text(" ")
 
+    def _element(self, tag: str, attributes: str, parent: Node) -> Node | None:
+        """The block that takes an element's text: a new one, its ``parent`` if it is inline, or None if hidden."""
+        written = tag, attributes
+        if written not in self.marks:
+            self.marks[written] = _marks(tag, attributes)
+        if (marks := self.marks[written]) is None:
+            return None
+        name, furniture, main, suspect = marks
+        # In highlighted code, a span named "comment" is part of the code.
+        if tag in _BLOCKS or (furniture and parent.tag != "pre"):
+            return Node(tag, parent, name, furniture, main, suspect)
+        return parent
+
     def _close(self, wanted, barriers) -> bool:
         if self.tags[-1] not in wanted:
             depth = self._innermost(wanted)
@@ -198,11 +232,15 @@ class _TreeBuilder:
                 return False
             while len(self.tags) > depth + 1:
                 self.depths[self.tags.pop()].pop()
+                self.blocks.pop()
+        self._close_innermost()
+        return True
+
+    def _close_innermost(self) -> None:
         self.depths[self.tags.pop()].pop()
-        del self.blocks[len(self.tags) :]
+        self.blocks.pop()
         if self.run and self.blocks[-1] and self.blocks[-1] is not self.run_block:
             self.end_run()
-        return True
 
     def _innermost(self, tags) -> int:
         innermost = 0
@@ -216,18 +254,14 @@ def _decoded(raw: str) -> str:
     return html.unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw
 
 
-def _element(tag: str, attributes: str, parent: Node) -> Node | None:
-    """The block that takes an element's text: a new one, its ``parent`` if it is inline, or None if it is hidden."""
-    marks = _marks(tag, attributes) if attributes or "-" in tag else ("", tag in _FURNITURE_TAGS, tag == "main")
-    if marks is None or tag in _NOT_TEXT:
-        return None
-    block = Node(tag, parent, *marks)
-    # In highlighted code, a span named "comment" is part of the code.
-    return block if tag in _BLOCKS or (block.furniture and parent.tag != "pre") else parent
+def _collapsed(text: str) -> str:
+    """Trimmed, with one space between words. No other white space is printable, so most texts need no splitting."""
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
-def _marks(tag: str, attributes: str) -> tuple[str, bool, bool, bool] | None:
-    """An element's ``name``, and whether it is ``furniture``, ``main`` and a ``suspect``; None if it is hidden."""
+def _marks(tag: str, attributes: str) -> _Marks:
+    if tag in _NOT_TEXT:
+        return None
     values = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
         return None

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.llm.dom import HEADINGS, PROSE, TEXT, Node, parse
+from leadloom.llm.dom import HEADINGS, PROSE, TEXT, Node, parse_all
 from leadloom.operators.joins import look_up
 from leadloom.runtime import stage
 
@@ -108,7 +108,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
 
     def tally_cohort(key: tuple, members: pa.Table) -> pa.Table:
         distinct = sorted(set(members["html"].fill_null("").to_pylist()))
-        rows = list(Wrapper(map(parse, distinct), key[0].as_py()).tally())
+        rows = list(Wrapper(parse_all(distinct), key[0].as_py()).tally())
         types = pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())
         columns = [pa.array([row[place] for row in rows], kind) for place, kind in enumerate(types)]
         names = [column.split()[0] for column in _TALLY.split(",")]
@@ -117,7 +117,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     def extract_cohort(key: tuple, members: pa.Table, known: pa.Table) -> pa.Table:
         sources = members["html"].fill_null("").to_pylist()
         distinct = sorted(set(sources))
-        wrapper = Wrapper(map(parse, distinct), key[0].as_py())
+        wrapper = Wrapper(parse_all(distinct), key[0].as_py())
         if members["cohorts"][0].is_valid:
             totals = Counter(dict(zip(known["key"].to_pylist(), known["pages"].to_pylist())))
             counts = HostCounts(totals, set(known["key"].filter(known["is_template"]).to_pylist()))
@@ -136,7 +136,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
 
 def extract_articles(sources: list[str]) -> list[list[str]]:
     """Induce a wrapper from all pages of one host, and apply it to each of them."""
-    wrapper = Wrapper(map(parse, sources))
+    wrapper = Wrapper(parse_all(sources))
     return _Extraction(wrapper, _count_in_memory(list(wrapper.tally()))).articles()
 
 
@@ -188,6 +188,8 @@ def simple_tree_match(first: Slot, second: Slot) -> tuple[int, list]:
     """
     if first.tag != second.tag:
         return 0, []
+    if not first.children or not second.children:
+        return 1 + (first.name == second.name), []
     match = _match_in_loop if len(first.children) * len(second.children) < _ARRAY_PAIRS else _match_in_arrays
     weight, matches = match(first.children, second.children)
     return weight + 1 + (first.name == second.name), matches
@@ -369,12 +371,14 @@ class _Reading:
         self.runs, self.headline = list(lengths), headline
         self.weights, self.paragraphs, self.regions = Counter(), Counter(), Counter()
         for run, length in lengths.items():
-            self.weights.update(dict.fromkeys(run.ancestors(), length))
+            around = list(run.ancestors())
+            for node in around:
+                self.weights[node] = self.weights.get(node, 0) + length
             self.regions[_region_of(run)] += length * (_DECLARED_WEIGHT if _is_declared(run) else 1)
             if run is headline:
                 self.paragraphs.clear()
             elif length > _SIGNATURE_LENGTH:
-                self.paragraphs.update(run.ancestors())
+                self.paragraphs.update(around)
 
     def holder(self, usual: set[Node]) -> Node:
         """Widen from the headline, or else the fullest region, to a ``usual`` holder or one with enough text."""
@@ -575,11 +579,16 @@ def _holds_all_landmarks(node: Node, page: Node) -> bool:
 
 def _region_of(run: Node) -> Node:
     """The nearest block that is not running text itself."""
-    return next(node for node in run.parent.ancestors() if node.tag not in PROSE)
+    node = run.parent
+    while node.tag in PROSE:
+        node = node.parent
+    return node
 
 
 def _is_declared(node: Node) -> bool:
-    return any(above.main or above.tag == "article" for above in node.ancestors())
+    while node and not node.main and node.tag != "article":
+        node = node.parent
+    return node is not None
 
 
 def _headline(runs: list[Node], title: str) -> Node | None:
@@ -620,11 +629,17 @@ def _is_heading_of(run: Node, below: Node) -> bool:
 
 def _list_of(run: Node) -> Node:
     """The list that a run is an item of, or else the layout block that it stands in."""
-    return next(node for node in run.parent.ancestors() if node.tag in ("ul", "ol") or node.tag not in PROSE)
+    node = run.parent
+    while node.tag in PROSE and node.tag not in ("ul", "ol"):
+        node = node.parent
+    return node
 
 
 def _table_of(run: Node) -> Node | None:
-    return next((node for node in run.ancestors() if node.tag == "table"), None)
+    node = run
+    while node and node.tag != "table":
+        node = node.parent
+    return node
 
 
 def _link_lists(runs: list[Node]) -> set[Node]:

@@ -3,12 +3,14 @@
 import html
 import random
 import re
+import sys
 import time
 from itertools import combinations
 
 import pytest
 
 from leadloom.llm import queries
+from leadloom.llm.dom import parse, parse_all
 from leadloom.llm.wrappers import Slot, extract_articles, extract_main_text, simple_tree_match
 from leadloom.runtime import small_table
 from tests.helpers import records, tuples
@@ -363,3 +365,17 @@ def test_sample_pages_give_their_article_element(spark, data_dir, sample):
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append(dict(page_id=page["page_id"], url=page["url"], text=text, n_chars=len(text)))
     assert tuples(queries.page_main_text(spark, data_dir)) == tuples(expected)
+
+
+def test_pages_parse_alike_together_and_alone():
+    def described(tree):
+        return [(n.tag, n.name, n.furniture, n.main, n.suspect, n.text, n.linked, len(n.children)) for n in tree.walk()]
+
+    span = '<span class="comment">note</span>'
+    pages = [f"<div>a {span} b</div>", f"<pre>a {span} b</pre>", f"<p hidden>{span}</p><p>c", f"<div>{span}<p>d"]
+    assert list(map(described, parse_all(pages))) == [described(parse(page)) for page in pages]
+
+
+def test_every_kind_of_white_space_becomes_one_space():
+    for space in filter(str.isspace, map(chr, range(sys.maxunicode + 1))):
+        assert [node.text for node in parse(f"<p>{space}a{space}b{space}</p>").walk()][-1] == "a b"
