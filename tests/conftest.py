@@ -53,6 +53,12 @@ def small_crowds(monkeypatch):
     monkeypatch.setattr("leadloom.operators.similarity.CROWDED_PAIRS", 1_000)
 
 
+@pytest.fixture
+def crowds_apart(monkeypatch, small_crowds):
+    """Has crowds searched apart from the other names, however few those are."""
+    monkeypatch.setattr("leadloom.operators.similarity.MINGLED_NAMES", 0)
+
+
 @pytest.fixture
 def profile_dir(spark, tmp_path):
     save_profile(spark, PROFILE, tmp_path / "profile")
