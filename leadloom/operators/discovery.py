@@ -11,12 +11,14 @@ from leadloom.functions.emails import first_address
 from leadloom.functions.searches import is_listicle
 from leadloom.functions.sql import built_once, literal
 from leadloom.functions.text import or_empty, strip
-from leadloom.operators.joins import look_up
+from leadloom.operators.joins import has_hot_key, look_up
 from leadloom.operators.ordering import first_rows
 from leadloom.runtime import spread
 
 MAX_RESULTS = 10
 RESULT_KEY = ["query_seq", "result_rank"]
+# If a search has more rows than this, repeats are removed in a shuffle of their own before searches are grouped.
+HOT_SEARCH_ROWS = 100_000
 
 
 def clean_results(results: DataFrame) -> DataFrame:
@@ -68,10 +70,10 @@ def find_candidates(
 ) -> DataFrame:
     """One candidate per search and company domain, from the top results that pass every filter.
 
-    The company is named by the whole title, or by its domain if the title is blank. The results are
-    shuffled once, by search; repeats fall away with the later results of their domain.
+    The company is named by the whole title, or by its domain if the title is blank. Unless a search is hot,
+    the results are shuffled once, by search; repeats fall away with the later results of their domain.
     """
-    top = top_results(_described(results, suffixes), max_results)
+    top = _described_top(results, max_results, suffixes)
     kept = without_directories(first_per_domain(top.where("domain IS NOT NULL AND NOT is_listicle")), blocklist)
     return kept.selectExpr(
         "query_seq",
@@ -109,7 +111,7 @@ def first_sightings(
     suffixes: Sequence[str] = COMPOUND_SUFFIXES,
 ) -> DataFrame:
     """For each ``domain``, the first ``email`` in a usable result, even one that is not its search's candidate."""
-    top = top_results(_described(results, suffixes), max_results)
+    top = _described_top(results, max_results, suffixes)
     sightings = top.where("domain IS NOT NULL AND NOT is_listicle AND snippet_email IS NOT NULL")
     first = F.min(F.struct(*RESULT_KEY, F.col("snippet_email").alias("email"))).alias("first")
     return without_directories(sightings.groupBy("domain").agg(first), blocklist).select("domain", "first.*")
@@ -173,6 +175,12 @@ def _bullets(found: str, before_email: str, without_email: str, nothing: str) ->
     return F.expr(rf"if(size({found}) > 0, array_join({bullets}, '\n'), {literal(nothing)})")
 
 
+def _described_top(results: DataFrame, max_results: int, suffixes: Sequence[str]) -> DataFrame:
+    """Repeats tie, so the limit on ranks would let any number of them through to the task of their search."""
+    describe = describe_results if has_hot_key(results, "query_seq", HOT_SEARCH_ROWS) else _described
+    return top_results(describe(results, suffixes), max_results)
+
+
 def _described(results: DataFrame, suffixes: Sequence[str]) -> DataFrame:
     return spread(results, "query_seq").withColumns(_descriptions(tuple(suffixes))).drop("body")
 

@@ -77,6 +77,11 @@ def needed_by(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return table if is_broadcast_size(table) or not is_broadcast_size(batch) else prefilter(table, batch, key)
 
 
+def has_hot_key(rows: DataFrame, key: str, most_rows: int) -> bool:
+    """Whether, going by a sample, some key has more rows than this. A table of broadcast size is not looked at."""
+    return not is_broadcast_size(rows) and _hot_keys([rows], key, most_rows)[0] is not None
+
+
 def _hot_keys(sides: list[DataFrame], key: str, rows_per_salt: int) -> list[DataFrame | None]:
     """For each side the hash and number of salts of its hot keys, at most ``MAX_HOT_KEYS``, or None."""
     fraction = min(1.0, _SAMPLED_PER_SALT / rows_per_salt)

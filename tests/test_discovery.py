@@ -46,6 +46,22 @@ def test_triage_applies_the_rules_in_order(spark):
     assert [row[-1] for row in tuples(judged)] == [verdict for _, verdict in VERDICTS]
 
 
+@pytest.mark.parametrize("derive", [discovery.find_candidates, discovery.first_sightings])
+def test_a_flood_of_repeats_never_reaches_the_task_of_its_search(spark, monkeypatch, as_if_large, derive):
+    once_each, blocklist, grouped = [row for row, _ in VERDICTS], read_blocklist(spark), []
+    expected = tuples(derive(table(spark, schemas.SEARCH_RESULTS, once_each), blocklist, 5))
+
+    def counted(results, max_results, top_results=discovery.top_results):
+        grouped.append(results.count())
+        return top_results(results, max_results)
+
+    monkeypatch.setattr(discovery, "top_results", counted)
+    monkeypatch.setattr(discovery, "HOT_SEARCH_ROWS", 100)
+    flooded = table(spark, schemas.SEARCH_RESULTS, once_each + once_each[3:5] * 500)
+    assert tuples(derive(flooded, blocklist, 5)) == expected != []
+    assert grouped == [len(once_each)]
+
+
 def test_scouting_survives_a_failing_summary_step(spark, tmp_path):
     def unavailable(prompts):
         raise ConnectionError("no model")
