@@ -7,12 +7,15 @@ window is then its own slot followed by the lower ones, cut off after that many
 
 The search is exact: every block of anchors meets every shard of rows, so the work is their product. Both are cut
 by the hash of the id, which a frequent label or vector cannot skew. A task holds its block and streams its shard.
+Each block needs its own copy of the rows, so the blocks go in *waves* of a few. A wave's result is stored and its
+shuffle freed before the next begins: the disk needed stays in proportion to the rows, and a lost executor costs
+only part of one wave.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
 
 import numpy as np
@@ -37,6 +40,7 @@ class MiningSettings:
     """How many positives and negatives to find, and a negative's window in percent of its positive's score.
 
     A task holds about ``entries_per_block`` entries of anchors, and streams about ``entries_per_shard`` of rows.
+    At most ``blocks_per_wave`` copies of the rows are shuffled at a time. None of these three changes the result.
     """
 
     quantiser: Quantiser = Quantiser(256)
@@ -46,10 +50,13 @@ class MiningSettings:
     highest_percent: int = 90
     entries_per_block: int = 1 << 20
     entries_per_shard: int = 1 << 25
+    blocks_per_wave: int = 2
 
     def __post_init__(self):
         if min(self.positives, self.negatives) < 1 or not 0 <= self.lowest_percent <= self.highest_percent:
             raise ValueError("Ask for at least one positive and one negative, in a window of rising percentages.")
+        if min(self.entries_per_block, self.entries_per_shard, self.blocks_per_wave) < 1:
+            raise ValueError("Blocks, shards and waves cannot be empty.")
 
 
 def mine_hard_negatives(
@@ -128,7 +135,7 @@ def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 class _Grid:
-    """Blocks of anchors by shards of rows, with one task for each pair."""
+    """For each wave, blocks of anchors by shards of rows, with one task for each pair."""
 
     def __init__(self, rows: DataFrame, anchors: DataFrame, settings: MiningSettings):
         self.rows, self.anchors, self.settings = rows, anchors, settings
@@ -137,12 +144,23 @@ class _Grid:
         sizes = rows.selectExpr("greatest(size(embedding), 1) AS row", "0 AS anchor")
         sizes = sizes.union(anchors.selectExpr("0", f"greatest(size(embedding), {kept})"))
         row_entries, anchor_entries = (total or 1 for total in sizes.groupBy().sum().first())
-        self._blocks = math.ceil(anchor_entries / settings.entries_per_block)
+        blocks = math.ceil(anchor_entries / settings.entries_per_block)
+        self._waves = math.ceil(blocks / settings.blocks_per_wave)
+        self._blocks = math.ceil(blocks / self._waves)
         cores = rows.sparkSession.sparkContext.defaultParallelism
         self._shards = math.ceil(max(row_entries / settings.entries_per_shard, cores / self._blocks))
 
     def best_in_slots(self, anchors: DataFrame, count: int, same_label: bool) -> DataFrame:
         """The best ``count`` rows of every slot of ``anchors``, which have their ``uppers`` and ``lower``."""
+        if self._waves == 1:
+            return self._search_wave(anchors, count, same_label)
+        # Another hash than that of the blocks, so that a wave fills all of its own.
+        numbered = stage(anchors.selectExpr("*", f"pmod(hash(vec_id), {self._waves}) AS wave"))
+        waves = (numbered.where(f"wave = {wave}").drop("wave") for wave in range(self._waves))
+        found = (stage(self._search_wave(wave, count, same_label), release_shuffles=True) for wave in waves)
+        return reduce(DataFrame.union, found)
+
+    def _search_wave(self, anchors: DataFrame, count: int, same_label: bool) -> DataFrame:
         blocks, shards = self._blocks, self._shards
 
         def dealt(side: DataFrame, one: str, among: int, every: str, copies: int) -> DataFrame:
