@@ -22,13 +22,14 @@ class Evidence(NamedTuple):
 DENIAL = Evidence(5, 0.0)  # Words that look like a statement and are none.
 TAG = Evidence(4, 0.99)  # An SPDX tag, or the address of the licence.
 TEXT = Evidence(3, 0.95)  # Wording from the licence or its standard notice.
+PREAMBLE = Evidence(3, 0.0)  # Words that lead into a grant: they overrule a reservation, but not the grant.
 NAME = Evidence(2, 0.85)
 SHORT = Evidence(1, 0.7)  # An abbreviation.
 HINT = Evidence(0, 0.3)
 
 
 class Rule(NamedTuple):
-    """One signature. A denial has no ``label``, and a statement that settles nothing has no ``terms``."""
+    """One signature. A denial or preamble has no ``label``, and a statement that settles nothing has no ``terms``."""
 
     label: str | None
     terms: str | None
@@ -52,6 +53,10 @@ _CC = "creative commons attribution"
 _NC, _ND, _SA = "non ?commercial", "no ?deriv(?:s|atives|ative works)", "share ?alike"
 _CC_SITE, _GNU_SITE = "creativecommons org licenses", "gnu org licenses(?: old licenses)?"
 _OSI_SITE = "opensource org licenses?"
+# Many open licences are headed by a reservation of all rights, and grant them a few words on.
+_RESERVED_THEN = "all rights reserved(?: (?!not |never |no )[^ ]+){0,20}?"
+_GRANTED = f"(?:{_UNDER}|governed by(?: the| an?))"
+_BSD_GRANT = "redistribution and use in source and binary forms"
 
 _DENIALS = _rules(
     None,
@@ -62,6 +67,13 @@ _DENIALS = _rules(
     (None, DENIAL, "domain", "public domain (?:names?|registry|controllers?|suffix)"),
     (None, DENIAL, "plate plates", f"{_LICENSE} plates?"),
     (None, DENIAL, "cc", "cc by (?:e ?mail|mistake|default|accident)"),
+    (None, DENIAL, "secondary", f"secondary license means either(?: [^ ]+){{1,20}}? affero {_GPL} version 3 0"),
+    (None, DENIAL, "retained", "all rights reserved (?:is|are) retained in"),
+    (None, PREAMBLE, "hereby", f"{_RESERVED_THEN} permission is hereby granted free of charge"),
+    (None, PREAMBLE, "modify", f"{_RESERVED_THEN} permission to use copy modify and(?: or)? distribute"),
+    (None, PREAMBLE, "redistribute", f"{_RESERVED_THEN} is free software you can redistribute it"),
+    (None, PREAMBLE, "accompanying", f"{_RESERVED_THEN} the accompanying materials are made available under"),
+    (None, PREAMBLE, "spdx", f"{_RESERVED_THEN} {_SPDX} (?:mit|apache|bsd|isc|mpl|epl|[al]?gpl)"),
 )
 
 _PUBLIC_DOMAIN = _rules(
@@ -96,6 +108,7 @@ _PERMISSIVE = _rules(
     ("mit", TAG, "opensource", f"{_OSI_SITE} mit(?: license)?"),
     ("mit", TEXT, "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this"),
     ("mit", TEXT, "portions", "shall be included in all copies or substantial portions of the software"),
+    ("mit", TEXT, "mit", f"{_RESERVED_THEN} {_GRANTED} mit(?: style)? {_LICENSE}"),
     ("mit", NAME, "license", "mit license"),
     ("mit", NAME, "licence licensed licenced", "mit licen(?:ce|[cs]ed)"),
     ("mit", NAME, "expat", f"expat {_LICENSE}"),
@@ -108,6 +121,7 @@ _PERMISSIVE = _rules(
     ("apache-2.0", TAG, "apache", f"apache org licenses license 2 0|{_OSI_SITE} apache 2 0"),
     ("apache-2.0", TEXT, "asf", "licensed to the apache software foundation asf under one or more contributor"),
     ("apache-2.0", TEXT, "applicable", "unless required by applicable law or agreed to in writing software"),
+    ("apache-2.0", TEXT, "apache", f"{_RESERVED_THEN} {_GRANTED} apache {_LICENSE} {_V}2(?: 0)?"),
     ("apache-2.0", NAME, "apache", f"apache(?: software)? {_LICENSE} {_V}2(?: 0)?"),
     ("apache-2.0", NAME, "apache", f"apache {_V}2(?: 0)? {_LICENSE}d?"),
     ("apache-2.0", SHORT, "apache", f"(?:{_UNDER}|{_LICENSE}) apache {_V}2(?: 0)?"),
@@ -129,7 +143,9 @@ _PERMISSIVE = _rules(
     ("bsd-4-clause", NAME, "bsd", f"(?:original bsd|bsd (?:4|four) clause|(?:4|four) clause bsd) {_LICENSE}"),
     ("0bsd", TAG, "0bsd", f"{_SPDX} 0bsd"),
     ("0bsd", NAME, "bsd", f"(?:bsd zero clause|zero clause bsd)(?: {_LICENSE})?"),
-    ("bsd", TEXT, "redistribution", "redistribution and use in source and binary forms"),
+    ("bsd", TEXT, "redistribution", _BSD_GRANT),
+    ("bsd", TEXT, "redistribution", f"{_RESERVED_THEN} {_BSD_GRANT}(?: with or without modification)? are permitted"),
+    ("bsd", TEXT, "bsd", f"{_RESERVED_THEN} {_GRANTED} bsd(?: style)? {_LICENSE}"),
     ("bsd", NAME, "bsd", f"bsd(?: style| like)? {_LICENSE}d?"),
     ("isc", TAG, "isc", f"(?:{_SPDX}|{_OSI_SITE}) isc"),
     ("isc", TEXT, "hereby", "distribute this software for any purpose with or without fee is hereby granted"),
@@ -176,6 +192,7 @@ _PERMISSIVE = _rules(
     ("artistic-2.0", NAME, "artistic", f"artistic {_LICENSE} {_V}2 0"),
     ("artistic", NAME, "artistic", f"(?:perl|clarified) artistic {_LICENSE}"),
     ("artistic", TEXT, "perl", "under the same terms as perl itself"),
+    ("artistic", TEXT, "semblance", "copyright holder maintains some semblance of artistic control"),
     ("cc-by-4.0", TAG, "spdx creativecommons", f"(?:{_SPDX} cc|{_CC_SITE}) by 4 0"),
     ("cc-by-4.0", NAME, "attribution", f"{_CC}(?: {_LICENSE})? {_V}4 0"),
     ("cc-by-4.0", SHORT, "cc", "cc by 4 0"),
@@ -402,7 +419,7 @@ _PROPRIETARY = _rules(
 _UNSETTLED = _rules(
     None,
     ("other-license", HINT, "spdx", f"{_SPDX} [^ ]+"),
-    ("other-license", HINT, "license licence", f"{_UNDER}(?: [^ ]+){{1,5}}? {_LICENSE}"),
+    ("other-license", HINT, "license licence", f"{_UNDER}(?: [^ ]+){{1,5}}?(?<! the)(?<! this) {_LICENSE}"),
     ("dual-license", HINT, "dual", f"dual {_LICENSE}d?"),
     ("license-file", HINT, "license licence copying", f"(?:see|in)(?: the)? (?:{_LICENSE}|copying)(?: txt| md)? file"),
     ("creative-commons", HINT, "commons", f"creative commons(?: {_LICENSE})?"),

@@ -33,9 +33,26 @@ NOTICES = {
     "This is not licensed under the MIT License.": [],
     "An MIT license plate, a public domain name, and Apache 2 on port 80.": [],
     "Please submit license fees; the permit license is due.": [],
+    "Works distributed under the License, or released under this License.": [],
     "MİT license, mit license": [],
 }
 
+# What follows a copyright line that reserves all rights, likewise made up, and the terms of the whole.
+AFTER_A_RESERVATION = {
+    "Redistribution and use in source and binary forms, with or without\n * modification, are permitted": "permissive",
+    "Copyright 2020 Vale. All rights reserved. Use of this code is governed by a BSD-style license": "permissive",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "permissive",
+    "Licensed under the MIT License.": "permissive",
+    "Licensed under the Apache License, Version 2.0": "permissive",
+    "SPDX-License-Identifier: MPL-2.0": "weak-copyleft",
+    "This program is free software; you can redistribute it under the GNU General Public License": "copyleft",
+    "Redistribution and use in source and binary forms are not permitted.": "proprietary",
+    "This is not licensed under the MIT License.": "proprietary",
+    "Licensed under the Vale Commercial License.": "proprietary",
+    "SPDX-License-Identifier: LicenseRef-Vale": "proprietary",
+    "word " * 30 + "The icons are licensed under the MIT License.": "proprietary",
+}
+
 
 def words_of(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
@@ -101,6 +118,11 @@ def test_usual_notices(spark):
     assert {row["text"]: row["licenses"] for row in scanned} == NOTICES
 
 
+def test_a_reservation_gives_way_only_to_the_open_grant_that_it_leads_into(spark):
+    expected = {f"(c) 2021 Vale Press. All rights reserved. {end}": terms for end, terms in AFTER_A_RESERVATION.items()}
+    assert {row["text"]: row["license_terms"] for row in assert_equals_all_rules(spark, list(expected))} == expected
+
+
 def test_every_match_of_a_rule_holds_one_of_its_keywords(examples):
     assert len(RULES) > 300
     for rule, texts in zip(RULES, examples):
