@@ -18,3 +18,9 @@ def test_a_name_travels_to_few_cells_however_many_there_are(spark):
     many_cells = replace(join._blocking.spelling_join(1), cells=1_000_003)
     described = join._names.selectExpr("*", f"{BOTH}Y AS sides").toArrow()
     assert sum(map(len, many_cells._deal(iter(described.to_batches())))) < 40 * len(described)
+
+
+def test_names_are_shipped_in_few_small_parcels(spark):
+    join = self_join(spark, made_up_names(8_000))
+    shipped = replace(join._blocking.spelling_join(1), cells=50)._in_cells(join._names).toArrow()
+    assert len(shipped) < join.name_count / 10 and shipped.nbytes < 800 * join.name_count
