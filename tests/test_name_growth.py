@@ -5,7 +5,8 @@ from dataclasses import replace
 
 from leadloom.operators.similarity import NameJoin
 from leadloom.operators.splitting import BOTH
-from tests.test_similarity import keys
+from tests.helpers import name_families
+from tests.test_similarity import assert_all_pairs, keys
 from tests.test_spelling import made_up_names
 
 
@@ -24,3 +25,9 @@ def test_names_are_shipped_in_few_small_parcels(spark):
     join = self_join(spark, made_up_names(8_000))
     shipped = replace(join._blocking.spelling_join(1), cells=50)._in_cells(join._names).toArrow()
     assert len(shipped) < join.name_count / 10 and shipped.nbytes < 800 * join.name_count
+
+
+def test_links_equal_all_pairs_in_small_cells_parcels_and_lots(spark, monkeypatch):
+    for limit, size in dict(NAMES_PER_CELL=2_000, TRIPS_AT_ONCE=100, BUCKET_ROWS_AT_ONCE=200, PAIRS_AT_ONCE=5).items():
+        monkeypatch.setattr(spelling, limit, size)
+    assert_all_pairs(spark, name_families(4, 60, longest=8), 85, 60)
