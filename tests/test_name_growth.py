@@ -1,8 +1,10 @@
 """What a name join ships and holds stays in proportion to its names. All names here are made up for the tests."""
 
 from dataclasses import replace
+from pathlib import Path
 
 
+from leadloom import runtime
 from leadloom.operators.similarity import NameJoin
 from leadloom.operators.splitting import BOTH
 from tests.helpers import name_families
@@ -31,3 +33,26 @@ def test_links_equal_all_pairs_in_small_cells_parcels_and_lots(spark, monkeypatc
     for limit, size in dict(NAMES_PER_CELL=2_000, TRIPS_AT_ONCE=100, BUCKET_ROWS_AT_ONCE=200, PAIRS_AT_ONCE=5).items():
         monkeypatch.setattr(spelling, limit, size)
     assert_all_pairs(spark, name_families(4, 60, longest=8), 85, 60)
+
+
+def test_a_large_join_frees_the_disk_of_its_buckets(spark, as_if_large):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    join = self_join(spark, made_up_names(4_000))
+    join.described()
+    before = shuffle_files()
+    join.links()
+    assert sum(file.stat().st_size for file in shuffle_files() - before if file.exists()) < 300 * join.name_count
+
+
+def test_overlapping_jobs_leave_the_cleanup_setting_as_it_was(spark):
+    name = runtime._SHUFFLE_CLEANUP_SETTING
+    before, jobs = spark.conf.get(name), [runtime._setting(spark, name, "true") for _ in range(2)]
+    for job in jobs:
+        job.__enter__()
+    for job in jobs:
+        job.__exit__(None, None, None)
+    assert spark.conf.get(name) == before
