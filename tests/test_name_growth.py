@@ -56,3 +56,8 @@ def test_overlapping_jobs_leave_the_cleanup_setting_as_it_was(spark):
     for job in jobs:
         job.__exit__(None, None, None)
     assert spark.conf.get(name) == before
+
+
+def test_a_pair_that_shares_many_buckets_is_handed_on_once(spark):
+    join = self_join(spark, ["Brightmoor Valley Software Solutions", "Brightmor Valley Software Solutions"])
+    assert replace(join._blocking.spelling_join(1), cells=8).pairs(join._names).count() == 1
