@@ -1,5 +1,6 @@
 """What a name join ships and holds stays in proportion to its names. All names here are made up for the tests."""
 
+import tracemalloc
 from dataclasses import replace
 from pathlib import Path
 
@@ -61,3 +62,15 @@ def test_overlapping_jobs_leave_the_cleanup_setting_as_it_was(spark):
 def test_a_pair_that_shares_many_buckets_is_handed_on_once(spark):
     join = self_join(spark, ["Brightmoor Valley Software Solutions", "Brightmor Valley Software Solutions"])
     assert replace(join._blocking.spelling_join(1), cells=8).pairs(join._names).count() == 1
+
+
+def test_a_task_holds_few_of_its_buckets_at_a_time(spark):
+    join = self_join(spark, made_up_names(8_000))
+    one_cell = replace(join._blocking.spelling_join(1), cells=1)
+    shipped = one_cell._in_cells(join._names).toArrow().to_batches()
+    tracemalloc.start()
+    try:
+        list(one_cell._close_pairs(iter(shipped)))
+        assert tracemalloc.get_traced_memory()[1] < 30 << 20
+    finally:
+        tracemalloc.stop()
