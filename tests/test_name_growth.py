@@ -1,14 +1,17 @@
 """What a name join ships and holds stays in proportion to its names. All names here are made up for the tests."""
 
+import random
 import tracemalloc
 from dataclasses import replace
 from pathlib import Path
 
+import pytest
 
-from leadloom import runtime
+from leadloom import runtime, schemas
+from leadloom.operators import admission, duplicates, similarity
 from leadloom.operators.similarity import NameJoin
 from leadloom.operators.splitting import BOTH
-from tests.helpers import name_families
+from tests.helpers import lead, name_families, request, table, tuples
 from tests.test_similarity import assert_all_pairs, keys
 from tests.test_spelling import made_up_names
 
@@ -74,3 +77,32 @@ def test_a_task_holds_few_of_its_buckets_at_a_time(spark):
         assert tracemalloc.get_traced_memory()[1] < 30 << 20
     finally:
         tracemalloc.stop()
+
+
+@pytest.fixture
+def scored(monkeypatch):
+    """How many pairs each join has sent to be scored."""
+    counts, with_name_score = [], similarity.with_name_score
+
+    def counting(pairs, key_a, key_b):
+        if key_b == "other_key":
+            counts.append(pairs.count())
+        return with_name_score(pairs, key_a, key_b)
+
+    monkeypatch.setattr(similarity, "with_name_score", counting)
+    return counts
+
+
+@pytest.fixture
+def anagrams(spark):
+    """Keyed requests and leads that all have the same letters. Only request 0 resembles a lead, which is lead 7."""
+    dice = random.Random(0)
+    names = ["".join(dice.sample("bcdghijklmnpquvy", 16)) + " software solutions" for _ in range(80)]
+    asked = [request(n, name, f"new{n}.example") for n, name in enumerate([names[7][1:], *names[40:]])]
+    leads = table(spark, schemas.LEADS, [lead(n, name) for n, name in enumerate(names[:40])])
+    return admission.keyed_requests(table(spark, schemas.LEAD_REQUESTS, asked), ["seq"]), leads
+
+
+def test_blockers_are_named_without_scoring_anagrams(anagrams, scored):
+    assert tuples(admission.Admission(*anagrams).duplicates(), "seq", "blocker_id") == [(0, 7)]
+    assert scored == [1]
