@@ -106,3 +106,9 @@ def anagrams(spark):
 def test_blockers_are_named_without_scoring_anagrams(anagrams, scored):
     assert tuples(admission.Admission(*anagrams).duplicates(), "seq", "blocker_id") == [(0, 7)]
     assert scored == [1]
+
+
+def test_verdicts_are_reached_without_scoring_anagrams(anagrams, scored):
+    verdicts = tuples(admission.Admission(*anagrams).verdicts(), "seq", "verdict")
+    assert verdicts == list(enumerate([admission.SIMILAR_NAME, *[admission.ADMITTED] * 40]))
+    assert scored == [1]
