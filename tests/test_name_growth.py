@@ -112,3 +112,8 @@ def test_verdicts_are_reached_without_scoring_anagrams(anagrams, scored):
     verdicts = tuples(admission.Admission(*anagrams).verdicts(), "seq", "verdict")
     assert verdicts == list(enumerate([admission.SIMILAR_NAME, *[admission.ADMITTED] * 40]))
     assert scored == [1]
+
+
+def test_first_similar_leads_are_found_without_scoring_anagrams(anagrams, scored):
+    assert tuples(duplicates.first_similar_lead(*anagrams), "seq", "lead_id") == list(enumerate([7, *[None] * 40]))
+    assert scored == [1]
