@@ -5,12 +5,14 @@ import tracemalloc
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from leadloom import runtime, schemas
-from leadloom.operators import admission, duplicates, similarity
+from leadloom.operators import admission, duplicates, similarity, spelling
 from leadloom.operators.similarity import NameJoin
 from leadloom.operators.splitting import BOTH
+from tests import brute_force
 from tests.helpers import lead, name_families, request, table, tuples
 from tests.test_similarity import assert_all_pairs, keys
 from tests.test_spelling import made_up_names
@@ -117,3 +119,13 @@ def test_verdicts_are_reached_without_scoring_anagrams(anagrams, scored):
 def test_first_similar_leads_are_found_without_scoring_anagrams(anagrams, scored):
     assert tuples(duplicates.first_similar_lead(*anagrams), "seq", "lead_id") == list(enumerate([7, *[None] * 40]))
     assert scored == [1]
+
+
+def test_long_names_of_the_same_syllables_are_clustered_without_being_scored(spark, scored):
+    dice, syllables = random.Random(0), [onset + vowel + coda for onset in "bdжk" for vowel in "aé🙂" for coda in "ln"]
+    names = [" ".join("".join(dice.choices(syllables, k=2)) for _ in range(20)) for _ in range(60)]
+    words = brute_force.name_key(names[0]).split()
+    names.append(" ".join([*(f"{word}x" for word in words[:12]), *words[12:]]))
+    clusters = duplicates.duplicate_clusters(table(spark, schemas.LEADS, [lead(n, x) for n, x in enumerate(names)]))
+    assert tuples(clusters, "id", "cluster_id") == list(enumerate([*range(60), 0]))
+    assert scored == [1]
