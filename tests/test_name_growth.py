@@ -1,7 +1,9 @@
 """What a name join ships and holds stays in proportion to its names. All names here are made up for the tests."""
 
 import random
+import time
 import tracemalloc
+from contextlib import suppress
 from dataclasses import replace
 from pathlib import Path
 
@@ -129,3 +131,37 @@ def test_long_names_of_the_same_syllables_are_clustered_without_being_scored(spa
     clusters = duplicates.duplicate_clusters(table(spark, schemas.LEADS, [lead(n, x) for n, x in enumerate(names)]))
     assert tuples(clusters, "id", "cluster_id") == list(enumerate([*range(60), 0]))
     assert scored == [1]
+
+
+def test_listed_links_leave_hardly_any_shuffle_on_disk(spark, as_if_large):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    def bytes_left():
+        left = 0
+        for file in shuffle_files() - before:
+            with suppress(FileNotFoundError):
+                left += file.stat().st_size
+        return left
+
+    before = shuffle_files()
+    links = self_join(spark, made_up_names(4_000)).links()
+    deadline = time.monotonic() + 5
+    while bytes_left() >= 40_000 and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert bytes_left() < 40_000 and links.count() >= 4_000
+
+
+def test_many_cells_are_filled_in_waves_that_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "NAMES_PER_CELL", 500)
+    monkeypatch.setattr(spelling, "CELLS_PER_CORE", 1)
+    names = name_families(4, 60, longest=8)
+    join = self_join(spark, names)
+    whole = join._blocking.spelling_join(1)
+    described = join._names.selectExpr("*", f"{BOTH}Y AS sides").toArrow().to_batches()
+    trips, *by_wave = (sum(map(len, part._deal(iter(described)))) for part in (whole, *whole.in_waves(4)))
+    assert sum(by_wave) == trips and max(by_wave) < trips / 2
+    assert "MapInArrow" not in join.candidates()._jdf.queryExecution().executedPlan().toString()
+    assert_all_pairs(spark, names, 90, 60)
