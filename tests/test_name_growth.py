@@ -165,3 +165,14 @@ def test_many_cells_are_filled_in_waves_that_lose_no_pair(spark, monkeypatch):
     assert sum(by_wave) == trips and max(by_wave) < trips / 2
     assert "MapInArrow" not in join.candidates()._jdf.queryExecution().executedPlan().toString()
     assert_all_pairs(spark, names, 90, 60)
+
+
+def test_a_cell_works_out_the_fingerprints_that_its_names_were_dealt_by(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "_LETTERS_AT_ONCE", 300)
+    join = self_join(spark, [*made_up_names(200), "a", "aaaaaaa bb", "жук é🙂🙂🙂 株式会社", "x\0y", "zz" * 30])
+    one_cell = replace(join._blocking.spelling_join(1), cells=1)
+    described = join._names.selectExpr("*", f"{BOTH}Y AS sides").toArrow()
+    assert "letters" not in next(one_cell._deal(iter(described.to_batches()))).schema.names
+    [cell] = spelling._whole(iter(one_cell._in_cells(join._names).toArrow().to_batches()))
+    expected = set(zip(described["name_key"].to_pylist(), described["letters"].to_pylist()))
+    assert set(zip(cell.name_keys.to_pylist(), cell.letters.tolist())) == expected
