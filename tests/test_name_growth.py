@@ -176,3 +176,10 @@ def test_a_cell_works_out_the_fingerprints_that_its_names_were_dealt_by(spark, m
     [cell] = spelling._whole(iter(one_cell._in_cells(join._names).toArrow().to_batches()))
     expected = set(zip(described["name_key"].to_pylist(), described["letters"].to_pylist()))
     assert set(zip(cell.name_keys.to_pylist(), cell.letters.tolist())) == expected
+
+
+def test_a_trip_takes_few_bytes_even_in_small_parcels(spark):
+    join = self_join(spark, made_up_names(4_000))
+    described = join._names.selectExpr("*", f"{BOTH}Y AS sides").toArrow().to_batches()
+    dealt = list(replace(join._blocking.spelling_join(1), cells=1_000)._deal(iter(described)))
+    assert sum(parcels.nbytes for parcels in spelling._parcels(iter(dealt))) < 16 * sum(map(len, dealt))
