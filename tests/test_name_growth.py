@@ -183,3 +183,15 @@ def test_a_trip_takes_few_bytes_even_in_small_parcels(spark):
     described = join._names.selectExpr("*", f"{BOTH}Y AS sides").toArrow().to_batches()
     dealt = list(replace(join._blocking.spelling_join(1), cells=1_000)._deal(iter(described)))
     assert sum(parcels.nbytes for parcels in spelling._parcels(iter(dealt))) < 16 * sum(map(len, dealt))
+
+
+def test_names_that_are_spread_already_are_described_without_a_shuffle(spark, as_if_large, monkeypatch):
+    join, plans = self_join(spark, made_up_names(4_000)), []
+
+    def recording(rows, **options):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return runtime.stage(rows, **options)
+
+    monkeypatch.setattr(similarity, "stage", recording)
+    assert join.described().count() == join.name_count
+    assert len(plans) == 1 and "Exchange" not in plans[0]
